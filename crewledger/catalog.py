@@ -6,7 +6,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from crewledger.plans.changes import audit, guards, onboarding, replay
+from crewledger.plans.changes import audit, guards, onboarding, one_off, replay
 from crewledger.plans.layoffs import (
     archive,
     cleaning,
@@ -35,6 +35,8 @@ _ENTRY_POINTS = (
     inspection.find_duplicates,
     inspection.deduplicate_reports,
     inspection.label_rule_matches,
+    inspection.unreadable_date_shapes,
+    inspection.standardize_layoffs,
     inspection.industry_donor_pairs,
     inspection.backfill_industry,
     inspection.unmeasured_layoffs,
@@ -48,6 +50,7 @@ _ENTRY_POINTS = (
     exploration.full_shutdowns,
     exploration.company_totals,
     exploration.yearly_totals,
+    exploration.layoff_breakdown,
     exploration.monthly_layoffs,
     exploration.monthly_running_layoffs,
     exploration.industry_running_total,
@@ -120,7 +123,16 @@ _ENTRY_POINTS = (
     sessions.stream_session_expiry,
 )
 
+# These need more than a folder of tables: delivered files, or the change to make.
+_ON_REQUEST = (
+    importing.collect_layoff_lines,
+    one_off.update_salaries,
+    one_off.delete_salaries,
+    one_off.add_departments,
+)
+
 QUERIES: dict[str, Query] = {query.__name__: query for query in _ENTRY_POINTS}
+COMMANDS: dict[str, Query] = QUERIES | {command.__name__: command for command in _ON_REQUEST}
 
 
 def summary(query: Query) -> str:

@@ -1,6 +1,8 @@
 """Small helpers over columns of any type."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +20,16 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def all_known(*columns: ColumnOrName) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet scan."""
+    return reduce(and_, map(F.isnotnull, columns))
+
+
 def row_hash(columns: Sequence[ColumnOrName]) -> Column:
     """A 64-bit hash of several columns that, unlike ``xxhash64``, tells where the nulls are."""
     return F.xxhash64(*columns, *[F.isnull(column) for column in columns])
+
+
+def commonest(value: str, *counts: str) -> Column:
+    """Aggregate: the value on the row with the largest counts, and the smallest value on a tie."""
+    return F.min_by(value, F.struct(*[-F.col(count) for count in counts], value))

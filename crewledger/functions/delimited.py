@@ -25,8 +25,8 @@ def split_fields(line: ColumnOrName) -> Column:
 
 def unquote(field: Column) -> Column:
     """The text that a field stands for."""
-    inside = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
 
 
 def parse_int(text: Column) -> Column:

@@ -65,4 +65,4 @@ def reads_as_one(text: ColumnOrName) -> Column:
     Only a power of ten is compared, because 0.99999999999999999 would be 1 as a double.
     """
     text = F.trim(text)
-    return F.when(text.rlike(_POWER_OF_TEN), text.try_cast("double") == 1).otherwise(False)
+    return F.when(text.rlike(_POWER_OF_TEN), text.try_cast("double").eqNullSafe(1)).otherwise(False)

@@ -1,47 +1,36 @@
-"""Naive Bayes as counts and joins, so that neither tokens nor labels have to fit in memory."""
+"""A decision list (Yarowsky, ACL 1994): an item takes the label of its most telling token.
+
+The model is a table with a row per token, so neither tokens nor labels have to fit in memory.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import commonest
 from crewledger.operators.joins import lookup
-from crewledger.sources.scratch import materialize
 
-# A token is taken to have been seen this many more times, with labels in their usual shares. That
-# keeps a rare token from outvoting a well-known one.
+# A token is taken to have been wrong this many more times, so that rare ones are not trusted.
 SMOOTHING_ROWS = 10
 
-# Scores are whole numbers of this many parts, so that their sums do not depend on order.
-_SCORE_SCALE = 1_000_000
-
 
-def _score(ratio: Column) -> Column:
-    return F.round(F.log(ratio) * _SCORE_SCALE).cast("long")
+def predict_labels(
+    items: DataFrame, keys: Sequence[str], tokens: Column, label: Column
+) -> DataFrame:
+    """Learn from the items whose ``label`` is not null, and give all ``keys`` a ``prediction``.
 
-
-def predict_labels(items: DataFrame) -> DataFrame:
-    """Learn from the rows (``item``, ``tokens``, ``label``) that have a label; predict for all.
-
-    Gives ``item`` and ``prediction``, which is null if nothing has a label. An item with no known
-    token gets the commonest label. ``items`` is read several times.
+    An item with no known token gets the commonest label, which is null if nothing has a label.
     """
-    training = items.dropna(subset="label")
-    labels = materialize(training.groupBy("label").agg(F.count("*").alias("label_rows")))
-    share = F.col("label_rows") / labels.agg(F.sum("label_rows")).scalar()
-    shares = labels.select("label", share.alias("share"))
-
-    # A label that was never seen with a token gains 0 from it, so only the seen pairs are kept.
-    token = F.explode(F.array_distinct("tokens")).alias("token")
-    seen = lookup(training.select("label", token).groupBy("label", "token").count(), shares, ["label"])
-    gain = _score(1 + F.col("count") / (SMOOTHING_ROWS * F.col("share")))
-    weights = materialize(seen.select("token", "label", "share", gain.alias("gain")))
-
-    votes = items.select("item", token).join(weights, "token").drop("token")
-    commonest = shares.agg(F.min_by(F.struct("label", "share"), F.struct(-F.col("share"), "label")))
-    fallback = items.select("item", commonest.scalar().alias("usual")).select("item", "usual.*")
-    scores = (
-        votes.unionByName(fallback.withColumn("gain", F.lit(0)))
-        .groupBy("item", "label", "share")
-        .agg((F.sum("gain") + _score(F.col("share"))).alias("score"))
+    rows = items.select(*keys, label.alias("label"), F.array_distinct(tokens).alias("tokens"))
+    training = rows.filter(F.isnotnull("label"))
+    counts = training.select("label", F.explode("tokens").alias("token")).groupBy("token", "label")
+    rules = counts.count().groupBy("token").agg(
+        commonest("label", "count").alias("vote"),
+        (F.max("count") / (F.sum("count") + SMOOTHING_ROWS)).alias("confidence"),
     )
-    best = F.min_by("label", F.struct(-F.col("score"), "label"))
-    return scores.groupBy("item").agg(best.alias("prediction"))
+
+    votes = lookup(rows.select(*keys, F.explode_outer("tokens").alias("token")), rules, ["token"])
+    surest = votes.groupBy(*keys).agg(F.max(F.struct("confidence", "vote")).alias("rule"))
+    usual = training.groupBy("label").count().agg(commonest("label", "count")).scalar()
+    return surest.select(*keys, F.coalesce("rule.vote", usual).alias("prediction"))

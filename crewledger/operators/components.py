@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import Lookup, lookup
@@ -30,19 +30,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node):
-        return F.xxhash64(node, F.lit(seed))
+    def priority(candidate: Column) -> Column:
+        return F.xxhash64(candidate, F.lit(seed))
 
-    lower_end = F.when(priority("node") < priority("other"), F.col("node")).otherwise(F.col("other"))
-    offers = edges.select(F.explode(F.array("node", "other")).alias("node"), lower_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", priority("offer")).alias("leader"))
+    node, other = F.col("node"), F.col("other")
+    lower_end = F.when(priority(node) < priority(other), node).otherwise(other)
+    offers = edges.select(F.explode(F.array(node, other)).alias("node"), lower_end.alias("offer"))
+    return offers.groupBy("node").agg(F.min_by("offer", priority(F.col("offer"))).alias("leader"))
 
 
 def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
-    def replace_node_and_swap(pairs: DataFrame) -> DataFrame:
-        return leaders.onto(pairs).select("other", "leader").toDF("node", "other")
-
-    merged = replace_node_and_swap(replace_node_and_swap(edges))
+    half_merged = leaders.onto(edges).select("other", "leader").toDF("node", "other")
+    far_ends = edges.select(F.col("other").alias("node"))
+    merged = leaders.onto(half_merged, size_by=far_ends).drop("node").toDF("node", "other")
     between = merged.filter(F.col("node") != F.col("other"))
     ordered = between.select(F.least("node", "other"), F.greatest("node", "other"))
     return ordered.toDF("node", "other").distinct()

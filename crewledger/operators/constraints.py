@@ -44,16 +44,17 @@ def _listed(*violations: Column) -> Column:
     return F.nullif(F.concat_ws(",", *violations), F.lit(""))
 
 
-def check(df: DataFrame, constraints: Constraints, existing: DataFrame | None = None) -> DataFrame:
+def check(df: DataFrame, constraints: Constraints, key_uses: DataFrame | None = None) -> DataFrame:
     """Add ``REASON``, which is null on sound rows.
 
-    Every row whose unique key occurs twice, or occurs in the table ``existing``, breaks that rule.
+    Every row whose unique key is used more than once breaks that rule. The uses are the rows of
+    ``key_uses``, or else those of ``df``.
     """
     key = constraints.unique
     if key is None:
         return df.withColumn(REASON, constraints.row_reason())
-    uses = df.select(key) if existing is None else df.select(key).union(existing.select(key))
-    repeated = uses.dropna().groupBy(key).agg(F.count("*").alias("_uses")).filter("_uses > 1")
+    uses = (df if key_uses is None else key_uses).filter(F.isnotnull(key))
+    repeated = uses.groupBy(key).agg(F.count("*").alias("_uses")).filter("_uses > 1")
     duplicate = violation(F.isnotnull("_uses"), key, "duplicate_key")
     reason = _listed(constraints.row_reason(), duplicate)
     return lookup(df, repeated, [key]).withColumn(REASON, reason).drop("_uses")

@@ -2,15 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StringType, StructType
 
 from crewledger.operators.skew import hot_key_filter
 from crewledger.sources.scratch import materialize_with_size
 
-# The session setting for the largest summary to broadcast, in bytes of Parquet.
+# The session setting for the largest summary to broadcast, in bytes of decoded rows.
 BROADCAST_BYTES_SETTING = "spark.crewledger.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def _decoded_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_decoded_bytes(value[f.name], f.dataType) for f in kind), F.lit(16))
+    return F.zeroifnull(F.octet_length(value)) + 16 if isinstance(kind, StringType) else F.lit(8)
+
+
+def _fits_broadcast(table: DataFrame, file_bytes: int) -> bool:
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if file_bytes > limit:
+        return False
+    # Small files can still hold a long text a million times over, so the rows are measured too.
+    size = F.sum(_decoded_bytes(F.struct(*table.columns), table.schema))
+    return table.coalesce(1).agg(F.zeroifnull(size)).first()[0] <= limit
 
 
 class Lookup:
@@ -23,25 +39,29 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], *, nulls_match: bool = False):
-        limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        self.table, size = materialize_with_size(table)
-        self._is_small = size <= int(limit)
+        self.table, file_bytes = materialize_with_size(table)
+        self._is_small = _fits_broadcast(self.table, file_bytes)
         self._keys = list(keys)
         self._nulls_match = nulls_match
 
-    def onto(self, rows: DataFrame, how: str = "left") -> DataFrame:
+    def onto(
+        self, rows: DataFrame, how: str = "left", *, size_by: DataFrame | None = None
+    ) -> DataFrame:
         """A ``left``, ``inner``, ``semi`` or ``anti`` join of ``rows`` with the table.
 
         The keys have the same names and types on both sides. The table's other columns follow
-        those of ``rows``.
+        those of ``rows``. Which keys are hot is sampled from ``size_by``, a cheaper table with the
+        same keys, or else from ``rows``.
         """
         if self._is_small:
             return self._join(rows, F.broadcast(self.table), how)
-        is_hot = hot_key_filter(rows, self._keys)
+        # Without the hint, Spark would go by the size of the files and might broadcast after all.
+        large = self.table.hint("merge")
+        is_hot = hot_key_filter(rows if size_by is None else size_by, self._keys)
         if is_hot is None:
-            return self._join(rows, self.table, how)
+            return self._join(rows, large, how)
         hot = self._join(rows.filter(is_hot), F.broadcast(self.table.filter(is_hot)), how)
-        return self._join(rows.filter(~is_hot), self.table, how).unionByName(hot)
+        return self._join(rows.filter(~is_hot), large, how).unionByName(hot)
 
     def _join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         aliases = {key: f"_lookup_{key}" for key in self._keys}

@@ -1,6 +1,6 @@
 """A data-quality profile of every column, from one scan."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.text import fold
@@ -18,7 +18,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     values = df.select(F.posexplode(cells).alias("position", "value"))
     counted = values.groupBy("position", "value").agg(F.count("*").alias("rows"))
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")))
 
     value, trimmed = F.col("value"), F.trim("value")

@@ -1,14 +1,18 @@
 """Estimating a positive quantity whose causes multiply, such as a salary or a head count."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.operators.joins import lookup
+from crewledger.session import shuffle_partitions
+from crewledger.sources.scratch import materialize
+
 # The model has a coefficient for this many of the commonest tokens, if each was seen often enough.
-# That keeps it small enough to be solved from one pass over the rows.
+# That keeps it small enough to be solved from one pass.
 VOCABULARY_SIZE = 1_000
 MIN_TOKEN_ROWS = 3
 
@@ -17,51 +21,66 @@ _RIDGE = 1e-5
 
 
 def with_log_linear_estimate(
-    df: DataFrame, name: str, target: Column, numbers: Mapping[str, Column], tokens: Column
+    df: DataFrame,
+    name: str,
+    *,
+    target: Column,
+    inputs: Sequence[str],
+    numbers: Mapping[str, Column],
+    tokens: Column,
 ) -> DataFrame:
     """Learn ``target`` on the rows where it is not null, and add an estimate to every row.
 
-    The logarithm of the target is fitted by least squares. ``numbers`` are numeric features, whose
-    being null is a feature too. ``tokens`` is an array of categories, in which unseen ones count
-    for nothing. Estimates stay within the range of the targets, and are null if there is none.
+    The logarithm of the target is fitted by least squares on features made from the columns
+    ``inputs``: ``numbers``, whose being null is a feature too, and the array ``tokens``, in which
+    unseen ones count for nothing. Rows with the same inputs are fitted and scored as one weighted
+    case, which gives the same model. Estimates stay within the range of the targets, and are null
+    if there is none.
     """
-    rows = df.withColumns({"_target": target, "_tokens": tokens})
-    known = rows.dropna(subset="_target")
-    lowest, highest = known.agg(F.min("_target"), F.max("_target")).first()
+    cases = df.groupBy(*inputs).agg(
+        F.count(target).alias("_weight"),
+        F.avg(F.log(target)).alias("_log_target"),
+        F.min(target).alias("_lowest"),
+        F.max(target).alias("_highest"),
+    )
+    # Cases are small but slow to fit, so they are spread by a fixed count and not by their size.
+    spread = cases.repartition(shuffle_partitions(df.sparkSession), *inputs)
+    cases = materialize(spread.withColumn("_tokens", tokens))
+    lowest, highest = cases.agg(F.min("_lowest"), F.max("_highest")).first()
     if lowest == highest:
         return df.withColumn(name, F.lit(lowest).cast("double"))
 
-    features = _with_features(rows, numbers, _vocabulary(known))
-    training = features.dropna(subset="_target").select("_features", F.log("_target").alias("_log"))
+    features = _with_features(cases, numbers)
     regression = LinearRegression(
         featuresCol="_features",
-        labelCol="_log",
+        labelCol="_log_target",
+        weightCol="_weight",
         predictionCol="_log_estimate",
         solver="normal",
         regParam=_RIDGE,
         standardization=False,
     )
-    scored = regression.fit(training).transform(features)
+    scored = regression.fit(features.filter("_weight > 0")).transform(features)
     estimate = F.greatest(F.least(F.exp("_log_estimate"), F.lit(highest)), F.lit(lowest))
     # Rounding hides the last digits, which depend on the order in which tasks were summed.
-    return scored.select(*df.columns, F.round(estimate, 1).alias(name))
+    estimates = scored.select(*inputs, F.round(estimate, 1).alias(name))
+    return lookup(df, estimates, inputs, nulls_match=True)
 
 
-def _vocabulary(known: DataFrame) -> list[str]:
-    counts = known.select(F.explode("_tokens").alias("token")).dropna().groupBy("token").count()
-    common = counts.filter(F.col("count") >= MIN_TOKEN_ROWS).orderBy(F.desc("count"), "token")
+def _vocabulary(cases: DataFrame) -> list[str]:
+    seen = cases.select(F.explode("_tokens").alias("token"), "_weight").dropna()
+    counts = seen.groupBy("token").agg(F.sum("_weight").alias("rows"))
+    common = counts.filter(F.col("rows") >= MIN_TOKEN_ROWS).orderBy(F.desc("rows"), "token")
     return [row.token for row in common.limit(VOCABULARY_SIZE).collect()]
 
 
-def _with_features(
-    rows: DataFrame, numbers: Mapping[str, Column], vocabulary: list[str]
-) -> DataFrame:
-    inputs = {}
+def _with_features(cases: DataFrame, numbers: Mapping[str, Column]) -> DataFrame:
+    values = {}
     for name, value in numbers.items():
-        inputs[f"_{name}"] = F.coalesce(value.cast("double"), F.lit(0.0))
-        inputs[f"_{name}_is_null"] = value.isNull().cast("double")
-    rows, columns = rows.withColumns(inputs), list(inputs)
-    if vocabulary:
+        values[f"_{name}"] = F.coalesce(value.cast("double"), F.lit(0.0))
+        values[f"_{name}_is_null"] = value.isNull().cast("double")
+    featured, columns = cases.withColumns(values), list(values)
+    if vocabulary := _vocabulary(cases):
         counter = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_seen", binary=True)
-        rows, columns = counter.transform(rows), [*columns, "_seen"]
-    return VectorAssembler(inputCols=columns, outputCol="_features").transform(rows)
+        featured, columns = counter.transform(featured), [*columns, "_seen"]
+    return VectorAssembler(inputCols=columns, outputCol="_features").transform(featured)

@@ -1,9 +1,10 @@
-"""Random samples that depend only on the rows and the seed."""
+"""Random samples that depend only on the rows and the seed, not on how the rows are stored."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import row_hash
+from crewledger.operators.joins import lookup
 
 
 def _exponential(*seeds: Column) -> Column:
@@ -17,20 +18,25 @@ def sample_per_stratum(df: DataFrame, stratum: Column, size: int, seed: int) ->
     Each row gets a random waiting time from a hash of its values, and the earliest rows win.
     Identical rows are separate candidates but hash alike, so they are counted, and the first few
     of their times are made directly: among ``n`` copies still waiting, the gap to the next is
-    exponential with rate ``n``. Spark keeps only each task's winners for the final shuffle.
+    exponential with rate ``n``. Only hashes are shuffled, and the winners are fetched afterwards.
     """
     if size < 1:
         raise ValueError(f"the sample size must be at least 1, not {size}")
-    distinct = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    candidates = distinct.select(
-        "*",
-        F.xxhash64(F.lit(seed), row_hash(df.columns)).alias("_seed"),
-        F.explode(F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)).alias("_copy"),
-    )
-    time = F.aggregate(
-        F.sequence(F.lit(0), "_copy"),
-        F.lit(0.0),
-        lambda waited, gone: waited + _exponential(F.col("_seed"), gone) / (F.col("_copies") - gone),
-    )
-    place = F.row_number().over(Window.partitionBy(stratum).orderBy(time, *df.columns))
-    return candidates.withColumn("_place", place).filter(F.col("_place") <= size)[df.columns]
+    ticket = ["_stratum", "_hash"]
+    rows = df.withColumns({"_stratum": stratum, "_hash": row_hash([F.lit(seed), *df.columns])})
+    counted = rows.groupBy(*ticket).agg(F.count("*").alias("_copies"))
+    first_copies = F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)
+    candidates = counted.withColumn("_copy", F.explode(first_copies))
+
+    def wait_for_next(waited: Column, gone: Column) -> Column:
+        return waited + _exponential(F.col("_hash"), gone) / (F.col("_copies") - gone)
+
+    time = F.aggregate(F.sequence(F.lit(0), "_copy"), F.lit(0.0), wait_for_next)
+    # Spark applies this limit in every task before the shuffle, so a huge stratum does no harm.
+    place = F.row_number().over(Window.partitionBy("_stratum").orderBy(time, "_hash"))
+    winners = candidates.withColumn("_place", place).filter(F.col("_place") <= size)
+    draws = winners.groupBy(*ticket).agg(F.count("*").alias("_draws"))
+
+    drawn = lookup(rows, draws, ticket, "inner", nulls_match=True).groupBy(*ticket, "_draws")
+    once = drawn.agg(F.min(F.struct(*df.columns)).alias("_row"))
+    return once.select(F.inline(F.array_repeat("_row", F.col("_draws").cast("int"))))

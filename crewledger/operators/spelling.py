@@ -1,17 +1,25 @@
 """Linking texts that are one typing error apart, without comparing them in pairs.
 
-Two texts are one insertion, deletion or replacement apart exactly if they fit the same pattern
-with one gap: ``ca?t`` fits ``cart`` and ``cast``, and ``cat`` with the gap left empty. Everything
-that fits one pattern is linked, so it is enough to tie each text to the pattern's first text.
+Every text is listed once whole and once without each of its characters. Two texts differ by a
+replaced character if they leave the same remainder at the same position, and by an inserted one
+if the remainder of one is the whole of the other.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.operators.components import connected_components
 from crewledger.operators.joins import lookup
+from crewledger.session import shuffle_partitions
 from crewledger.sources.scratch import materialize
 
+# What lies before and after a block of this many characters is hashed once for all the positions
+# in the block. Hashing it for each position would make a pasted page of text very slow.
+_BLOCK = 64
+
+# The position that stands for leaving no character out.
+_WHOLE = -1
+
 
 def with_typo_clusters(texts: DataFrame, column: str, name: str = "cluster") -> DataFrame:
     """Give the same id to texts that a chain of single typing errors connects.
@@ -19,33 +27,49 @@ def with_typo_clusters(texts: DataFrame, column: str, name: str = "cluster") ->
     ``column`` holds distinct, non-null texts. The ids mean nothing beyond this result.
     """
     nodes = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
-    components = connected_components(one_edit_links(nodes.select("node", F.col(column).alias("text"))))
-    clustered = lookup(nodes, components, ["node"])
+    links = one_edit_links(nodes.select("node", F.col(column).alias("text")))
+    clustered = lookup(nodes, connected_components(links), ["node"])
     return clustered.select(*texts.columns, F.coalesce("component", "node").alias(name))
 
 
 def one_edit_links(nodes: DataFrame) -> DataFrame:
-    """Edges (``node``, ``other``) that connect the rows (``node``, ``text``) one edit apart."""
-    # ``skipped`` is 1 where the gap covers a character and 0 where it lies between two.
-    shapes = nodes.select(
-        "node", "text", F.length("text").alias("length"), F.explode(F.lit([0, 1])).alias("skipped")
+    """Edges (``node``, ``other``) between the rows (``node``, ``text``) that are one edit apart.
+
+    Texts that differ from each other at the same position are only tied to their smallest node.
+    So the edges are few, yet they connect the same texts and reach every node's smallest neighbour.
+    """
+    # At most one text per position and letter leaves a given remainder, so no window is large.
+    same_remainder = Window.partitionBy("high", "low")
+    same_position = Window.partitionBy("high", "low", "position")
+    shorter = F.min(F.when(F.col("position") == _WHOLE, F.col("node"))).over(same_remainder)
+    replaced = F.min("node").over(same_position)
+    neighbours = _remainders(nodes).select("node", F.array(shorter, replaced).alias("others"))
+    return neighbours.select("node", F.explode("others").alias("other")).filter("node != other")
+
+
+def _remainders(nodes: DataFrame) -> DataFrame:
+    """For each node and ``position``, a 128-bit digest of the text without that character."""
+    # The rows multiply from here on, so they are spread by a fixed count and not by their size.
+    spread = nodes.repartition(shuffle_partitions(nodes.sparkSession), "node")
+    starts = F.sequence(F.lit(0), F.length("text"), F.lit(_BLOCK))
+    start = F.col("start")
+    blocks = spread.withColumn("start", F.explode(starts)).select(
+        "node",
+        F.substr("text", start + 1, F.lit(_BLOCK + 1)).alias("block"),
+        F.md5(F.left("text", start)).alias("head"),
+        F.md5(F.substr("text", start + _BLOCK + 1)).alias("whole_tail"),
+        F.md5(F.substr("text", start + _BLOCK + 2)).alias("shifted_tail"),
     )
-    last_gap = F.col("length") - F.col("skipped")
-    gaps = shapes.filter(last_gap >= 0).withColumn("gap", F.explode(F.sequence(F.lit(0), last_gap)))
-    sides = gaps.select(
+    last_position = F.least(F.length("block"), F.lit(_BLOCK)) - 1
+    cuts = blocks.withColumn("position", F.explode(F.sequence(F.lit(_WHOLE), last_position)))
+
+    position = F.col("position")
+    whole = F.concat("head", "whole_tail", F.left("block", F.lit(_BLOCK)))
+    cut = F.concat("head", "shifted_tail", F.overlay("block", F.lit(""), position + 1, 1))
+    remainders = cuts.withColumn("remainder", F.when(position == _WHOLE, whole).otherwise(cut))
+    return remainders.select(
         "node",
-        F.left("text", F.col("gap")).alias("before"),
-        F.substr("text", F.col("gap") + F.col("skipped") + 1).alias("after"),
+        "position",
+        F.xxhash64(F.lit(1), "remainder").alias("high"),
+        F.xxhash64(F.lit(2), "remainder").alias("low"),
     )
-    patterns = sides.select("node", *_digest(F.col("before"), F.col("after")))
-    # The texts of one pattern differ in one character, so there are no more than the alphabet has.
-    first = F.min("node").over(Window.partitionBy("high", "low"))
-    return patterns.select("node", first.alias("other")).filter("node != other")
-
-
-def _digest(before: Column, after: Column) -> list[Column]:
-    """128 bits that stand for a pattern, so that the shuffle does not carry the texts."""
-    return [
-        F.xxhash64(F.lit(1), before, after).alias("high"),
-        F.xxhash64(F.lit(2), after, before).alias("low"),
-    ]

@@ -116,7 +116,7 @@ def look_back(
     whole_group = _earlier_rows(keys, order)
     ordinary = df if is_hot is None else df.filter(~is_hot)
     for layer in layers:
-        ordinary = ordinary.withColumns({n: measure.over(whole_group) for n, measure in layer.items()})
+        ordinary = ordinary.withColumns({name: layer[name].over(whole_group) for name in layer})
     if is_hot is None:
         return ordinary
 

@@ -30,7 +30,8 @@ def log_inserts(workspace: Workspace, inserts: DataFrame, label: str, as_of: dat
     def new_entries() -> DataFrame:
         entries = log.all_parts()
         logged = entries.filter(F.isnotnull("change_id"))
-        fresh = inserts.select("change_id", "employee_id").distinct().join(logged, "change_id", "anti")
+        distinct = inserts.select("change_id", "employee_id").distinct()
+        fresh = distinct.join(logged, "change_id", "anti")
         last_id = entries.agg(F.zeroifnull(F.max("log_id"))).scalar()
         return with_consecutive_ids(fresh, "change_id", "position").select(
             (last_id + F.col("position")).alias("log_id"),
@@ -54,5 +55,5 @@ def audit_inserts(
 ) -> DataFrame:
     """Append one audit row per inserted salary row, with consecutive ids and the run's time."""
     workspace = Workspace(spark, input_dir, output_dir)
-    inserts = workspace.source(SALARY_CHANGES).filter(is_insert()).select("change_id", "employee_id")
-    return log_inserts(workspace, inserts, workspace.label("audit", inserts), as_of)
+    inserts = workspace.source(SALARY_CHANGES).filter(is_insert())
+    return log_inserts(workspace, inserts, workspace.label("audit", SALARY_CHANGES), as_of)

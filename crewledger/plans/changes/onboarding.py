@@ -1,6 +1,7 @@
 """Checking newly submitted people and adding them to the staff table."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,9 +25,11 @@ SUBMISSION_RULES = replace(
 
 def check_constraints(spark: SparkSession, input_dir: str) -> DataFrame:
     """Report every required, unique, length and date rule that the submissions would break."""
-    submissions = EMPLOYEE_INTAKE.read(spark, input_dir).distinct()
-    staff = EMPLOYEE_DEMOGRAPHICS.read(spark, input_dir)
-    return list_violations(check(submissions, SUBMISSION_RULES, existing=staff), "intake_id")
+    submissions = EMPLOYEE_INTAKE.read(spark, input_dir)
+    claimed = submissions.select("intake_id", "employee_id").distinct().drop("intake_id")
+    taken = EMPLOYEE_DEMOGRAPHICS.read(spark, input_dir).select("employee_id")
+    checked = check(submissions, SUBMISSION_RULES, key_uses=claimed.union(taken))
+    return list_violations(checked, "intake_id").distinct()
 
 
 def decide_submissions(submissions: DataFrame, staff: DataFrame, mail_domain: str) -> DataFrame:
@@ -39,22 +42,23 @@ def decide_submissions(submissions: DataFrame, staff: DataFrame, mail_domain: st
 
     sound = checked.filter(F.isnull(REASON)).select("employee_id", "intake_id")
     claims = sound.unionByName(staff.select("employee_id"), allowMissingColumns=True)
-    contested = claims.groupBy("employee_id").agg(
+    holders = claims.groupBy("employee_id").agg(
         F.bool_or(F.isnull("intake_id")).alias("is_taken"),
         F.min("intake_id").alias("first_claim"),
-        F.max("intake_id").alias("last_claim"),
-    ).filter("first_claim < last_claim OR (is_taken AND first_claim IS NOT NULL)")
+        F.count("*").alias("claims"),
+    )
 
     loses = F.col("is_taken") | (F.col("intake_id") > F.col("first_claim"))
     reason = F.coalesce(REASON, violation(loses, "employee_id", "duplicate_key"))
-    decided = lookup(checked, contested, ["employee_id"])
+    decided = lookup(checked, holders.filter("claims > 1"), ["employee_id"])
     return decided.select(*submissions.columns, reason.alias(REASON)).distinct()
 
 
 def append_accepted(staff: DataFrame, decisions: DataFrame) -> DataFrame:
     """The staff table with the accepted submissions. Rows without an address get a null one."""
-    accepted = decisions.filter(F.isnull(REASON)).withColumn("birth_date", parse_iso_date("birth_date"))
-    newcomers = accepted.select(*EMPLOYEE_DEMOGRAPHICS.columns, "email_address")
+    accepted = decisions.filter(F.isnull(REASON))
+    dated = accepted.withColumn("birth_date", parse_iso_date("birth_date"))
+    newcomers = dated.select(*EMPLOYEE_DEMOGRAPHICS.columns, "email_address")
     return staff.unionByName(newcomers, allowMissingColumns=True)
 
 
@@ -73,12 +77,14 @@ def onboard_employees(
     workspace = Workspace(spark, input_dir, output_dir)
 
     def decide(submissions: DataFrame) -> DataFrame:
-        return decide_submissions(submissions, workspace.current(EMPLOYEE_DEMOGRAPHICS), mail_domain)
+        staff = workspace.current(EMPLOYEE_DEMOGRAPHICS)
+        return decide_submissions(submissions, staff, mail_domain)
 
     def carry_out(label: str, decisions: DataFrame) -> None:
+        append = partial(append_accepted, decisions=decisions)
         rejected = decisions.filter(F.isnotnull(REASON))
         workspace.together(
-            lambda: workspace.revise(EMPLOYEE_DEMOGRAPHICS, label, lambda old: append_accepted(old, decisions)),
+            lambda: workspace.revise(EMPLOYEE_DEMOGRAPHICS, label, append),
             lambda: workspace.stored("rejected_submissions").write_once(label, lambda: rejected),
         )
 

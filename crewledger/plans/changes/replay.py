@@ -13,6 +13,7 @@ That tells which deletes went through. The rows that a change meets are those in
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,8 @@ def with_outcomes(changes: DataFrame, salaries: DataFrame, protected_above: int)
     valid = changes.filter(is_valid)
 
     # An employee's stored rows act as one insert, whose null change id sorts before all others.
-    stored = salaries.groupBy("employee_id").agg(
+    named = lookup(salaries, valid.select("employee_id").distinct(), ["employee_id"], "semi")
+    stored = named.groupBy("employee_id").agg(
         F.lit("insert").alias("op"), F.max("salary").alias("salary"), F.count("*").alias("added")
     )
     requested = valid.distinct().withColumn("added", (F.col("op") == "insert").cast("long"))
@@ -88,14 +90,14 @@ def apply_outcomes(salaries: DataFrame, outcomes: DataFrame) -> DataFrame:
     A row survives if it came after its employee's last successful delete, and takes the updates
     that came after it.
     """
-    inserted = outcomes.filter(F.col("outcome") == "inserted").select(*salaries.columns, "change_id")
+    inserted = outcomes.filter("outcome = 'inserted'").select(*salaries.columns, "change_id")
     rows = salaries.unionByName(inserted, allowMissingColumns=True)
-    deletes = outcomes.filter(F.col("outcome") == "deleted").groupBy("employee_id")
+    deletes = outcomes.filter("outcome = 'deleted'").groupBy("employee_id")
     last_deletes = deletes.agg(F.max("change_id").alias("deleted_by"))
+    last_changes = rules.latest_updates(outcomes).join(last_deletes, "employee_id", "full")
+    updated = rules.apply_updates(rows, last_changes, since=F.col("change_id"))
     survives = F.isnull("deleted_by") | (F.col("change_id") > F.col("deleted_by"))
-    survivors = lookup(rows, last_deletes, ["employee_id"]).filter(survives)
-    updated = rules.apply_updates(survivors, rules.latest_updates(outcomes), F.col("change_id"))
-    return updated.select(*salaries.columns)
+    return updated.filter(survives).select(*salaries.columns)
 
 
 def _reason_not_applied() -> Column:
@@ -112,7 +114,8 @@ def salary_change_outcomes(
     spark: SparkSession, input_dir: str, *, protected_above: int = PROTECTED_ABOVE
 ) -> DataFrame:
     """Explain what the rules would do with each requested salary change, and the rows it meets."""
-    changes = SALARY_CHANGES.read(spark, input_dir).drop("batch_id", "changed_at", "occupation", "dept_id")
+    feed = SALARY_CHANGES.read(spark, input_dir)
+    changes = feed.select("change_id", "op", "employee_id", "first_name", "last_name", "salary")
     outcomes = with_outcomes(changes, EMPLOYEE_SALARY.read(spark, input_dir), protected_above)
     return outcomes.select("change_id", "outcome", "rows_met")
 
@@ -137,13 +140,15 @@ def apply_salary_changes(
         return with_outcomes(changes, workspace.current(EMPLOYEE_SALARY), protected_above)
 
     def carry_out(label: str, outcomes: DataFrame) -> None:
-        inserted = outcomes.filter(F.col("outcome") == "inserted")
-        not_applied = outcomes.filter(F.col("outcome").isin("rejected", "refused"))
+        merge = partial(apply_outcomes, outcomes=outcomes)
+        inserted = outcomes.filter("outcome = 'inserted'")
+        not_applied = outcomes.filter("outcome IN ('rejected', 'refused')")
         explained = not_applied.withColumn("reason", _reason_not_applied())
+        quarantine = workspace.stored("rejected_salary_changes")
         workspace.together(
-            lambda: workspace.revise(EMPLOYEE_SALARY, label, lambda old: apply_outcomes(old, outcomes)),
+            lambda: workspace.revise(EMPLOYEE_SALARY, label, merge),
             lambda: log_inserts(workspace, inserted, label, as_of),
-            lambda: workspace.stored("rejected_salary_changes").write_once(label, lambda: explained),
+            lambda: quarantine.write_once(label, lambda: explained),
         )
 
     feed = workspace.source(SALARY_CHANGES)

@@ -55,7 +55,9 @@ def latest_updates(changes: DataFrame) -> DataFrame:
     )
 
 
-def apply_updates(salaries: DataFrame, updates: DataFrame, since: Column | None = None) -> DataFrame:
+def apply_updates(
+    salaries: DataFrame, updates: DataFrame, since: Column | None = None
+) -> DataFrame:
     """Salary rows after ``latest_updates``, with the ``update_id`` of the employee's last one.
 
     Where ``since`` is not null, a row takes only the updates with a larger change id.

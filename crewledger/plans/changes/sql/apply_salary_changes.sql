@@ -5,7 +5,8 @@ WITH RECURSIVE valid AS (
     WHERE employee_id IS NOT NULL AND (op IN ('update', 'delete')
         OR op = 'insert' AND first_name IS NOT NULL AND last_name IS NOT NULL)
 ), stored AS (
-    SELECT employee_id, list(struct_pack(first_name, last_name, occupation, salary, dept_id)) AS posts
+    SELECT employee_id,
+        list(struct_pack(first_name, last_name, occupation, salary, dept_id)) AS posts
     FROM employee_salary
     GROUP BY employee_id
 ), states AS (

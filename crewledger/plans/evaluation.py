@@ -12,7 +12,11 @@ log = logging.getLogger(__name__)
 
 
 def score_beside_baseline(
-    predictions: DataFrame, metric: str, measure: Callable[[Column], Column], model: str, guess: Column
+    predictions: DataFrame,
+    metric: str,
+    measure: Callable[[Column], Column],
+    model: str,
+    guess: Column,
 ) -> DataFrame:
     """The mean ``measure`` over the test rows, for the column ``model`` and for a fixed guess."""
     tests = predictions.filter(F.col("role") == "test").withColumn("_guess", guess)

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.functions.columns import all_known
 from crewledger.operators.grouping import with_match_keys
 from crewledger.operators.joins import lookup
 from crewledger.plans.layoffs.cleaning import LABEL_RULES, LabelRules, store_cleaned
@@ -23,7 +24,7 @@ def merge_delivery(archive: DataFrame, delivery: DataFrame) -> DataFrame:
     A report with a null in its identity restates nothing and is never replaced.
     """
     archived, keys = with_match_keys(archive, REPORT_IDENTITY)
-    delivered, _ = with_match_keys(delivery.dropna(subset=REPORT_IDENTITY), REPORT_IDENTITY)
+    delivered, _ = with_match_keys(delivery.filter(all_known(*REPORT_IDENTITY)), REPORT_IDENTITY)
     kept = lookup(archived, delivered.select(*keys).distinct(), keys, "anti")
     return kept.select(*archive.columns).unionByName(delivery)
 
@@ -31,7 +32,8 @@ def merge_delivery(archive: DataFrame, delivery: DataFrame) -> DataFrame:
 def _merge_counts(revision: Revision, delivery: DataFrame) -> DataFrame:
     added = delivery.count()
     kept = revision.after.count() - added
-    counts = {"rows_kept": kept, "rows_replaced": revision.before.count() - kept, "rows_added": added}
+    replaced = revision.before.count() - kept
+    counts = {"rows_kept": kept, "rows_replaced": replaced, "rows_added": added}
     log.info("merged a delivery into the archive: %s", counts)
     return figures_table(delivery.sparkSession, [counts])
 

@@ -16,6 +16,8 @@ from crewledger.operators.standardizing import backfill_from_group, blank_to_nul
 from crewledger.sources.tables import LAYOFFS
 from crewledger.sources.workspace import Workspace
 
+CLEANED_TABLE = "layoffs_clean"
+
 LabelRules = Mapping[str, Mapping[str, str]]
 
 # For each column, LIKE patterns and the label that replaces the values they match.
@@ -30,10 +32,19 @@ def is_unmeasured() -> Column:
     return F.isnull("total_laid_off") & F.isnull("percentage_laid_off")
 
 
+def ruled_spelling(label_rules: LabelRules) -> Column:
+    """What the rules make of a ``spelling`` from the column that ``column_name`` names."""
+    labels = [
+        F.when(F.col("column_name") == column, canonical_label("spelling", rules))
+        for column, rules in label_rules.items()
+    ]
+    return F.coalesce(*labels, "spelling")
+
+
 def standardize(raw: DataFrame, label_rules: LabelRules = LABEL_RULES) -> DataFrame:
     """The steps that need no other row: trim, apply label rules, read the date, null the blanks."""
-    trimmed = raw.withColumn("company", F.trim("company"))
-    labelled = trimmed.withColumns({c: canonical_label(c, rules) for c, rules in label_rules.items()})
+    labels = {column: canonical_label(column, rules) for column, rules in label_rules.items()}
+    labelled = raw.withColumn("company", F.trim("company")).withColumns(labels)
     return labelled.withColumns(
         {"date": parse_month_day_year("date"), "industry": blank_to_null("industry")}
     )
@@ -55,11 +66,11 @@ def finish(staged: DataFrame) -> DataFrame:
 def store_cleaned(workspace: Workspace, label_rules: LabelRules = LABEL_RULES) -> DataFrame:
     """Clean the workspace's raw reports, reusing the tables that an earlier run finished."""
     raw = workspace.source(LAYOFFS)
-    label = workspace.label("clean", raw, settings=label_rules)
+    label = workspace.label("clean", LAYOFFS, settings=label_rules)
     staged = workspace.stored("layoffs_staging").refresh(label, lambda: stage(raw, label_rules))
     unreadable = staged.filter(F.isnotnull("date_text")).drop("date")
     cleaned, _ = workspace.together(
-        lambda: workspace.stored("layoffs_clean").refresh(label, lambda: finish(staged)),
+        lambda: workspace.stored(CLEANED_TABLE).refresh(label, lambda: finish(staged)),
         lambda: workspace.stored("layoffs_unreadable_dates").refresh(label, lambda: unreadable),
     )
     return cleaned
@@ -109,4 +120,4 @@ def cleaning_step_counts(
 
     steps = totals.unpivot("distinct_rows", list(affected), "step", "rows_affected")
     pruned = F.when(F.col("step") == "drop_unmeasured", F.col("rows_affected")).otherwise(0)
-    return steps.select("step", "rows_affected", (F.col("distinct_rows") - pruned).alias("rows_left"))
+    return steps.withColumn("rows_left", F.col("distinct_rows") - pruned).drop("distinct_rows")

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import commonest
 from crewledger.functions.numbers import parse_number
 from crewledger.functions.text import fold, words
 from crewledger.operators.classification import predict_labels
@@ -34,26 +35,37 @@ def estimate_missing_counts(
     archive = workspace.source(LAYOFF_ARCHIVE)
     count = F.col("total_laid_off")
     training_count = F.when((count > 0) & (F.col("date") < test_from), count)
-    role = F.when(count.isNull(), "missing").when((count > 0) & (F.col("date") >= test_from), "test")
+    is_held_out = (count > 0) & (F.col("date") >= test_from)
+    role = F.when(count.isNull(), "missing").when(is_held_out, "test")
 
     def predict() -> DataFrame:
-        funds, fraction = F.col("funds_raised_millions"), parse_number("percentage_laid_off")
-        numbers = {
-            "funds": F.when(funds >= 0, F.log1p(funds)),
-            "fraction": F.when((fraction > 0) & (fraction <= 1), F.log(fraction)),
-        }
-        # The stage says far more about a company's size when its funds are unknown.
-        stage = F.concat_ws("/", fold("stage"), F.when(funds.isNull(), "no funds"))
-        rows = with_log_linear_estimate(archive, "estimate", training_count, numbers, F.array(stage))
-        return rows.select(*archive.columns, role.alias("role"), "estimate").dropna(subset="role")
+        # Funds go in steps of about a tenth, which makes many more reports alike.
+        funds = F.col("funds_raised_millions")
+        sized = archive.withColumn("funds_step", F.when(funds >= 0, F.floor(10 * F.log1p(funds))))
+        step, fraction = F.col("funds_step"), parse_number("percentage_laid_off")
+        estimated = with_log_linear_estimate(
+            sized,
+            "estimate",
+            target=training_count,
+            inputs=["stage", "funds_step", "percentage_laid_off"],
+            numbers={"funds": step, "fraction": F.when(fraction <= 1, F.log(fraction))},
+            # The stage says far more about a company's size when its funds are unknown.
+            tokens=F.array(F.concat_ws("/", fold("stage"), F.when(step.isNull(), "no funds"))),
+        )
+        listed = estimated.select(*archive.columns, role.alias("role"), "estimate")
+        return listed.filter(F.isnotnull("role"))
 
     def score(estimates: DataFrame) -> DataFrame:
         median = archive.agg(F.percentile_approx(training_count, 0.5)).scalar()
         return score_beside_baseline(
-            estimates, "mean_absolute_log_error", lambda x: F.abs(F.log(x / count)), "estimate", median
+            estimates,
+            "mean_absolute_log_error",
+            lambda estimate: F.abs(F.log(estimate / count)),
+            "estimate",
+            median,
         )
 
-    label = workspace.label("estimate", archive, settings=test_from)
+    label = workspace.label("estimate", LAYOFF_ARCHIVE, settings=test_from)
     return store_with_score(workspace, "count_estimates", label, predict, score)
 
 
@@ -61,7 +73,7 @@ def _describe_companies(archive: DataFrame, test_from: date) -> DataFrame:
     """One row per company: its industry if any, its role, and the city it reports from most."""
     industry = F.when(F.trim("industry") != "", F.col("industry"))
     sites = summarize(
-        archive.dropna(subset="company"),
+        archive.filter(F.isnotnull("company")),
         ["company", "location"],
         sums={"reports": F.isnotnull("location").cast("int")},
         minima={"known_industry": industry, "first_date": "date"},
@@ -100,27 +112,25 @@ def predict_missing_industry(
 
     def predict() -> DataFrame:
         companies = materialize(_describe_companies(archive, test_from))
-        items = companies.select(
-            F.struct("company", "known_industry", "role").alias("item"),
-            F.array_append(words("company"), F.concat(F.lit("in "), "home")).alias("tokens"),
-            F.when(F.col("role") == "train", fold("known_industry")).alias("label"),
-        )
+        tokens = F.array_append(words("company"), F.concat(F.lit("in "), "home"))
+        industry = F.when(F.col("role") == "train", fold("known_industry"))
+        described = ["company", "known_industry", "role"]
+        predicted = predict_labels(companies, described, tokens, industry)
         spellings = _training_industries(companies).select(
             F.col("known_industry_key").alias("prediction"),
             F.col("known_industry").alias("predicted_industry"),
         )
-        predicted = lookup(predict_labels(items), spellings, ["prediction"])
-        return predicted.select("item.*", "predicted_industry")
+        return lookup(predicted, spellings, ["prediction"]).drop("prediction")
 
     def score(predictions: DataFrame) -> DataFrame:
-        commonest = F.min_by("known_industry", F.struct(-F.col("companies"), "known_industry"))
+        usual = _training_industries(predictions).agg(commonest("known_industry", "companies"))
         return score_beside_baseline(
             predictions,
             "accuracy",
             lambda industry: (fold(industry) == fold("known_industry")).cast("int"),
             "predicted_industry",
-            _training_industries(predictions).agg(commonest).scalar(),
+            usual.scalar(),
         )
 
-    label = workspace.label("predict", archive, settings=test_from)
+    label = workspace.label("predict", LAYOFF_ARCHIVE, settings=test_from)
     return store_with_score(workspace, "industry_predictions", label, predict, score)

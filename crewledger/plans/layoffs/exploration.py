@@ -5,9 +5,12 @@ smallest spelling. Where a report puts a group's figure on every row, the figure
 first and joined back, so that a large industry is never sorted in one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import all_known
 from crewledger.functions.dates import month_label, month_number
 from crewledger.functions.numbers import reads_as_one, row_percentage
 from crewledger.functions.text import fold
@@ -51,9 +54,26 @@ def yearly_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     return totals.orderBy(F.desc("sum_of_layoffs"))
 
 
+def layoff_breakdown(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    dimensions: Sequence[str] = ("industry", "country", "stage"),
+) -> DataFrame:
+    """Reports, total layoffs and the largest layoff per industry, country and funding stage."""
+    archive = LAYOFF_ARCHIVE.read(spark, input_dir)
+    return summarize(
+        archive.unpivot("total_laid_off", list(dimensions), "dimension", "label"),
+        ["dimension", "label"],
+        count="reports",
+        sums={"sum_of_layoffs": "total_laid_off"},
+        maxima={"largest_layoff": "total_laid_off"},
+    ).drop("dimension_key", "label_key")
+
+
 def monthly_totals(reports: DataFrame) -> DataFrame:
     """``reports`` and ``tot_off`` for each ``month`` that has a dated report. Works on streams."""
-    months = reports.dropna(subset="date").groupBy(month_number("date").alias("month"))
+    months = reports.filter(F.isnotnull("date")).groupBy(month_number("date").alias("month"))
     totals = months.agg(F.count("*").alias("reports"), F.sum("total_laid_off").alias("tot_off"))
     return totals.withColumn("month", month_label("month"))
 
@@ -109,7 +129,7 @@ def industry_share_all(spark: SparkSession, input_dir: str) -> DataFrame:
 def industry_share_known(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each report's percentage of its industry's layoffs, where industry and count are known."""
     archive = LAYOFF_ARCHIVE.read(spark, input_dir)
-    return _industry_shares(archive.dropna(subset=["industry", "total_laid_off"]))
+    return _industry_shares(archive.filter(all_known("industry", "total_laid_off")))
 
 
 def company_year_rank(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.delimited import is_well_quoted, parse_int, split_fields, unquote
+from crewledger.operators.joins import lookup
+from crewledger.operators.ranking import with_consecutive_ids
 from crewledger.sources.tables import LAYOFF_LINES, LAYOFFS
+from crewledger.sources.text_files import read_lines
 from crewledger.sources.workspace import Workspace
 
 HEADER = ",".join(LAYOFFS.columns)
@@ -12,7 +15,7 @@ NULL_TEXT = "NULL"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line but the headers, with its nine typed values or else the ``reason`` it has none."""
+    """Every line but the headers, with its nine typed values or else its text and a ``reason``."""
     records = lines.filter(~F.col("line_text").eqNullSafe(HEADER))
     split = records.withColumn("fields", split_fields("line_text"))
     texts = split.withColumns(
@@ -22,14 +25,32 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         }
     )
     numbers = {c: parse_int(F.col(c)) for c, kind in LAYOFFS.types.items() if kind == "int"}
+    is_bad_int = {name: (F.col(name) != "") & number.isNull() for name, number in numbers.items()}
     reason = F.coalesce(
         F.when(F.isnull("line_text"), "no_text"),
         F.when(F.col("line_text").contains('"') & ~is_well_quoted("line_text"), "bad_quoting"),
         F.when(F.size("fields") != len(LAYOFFS.columns), "wrong_field_count"),
-        *[F.when((F.col(c) != "") & value.isNull(), f"{c}:bad_int") for c, value in numbers.items()],
+        *[F.when(is_bad, f"{name}:bad_int") for name, is_bad in is_bad_int.items()],
     )
-    values = [F.when(F.isnull("reason"), numbers.get(c, F.col(c))).alias(c) for c in LAYOFFS.columns]
-    return texts.withColumn("reason", reason).select(*lines.columns, "reason", *values)
+    typed = texts.withColumns({"reason": reason, **numbers})
+    return typed.select(
+        *lines.drop("line_text").columns,
+        F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text"),
+        "reason",
+        *[F.when(F.isnull("reason"), F.col(name)).alias(name) for name in LAYOFFS.columns],
+    )
+
+
+def collect_layoff_lines(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, pattern: str = "*.csv"
+) -> DataFrame:
+    """Gather the comma-separated files in a folder into ``layoff_lines``, ready to be imported."""
+    lines = with_consecutive_ids(read_lines(spark, input_dir, pattern), "position", "line_id")
+    starts = lines.groupBy("file_name").agg(F.min("line_id").alias("first_id"))
+    line_no = (F.col("line_id") - F.col("first_id") + 1).cast("int")
+    numbered = lookup(lines, starts, ["file_name"]).withColumn("line_no", line_no)
+    table = Workspace(spark, input_dir, output_dir).stored(LAYOFF_LINES.name)
+    return table.write("collect", numbered.select(*LAYOFF_LINES.columns))
 
 
 def import_layoff_files(
@@ -42,13 +63,10 @@ def import_layoff_files(
     """
     workspace = Workspace(spark, input_dir, output_dir)
     lines = workspace.source(LAYOFF_LINES)
-    label = workspace.label("import", lines)
+    label = workspace.label("import", LAYOFF_LINES)
     is_accepted = F.isnull("reason")
 
-    parsed = workspace.stored("parsed_layoff_lines").refresh(
-        label,
-        lambda: parse_lines(lines).withColumn("line_text", F.when(~is_accepted, F.col("line_text"))),
-    )
+    parsed = workspace.stored("parsed_layoff_lines").refresh(label, lambda: parse_lines(lines))
     accepted = parsed.filter(is_accepted).select(*LAYOFFS.columns)
     rejected = parsed.filter(~is_accepted).select(*LAYOFF_LINES.columns, "reason")
     workspace.together(

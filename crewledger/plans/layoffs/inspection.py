@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.text import alphabetical, fold
@@ -11,8 +11,15 @@ from crewledger.operators.grouping import summarize
 from crewledger.operators.joins import lookup
 from crewledger.operators.profiling import profile_columns
 from crewledger.operators.sampling import sample_per_stratum
-from crewledger.operators.standardizing import backfill_from_group, blank_to_null, canonical_label
-from crewledger.plans.layoffs.cleaning import LABEL_RULES, LabelRules, is_unmeasured
+from crewledger.operators.standardizing import backfill_from_group, blank_to_null
+from crewledger.plans.layoffs.cleaning import (
+    LABEL_RULES,
+    LabelRules,
+    is_unmeasured,
+    ruled_spelling,
+    standardize,
+)
+from crewledger.sources.scratch import materialize
 from crewledger.sources.tables import EMPLOYEE_SALARY, LAYOFFS
 
 # Reports that agree on these columns probably describe the same layoff.
@@ -49,19 +56,24 @@ def industry_donor_pairs(spark: SparkSession, input_dir: str) -> DataFrame:
 
     The pairs of an unlabelled and a labelled report are counted by multiplying, never formed.
     """
-    raw = LAYOFFS.read(spark, input_dir).dropna(subset="company")
-    labelled = raw.withColumn("industry", blank_to_null("industry"))
-    groups = summarize(labelled, ["company", "industry"], count="rows")
-    company = Window.partitionBy("company_key")
-    missing = F.sum(F.when(F.isnull("industry"), F.col("rows"))).over(company)
-    return groups.select(
-        F.min("company").over(company).alias("company"),
-        F.col("industry").alias("donor_industry"),
-        missing.alias("missing_rows"),
-        F.col("rows").alias("donor_rows"),
-        (missing * F.col("rows")).alias("pairs"),
-        F.count("industry").over(company).alias("choices"),
-    ).dropna(subset=["donor_industry", "missing_rows"])
+    raw = LAYOFFS.read(spark, input_dir).filter(F.isnotnull("company"))
+    labelled = raw.select("company", blank_to_null("industry").alias("donor_industry"))
+    groups = materialize(summarize(labelled, ["company", "donor_industry"], count="donor_rows"))
+    is_missing = F.isnull("donor_industry")
+    companies = groups.groupBy("company_key").agg(
+        F.min("company").alias("company"),
+        F.sum(F.when(is_missing, F.col("donor_rows"))).alias("missing_rows"),
+        F.count("donor_industry").alias("choices"),
+    )
+    donors = groups.filter(~is_missing).drop("company")
+    return lookup(donors, companies.filter("missing_rows > 0"), ["company_key"], "inner").select(
+        "company",
+        "donor_industry",
+        "missing_rows",
+        "donor_rows",
+        (F.col("missing_rows") * F.col("donor_rows")).alias("pairs"),
+        "choices",
+    )
 
 
 def company_lookup(
@@ -94,16 +106,26 @@ def label_rule_matches(
 
     A pattern can catch more than was meant, as ``%crypto%`` catches Cryptography.
     """
-    values = LAYOFFS.read(spark, input_dir).unpivot([], list(label_rules), "column_name", "spelling")
+    raw = LAYOFFS.read(spark, input_dir)
+    values = raw.unpivot([], list(label_rules), "column_name", "spelling")
     spellings = values.groupBy("column_name", "spelling").agg(F.count("*").alias("reports"))
-    label = F.coalesce(
-        *[
-            F.when(F.col("column_name") == column, canonical_label("spelling", rules))
-            for column, rules in label_rules.items()
-        ]
-    )
-    matches = spellings.select("column_name", "spelling", label.alias("label"), "reports")
-    return matches.filter(F.col("label") != F.col("spelling"))
+    label = ruled_spelling(label_rules).alias("label")
+    return spellings.select("column_name", "spelling", label, "reports").filter("label != spelling")
+
+
+def unreadable_date_shapes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count the dates that cleaning cannot read by their shape, such as 9999-99-99."""
+    texts = LAYOFFS.read(spark, input_dir).filter(F.isnotnull("date")).groupBy("date").count()
+    unreadable = texts.filter(parse_month_day_year("date").isNull())
+    shapes = unreadable.groupBy(F.regexp_replace("date", "[0-9]", "9").alias("shape"))
+    return shapes.agg(F.sum("count").alias("reports"), F.min("date").alias("example"))
+
+
+def standardize_layoffs(
+    spark: SparkSession, input_dir: str, *, label_rules: LabelRules = LABEL_RULES
+) -> DataFrame:
+    """Trim, relabel and date every raw report, without removing or filling any."""
+    return standardize(LAYOFFS.read(spark, input_dir), label_rules)
 
 
 def profile_layoff_columns(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,15 +7,14 @@ error of it, or is mostly used by offices whose other reports use the commoner o
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import row_hash
+from crewledger.functions.columns import commonest, row_hash
 from crewledger.functions.text import fold, words
 from crewledger.operators.joins import lookup
-from crewledger.operators.spelling import with_typo_clusters
-from crewledger.operators.standardizing import canonical_label
-from crewledger.plans.layoffs.cleaning import LABEL_RULES, LabelRules
+from crewledger.operators.spelling import one_edit_links
+from crewledger.plans.layoffs.cleaning import LABEL_RULES, LabelRules, ruled_spelling
 from crewledger.sources.scratch import materialize
 from crewledger.sources.tables import LAYOFFS
 
@@ -50,7 +49,7 @@ def suggest_label_rules(
     variants = spellings.groupBy(*_FORM, "variant").agg(F.sum("reports").alias("reports"))
     forms = materialize(
         variants.groupBy(*_FORM).agg(
-            _commonest("variant", "reports").alias("label"), F.sum("reports").alias("form_reports")
+            commonest("variant", "reports").alias("label"), F.sum("reports").alias("form_reports")
         )
     )
     usage = materialize(_office_usage(uses, spellings, forms))
@@ -63,14 +62,11 @@ def suggest_label_rules(
     return proposals.select("column_name", "variant", "label", evidence, "reports", "agreement")
 
 
-def _commonest(value: str, *counts: str) -> Column:
-    return F.min_by(value, F.struct(*[-F.col(count) for count in counts], value))
-
-
 def _uses(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How often each office, a company in one city, wrote each spelling."""
-    company = F.nullif(fold(F.trim("company")), F.lit(""))
-    located = raw.withColumn("office", F.when(company.isNotNull(), row_hash([company, fold("location")])))
+    company = F.trim("company")
+    office = F.when(company != "", row_hash([fold(company), fold("location")]))
+    located = raw.withColumn("office", office)
     values = located.unpivot("office", list(columns), "column_name", "spelling")
     return values.groupBy("column_name", "spelling", "office").agg(F.count("*").alias("reports"))
 
@@ -78,11 +74,7 @@ def _uses(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _spellings(uses: DataFrame, label_rules: LabelRules) -> DataFrame:
     """Each raw spelling with the ``variant`` that today's rules make of it, and that one's form."""
     spellings = uses.groupBy("column_name", "spelling").agg(F.sum("reports").alias("reports"))
-    ruled = [
-        F.when(F.col("column_name") == column, canonical_label("spelling", rules))
-        for column, rules in label_rules.items()
-    ]
-    variants = spellings.withColumn("variant", F.coalesce(*ruled, "spelling"))
+    variants = spellings.withColumn("variant", ruled_spelling(label_rules))
     form = F.array_join(F.sort_array(words("variant")), " ")
     return variants.withColumn("form", form).filter(F.col("form") != "")
 
@@ -95,18 +87,22 @@ def _abbreviations(spellings: DataFrame, forms: DataFrame) -> DataFrame:
         "column_name", initials.alias("form"), F.col("form").alias("target"), "form_reports"
     )
     groups = spelt_out.filter(F.length("form") > 1).groupBy(*_FORM)
-    targets = groups.agg(_commonest("target", "form_reports").alias("target"))
+    targets = groups.agg(commonest("target", "form_reports").alias("target"))
     return targets.withColumn("evidence", F.lit("abbreviation"))
 
 
 def _typing_errors(forms: DataFrame) -> DataFrame:
-    """Each form with the commonest one that a chain of typing errors leads to."""
-    texts = forms.withColumn("text", F.concat_ws(":", "column_name", fold("label")))
-    clustered = with_typo_clusters(texts, "text")
-    cluster = ["column_name", "cluster"]
-    targets = clustered.groupBy(*cluster).agg(_commonest("form", "form_reports").alias("target"))
-    linked = lookup(clustered, targets, cluster)
-    return linked.select(*_FORM, "target", F.lit("typing_error").alias("evidence"))
+    """Forms that are one typing error away from a commoner one."""
+    # Nodes sort commonest first, so each form is linked to at least its commonest neighbour.
+    node = F.struct((-F.col("form_reports")).alias("rarity"), *_FORM)
+    text = F.concat(F.md5("column_name"), fold("label"))
+    links = one_edit_links(forms.select(node.alias("node"), text.alias("text")))
+    rarer, commoner = F.greatest("node", "other"), F.least("node", "other")
+    return links.select(
+        *[rarer[name].alias(name) for name in _FORM],
+        commoner["form"].alias("target"),
+        F.lit("typing_error").alias("evidence"),
+    )
 
 
 def _office_usage(uses: DataFrame, spellings: DataFrame, forms: DataFrame) -> DataFrame:
@@ -115,11 +111,11 @@ def _office_usage(uses: DataFrame, spellings: DataFrame, forms: DataFrame) -> Da
     An office counts once however large it is, and only if it has a second report to compare.
     """
     known = lookup(spellings.select(*_FORM, "spelling"), forms.drop("label"), _FORM)
-    formed = lookup(uses.dropna(subset="office"), known, ["column_name", "spelling"], "inner")
+    formed = lookup(uses.filter(F.isnotnull("office")), known, ["column_name", "spelling"], "inner")
     office = ["column_name", "office"]
     written = formed.groupBy(*office, "form", "form_reports").agg(F.sum("reports").alias("reports"))
     usual = written.groupBy(*office).agg(
-        _commonest("form", "reports", "form_reports").alias("target"),
+        commonest("form", "reports", "form_reports").alias("target"),
         F.sum("reports").alias("office_reports"),
     )
     compared = written.join(usual.filter("office_reports > 1"), office)

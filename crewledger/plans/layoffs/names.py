@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import commonest
 from crewledger.operators.joins import lookup
 from crewledger.operators.spelling import with_typo_clusters
 from crewledger.sources.tables import LAYOFFS
@@ -36,7 +37,8 @@ def approx_heavy_companies(
         F.count("*").alias("total"),
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
-    top = sketches.agg(
+    # Merging no sketch at all fails, so it is done in a group, which an empty table does not have.
+    top = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_estimate", merged, listed).alias("top"),
         F.sum("total").alias("total"),
     )
@@ -48,9 +50,8 @@ def company_name_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group names that chains of typing errors connect, and propose the commonest as standard."""
     names = _names(spark, input_dir).groupBy("name").agg(F.count("*").alias("reports"))
     clustered = with_typo_clusters(names, "name")
-    commonest = F.min_by("name", F.struct(-F.col("reports"), "name"))
     clusters = clustered.groupBy("cluster").agg(
-        commonest.alias("standard_name"), F.count("*").alias("cluster_size")
+        commonest("name", "reports").alias("standard_name"), F.count("*").alias("cluster_size")
     )
     return lookup(clustered, clusters.filter("cluster_size > 1"), ["cluster"]).select(
         "name",

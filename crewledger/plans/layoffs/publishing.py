@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.plans.layoffs import exploration
-from crewledger.plans.layoffs.cleaning import LABEL_RULES, LabelRules, store_cleaned
+from crewledger.plans.layoffs.cleaning import CLEANED_TABLE, LABEL_RULES, LabelRules, store_cleaned
 from crewledger.sources.figures import figures_table
 from crewledger.sources.tables import LAYOFF_ARCHIVE
 from crewledger.sources.workspace import Workspace
@@ -28,10 +28,11 @@ def publish_layoff_reports(
 ) -> DataFrame:
     """Store the nine standing reports over the archive, and list them with their row counts.
 
-    Each goes to ``reports/<name>``. A restart on the same archive writes only the missing ones.
+    Each checks the archive's schema and goes to ``reports/<name>``. A restart on the same archive
+    writes only the missing ones.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    label = workspace.label("publish", workspace.source(LAYOFF_ARCHIVE))
+    label = workspace.label("publish", LAYOFF_ARCHIVE)
 
     def publish(report) -> dict:
         folder = workspace.stored(f"reports/{report.__name__}")
@@ -56,6 +57,6 @@ def clean_and_explore_layoffs(
     """
     workspace = Workspace(spark, input_dir, output_dir)
     cleaned = store_cleaned(workspace, label_rules)
-    label = workspace.label("months", cleaned.select("date", "total_laid_off"))
+    label = workspace.stored(CLEANED_TABLE).labels()[-1]
     report = workspace.stored("reports/cleaned_monthly_layoffs")
     return report.refresh(label, lambda: exploration.running_months(cleaned)).orderBy("month")

@@ -1,7 +1,8 @@
 WITH split AS (
     SELECT line_id,
         regexp_full_match(line_text || ',', '(("([^"]|"")*"|[^",]*),){9}') AS has_nine_fields,
-        [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE field END, 'NULL')
+        [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"')
+                ELSE field END, 'NULL')
             FOR field IN regexp_extract_all(line_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1)] AS f
     FROM layoff_lines
     WHERE line_text IS DISTINCT FROM 'company,location,industry,total_laid_off,'
@@ -9,7 +10,8 @@ WITH split AS (
 ), checked AS (
     SELECT line_id,
         CASE WHEN has_nine_fields AND list_bool_and([
-            coalesce(n, '') = '' OR (regexp_full_match(n, '-?[0-9]+') AND try_cast(n AS INT) NOTNULL)
+            coalesce(n, '') = ''
+                OR (regexp_full_match(n, '-?[0-9]+') AND try_cast(n AS INT) NOTNULL)
             FOR n IN [f[4], f[9]]]) THEN f END AS f
     FROM split
 )

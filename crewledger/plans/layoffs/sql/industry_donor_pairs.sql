@@ -11,6 +11,7 @@ WITH companies AS (
     WHERE industry <> ''
     GROUP BY 1, lower(strip_accents(industry))
 )
-SELECT company, donor_industry, missing_rows, donor_rows, missing_rows * donor_rows AS pairs, choices
+SELECT company, donor_industry, missing_rows, donor_rows,
+    missing_rows * donor_rows AS pairs, choices
 FROM companies JOIN donors USING (name)
 WHERE missing_rows > 0

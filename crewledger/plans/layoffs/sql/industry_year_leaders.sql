@@ -1,6 +1,7 @@
 WITH sums AS (
     SELECT lower(strip_accents(industry)) AS sector, year(date)::INT AS year,
-        min(industry) AS spelling, min(company) AS company, sum(total_laid_off)::BIGINT AS sum_layoff
+        min(industry) AS spelling, min(company) AS company,
+        sum(total_laid_off)::BIGINT AS sum_layoff
     FROM layoff_archive
     WHERE COLUMNS(['company', 'industry', 'date', 'total_laid_off']) IS NOT NULL
     GROUP BY sector, year, lower(strip_accents(company))

@@ -1,6 +1,7 @@
 WITH flagged AS (
     SELECT *,
-        row(lower(strip_accents(company)), lower(strip_accents(location)), total_laid_off) AS layoff,
+        row(lower(strip_accents(company)), lower(strip_accents(location)), total_laid_off)
+            AS layoff,
         coalesce(date - lag(date) OVER (PARTITION BY layoff ORDER BY date) > 7, true) AS is_new
     FROM layoff_archive
     WHERE COLUMNS(['company', 'location', 'total_laid_off', 'date']) IS NOT NULL

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import all_known
 from crewledger.functions.dates import month_label, month_number
 from crewledger.functions.numbers import total_percentage
 from crewledger.functions.text import fold
@@ -21,7 +22,7 @@ _SKETCH_BITS = 14
 
 def _reports_with(spark: SparkSession, input_dir: str, columns: Sequence[str]) -> DataFrame:
     """These columns of the archived reports that have a value in all of them."""
-    return LAYOFF_ARCHIVE.read(spark, input_dir).select(*columns).dropna()
+    return LAYOFF_ARCHIVE.read(spark, input_dir).select(*columns).filter(all_known(*columns))
 
 
 def _industry_months(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -34,10 +35,11 @@ def industry_year_leaders(spark: SparkSession, input_dir: str, *, ranks: int = 3
     """The companies with the largest totals in each industry and year, ties and shares included."""
     reports = _reports_with(spark, input_dir, ["company", "industry", "date", "total_laid_off"])
     yearly = reports.withColumn("year", F.year("date"))
-    totals = summarize(yearly, ["industry", "year", "company"], sums={"sum_layoff": "total_laid_off"})
+    keys = ["industry", "year", "company"]
+    totals = summarize(yearly, keys, sums={"sum_layoff": "total_laid_off"})
     companies = materialize(totals.drop("company_key"))
 
-    # Distinct sums are ranked, so that a task keeps a few rows per group however many companies tie.
+    # Distinct sums are ranked, so a task keeps a few rows per group however many companies tie.
     group = ["industry_key", "year"]
     place = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc("sum_layoff")))
     sums = companies.select(*group, "sum_layoff").distinct().withColumn("year_rank", place)
@@ -103,7 +105,7 @@ def industry_layoff_trend(spark: SparkSession, input_dir: str) -> DataFrame:
         F.sum((F.col("month") - F.col("first")) * layoffs).alias("sum_xy"),
     )
 
-    def ratio(numerator, denominator):
+    def ratio(numerator: Column, denominator: Column) -> Column:
         return F.when(F.col("months") > 1, numerator.cast("double") / denominator)
 
     m, y, xy = F.col("months").cast("long"), F.col("sum_y"), F.col("sum_xy")

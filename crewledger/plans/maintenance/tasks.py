@@ -31,7 +31,7 @@ class Task:
         """Store the changed table, if the task is due and has not been done."""
         if self.is_due:
             return workspace.revise(self.table, self.label, self.change)
-        unchanged = workspace.current(self.table)
+        unchanged = workspace.current(self.table, before=self.label)
         return Revision(unchanged, unchanged)
 
 

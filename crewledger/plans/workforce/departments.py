@@ -1,14 +1,16 @@
 """Reports per department. Salaries are aggregated first, and names joined onto the result."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import all_known
 from crewledger.functions.numbers import exact_mean, mean_floor
 from crewledger.operators.grouping import summarize
 from crewledger.operators.joins import lookup
 from crewledger.operators.ranking import with_dense_rank
 from crewledger.plans.workforce.staff import posts_with_people
 from crewledger.policy import HIGH_EARNER_ABOVE
+from crewledger.sources.scratch import materialize
 from crewledger.sources.tables import EMPLOYEE_SALARY, PARKS_DEPARTMENTS
 
 
@@ -77,18 +79,17 @@ def dept_salary_rank(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def dept_gender_pay_gap(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare each gender's mean pay with the mean of its department."""
-    posts = posts_with_people(spark, input_dir).dropna(subset=["salary", "dept_id"])
-    genders = summarize(posts, ["dept_id", "gender"], count="employees", sums={"payroll": "salary"})
-
-    def department_total(column: str) -> Column:
-        return F.sum(column).over(Window.partitionBy("dept_id"))
-
-    means = genders.select(
+    posts = posts_with_people(spark, input_dir).filter(all_known("salary", "dept_id"))
+    groups = summarize(posts, ["dept_id", "gender"], count="employees", sums={"payroll": "salary"})
+    genders = materialize(groups)
+    mean = F.sum("payroll") / F.sum("employees")
+    departments = genders.groupBy("dept_id").agg(mean.alias("dept_avg_salary"))
+    means = lookup(genders, departments, ["dept_id"]).select(
         "dept_id",
         "gender",
         "employees",
         (F.col("payroll") / F.col("employees")).alias("avg_salary"),
-        (department_total("payroll") / department_total("employees")).alias("dept_avg_salary"),
+        "dept_avg_salary",
     )
     compared = means.withColumn("pay_ratio", F.try_divide("avg_salary", "dept_avg_salary"))
     return with_department(compared, PARKS_DEPARTMENTS.read(spark, input_dir))

@@ -38,12 +38,12 @@ _TABLES = (
 
 
 def _load(workspace: Workspace, table: Table, rows: DataFrame, rules: Constraints) -> dict:
-    label = workspace.label("load", rows)
+    label = workspace.label("load", table)
     checked = check(rows, rules)
-    is_sound = F.isnull(REASON)
-    quarantine = workspace.stored(f"rejected_{table.name}")
-    rejected = quarantine.refresh(label, lambda: checked.filter(~is_sound))
-    loaded = workspace.stored(table.name).refresh(label, lambda: checked.filter(is_sound).drop(REASON))
+    sound = checked.filter(F.isnull(REASON)).drop(REASON)
+    broken = checked.filter(F.isnotnull(REASON))
+    rejected = workspace.stored(f"rejected_{table.name}").refresh(label, lambda: broken)
+    loaded = workspace.stored(table.name).refresh(label, lambda: sound)
     return {
         "table_name": table.name,
         "rows_read": rows.count(),

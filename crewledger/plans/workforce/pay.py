@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.numbers import exact_mean, mean_floor
 from crewledger.functions.text import fold, full_name, like_folded
 from crewledger.operators.grouping import summarize
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import Lookup, lookup
 from crewledger.operators.ranking import rank_table, with_dense_rank, with_row_number
 from crewledger.plans.workforce.staff import posts_with_people
 from crewledger.sources.scratch import materialize
@@ -66,9 +66,10 @@ def salary_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
     Ranks are worked out per distinct salary. A position is the rank plus the place within the tie.
     """
     salaries = _named_salaries(spark, input_dir)
-    ranks = rank_table(salaries, [], "salary").drop("running_total")
+    levels = rank_table(salaries, [], "salary").drop("running_total")
+    ranks = Lookup(levels, ["salary"], nulls_match=True)
     placed = with_row_number(salaries, ["salary"], "place")
-    return lookup(placed, ranks, ["salary"], nulls_match=True).select(
+    return ranks.onto(placed, size_by=salaries).select(
         *salaries.columns,
         (F.col("rank") + F.col("place") - 1).alias("row_num"),
         F.col("rank").alias("rank_num"),
@@ -113,7 +114,8 @@ def salary_by_gender(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def salary_beside_gender_mean(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show each employee beside the mean salary of their gender."""
-    posts = materialize(posts_with_people(spark, input_dir).select("gender", "first_name", "salary"))
+    joined = posts_with_people(spark, input_dir)
+    posts = materialize(joined.select("gender", "first_name", "salary"))
     means = summarize(posts, ["gender"], means={"avg_salary": "salary"}).drop("gender")
     keyed = posts.withColumn("gender_key", fold("gender"))
     beside = lookup(keyed, means, ["gender_key"], nulls_match=True)

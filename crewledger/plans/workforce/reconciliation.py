@@ -1,10 +1,9 @@
 """Cross-checks of the workforce tables: records that disagree, and people entered twice."""
 
-from functools import partial, reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import all_known
 from crewledger.functions.text import fold
 from crewledger.operators.joins import lookup
 from crewledger.session import shuffle_partitions
@@ -37,7 +36,8 @@ def workforce_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     people = EMPLOYEE_DEMOGRAPHICS.read(spark, input_dir).select("employee_id", name.alias("name"))
     log = EMPLOYEE_LOG.read(spark, input_dir).filter(F.isnotnull("employee_id"))
     entries = log.select("employee_id", F.lit(True).alias("is_logged"))
-    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [posts, people, entries])
+    staff = posts.unionByName(people, allowMissingColumns=True)
+    stacked = staff.unionByName(entries, allowMissingColumns=True)
 
     post_count, has_record = F.count("paid_as"), F.count("name") > 0
     differs = (F.min("paid_as") != F.min("name")) | (F.max("paid_as") != F.min("name"))
@@ -58,7 +58,7 @@ def workforce_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
 def duplicate_person_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the employee ids that share a name and birth date, each with the group's smallest id."""
     people = EMPLOYEE_DEMOGRAPHICS.read(spark, input_dir)
-    records = people.dropna(subset=["first_name", "last_name", "birth_date"]).select(
+    records = people.filter(all_known("first_name", "last_name", "birth_date")).select(
         "employee_id",
         "birth_date",
         fold(F.trim("first_name")).alias("first"),

@@ -7,6 +7,7 @@ WITH used AS (
     WHERE salary IS NOT NULL
 )
 SELECT department_id, department_name, min(gender) AS gender, count(*) AS employees,
-    avg(salary) AS avg_salary, dept_avg_salary, avg(salary) / nullif(dept_avg_salary, 0) AS pay_ratio
+    avg(salary) AS avg_salary, dept_avg_salary,
+    avg(salary) / nullif(dept_avg_salary, 0) AS pay_ratio
 FROM used
 GROUP BY department_id, department_name, dept_avg_salary, lower(strip_accents(gender))

@@ -40,7 +40,7 @@ def same_age_peers(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Each age's head count and two smallest ids say all that, so no pair is ever formed.
     """
-    people = EMPLOYEE_DEMOGRAPHICS.read(spark, input_dir).dropna(subset="age")
+    people = EMPLOYEE_DEMOGRAPHICS.read(spark, input_dir).filter(F.isnotnull("age"))
     place = F.row_number().over(Window.partitionBy("age").orderBy("employee_id"))
     first_two = people.withColumn("place", place).filter("place <= 2").groupBy("age")
     ids = first_two.agg(F.min("employee_id").alias("first"), F.max("employee_id").alias("second"))
@@ -91,7 +91,7 @@ def old_and_young_staff(
     labelled = people.filter((age > old_above) | (age <= young_up_to)).select(
         "first_name", "last_name", F.explode(labels).alias("age_label")
     )
-    return labelled.dropna(subset="age_label")
+    return labelled.filter(F.isnotnull("age_label"))
 
 
 def short_titles(spark: SparkSession, input_dir: str, *, length: int = 10) -> DataFrame:

@@ -51,9 +51,14 @@ def expected_salary(
         )
         rows = materialize(posts.join(ages, "employee_id", "left").withColumn("role", role))
         decades = F.when(F.col("age").between(*WORKING_AGES), (F.col("age") - 40) / 10)
-        numbers = {"decades": decades, "decades_squared": decades * decades}
-        tokens = F.array_append(words("occupation"), F.concat(F.lit("department "), "dept_id"))
-        expected = with_log_linear_estimate(rows, "expected", training_salary, numbers, tokens)
+        expected = with_log_linear_estimate(
+            rows,
+            "expected",
+            target=training_salary,
+            inputs=["occupation", "dept_id", "age"],
+            numbers={"decades": decades, "decades_squared": decades * decades},
+            tokens=F.array_append(words("occupation"), F.concat(F.lit("department "), "dept_id")),
+        )
         return expected.drop("age")
 
     def score(expected: DataFrame) -> DataFrame:
@@ -62,5 +67,5 @@ def expected_salary(
             expected, "mean_absolute_error", lambda pay: F.abs(pay - salary), "expected", median
         )
 
-    label = workspace.label("expect", posts, ages, settings=test_every)
+    label = workspace.label("expect", EMPLOYEE_SALARY, EMPLOYEE_DEMOGRAPHICS, settings=test_every)
     return store_with_score(workspace, "expected_salaries", label, predict, score)

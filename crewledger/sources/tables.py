@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.sources import files
@@ -43,11 +44,6 @@ class Table:
         """The declared column names, in order."""
         return list(self.types)
 
-    @property
-    def ddl(self) -> str:
-        """The declared schema as Spark reads it."""
-        return _ddl(self.types)
-
     def locate(self, spark: SparkSession, folder: str) -> list[str]:
         """The Parquet paths that hold this table in ``folder``."""
         plain = self._plain_path(folder)
@@ -72,9 +68,15 @@ class Table:
     ) -> DataFrame:
         """The files of ``<name>.parquet`` as a stream with the declared schema."""
         path = self._plain_path(folder)
-        if not spark.read.schema(self.ddl).parquet(path).isEmpty():
+        if not files.exists(spark, path):
+            raise FileNotFoundError(f"there is no table {self.name} to stream from in {folder}")
+        try:
             self._checked_types(spark.read.parquet(path))
-        reader = spark.readStream.schema(self.ddl)
+        except AnalysisException as error:
+            # A stream may start before its first file, when there is no schema to check yet.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+        reader = spark.readStream.schema(_ddl(self.types))
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a folder or a pattern, so a single file is named by a pattern.

@@ -58,14 +58,17 @@ class Workspace:
         before = self.current(table, before=label)
         return Revision(before, self.stored(table.name).write_once(label, lambda: change(before)))
 
-    def label(self, work: str, *inputs: DataFrame, settings: object = None) -> str:
-        """A label for doing ``work`` on these rows, the same however they are stored or ordered.
+    def label(self, work: str, *inputs: Table | DataFrame, settings: object = None) -> str:
+        """A label that stays the same as long as the inputs and the settings do.
 
-        A trial run has no earlier work to recognise, and skips the scan.
+        An input ``Table`` is known by the names, sizes and times of its files, which suits work
+        that is harmless to redo. A DataFrame is known by its rows wherever they are stored, which
+        takes a scan. A trial run has no earlier work to recognise, and skips both.
         """
         if self._is_trial:
             return work
-        content = repr([settings, *map(_checksum, inputs)])
+        evidence = [self._listing(i) if isinstance(i, Table) else i for i in inputs]
+        content = repr([settings, *map(_checksum, evidence)])
         return f"{work}-{hashlib.sha256(content.encode()).hexdigest()[:16]}"
 
     def together(self, *steps: Callable[[], Result]) -> list[Result]:
@@ -75,6 +78,10 @@ class Workspace:
             running = [pool.submit(inherit(step)) for step in steps]
             return [step.result() for step in running]
 
+    def _listing(self, table: Table) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(table.locate(self.spark, self.input_dir)).drop("content")
+
 
 def _checksum(rows: DataFrame) -> tuple:
     hashes = F.sum(row_hash(rows.columns).cast("decimal(20,0)"))

@@ -1,11 +1,13 @@
 """Following sessions as their activity arrives, to tell which have been idle too long."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import all_known
 from crewledger.functions.dates import MICROS_PER_DAY
 from crewledger.functions.numbers import floor_divide
 from crewledger.operators.intervals import group_into_runs
+from crewledger.operators.joins import Lookup
 from crewledger.policy import SESSION_RETENTION_DAYS
 from crewledger.sources.scratch import materialize
 from crewledger.sources.tables import ACTIVE_SESSIONS
@@ -13,12 +15,12 @@ from crewledger.sources.workspace import Workspace
 from crewledger.streaming.runner import merge_batches
 
 
-def _spell_columns():
-    return (
+def _combine(pieces: GroupedData) -> DataFrame:
+    return pieces.agg(
         F.min("first_activity").alias("first_activity"),
         F.max("last_activity").alias("last_activity"),
         F.sum("activity_rows").alias("activity_rows"),
-    )
+    ).select("session_id", "first_activity", "last_activity", "activity_rows")
 
 
 def update_spells(spells: DataFrame | None, activity: DataFrame, idle_days: int) -> DataFrame:
@@ -26,19 +28,23 @@ def update_spells(spells: DataFrame | None, activity: DataFrame, idle_days: int)
 
     A spell is a session's activity up to a pause of more than ``idle_days``. No such pause fits
     inside a period of that length, so rows are first combined per session and period, and even the
-    busiest session reaches the window as a handful of rows.
+    busiest session reaches the window as a handful of rows. Quiet sessions bypass the window.
     """
     limit = idle_days * MICROS_PER_DAY
     start, end = F.unix_micros("first_activity"), F.unix_micros("last_activity")
-    moments = activity.withColumns({"first_activity": F.col("last_activity"), "activity_rows": F.lit(1)})
-    periods = moments.groupBy("session_id", floor_divide(end, F.lit(limit)).alias("period"))
-    pieces = materialize(periods.agg(*_spell_columns()).drop("period"))
+    moments = activity.withColumns(
+        {"first_activity": F.col("last_activity"), "activity_rows": F.lit(1)}
+    )
+    pieces = materialize(_combine(moments.groupBy("session_id", floor_divide(end, F.lit(limit)))))
+    quiet = pieces.limit(0)
     if spells is not None:
-        pieces = spells.drop("expired").unionByName(pieces)
+        known = spells.drop("expired")
+        active = Lookup(pieces.select("session_id").distinct(), ["session_id"])
+        quiet, pieces = active.onto(known, "anti"), active.onto(known, "semi").union(pieces)
 
-    merged = group_into_runs(pieces, ["session_id"], start, end, limit).agg(*_spell_columns())
-    clock = pieces.agg(F.max(end)).scalar()
-    return merged.drop("run").withColumn("expired", clock - end > limit)
+    merged = _combine(group_into_runs(pieces, ["session_id"], start, end, limit))
+    clock = quiet.union(pieces).agg(F.max(end)).scalar()
+    return quiet.union(merged).withColumn("expired", clock - end > limit)
 
 
 def stream_session_expiry(
@@ -60,7 +66,7 @@ def stream_session_expiry(
     spells = merge_batches(
         Workspace(spark, input_dir, output_dir),
         "session_spells",
-        rows.select("session_id", "last_activity").dropna(),
+        rows.filter(all_known("session_id", "last_activity")).drop("employee_id"),
         lambda known, activity: update_spells(known, activity, idle_days),
     )
     return spells.filter("expired").drop("expired")

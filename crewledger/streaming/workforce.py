@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger import policy
+from crewledger.functions.columns import all_known
 from crewledger.functions.dates import utc_week_start
 from crewledger.operators.joins import Lookup
 from crewledger.plans.changes import rules
@@ -117,7 +118,7 @@ def stream_dept_hiring(
     workspace = Workspace(spark, input_dir, output_dir)
     departments = workspace.source(PARKS_DEPARTMENTS)
     changes = SALARY_CHANGES.read_stream(spark, input_dir, files_per_batch)
-    inserts = changes.filter(rules.is_insert()).dropna(subset=["changed_at", "dept_id"])
+    inserts = changes.filter(rules.is_insert()).filter(all_known("changed_at", "dept_id"))
     week = utc_week_start("changed_at").alias("week_start")
     hires = first_arrivals(inserts.select("change_id", week, "dept_id", "salary"))
 

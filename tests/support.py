@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.operators.joins import BROADCAST_BYTES_SETTING
 from crewledger.operators.skew import MIN_HOT_ROWS_SETTING
+from crewledger.sources.stored import StoredTable
 from crewledger.sources.tables import ALL_TABLES, Table
 
 _ARROW_TYPES = {
@@ -66,6 +67,24 @@ def deliver(folder: Path, table: Table, rows: Iterable[Sequence | Mapping]) -> s
     return str(folder)
 
 
+def frame(spark: SparkSession, rows: Iterable[Sequence], **types: str) -> DataFrame:
+    """A small DataFrame whose columns are given as ``name="type"``."""
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in types.items()])
+    records = [dict(zip(types, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+
+
+def evaluate(spark: SparkSession, function: Callable, values: Iterable, kind="string") -> list:
+    """A column function applied to each value, in order."""
+    rows = frame(spark, enumerate(values), position="int", value=kind)
+    return [row[0] for row in rows.orderBy("position").select(function("value")).collect()]
+
+
+def stored(spark: SparkSession, folder: str, name: str) -> StoredTable:
+    """A table that a job stored in ``folder``."""
+    return StoredTable(spark, f"{folder}/{name}")
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:
@@ -96,12 +115,18 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and bag of rows. Doubles may differ in their last digits."""
     assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
+    assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(rows_of(actual), rows_of(expected)):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 
+def _types(table: pa.Table) -> list[pa.DataType]:
+    """The column types, leaving aside the zone in which instants are shown."""
+    instant = _ARROW_TYPES["timestamp"]
+    return [instant if getattr(kind, "tz", None) else kind for kind in table.schema.types]
+
+
 def _is_close(left: object, right: object) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9)

@@ -6,6 +6,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
+from crewledger.plans import browsing
 from crewledger.plans.changes import audit, guards, onboarding, one_off, replay
 from crewledger.plans.layoffs import (
     archive,
@@ -26,6 +27,7 @@ from crewledger.streaming import layoffs, sessions, workforce
 Query = Callable[..., DataFrame]
 
 _ENTRY_POINTS = (
+    importing.delivery_file_summary,
     importing.import_layoff_files,
     inspection.profile_layoff_columns,
     inspection.spot_check_sample,
@@ -36,6 +38,7 @@ _ENTRY_POINTS = (
     inspection.deduplicate_reports,
     inspection.label_rule_matches,
     inspection.unreadable_date_shapes,
+    inspection.implausible_measures,
     inspection.standardize_layoffs,
     inspection.industry_donor_pairs,
     inspection.backfill_industry,
@@ -45,6 +48,7 @@ _ENTRY_POINTS = (
     label_rules.suggest_label_rules,
     cleaning.cleaning_step_counts,
     cleaning.clean_layoffs,
+    archive.restated_reports,
     archive.upsert_layoff_archive,
     exploration.layoff_overview,
     exploration.full_shutdowns,
@@ -60,8 +64,10 @@ _ENTRY_POINTS = (
     trends.industry_year_leaders,
     trends.company_concentration,
     trends.industry_rolling_months,
+    trends.industry_year_change,
     trends.industry_layoff_trend,
     trends.repeated_announcements,
+    trends.company_layoff_waves,
     trends.approx_distinct_companies,
     estimates.estimate_missing_counts,
     estimates.predict_missing_industry,
@@ -97,16 +103,22 @@ _ENTRY_POINTS = (
     departments.dept_gender_pay_gap,
     usual_pay.approx_salary_quantiles,
     usual_pay.expected_salary,
+    usual_pay.unusual_salaries,
     reconciliation.workforce_reconciliation,
+    reconciliation.stale_ages,
     reconciliation.duplicate_person_groups,
     reconciliation.duplicate_person_pairs,
     onboarding.check_constraints,
+    onboarding.shared_email_addresses,
     onboarding.onboard_employees,
     audit.audit_inserts,
     guards.guard_update,
     guards.guard_delete,
     replay.salary_change_outcomes,
+    replay.salary_change_impact,
     replay.apply_salary_changes,
+    one_off.annualize_hourly_pay,
+    one_off.remove_unpaid_posts,
     raises.raise_budget_impact,
     raises.compound_raises,
     tasks.periodic_raise,
@@ -121,14 +133,17 @@ _ENTRY_POINTS = (
     workforce.stream_guarded_updates,
     workforce.stream_dept_hiring,
     sessions.stream_session_expiry,
+    browsing.describe_tables,
 )
 
-# These need more than a folder of tables: delivered files, or the change to make.
+# These need more than a folder of tables: delivered files, a change to make or a question.
 _ON_REQUEST = (
     importing.collect_layoff_lines,
     one_off.update_salaries,
     one_off.delete_salaries,
     one_off.add_departments,
+    browsing.last_change,
+    browsing.run_sql,
 )
 
 QUERIES: dict[str, Query] = {query.__name__: query for query in _ENTRY_POINTS}

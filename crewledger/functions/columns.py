@@ -30,6 +30,14 @@ def row_hash(columns: Sequence[ColumnOrName]) -> Column:
     return F.xxhash64(*columns, *[F.isnull(column) for column in columns])
 
 
+def digest(columns: Sequence[ColumnOrName]) -> dict[str, Column]:
+    """Two named bigint columns, 128 bits in all, that stand in for a wide key in a shuffle.
+
+    Among a trillion different keys, the chance that any two share a digest is about 1 in 10**15.
+    """
+    return {f"_digest_{seed}": row_hash([F.lit(seed), *columns]) for seed in (1, 2)}
+
+
 def commonest(value: str, *counts: str) -> Column:
     """Aggregate: the value on the row with the largest counts, and the smallest value on a tie."""
     return F.min_by(value, F.struct(*[-F.col(count) for count in counts], value))

@@ -17,9 +17,10 @@ from crewledger.functions.columns import ColumnOrName, as_column
 # The Unicode blocks that are folded beyond case.
 _FOLDED_BLOCKS = (
     range(0x00A0, 0x0700),  # Latin, accents, Greek, Cyrillic, Armenian, Hebrew, Arabic
-    range(0x1E00, 0x2070),  # further Latin and Greek letters, spaces, invisible format marks
+    range(0x1DC0, 0x2150),  # further accents and letters, spaces, format marks, letter-like signs
+    range(0x3000, 0x3100),  # kana and their voicing marks
     range(0xFE00, 0xFE10),  # variation selectors
-    range(0xFEFF, 0xFF5F),  # byte order mark, full-width forms
+    range(0xFEFF, 0xFFA0),  # byte order mark, full-width and half-width forms
 )
 
 # Letters whose mark is part of the shape, so that Unicode has no decomposition for them.

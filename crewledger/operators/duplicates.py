@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.operators.grouping import with_match_keys
+from crewledger.operators.grouping import with_match_digest
 from crewledger.operators.ranking import with_row_number
 
 
 def number_copies(df: DataFrame, columns: Sequence[str], name: str = "row_num") -> DataFrame:
     """Number the rows that agree on ``columns`` from 1; ``deduplicate`` keeps number 1."""
-    keyed, keys = with_match_keys(df, columns)
-    return with_row_number(keyed, keys, name).select(*df.columns, name)
+    keyed, keys = with_match_digest(df, columns)
+    return with_row_number(keyed, keys, name).drop(*keys)
 
 
 def deduplicate(df: DataFrame, columns: Sequence[str], name: str = "copies") -> DataFrame:
@@ -20,8 +20,6 @@ def deduplicate(df: DataFrame, columns: Sequence[str], name: str = "copies") ->
 
     This is an aggregate and not a window, so copies collapse in each task before the shuffle.
     """
-    keyed, keys = with_match_keys(df, columns)
-    # Leading with a hash lets the aggregate's sort settle nearly every comparison on one number.
-    groups = keyed.groupBy(F.xxhash64(*keys), *keys)
-    kept = groups.agg(F.min(F.struct(*df.columns)).alias("_kept"), F.count("*").alias(name))
-    return kept.select("_kept.*", name)
+    keyed, keys = with_match_digest(df, columns)
+    smallest = F.min(F.struct(*df.columns)).alias("_kept")
+    return keyed.groupBy(*keys).agg(smallest, F.count("*").alias(name)).select("_kept.*", name)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from crewledger.functions.columns import ColumnOrName
+from crewledger.functions.columns import ColumnOrName, digest
 from crewledger.functions.text import fold
 
 Measures = Mapping[str, ColumnOrName]
@@ -15,9 +15,10 @@ Measures = Mapping[str, ColumnOrName]
 _NONE: Measures = MappingProxyType({})
 
 
-def text_columns(df: DataFrame, columns: Sequence[str]) -> list[str]:
-    """Those of ``columns`` that hold text."""
-    return [name for name in columns if isinstance(df.schema[name].dataType, StringType)]
+def text_columns(df: DataFrame, columns: Sequence[str] | None = None) -> list[str]:
+    """Those of ``columns``, or of all columns, that hold text."""
+    names = df.columns if columns is None else columns
+    return [name for name in names if isinstance(df.schema[name].dataType, StringType)]
 
 
 def with_match_keys(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
@@ -27,6 +28,13 @@ def with_match_keys(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, l
     return keyed, [f"{name}_key" if name in text else name for name in columns]
 
 
+def with_match_digest(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Like ``with_match_keys`` with a ``digest`` of the keys, so that no text is shuffled twice."""
+    keyed, keys = with_match_keys(df, columns)
+    halves = digest(keys)
+    return keyed.withColumns(halves).select(*df.columns, *halves), list(halves)
+
+
 def summarize(
     df: DataFrame,
     columns: Sequence[str],

@@ -1,4 +1,4 @@
-"""A data-quality profile of every column, from one scan."""
+"""Data-quality figures for every column, from one scan."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,20 @@ from crewledger.functions.text import fold
 from crewledger.operators.grouping import text_columns
 
 
+def describe_columns(df: DataFrame) -> DataFrame:
+    """One row per column with its type and its numbers of rows and nulls. No value is shuffled."""
+    descriptions = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(kind).alias("data_type"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(name)).alias("null_count"),
+        )
+        for name, kind in df.dtypes
+    ]
+    return df.agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column with its null, blank, padded and distinct counts and longest value.
 
@@ -39,7 +53,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
     # Starting from the names gives an empty table its rows too.
     columns = df.sparkSession.range(1).select(F.posexplode(names).alias("position", "column_name"))
-    is_text = F.col("column_name").isin(text_columns(df, df.columns))
+    is_text = F.col("column_name").isin(text_columns(df))
     return columns.join(profiles, "position", "left").select(
         "column_name",
         *[F.zeroifnull(name).alias(name) for name in counts],

@@ -8,6 +8,7 @@ if the remainder of one is the whole of the other.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import digest
 from crewledger.operators.components import connected_components
 from crewledger.operators.joins import lookup
 from crewledger.session import shuffle_partitions
@@ -38,17 +39,19 @@ def one_edit_links(nodes: DataFrame) -> DataFrame:
     Texts that differ from each other at the same position are only tied to their smallest node.
     So the edges are few, yet they connect the same texts and reach every node's smallest neighbour.
     """
+    remainder = digest(["remainder"])
+    remainders = _remainders(nodes).withColumns(remainder)
     # At most one text per position and letter leaves a given remainder, so no window is large.
-    same_remainder = Window.partitionBy("high", "low")
-    same_position = Window.partitionBy("high", "low", "position")
+    same_remainder = Window.partitionBy(*remainder)
+    same_position = Window.partitionBy(*remainder, "position")
     shorter = F.min(F.when(F.col("position") == _WHOLE, F.col("node"))).over(same_remainder)
     replaced = F.min("node").over(same_position)
-    neighbours = _remainders(nodes).select("node", F.array(shorter, replaced).alias("others"))
+    neighbours = remainders.select("node", F.array(shorter, replaced).alias("others"))
     return neighbours.select("node", F.explode("others").alias("other")).filter("node != other")
 
 
 def _remainders(nodes: DataFrame) -> DataFrame:
-    """For each node and ``position``, a 128-bit digest of the text without that character."""
+    """For each node and ``position``, a short ``remainder`` for the text without that letter."""
     # The rows multiply from here on, so they are spread by a fixed count and not by their size.
     spread = nodes.repartition(shuffle_partitions(nodes.sparkSession), "node")
     starts = F.sequence(F.lit(0), F.length("text"), F.lit(_BLOCK))
@@ -66,10 +69,5 @@ def _remainders(nodes: DataFrame) -> DataFrame:
     position = F.col("position")
     whole = F.concat("head", "whole_tail", F.left("block", F.lit(_BLOCK)))
     cut = F.concat("head", "shifted_tail", F.overlay("block", F.lit(""), position + 1, 1))
-    remainders = cuts.withColumn("remainder", F.when(position == _WHOLE, whole).otherwise(cut))
-    return remainders.select(
-        "node",
-        "position",
-        F.xxhash64(F.lit(1), "remainder").alias("high"),
-        F.xxhash64(F.lit(2), "remainder").alias("low"),
-    )
+    remainder = F.when(position == _WHOLE, whole).otherwise(cut)
+    return cuts.select("node", "position", remainder.alias("remainder"))

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import all_known
 from crewledger.functions.dates import parse_iso_date
 from crewledger.operators.constraints import REASON, check, list_violations, violation
 from crewledger.operators.joins import lookup
@@ -32,6 +33,25 @@ def check_constraints(spark: SparkSession, input_dir: str) -> DataFrame:
     return list_violations(checked, "intake_id").distinct()
 
 
+def shared_email_addresses(
+    spark: SparkSession, input_dir: str, *, mail_domain: str = MAIL_DOMAIN
+) -> DataFrame:
+    """List the submissions whose derived address an earlier submission has, with that one's id.
+
+    Addresses come from names alone, so namesakes would receive each other's mail.
+    """
+    named = EMPLOYEE_INTAKE.read(spark, input_dir).filter(all_known("first_name", "last_name"))
+    claims = named.select(
+        "intake_id", "employee_id", email_address(mail_domain).alias("email_address")
+    )
+    addresses = claims.groupBy("email_address").agg(
+        F.min("intake_id").alias("first_intake_id"), F.max("intake_id").alias("last_intake_id")
+    )
+    shared = addresses.filter("first_intake_id < last_intake_id").drop("last_intake_id")
+    beside = lookup(claims, shared, ["email_address"], "inner")
+    return beside.filter("intake_id > first_intake_id").distinct()
+
+
 def decide_submissions(submissions: DataFrame, staff: DataFrame, mail_domain: str) -> DataFrame:
     """Each distinct submission with its derived address, and the ``reason`` if it is rejected.
 

@@ -75,6 +75,37 @@ def delete_salaries(
     return Workspace(spark, input_dir, output_dir).revise(EMPLOYEE_SALARY, label, delete).after
 
 
+def annualize_hourly_pay(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    label: str = "annualize-hourly-pay",
+    hourly_up_to: int = 500,
+    hours_per_year: int = 2_080,
+) -> DataFrame:
+    """Turn hourly rates that were entered as salaries into yearly pay."""
+    return update_salaries(
+        spark,
+        input_dir,
+        output_dir,
+        label=label,
+        where=f"salary BETWEEN 1 AND {hourly_up_to:d}",
+        values={"salary": f"salary * {hours_per_year:d}"},
+    )
+
+
+def remove_unpaid_posts(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    label: str = "remove-unpaid-posts",
+) -> DataFrame:
+    """Remove the posts that pay zero or less, which inserts let in. Unknown salaries stay."""
+    return delete_salaries(spark, input_dir, output_dir, label=label, where="salary <= 0")
+
+
 def add_departments(
     spark: SparkSession,
     input_dir: str,

@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import is_true
+from crewledger.operators.comparing import compare_totals
 from crewledger.operators.joins import lookup
 from crewledger.operators.windows import Latest, Total, look_back
 from crewledger.plans.changes import rules
 from crewledger.plans.changes.audit import log_inserts
 from crewledger.plans.changes.journal import process_feed
 from crewledger.policy import PROTECTED_ABOVE, YEAR_END_RUN
+from crewledger.sources.scratch import materialize
 from crewledger.sources.tables import EMPLOYEE_SALARY, SALARY_CHANGES
 from crewledger.sources.workspace import Workspace
 
@@ -120,6 +122,16 @@ def salary_change_outcomes(
     return outcomes.select("change_id", "outcome", "rows_met")
 
 
+def salary_change_impact(
+    spark: SparkSession, input_dir: str, *, protected_above: int = PROTECTED_ABOVE
+) -> DataFrame:
+    """Dry run of the feed: each department's posts and payroll before and after it is applied."""
+    salaries = EMPLOYEE_SALARY.read(spark, input_dir)
+    outcomes = with_outcomes(SALARY_CHANGES.read(spark, input_dir), salaries, protected_above)
+    tables = {"before": salaries, "after": apply_outcomes(salaries, materialize(outcomes))}
+    return compare_totals(tables, ["dept_id"], count="posts", sums={"payroll": "salary"})
+
+
 def apply_salary_changes(
     spark: SparkSession,
     input_dir: str,

@@ -1,32 +1,44 @@
-"""Merging a new delivery of reports into the archive."""
+"""Merging a new delivery of reports into the archive, and previewing what that would replace."""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.functions.columns import all_known
-from crewledger.operators.grouping import with_match_keys
+from crewledger.operators.comparing import compare_totals
+from crewledger.operators.grouping import with_match_digest
 from crewledger.operators.joins import lookup
-from crewledger.plans.layoffs.cleaning import LABEL_RULES, LabelRules, store_cleaned
+from crewledger.plans.layoffs import cleaning
+from crewledger.plans.layoffs.cleaning import LABEL_RULES, LabelRules, is_unmeasured
 from crewledger.sources.figures import figures_table
-from crewledger.sources.tables import LAYOFF_ARCHIVE
+from crewledger.sources.tables import LAYOFF_ARCHIVE, LAYOFFS
 from crewledger.sources.workspace import Revision, Workspace
 
 log = logging.getLogger(__name__)
 
-# A delivered report restates the archived reports that agree with it on these columns.
+# A delivered report restates the archived reports that agree with it on these columns. A report
+# with a null among them restates nothing and is never replaced.
 REPORT_IDENTITY = ("company", "location", "date")
 
 
-def merge_delivery(archive: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The archive without the reports that the delivery restates, plus the whole delivery.
+def without_restated(archive: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The archived reports that the delivery does not restate."""
+    archived, keys = with_match_digest(archive, REPORT_IDENTITY)
+    delivered, _ = with_match_digest(delivery.filter(all_known(*REPORT_IDENTITY)), REPORT_IDENTITY)
+    return lookup(archived, delivered.select(*keys).distinct(), keys, "anti").drop(*keys)
 
-    A report with a null in its identity restates nothing and is never replaced.
-    """
-    archived, keys = with_match_keys(archive, REPORT_IDENTITY)
-    delivered, _ = with_match_keys(delivery.filter(all_known(*REPORT_IDENTITY)), REPORT_IDENTITY)
-    kept = lookup(archived, delivered.select(*keys).distinct(), keys, "anti")
-    return kept.select(*archive.columns).unionByName(delivery)
+
+def restated_reports(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Preview the merge: each archived layoff that the delivery restates, before and after."""
+    delivery = cleaning.stage(LAYOFFS.read(spark, input_dir).filter(~is_unmeasured()))
+    tables = {"before": LAYOFF_ARCHIVE.read(spark, input_dir), "after": delivery}
+    compared = compare_totals(
+        {name: table.filter(all_known(*REPORT_IDENTITY)) for name, table in tables.items()},
+        REPORT_IDENTITY,
+        count="reports",
+        sums={"layoffs": "total_laid_off"},
+    )
+    return compared.filter("reports_before > 0 AND reports_after > 0")
 
 
 def _merge_counts(revision: Revision, delivery: DataFrame) -> DataFrame:
@@ -54,9 +66,18 @@ def upsert_layoff_archive(
     workspace = Workspace(spark, input_dir, output_dir)
     # A wrong archive schema should stop the job before the costly cleaning.
     workspace.current(LAYOFF_ARCHIVE)
-    delivery = store_cleaned(workspace, label_rules)
+    staged = cleaning.Cleaning(workspace, label_rules).store_staged()
+    # Backfilling changes no identity, so it is left to the one pass that writes the archive.
+    delivery = staged.filter(~is_unmeasured())
+
+    def merge(archive: DataFrame) -> DataFrame:
+        kept, added = workspace.together(
+            lambda: without_restated(archive, delivery), lambda: cleaning.finish(staged)
+        )
+        return kept.unionByName(added)
+
     label = workspace.label("delivery", delivery)
-    revision = workspace.revise(LAYOFF_ARCHIVE, label, lambda old: merge_delivery(old, delivery))
+    revision = workspace.revise(LAYOFF_ARCHIVE, label, merge)
     merges = workspace.stored("layoff_archive_merges")
     merges.write_once(label, lambda: _merge_counts(revision, delivery))
     return revision.after

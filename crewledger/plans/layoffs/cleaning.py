@@ -4,20 +4,18 @@ The order shows in the result. Reports that only become equal by being standardi
 a report that is pruned in the end can still lend its industry to others.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import parse_month_day_year
+from crewledger.functions.text import fold
 from crewledger.operators.duplicates import deduplicate
-from crewledger.operators.grouping import summarize
 from crewledger.operators.standardizing import backfill_from_group, blank_to_null, canonical_label
-from crewledger.sources.tables import LAYOFFS
+from crewledger.sources.tables import LAYOFFS, LAYOFFS_CLEAN
 from crewledger.sources.workspace import Workspace
 
-CLEANED_TABLE = "layoffs_clean"
-
 LabelRules = Mapping[str, Mapping[str, str]]
 
 # For each column, LIKE patterns and the label that replaces the values they match.
@@ -63,17 +61,28 @@ def finish(staged: DataFrame) -> DataFrame:
     return filled.filter(~is_unmeasured()).select(*LAYOFFS.columns)
 
 
-def store_cleaned(workspace: Workspace, label_rules: LabelRules = LABEL_RULES) -> DataFrame:
-    """Clean the workspace's raw reports, reusing the tables that an earlier run finished."""
-    raw = workspace.source(LAYOFFS)
-    label = workspace.label("clean", LAYOFFS, settings=label_rules)
-    staged = workspace.stored("layoffs_staging").refresh(label, lambda: stage(raw, label_rules))
-    unreadable = staged.filter(F.isnotnull("date_text")).drop("date")
-    cleaned, _ = workspace.together(
-        lambda: workspace.stored(CLEANED_TABLE).refresh(label, lambda: finish(staged)),
-        lambda: workspace.stored("layoffs_unreadable_dates").refresh(label, lambda: unreadable),
-    )
-    return cleaned
+class Cleaning:
+    """The stored steps of cleaning a workspace's raw reports. A finished step is not repeated."""
+
+    def __init__(self, workspace: Workspace, label_rules: LabelRules = LABEL_RULES):
+        self._workspace = workspace
+        self._label_rules = label_rules
+        self._raw = workspace.source(LAYOFFS)
+        self.label = workspace.label("clean", LAYOFFS, settings=label_rules)
+
+    def store_staged(self) -> DataFrame:
+        """Store ``layoffs_staging``, and from it ``layoffs_unreadable_dates``."""
+        staged = self._store("layoffs_staging", lambda: stage(self._raw, self._label_rules))
+        unreadable = staged.filter(F.isnotnull("date_text")).drop("date")
+        self._store("layoffs_unreadable_dates", lambda: unreadable)
+        return staged
+
+    def store_cleaned(self) -> DataFrame:
+        """Store the staged reports, and from them ``layoffs_clean``."""
+        return self._store(LAYOFFS_CLEAN.name, lambda: finish(self.store_staged()))
+
+    def _store(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return self._workspace.stored(name).refresh(self.label, build)
 
 
 def clean_layoffs(
@@ -88,7 +97,7 @@ def clean_layoffs(
     Stores ``layoffs_clean``, and ``layoffs_unreadable_dates`` with the text that was lost. The
     only full shuffle ends in ``layoffs_staging``, so a restart does not pay for it again.
     """
-    return store_cleaned(Workspace(spark, input_dir, output_dir), label_rules)
+    return Cleaning(Workspace(spark, input_dir, output_dir), label_rules).store_cleaned()
 
 
 def cleaning_step_counts(
@@ -109,13 +118,11 @@ def cleaning_step_counts(
     affected = {"deduplicate": F.col("copies") - 1}
     affected.update({step: condition.cast("int") for step, condition in changed.items()})
 
-    companies = summarize(
-        rows,
-        ["company"],
-        count="distinct_rows",
-        sums=affected,
-        maxima={"has_donor": F.isnotnull("industry")},
-    ).withColumn("backfill_industry", F.when(F.col("has_donor"), F.col("backfill_industry")))
+    sums = {step: F.sum(count) for step, count in affected.items()}
+    sums["backfill_industry"] = F.when(F.count("industry") > 0, sums["backfill_industry"])
+    companies = rows.groupBy(fold("company")).agg(
+        F.count("*").alias("distinct_rows"), *[total.alias(step) for step, total in sums.items()]
+    )
     totals = companies.agg(*[F.zeroifnull(F.sum(c)).alias(c) for c in [*affected, "distinct_rows"]])
 
     steps = totals.unpivot("distinct_rows", list(affected), "step", "rows_affected")

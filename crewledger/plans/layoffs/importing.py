@@ -74,3 +74,16 @@ def import_layoff_files(
         lambda: workspace.stored("rejected_layoff_lines").refresh(label, lambda: rejected),
     )
     return parsed.select("line_id", is_accepted.alias("accepted"), *LAYOFFS.columns)
+
+
+def delivery_file_summary(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Dry run of the import: each file's sound and malformed lines, and its first fault."""
+    parsed = parse_lines(LAYOFF_LINES.read(spark, input_dir))
+    fault = F.when(F.isnotnull("reason"), F.struct("line_no", "reason"))
+    files = parsed.groupBy("file_name").agg(
+        F.count_if(F.isnull("reason")).alias("accepted_lines"),
+        F.count("reason").alias("rejected_lines"),
+        F.min(fault).alias("fault"),
+    )
+    first = {"first_rejected_line": F.col("fault.line_no"), "first_reason": F.col("fault.reason")}
+    return files.withColumns(first).drop("fault")

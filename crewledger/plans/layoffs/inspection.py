@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import parse_month_day_year
+from crewledger.functions.numbers import parse_number
 from crewledger.functions.text import alphabetical, fold
 from crewledger.operators.duplicates import deduplicate, number_copies
 from crewledger.operators.grouping import summarize
@@ -122,6 +123,22 @@ def unreadable_date_shapes(spark: SparkSession, input_dir: str) -> DataFrame:
     return shapes.agg(F.sum("count").alias("reports"), F.min("date").alias("example"))
 
 
+def implausible_measures(spark: SparkSession, input_dir: str) -> DataFrame:
+    """List the raw reports whose measures cannot be right, each with its first ``problem``.
+
+    Cleaning leaves measures as they are, so these reports go into every total and share.
+    """
+    count, fraction = F.col("total_laid_off"), parse_number("percentage_laid_off")
+    problem = (
+        F.when(count < 0, "negative_count")
+        .when(F.isnotnull("percentage_laid_off") & fraction.isNull(), "unreadable_percentage")
+        .when(~fraction.between(0, 1), "percentage_out_of_range")
+        .when((count == 0) != (fraction == 0), "only_one_measure_is_zero")
+    )
+    raw = LAYOFFS.read(spark, input_dir)
+    return raw.withColumn("problem", problem).filter(F.isnotnull("problem"))
+
+
 def standardize_layoffs(
     spark: SparkSession, input_dir: str, *, label_rules: LabelRules = LABEL_RULES
 ) -> DataFrame:

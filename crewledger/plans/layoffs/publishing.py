@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.plans.layoffs import exploration
-from crewledger.plans.layoffs.cleaning import CLEANED_TABLE, LABEL_RULES, LabelRules, store_cleaned
+from crewledger.plans.layoffs.cleaning import LABEL_RULES, Cleaning, LabelRules
 from crewledger.sources.figures import figures_table
 from crewledger.sources.tables import LAYOFF_ARCHIVE
 from crewledger.sources.workspace import Workspace
@@ -56,7 +56,7 @@ def clean_and_explore_layoffs(
     restart reuses if it was finished.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    cleaned = store_cleaned(workspace, label_rules)
-    label = workspace.stored(CLEANED_TABLE).labels()[-1]
+    cleaning = Cleaning(workspace, label_rules)
+    months = exploration.running_months(cleaning.store_cleaned())
     report = workspace.stored("reports/cleaned_monthly_layoffs")
-    return report.refresh(label, lambda: exploration.running_months(cleaned)).orderBy("month")
+    return report.refresh(cleaning.label, lambda: months).orderBy("month")

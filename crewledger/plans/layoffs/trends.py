@@ -9,7 +9,7 @@ from crewledger.functions.columns import all_known
 from crewledger.functions.dates import month_label, month_number
 from crewledger.functions.numbers import total_percentage
 from crewledger.functions.text import fold
-from crewledger.operators.grouping import summarize, with_match_keys
+from crewledger.operators.grouping import summarize, with_match_digest
 from crewledger.operators.intervals import group_into_runs
 from crewledger.operators.joins import lookup
 from crewledger.operators.ranking import rank_table
@@ -88,6 +88,23 @@ def industry_rolling_months(spark: SparkSession, input_dir: str) -> DataFrame:
     return totals.withColumn("month", month_label("month"))
 
 
+def industry_year_change(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each industry's yearly layoffs beside those of the calendar year before, if it had any."""
+    reports = _reports_with(spark, input_dir, ["industry", "date", "total_laid_off"])
+    yearly = reports.withColumn("year", F.year("date"))
+    years = summarize(yearly, ["industry", "year"], sums={"sum_layoff": "total_laid_off"})
+    industry = Window.partitionBy("industry_key")
+    year_before = industry.orderBy("year").rangeBetween(-1, -1)
+    compared = years.select(
+        F.min("industry").over(industry).alias("industry"),
+        "year",
+        "sum_layoff",
+        F.sum("sum_layoff").over(year_before).alias("year_before"),
+    )
+    change = F.col("sum_layoff") - F.col("year_before")
+    return compared.withColumn("change_percentage", total_percentage(change, "year_before"))
+
+
 def industry_layoff_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     """Fit a least-squares line to each industry's monthly layoffs and project the next month.
 
@@ -121,12 +138,13 @@ def industry_layoff_trend(spark: SparkSession, input_dir: str) -> DataFrame:
 def repeated_announcements(spark: SparkSession, input_dir: str, *, max_days: int = 7) -> DataFrame:
     """Find layoffs that were reported again within days, and how much they inflate the totals."""
     identity = ["company", "location", "total_laid_off"]
-    reports, keys = with_match_keys(_reports_with(spark, input_dir, [*identity, "date"]), identity)
-    spellings = [F.min("company").alias("company"), F.min("location").alias("location")]
-    days = reports.groupBy("date", *keys).agg(*spellings, F.count("*").alias("reports"))
+    reports = _reports_with(spark, input_dir, [*identity, "date"])
+    keyed, keys = with_match_digest(reports, identity)
+    shown = [F.min(name).alias(name) for name in identity]
+    days = keyed.groupBy(*keys, "date").agg(*shown, F.count("*").alias("reports"))
     day = F.unix_date("date")
     series = group_into_runs(days, keys, day, day, max_days).agg(
-        *spellings,
+        *shown,
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.sum("reports").alias("reports"),
@@ -137,6 +155,25 @@ def repeated_announcements(spark: SparkSession, input_dir: str, *, max_days: int
     )
 
 
+def company_layoff_waves(spark: SparkSession, input_dir: str, *, max_days: int = 90) -> DataFrame:
+    """The companies that laid people off in several waves, which a long quiet spell separates."""
+    archive = LAYOFF_ARCHIVE.read(spark, input_dir).filter(all_known("company", "date"))
+    reports, keys = with_match_digest(archive, ["company"])
+    totals = [F.min("company").alias("company"), F.sum("total_laid_off").alias("total_laid_off")]
+    day = F.unix_date("date")
+    runs = group_into_runs(reports.groupBy(*keys, "date").agg(*totals), keys, day, day, max_days)
+    waves = runs.agg(*totals, F.min("date").alias("start"))
+    companies = waves.groupBy(*keys).agg(
+        F.min("company").alias("company"),
+        F.count("*").alias("waves"),
+        F.min("start").alias("first_wave"),
+        F.max("start").alias("latest_wave"),
+        F.max("total_laid_off").alias("largest_wave"),
+        F.sum("total_laid_off").alias("sum_of_layoffs"),
+    )
+    return companies.filter("waves > 1").drop(*keys)
+
+
 def approx_distinct_companies(spark: SparkSession, input_dir: str) -> DataFrame:
     """Estimate how many companies reported in each industry, per year and (year null) overall.
 

@@ -1,11 +1,14 @@
 """Cross-checks of the workforce tables: records that disagree, and people entered twice."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import all_known
 from crewledger.functions.text import fold
 from crewledger.operators.joins import lookup
+from crewledger.policy import YEAR_END_RUN
 from crewledger.session import shuffle_partitions
 from crewledger.sources.scratch import materialize
 from crewledger.sources.tables import (
@@ -55,6 +58,21 @@ def workforce_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     return employees.select("employee_id", F.explode("issues").alias("issue")).dropna()
 
 
+def stale_ages(
+    spark: SparkSession, input_dir: str, *, on: date = YEAR_END_RUN.date()
+) -> DataFrame:
+    """List the employees whose stored age, on which the age reports rest, belies their birth date.
+
+    Someone born on 29 February turns a year older on 1 March in other years.
+    """
+    birthday = F.struct(F.month("birth_date"), F.day("birth_date"))
+    is_still_to_come = birthday > F.struct(F.lit(on.month), F.lit(on.day))
+    actual = on.year - F.year("birth_date") - is_still_to_come.cast("int")
+    people = EMPLOYEE_DEMOGRAPHICS.read(spark, input_dir)
+    aged = people.select("employee_id", "birth_date", "age", actual.alias("actual_age"))
+    return aged.filter("age != actual_age")
+
+
 def duplicate_person_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the employee ids that share a name and birth date, each with the group's smallest id."""
     people = EMPLOYEE_DEMOGRAPHICS.read(spark, input_dir)

@@ -38,7 +38,7 @@ def expected_salary(
     that of always guessing the median.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    posts = workspace.source(EMPLOYEE_SALARY).select("employee_id", "occupation", "dept_id", "salary")
+    posts = workspace.source(EMPLOYEE_SALARY)["employee_id", "occupation", "dept_id", "salary"]
     ages = workspace.source(EMPLOYEE_DEMOGRAPHICS).select("employee_id", "age")
     salary = F.col("salary")
     training_salary = F.when(F.col("role") == "train", salary)
@@ -69,3 +69,10 @@ def expected_salary(
 
     label = workspace.label("expect", EMPLOYEE_SALARY, EMPLOYEE_DEMOGRAPHICS, settings=test_every)
     return store_with_score(workspace, "expected_salaries", label, predict, score)
+
+
+def unusual_salaries(spark: SparkSession, input_dir: str, *, factor: float = 2.0) -> DataFrame:
+    """List the posts that pay over ``factor`` times more, or less, than their expected salary."""
+    posts = expected_salary(spark, input_dir).filter(F.col("role") != "missing").drop("role")
+    compared = posts.withColumn("ratio", F.col("salary") / F.col("expected"))
+    return compared.filter(~F.col("ratio").between(1 / factor, factor))

@@ -31,28 +31,31 @@ class Table:
 
     In a folder of tables it is either ``<name>.parquet``, a Parquet file or folder, or else
     ``<name>``, as a job stored it. So one job's output folder can be the next one's input.
-    ``added_types`` are columns that a job adds later; ``append_only`` marks a log.
+    ``added_types`` are columns that a job adds later. ``append_only`` marks a log, and
+    ``fed_from_outside`` a table to which other systems keep adding rows.
     """
 
     name: str
     types: Mapping[str, str]
     added_types: Mapping[str, str] = field(default_factory=dict)
     append_only: bool = False
+    fed_from_outside: bool = False
 
     @property
     def columns(self) -> list[str]:
         """The declared column names, in order."""
         return list(self.types)
 
+    def is_in(self, spark: SparkSession, folder: str) -> bool:
+        """Whether ``folder`` holds this table."""
+        return bool(self._paths(spark, folder))
+
     def locate(self, spark: SparkSession, folder: str) -> list[str]:
         """The Parquet paths that hold this table in ``folder``."""
-        plain = self._plain_path(folder)
-        if files.exists(spark, plain):
-            return [plain]
-        stored = StoredTable(spark, files.join(folder, self.name)).paths()
-        if not stored:
+        paths = self._paths(spark, folder)
+        if not paths:
             raise FileNotFoundError(f"there is no table {self.name} in {folder}")
-        return stored if self.append_only else stored[-1:]
+        return paths
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table in ``folder``, checked against its schema before any row is read."""
@@ -96,6 +99,13 @@ class Table:
             raise SchemaMismatch(f"table {self.name}: {'; '.join(problems)}")
         return declared
 
+    def _paths(self, spark: SparkSession, folder: str) -> list[str]:
+        plain = self._plain_path(folder)
+        if files.exists(spark, plain):
+            return [plain]
+        stored = StoredTable(spark, files.join(folder, self.name)).paths()
+        return stored if self.append_only else stored[-1:]
+
     def _plain_path(self, folder: str) -> str:
         return files.join(folder, f"{self.name}.parquet")
 
@@ -115,7 +125,9 @@ LAYOFFS = Table(
     },
 )
 
-LAYOFF_ARCHIVE = Table("layoff_archive", {**LAYOFFS.types, "date": "date"})
+LAYOFFS_CLEAN = Table("layoffs_clean", {**LAYOFFS.types, "date": "date"})
+
+LAYOFF_ARCHIVE = Table("layoff_archive", LAYOFFS_CLEAN.types)
 
 LAYOFF_LINES = Table(
     "layoff_lines",
@@ -188,11 +200,12 @@ EMPLOYEE_INTAKE = Table(
 ACTIVE_SESSIONS = Table(
     "active_sessions",
     {"session_id": "bigint", "employee_id": "bigint", "last_activity": "timestamp"},
+    fed_from_outside=True,
 )
 
 SYSTEM_STATUS = Table("system_status", {"system_name": "string", "fiscal_year_locked": "int"})
 
-ALL_TABLES = (
+INPUT_TABLES = (
     LAYOFFS,
     LAYOFF_ARCHIVE,
     LAYOFF_LINES,
@@ -205,3 +218,11 @@ ALL_TABLES = (
     ACTIVE_SESSIONS,
     SYSTEM_STATUS,
 )
+
+
+def tables_in(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Those of the declared tables that ``folder`` holds, by name. There must be at least one."""
+    present = [table for table in (*INPUT_TABLES, LAYOFFS_CLEAN) if table.is_in(spark, folder)]
+    if not present:
+        raise FileNotFoundError(f"there are no tables in {folder}")
+    return {table.name: table.read(spark, folder) for table in present}

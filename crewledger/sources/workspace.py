@@ -47,8 +47,11 @@ class Workspace:
         return StoredTable(self.spark, files.join(self.output_dir, name))
 
     def current(self, table: Table, before: str | None = None) -> DataFrame:
-        """The newest stored version of a table, or the input while no job has changed it."""
-        version = self.stored(table.name).latest(before)
+        """The newest stored version of a table, or the input while no job has changed it.
+
+        Of a table that is fed from outside, only the input has the rows that arrived since.
+        """
+        version = None if table.fed_from_outside else self.stored(table.name).latest(before)
         return self.source(table) if version is None else version
 
     def revise(

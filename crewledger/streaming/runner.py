@@ -10,10 +10,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.session import default_settings
 from crewledger.sources import files
 from crewledger.sources.stored import StoredTable
 from crewledger.sources.workspace import Workspace
 
+# A stream remembers every key it has seen, which is more than an executor's heap should hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row, in the batch that first delivers it. Needs the update output mode.
@@ -69,13 +79,14 @@ def _run(
             # Stored just before a stop. Computing it again is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
 
-    query = (
-        stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", files.join(workspace.output_dir, "checkpoints", name))
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
+    with default_settings(workspace.spark, _STATE_ON_DISK):
+        query = (
+            stream.writeStream.outputMode(output_mode)
+            .option("checkpointLocation", files.join(workspace.output_dir, "checkpoints", name))
+            .foreachBatch(write_batch)
+            .trigger(availableNow=True)
+            .start()
+        )
     try:
         query.awaitTermination()
     finally:

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from crewledger.session import build_session
-from crewledger.sources.tables import ALL_TABLES
+from crewledger.sources.tables import INPUT_TABLES
 from tests.awkward_tables import write_awkward_tables
 from tests.support import AS_IF_HUGE, deliver, settings
 
@@ -52,7 +52,7 @@ def awkward_tables(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_tables(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty")
-    for table in ALL_TABLES:
+    for table in INPUT_TABLES:
         deliver(folder, table, [])
     return str(folder)
 

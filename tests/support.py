@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.operators.joins import BROADCAST_BYTES_SETTING
 from crewledger.operators.skew import MIN_HOT_ROWS_SETTING
 from crewledger.sources.stored import StoredTable
-from crewledger.sources.tables import ALL_TABLES, Table
+from crewledger.sources.tables import INPUT_TABLES, Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -89,7 +89,7 @@ def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in ALL_TABLES:
+        for table in INPUT_TABLES:
             path = Path(folder) / f"{table.name}.parquet"
             if path.exists():
                 pattern = path / "*.parquet" if path.is_dir() else path

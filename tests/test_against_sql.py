@@ -36,5 +36,7 @@ def test_awkward_tables_treated_as_huge(spark, awkward_tables, name):
 def test_empty_tables(spark, empty_tables, name):
     if name in STATED_IN_SQL:
         assert_matches_sql(spark, name, empty_tables)
+    elif name == "describe_tables":
+        assert {row.row_count for row in QUERIES[name](spark, empty_tables).collect()} == {0}
     else:
         assert QUERIES[name](spark, empty_tables).collect() == []

@@ -15,7 +15,11 @@ from crewledger.plans.layoffs.estimates import estimate_missing_counts, predict_
 from crewledger.plans.layoffs.inspection import spot_check_sample
 from crewledger.plans.layoffs.names import approx_heavy_companies
 from crewledger.plans.layoffs.trends import approx_distinct_companies
-from crewledger.plans.workforce.usual_pay import approx_salary_quantiles, expected_salary
+from crewledger.plans.workforce.usual_pay import (
+    approx_salary_quantiles,
+    expected_salary,
+    unusual_salaries,
+)
 from crewledger.sources.tables import (
     EMPLOYEE_DEMOGRAPHICS,
     EMPLOYEE_SALARY,
@@ -120,6 +124,15 @@ def test_expected_salaries_beat_the_median(spark, medium_sample, outbox):
     assert (score.model, score.baseline) == pytest.approx((error, baseline), rel=0.01)
 
 
+def test_salaries_far_from_those_of_like_posts_are_unusual(spark, inbox):
+    usual = [("Clerk", 30_000 + n) for n in range(200)] + [("Chief", 150_000)] * 200
+    odd = [("clerk", 150_000), ("Chief", 72), ("Chief", 0), ("Clerk", None)]
+    posts = [(n, "A", "B", job, pay, None) for n, (job, pay) in enumerate([*usual, *odd])]
+    deliver(inbox, EMPLOYEE_DEMOGRAPHICS, [])
+    found = unusual_salaries(spark, deliver(inbox, EMPLOYEE_SALARY, posts))
+    assert rows_of(found["occupation", "salary"]) == [("Chief", 72), ("clerk", 150_000)]
+
+
 def test_predicted_industries_beat_the_commonest(spark, medium_sample, outbox):
     rows = predict_missing_industry(spark, medium_sample, outbox).collect()
     industries = Counter(row.known_industry for row in rows if row.role == "train")

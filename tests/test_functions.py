@@ -26,6 +26,8 @@ def assert_gives(spark, function, expected: dict, kind="string"):
         ["Οδός", "ΟΔΟΣ", "οδοσ"],
         ["Ёлка 🚀", "ЕЛКА 🚀"],
         ["İstanbul", "istanbul"],
+        ["\N{ANGSTROM SIGN}ngström", "angstrom"],
+        ["ガス", unicodedata.normalize("NFD", "ガス"), "ｶﾞｽ"],
     ],
 )
 def test_fold_ignores_case_and_accents(spark, spellings):

@@ -60,6 +60,14 @@ def test_the_purge_keeps_the_cutoff_itself_and_rows_without_a_time(spark, inbox)
     assert rows_of(kept.select("session_id")) == [(1,), (2,)]
 
 
+def test_the_next_purge_keeps_rows_that_arrived_since_the_last(spark, inbox, outbox):
+    deliver(inbox, ACTIVE_SESSIONS, [(1, None, utc(2026, 3, 1)), (2, None, utc(2026, 3, 2))])
+    retention_purge(spark, str(inbox), outbox, as_of=utc(2026, 3, 31))
+    deliver(inbox, ACTIVE_SESSIONS, [(3, None, utc(2026, 3, 31, 12))])
+    kept = retention_purge(spark, str(inbox), outbox, as_of=utc(2026, 4, 1))
+    assert rows_of(kept.select("session_id")) == [(2,), (3,)]
+
+
 def test_the_lock_writes_nothing_until_it_is_due(spark, inbox, outbox):
     folder = deliver(inbox, SYSTEM_STATUS, [("fees", 0), ("pay", None)])
     due = utc(2030, 6, 30)

@@ -83,3 +83,10 @@ def test_late_activity_joins_and_reopens_expired_spells(spark, inbox, outbox):
     first_spells = [(1, day(0), day(0), 1), (1, day(60), day(60), 1), (2, day(30), day(30), 1)]
     assert after((1, 60), (3, 100)) == first_spells
     assert after((1, 30), (2, 55), (2, 70)) == [(1, day(0), day(60), 3)]
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_tables, outbox):
+    before = spark.conf.getAll
+    QUERIES["stream_audit_inserts"](spark, awkward_tables, outbox)
+    assert list(Path(outbox, "checkpoints").rglob("*.changelog"))
+    assert spark.conf.getAll == before

@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from crewledger.catalog import COMMANDS, Query, summary
 from crewledger.plans.changes.one_off import ChangeRefused
+from crewledger.plans.layoffs.importing import NULL_TEXT
 from crewledger.session import build_session
 from crewledger.sources.tables import SchemaMismatch
 
@@ -33,6 +34,21 @@ _READERS = {
     Mapping: json.loads,
 }
 
+# The formats that a result can be saved in, with the options that keep spaces and blanks.
+_FORMATS = {
+    "parquet": {},
+    "orc": {},
+    "json": {},
+    "csv": {
+        "header": True,
+        "escape": '"',
+        "multiLine": True,
+        "nullValue": NULL_TEXT,
+        "ignoreLeadingWhiteSpace": False,
+        "ignoreTrailingWhiteSpace": False,
+    },
+}
+
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     container = get_origin(parameter.annotation)
@@ -55,7 +71,8 @@ def _add_arguments(command: argparse.ArgumentParser, query: Query) -> None:
     for parameter in parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:
             _add_option(command, parameter)
-    command.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder")
+    command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
+    command.add_argument("--format", choices=_FORMATS, default="parquet", help="default: parquet")
     command.add_argument("--show", metavar="ROWS", type=int, default=20, help="default: 20")
 
 
@@ -78,10 +95,11 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run the chosen query, save its result if asked to, and show the first rows."""
     options = dict(vars(arguments))
     query, path, rows = COMMANDS[options.pop("query")], options.pop("save"), options.pop("show")
+    file_format = options.pop("format")
     result = query(spark, **options)
     if path:
-        result.write.parquet(path)
-        result = spark.read.parquet(path)
+        result.write.save(path, file_format, **_FORMATS[file_format])
+        result = spark.read.load(path, file_format, result.schema, **_FORMATS[file_format])
     if rows:
         result.show(rows, truncate=50)
 

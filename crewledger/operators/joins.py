@@ -1,4 +1,8 @@
-"""Joining a per-key summary back onto rows, however unevenly the rows are spread over keys."""
+"""Joining a table with one row per key onto rows, however unevenly those are spread over keys.
+
+The joins are ``left``, ``inner``, ``semi`` or ``anti``. Keys have the same names and types on both
+sides, and the table's other columns follow those of the rows.
+"""
 
 from collections.abc import Sequence
 
@@ -14,54 +18,34 @@ BROADCAST_BYTES_SETTING = "spark.crewledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
-def _decoded_bytes(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StructType):
-        return sum((_decoded_bytes(value[f.name], f.dataType) for f in kind), F.lit(16))
-    return F.zeroifnull(F.octet_length(value)) + 16 if isinstance(kind, StringType) else F.lit(8)
-
-
-def _fits_broadcast(table: DataFrame, file_bytes: int) -> bool:
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if file_bytes > limit:
-        return False
-    # Small files can still hold a long text a million times over, so the rows are measured too.
-    size = F.sum(_decoded_bytes(F.struct(*table.columns), table.schema))
-    return table.coalesce(1).agg(F.zeroifnull(size)).first()[0] <= limit
-
-
-class Lookup:
-    """A table with one row per key, computed once and measured, for joining onto other rows.
+class KeyedTable:
+    """A stored table with one row per key.
 
-    A summary's size cannot be told from its plan, so Spark would shuffle all the rows before it
-    learns that the summary is small. Here the measured size decides. A small table is broadcast.
-    A large one is joined by shuffle, except for the entries of hot keys: those are few, so they
-    are broadcast, and the hot rows stay spread out where they are.
+    Spark knows its size and picks the join. Only the entries of hot keys are treated apart: those
+    are few, so they are broadcast, and the hot rows stay spread out where they are.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], *, nulls_match: bool = False):
-        self.table, file_bytes = materialize_with_size(table)
-        self._is_small = _fits_broadcast(self.table, file_bytes)
+        self.table = table
         self._keys = list(keys)
         self._nulls_match = nulls_match
 
     def onto(
         self, rows: DataFrame, how: str = "left", *, size_by: DataFrame | None = None
     ) -> DataFrame:
-        """A ``left``, ``inner``, ``semi`` or ``anti`` join of ``rows`` with the table.
+        """Join the table onto ``rows``.
 
-        The keys have the same names and types on both sides. The table's other columns follow
-        those of ``rows``. Which keys are hot is sampled from ``size_by``, a cheaper table with the
-        same keys, or else from ``rows``.
+        Which keys are hot is sampled from ``size_by``, a cheaper table with the same keys, or else
+        from ``rows``.
         """
-        if self._is_small:
-            return self._join(rows, F.broadcast(self.table), how)
-        # Without the hint, Spark would go by the size of the files and might broadcast after all.
-        large = self.table.hint("merge")
         is_hot = hot_key_filter(rows if size_by is None else size_by, self._keys)
         if is_hot is None:
-            return self._join(rows, large, how)
+            return self._join(rows, self._whole_table(), how)
         hot = self._join(rows.filter(is_hot), F.broadcast(self.table.filter(is_hot)), how)
-        return self._join(rows.filter(~is_hot), large, how).unionByName(hot)
+        return self._join(rows.filter(~is_hot), self._whole_table(), how).unionByName(hot)
+
+    def _whole_table(self) -> DataFrame:
+        return self.table
 
     def _join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         aliases = {key: f"_lookup_{key}" for key in self._keys}
@@ -72,6 +56,31 @@ class Lookup:
         return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+class Lookup(KeyedTable):
+    """A summary with one row per key, computed once and measured.
+
+    A summary's size cannot be told from its plan, so Spark would shuffle all the rows before it
+    learns that the summary is small. Here one that measures small is broadcast from the start.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], *, nulls_match: bool = False):
+        stored, file_bytes = materialize_with_size(table)
+        super().__init__(stored, keys, nulls_match=nulls_match)
+        self._is_small = _fits_broadcast(stored, file_bytes)
+
+    def onto(
+        self, rows: DataFrame, how: str = "left", *, size_by: DataFrame | None = None
+    ) -> DataFrame:
+        """Join the summary onto ``rows``; see ``KeyedTable.onto`` for a large one."""
+        if self._is_small:
+            return self._join(rows, F.broadcast(self.table), how)
+        return super().onto(rows, how, size_by=size_by)
+
+    def _whole_table(self) -> DataFrame:
+        # Without the hint, Spark would go by the size of the files and might broadcast after all.
+        return self.table.hint("merge")
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -80,5 +89,20 @@ def lookup(
     *,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``table``, which has one row per key, onto ``rows``. See ``Lookup``."""
+    """Join the summary ``table``, which has one row per key, onto ``rows``. See ``Lookup``."""
     return Lookup(table, keys, nulls_match=nulls_match).onto(rows, how)
+
+
+def _fits_broadcast(table: DataFrame, file_bytes: int) -> bool:
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if file_bytes > limit:
+        return False
+    # Small files can still hold a long text a million times over, so the rows are measured too.
+    size = F.sum(_decoded_bytes(F.struct(*table.columns), table.schema))
+    return table.coalesce(1).agg(F.zeroifnull(size)).first()[0] <= limit
+
+
+def _decoded_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        return sum((_decoded_bytes(value[f.name], f.dataType) for f in kind), F.lit(16))
+    return F.zeroifnull(F.octet_length(value)) + 16 if isinstance(kind, StringType) else F.lit(8)

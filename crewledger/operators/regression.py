@@ -39,7 +39,7 @@ def with_log_linear_estimate(
     """
     cases = df.groupBy(*inputs).agg(
         F.count(target).alias("_weight"),
-        F.avg(F.log(target)).alias("_log_target"),
+        _on_grid(F.avg(F.log(target))).alias("_log_target"),
         F.min(target).alias("_lowest"),
         F.max(target).alias("_highest"),
     )
@@ -62,11 +62,15 @@ def with_log_linear_estimate(
     )
     scored = regression.fit(features.filter("_weight > 0")).transform(features)
     estimate = F.greatest(F.least(F.exp("_log_estimate"), F.lit(highest)), F.lit(lowest))
-    # Rounding hides the last digits, which depend on the order in which tasks were summed.
     estimates = scored.select(*inputs, F.round(estimate, 1).alias(name))
     return lookup(df, estimates, inputs, nulls_match=True)
 
 
+def _on_grid(value: Column) -> Column:
+    """The nearest 256th. Sums of those are exact, so the order of tasks cannot change the fit."""
+    return F.rint(value * 256.0) / 256
+
+
 def _vocabulary(cases: DataFrame) -> list[str]:
     seen = cases.select(F.explode("_tokens").alias("token"), "_weight").dropna()
     counts = seen.groupBy("token").agg(F.sum("_weight").alias("rows"))
@@ -77,7 +81,7 @@ def _vocabulary(cases: DataFrame) -> list[str]:
 def _with_features(cases: DataFrame, numbers: Mapping[str, Column]) -> DataFrame:
     values = {}
     for name, value in numbers.items():
-        values[f"_{name}"] = F.coalesce(value.cast("double"), F.lit(0.0))
+        values[f"_{name}"] = F.coalesce(_on_grid(value), F.lit(0.0))
         values[f"_{name}_is_null"] = value.isNull().cast("double")
     featured, columns = cases.withColumns(values), list(values)
     if vocabulary := _vocabulary(cases):

@@ -7,9 +7,15 @@ from crewledger.functions.columns import row_hash
 from crewledger.operators.joins import lookup
 
 
-def _exponential(*seeds: Column) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / float(2**52)
-    return -F.log(uniform)
+def _wait_for_next(waited: Column, gone: Column) -> Column:
+    uniform = (F.shiftrightunsigned(F.xxhash64("_hash", gone), 12) + 0.5) / float(2**52)
+    return waited - F.log(uniform) / (F.col("_copies") - gone)
+
+
+def _earliest(tickets: DataFrame, time: Column, size: int) -> DataFrame:
+    # Spark applies this limit in every task before the shuffle, so a huge stratum does no harm.
+    place = F.row_number().over(Window.partitionBy("_stratum").orderBy(time, "_hash"))
+    return tickets.withColumn("_place", place).filter(F.col("_place") <= size).drop("_place")
 
 
 def sample_per_stratum(df: DataFrame, stratum: Column, size: int, seed: int) -> DataFrame:
@@ -25,17 +31,12 @@ def sample_per_stratum(df: DataFrame, stratum: Column, size: int, seed: int) ->
     ticket = ["_stratum", "_hash"]
     rows = df.withColumns({"_stratum": stratum, "_hash": row_hash([F.lit(seed), *df.columns])})
     counted = rows.groupBy(*ticket).agg(F.count("*").alias("_copies"))
+    # A row can only win if its first copy does.
+    hopeful = _earliest(counted, _wait_for_next(F.lit(0.0), F.lit(0).cast("long")), size)
     first_copies = F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)
-    candidates = counted.withColumn("_copy", F.explode(first_copies))
-
-    def wait_for_next(waited: Column, gone: Column) -> Column:
-        return waited + _exponential(F.col("_hash"), gone) / (F.col("_copies") - gone)
-
-    time = F.aggregate(F.sequence(F.lit(0), "_copy"), F.lit(0.0), wait_for_next)
-    # Spark applies this limit in every task before the shuffle, so a huge stratum does no harm.
-    place = F.row_number().over(Window.partitionBy("_stratum").orderBy(time, "_hash"))
-    winners = candidates.withColumn("_place", place).filter(F.col("_place") <= size)
-    draws = winners.groupBy(*ticket).agg(F.count("*").alias("_draws"))
+    candidates = hopeful.withColumn("_copy", F.explode(first_copies))
+    time = F.aggregate(F.sequence(F.lit(0), "_copy"), F.lit(0.0), _wait_for_next)
+    draws = _earliest(candidates, time, size).groupBy(*ticket).agg(F.count("*").alias("_draws"))
 
     drawn = lookup(rows, draws, ticket, "inner", nulls_match=True).groupBy(*ticket, "_draws")
     once = drawn.agg(F.min(F.struct(*df.columns)).alias("_row"))

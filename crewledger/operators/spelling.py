@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.columns import digest
 from crewledger.operators.components import connected_components
-from crewledger.operators.joins import lookup
 from crewledger.session import shuffle_partitions
 from crewledger.sources.scratch import materialize
 
@@ -29,7 +28,7 @@ def with_typo_clusters(texts: DataFrame, column: str, name: str = "cluster") ->
     """
     nodes = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
     links = one_edit_links(nodes.select("node", F.col(column).alias("text")))
-    clustered = lookup(nodes, connected_components(links), ["node"])
+    clustered = nodes.join(connected_components(links), "node", "left")
     return clustered.select(*texts.columns, F.coalesce("component", "node").alias(name))
 
 
@@ -46,7 +45,7 @@ def one_edit_links(nodes: DataFrame) -> DataFrame:
     same_position = Window.partitionBy(*remainder, "position")
     shorter = F.min(F.when(F.col("position") == _WHOLE, F.col("node"))).over(same_remainder)
     replaced = F.min("node").over(same_position)
-    neighbours = remainders.select("node", F.array(shorter, replaced).alias("others"))
+    neighbours = remainders.select("node", F.array(replaced, shorter).alias("others"))
     return neighbours.select("node", F.explode("others").alias("other")).filter("node != other")
 
 

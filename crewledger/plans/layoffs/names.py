@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.columns import commonest
 from crewledger.operators.joins import lookup
 from crewledger.operators.spelling import with_typo_clusters
+from crewledger.sources.scratch import materialize
 from crewledger.sources.tables import LAYOFFS
 
 # Sketches are merged in this many groups first, so that no task merges one from every other task.
@@ -49,7 +50,7 @@ def approx_heavy_companies(
 def company_name_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
     """Group names that chains of typing errors connect, and propose the commonest as standard."""
     names = _names(spark, input_dir).groupBy("name").agg(F.count("*").alias("reports"))
-    clustered = with_typo_clusters(names, "name")
+    clustered = materialize(with_typo_clusters(names, "name"))
     clusters = clustered.groupBy("cluster").agg(
         commonest("name", "reports").alias("standard_name"), F.count("*").alias("cluster_size")
     )

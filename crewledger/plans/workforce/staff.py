@@ -9,15 +9,20 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.text import alphabetical, fold, full_name, letter_position
 from crewledger.operators.grouping import summarize
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import KeyedTable, lookup
 from crewledger.sources.snapshots import create_snapshot
 from crewledger.sources.tables import EMPLOYEE_DEMOGRAPHICS, EMPLOYEE_SALARY
 
 
+def with_person(posts: DataFrame, people: DataFrame, how: str) -> DataFrame:
+    """Join demographic records onto salary rows, of which one employee may have any number."""
+    return KeyedTable(people, ["employee_id"]).onto(posts, how)
+
+
 def posts_with_people(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every salary row whose employee has a demographic record, with the names from that record."""
     posts = EMPLOYEE_SALARY.read(spark, input_dir).drop("first_name", "last_name")
-    return posts.join(EMPLOYEE_DEMOGRAPHICS.read(spark, input_dir), "employee_id")
+    return with_person(posts, EMPLOYEE_DEMOGRAPHICS.read(spark, input_dir), "inner")
 
 
 def employee_roster(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -30,8 +35,9 @@ def payroll_roster(spark: SparkSession, input_dir: str) -> DataFrame:
     """Roster of everyone on the payroll; the id is null where there is no demographic record."""
     posts = EMPLOYEE_SALARY.read(spark, input_dir)
     people = EMPLOYEE_DEMOGRAPHICS.read(spark, input_dir)
-    return posts.join(people, posts.employee_id == people.employee_id, "left").select(
-        people.employee_id, posts.first_name, posts.last_name, people.age, posts.occupation
+    records = people.select("employee_id", F.col("employee_id").alias("recorded_id"), "age")
+    return with_person(posts, records, "left").select(
+        F.col("recorded_id").alias("employee_id"), "first_name", "last_name", "age", "occupation"
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.text import words
 from crewledger.operators.regression import with_log_linear_estimate
 from crewledger.plans.evaluation import score_beside_baseline, store_with_score
+from crewledger.plans.workforce.staff import with_person
 from crewledger.sources.scratch import materialize
 from crewledger.sources.tables import EMPLOYEE_DEMOGRAPHICS, EMPLOYEE_SALARY
 from crewledger.sources.workspace import Workspace
@@ -49,7 +50,7 @@ def expected_salary(
             .when(F.col("employee_id") % test_every == 0, "test")
             .otherwise("train")
         )
-        rows = materialize(posts.join(ages, "employee_id", "left").withColumn("role", role))
+        rows = materialize(with_person(posts, ages, "left").withColumn("role", role))
         decades = F.when(F.col("age").between(*WORKING_AGES), (F.col("age") - 40) / 10)
         expected = with_log_linear_estimate(
             rows,

@@ -60,7 +60,7 @@ class Table:
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
         """The table in ``folder``, checked against its schema before any row is read."""
         paths = self.locate(spark, folder)
-        df = spark.read.parquet(*paths)
+        df = self._as_stored(spark, paths)
         types = self._checked_types(df)
         if df.dtypes == list(types.items()):
             return df
@@ -74,7 +74,7 @@ class Table:
         if not files.exists(spark, path):
             raise FileNotFoundError(f"there is no table {self.name} to stream from in {folder}")
         try:
-            self._checked_types(spark.read.parquet(path))
+            self._checked_types(self._as_stored(spark, [path]))
         except AnalysisException as error:
             # A stream may start before its first file, when there is no schema to check yet.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
@@ -84,7 +84,15 @@ class Table:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a folder or a pattern, so a single file is named by a pattern.
         pattern = files.join(folder, f"{{{self.name}.parquet}}")
-        return reader.parquet(path if files.is_folder(spark, path) else pattern)
+        return reader.parquet(path if files.is_folder(spark, path) else pattern).select(*self.types)
+
+    def _as_stored(self, spark: SparkSession, paths: list[str]) -> DataFrame:
+        """The files as they are. Folders such as ``day=7`` only count for declared columns."""
+        df = spark.read.parquet(*paths)
+        undeclared = set(df.columns) - {*self.types, *self.added_types}
+        if undeclared:
+            undeclared -= set(spark.read.parquet(*paths, recursiveFileLookup=True).columns)
+        return df.drop(*undeclared)
 
     def _checked_types(self, df: DataFrame) -> dict[str, str]:
         found = dict(df.dtypes)

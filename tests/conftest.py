@@ -14,7 +14,8 @@ def spark():
     session = build_session(
         "crewledger tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "3",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

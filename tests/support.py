@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.operators.joins import BROADCAST_BYTES_SETTING
@@ -53,6 +55,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def run_selected(request: pytest.FixtureRequest, work: Callable) -> dict[str, Future]:
+    """Do ``work`` for the ``name`` of every selected test that uses the requesting fixture.
+
+    On small tables Spark mostly plans, which takes one core, so the names are run side by side.
+    """
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(work, name) for name in names}
+
+
 def deliver(folder: Path, table: Table, rows: Iterable[Sequence | Mapping]) -> str:
     """Add a file of rows to a table in ``folder``. Columns that a mapping omits are null."""
     schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in table.types.items()])

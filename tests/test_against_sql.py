@@ -3,7 +3,7 @@
 import pytest
 
 from crewledger.catalog import QUERIES, plain_sql
-from tests.support import AS_IF_HUGE, assert_same_table, run_sql, settings
+from tests.support import AS_IF_HUGE, assert_same_table, run_selected, run_sql, settings
 
 STATED_IN_SQL = [name for name, query in QUERIES.items() if plain_sql(query)]
 
@@ -13,30 +13,47 @@ UNUSUAL_SESSION = {
 }
 
 
-def assert_matches_sql(spark, name, folder):
-    query = QUERIES[name]
-    expected = run_sql(folder, plain_sql(query))
-    assert_same_table(query(spark, folder).toArrow(), expected)
+def results_on(request, spark, folder, session_settings):
+    with settings(spark, session_settings):
+        return run_selected(request, lambda name: QUERIES[name](spark, folder).toArrow())
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small_sample):
+    return results_on(request, spark, small_sample, UNUSUAL_SESSION)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_tables):
+    return results_on(request, spark, awkward_tables, AS_IF_HUGE)
+
+
+@pytest.fixture(scope="module")
+def empty_results(request, spark, empty_tables):
+    return results_on(request, spark, empty_tables, {})
+
+
+def assert_matches_sql(results, name, folder):
+    expected = run_sql(folder, plain_sql(QUERIES[name]))
+    assert_same_table(results[name].result(), expected)
     return expected.num_rows
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_sample_tables_in_an_unusual_session(spark, small_sample, name):
-    with settings(spark, UNUSUAL_SESSION):
-        assert assert_matches_sql(spark, name, small_sample) > 0
+def test_sample_tables_in_an_unusual_session(sample_results, small_sample, name):
+    assert assert_matches_sql(sample_results, name, small_sample) > 0
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_awkward_tables_treated_as_huge(spark, awkward_tables, name):
-    with settings(spark, AS_IF_HUGE):
-        assert assert_matches_sql(spark, name, awkward_tables) > 0
+def test_awkward_tables_treated_as_huge(awkward_results, awkward_tables, name):
+    assert assert_matches_sql(awkward_results, name, awkward_tables) > 0
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_tables, name):
+def test_empty_tables(empty_results, empty_tables, name):
     if name in STATED_IN_SQL:
-        assert_matches_sql(spark, name, empty_tables)
+        assert_matches_sql(empty_results, name, empty_tables)
     elif name == "describe_tables":
-        assert {row.row_count for row in QUERIES[name](spark, empty_tables).collect()} == {0}
+        assert set(empty_results[name].result()["row_count"].to_pylist()) == {0}
     else:
-        assert QUERIES[name](spark, empty_tables).collect() == []
+        assert empty_results[name].result().num_rows == 0

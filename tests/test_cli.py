@@ -5,9 +5,9 @@ from decimal import Decimal
 
 import pytest
 
-from crewledger.catalog import QUERIES
+from crewledger.catalog import COMMANDS, QUERIES
 from crewledger.cli import build_parser, run
-from crewledger.sources.tables import EMPLOYEE_SALARY, PARKS_DEPARTMENTS
+from crewledger.sources.tables import EMPLOYEE_SALARY, LAYOFFS, PARKS_DEPARTMENTS
 from tests.support import deliver, rows_of, utc
 
 
@@ -39,7 +39,7 @@ def test_a_bad_value_is_a_usage_error(capsys):
 
 def test_every_query_has_help(capsys):
     parser = build_parser()
-    for name in QUERIES:
+    for name in COMMANDS:
         assert name in parser.format_help()
         with pytest.raises(SystemExit, match="0"):
             parser.parse_args([name, "--help"])
@@ -54,3 +54,12 @@ def test_a_report_runs_with_its_parameter_and_leaves_no_table(spark, inbox, outb
     assert rows_of(spark.read.parquet(outbox)) == [("Pools", 2, 21, 1)]
     assert "Pools" in capsys.readouterr().out
     assert spark.catalog.listTables() == tables
+
+
+def test_reports_saved_as_csv_can_be_imported_again(spark, awkward_tables, inbox, outbox):
+    saving = ["--save", str(inbox), "--format", "csv", "--show", "0"]
+    run(spark, parse("unmeasured_layoffs", "--input-dir", awkward_tables, *saving))
+    COMMANDS["collect_layoff_lines"](spark, str(inbox), outbox)
+    COMMANDS["import_layoff_files"](spark, outbox, outbox)
+    saved = rows_of(QUERIES["unmeasured_layoffs"](spark, awkward_tables))
+    assert rows_of(LAYOFFS.read(spark, outbox)) == saved

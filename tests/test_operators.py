@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crewledger.operators import ranking
 from crewledger.operators.constraints import Constraints, check, list_violations
 from crewledger.operators.duplicates import deduplicate, number_copies
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import KeyedTable, lookup
 from crewledger.operators.sampling import sample_per_stratum
 from crewledger.operators.skew import hot_key_filter
 from crewledger.operators.windows import Latest, Total, look_back
@@ -97,9 +97,10 @@ def test_row_numbers_equal_a_plain_window_even_among_identical_rows(any_size, mo
         lambda rows: ranking.with_row_number(rows.drop("id"), ["key"], "n"),
         lambda rows: look_back(rows, ["key"], ["id"], {"n": Total("id")}),
         lambda rows: lookup(rows, rows.groupBy("key").agg(F.count("*").alias("n")), ["key"]),
+        lambda rows: KeyedTable(rows.toDF("key", "n"), ["key"]).onto(rows),
         lambda rows: ranking.with_consecutive_ids(rows, "id", "n"),
     ],
-    ids=["row_number", "look_back", "lookup", "consecutive_ids"],
+    ids=["row_number", "look_back", "lookup", "keyed_table", "consecutive_ids"],
 )
 def test_a_key_with_half_of_the_rows_is_spread_over_tasks(spark, monkeypatch, operator):
     monkeypatch.setattr(ranking, "_COPIES_PER_CHUNK", 200)

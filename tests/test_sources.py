@@ -45,6 +45,13 @@ def test_narrow_types_and_other_column_orders_are_read_as_declared(spark, tmp_pa
         assert rows_of(sessions) == [(1, 2, utc(2026, 1, 2, 3))]
 
 
+def test_a_table_may_be_laid_out_in_partition_folders(spark, tmp_path):
+    rows = frame(spark, [("fees", 1, 7), ("pay", None, 8)], **SYSTEM_STATUS.types, day="int")
+    rows.write.partitionBy("day", "system_name").parquet(str(tmp_path / "system_status.parquet"))
+    assert rows_of(SYSTEM_STATUS.read(spark, str(tmp_path))) == [("fees", 1), ("pay", None)]
+    assert SYSTEM_STATUS.read_stream(spark, str(tmp_path)).columns == SYSTEM_STATUS.columns
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="system_status"):
         SYSTEM_STATUS.read(spark, str(tmp_path))

@@ -16,7 +16,7 @@ from crewledger.catalog import COMMANDS, Query, summary
 from crewledger.plans.changes.one_off import ChangeRefused
 from crewledger.plans.layoffs.importing import NULL_TEXT
 from crewledger.session import build_session
-from crewledger.sources.tables import SchemaMismatch
+from crewledger.sources.schema import SchemaMismatch
 
 
 def decimal(text: str) -> Decimal:
@@ -65,7 +65,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 def _add_arguments(command: argparse.ArgumentParser, query: Query) -> None:
     parameters = inspect.signature(query).parameters
-    command.add_argument("--input-dir", required=True, help="the folder of input tables")
+    command.add_argument("--input-dir", required=True, help="a folder, or catalog:DATABASE")
     if "output_dir" in parameters:
         command.add_argument("--output-dir", help="where tables are stored; omit for a trial run")
     for parameter in parameters.values():

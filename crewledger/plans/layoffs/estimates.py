@@ -14,7 +14,7 @@ from crewledger.operators.joins import lookup
 from crewledger.operators.regression import with_log_linear_estimate
 from crewledger.plans.evaluation import score_beside_baseline, store_with_score
 from crewledger.sources.scratch import materialize
-from crewledger.sources.tables import LAYOFF_ARCHIVE
+from crewledger.sources.tables import reporting_table
 from crewledger.sources.workspace import Workspace
 
 
@@ -32,7 +32,8 @@ def estimate_missing_counts(
     test error beside that of always guessing the median.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    archive = workspace.source(LAYOFF_ARCHIVE)
+    table = reporting_table(spark, input_dir)
+    archive = workspace.source(table)
     count = F.col("total_laid_off")
     training_count = F.when((count > 0) & (F.col("date") < test_from), count)
     is_held_out = (count > 0) & (F.col("date") >= test_from)
@@ -65,7 +66,7 @@ def estimate_missing_counts(
             median,
         )
 
-    label = workspace.label("estimate", LAYOFF_ARCHIVE, settings=test_from)
+    label = workspace.label("estimate", table, settings=test_from)
     return store_with_score(workspace, "count_estimates", label, predict, score)
 
 
@@ -108,7 +109,8 @@ def predict_missing_industry(
     and in ``industry_predictions_score`` the accuracy beside that of always guessing the commonest.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    archive = workspace.source(LAYOFF_ARCHIVE)
+    table = reporting_table(spark, input_dir)
+    archive = workspace.source(table)
 
     def predict() -> DataFrame:
         companies = materialize(_describe_companies(archive, test_from))
@@ -132,5 +134,5 @@ def predict_missing_industry(
             usual.scalar(),
         )
 
-    label = workspace.label("predict", LAYOFF_ARCHIVE, settings=test_from)
+    label = workspace.label("predict", table, settings=test_from)
     return store_with_score(workspace, "industry_predictions", label, predict, score)

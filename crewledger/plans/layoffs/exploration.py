@@ -18,7 +18,7 @@ from crewledger.operators.grouping import summarize
 from crewledger.operators.joins import lookup
 from crewledger.operators.ranking import with_dense_rank
 from crewledger.sources.scratch import materialize
-from crewledger.sources.tables import LAYOFF_ARCHIVE
+from crewledger.sources.tables import read_reports
 
 
 def layoff_overview(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -26,7 +26,7 @@ def layoff_overview(spark: SparkSession, input_dir: str) -> DataFrame:
 
     The percentage is stored as text and compared as text, so '9' is greater than '10'.
     """
-    return LAYOFF_ARCHIVE.read(spark, input_dir).agg(
+    return read_reports(spark, input_dir).agg(
         F.max("total_laid_off").alias("max_total_laid_off"),
         F.max("percentage_laid_off").alias("max_percentage"),
         F.min("date").alias("first_date"),
@@ -37,19 +37,19 @@ def layoff_overview(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def full_shutdowns(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the reports in which a company laid off its whole staff."""
-    return LAYOFF_ARCHIVE.read(spark, input_dir).filter(reads_as_one("percentage_laid_off"))
+    return read_reports(spark, input_dir).filter(reads_as_one("percentage_laid_off"))
 
 
 def company_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total layoffs per company, largest first."""
-    archive = LAYOFF_ARCHIVE.read(spark, input_dir)
+    archive = read_reports(spark, input_dir)
     totals = summarize(archive, ["company"], sums={"sum_of_layoffs": "total_laid_off"})
     return totals.select("company", "sum_of_layoffs").orderBy(F.desc("sum_of_layoffs"))
 
 
 def yearly_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total layoffs per calendar year, worst year first. Undated reports have a null year."""
-    years = LAYOFF_ARCHIVE.read(spark, input_dir).groupBy(F.year("date").alias("year"))
+    years = read_reports(spark, input_dir).groupBy(F.year("date").alias("year"))
     totals = years.agg(F.sum("total_laid_off").alias("sum_of_layoffs"))
     return totals.orderBy(F.desc("sum_of_layoffs"))
 
@@ -61,7 +61,7 @@ def layoff_breakdown(
     dimensions: Sequence[str] = ("industry", "country", "stage"),
 ) -> DataFrame:
     """Reports, total layoffs and the largest layoff per industry, country and funding stage."""
-    archive = LAYOFF_ARCHIVE.read(spark, input_dir)
+    archive = read_reports(spark, input_dir)
     return summarize(
         archive.unpivot("total_laid_off", list(dimensions), "dimension", "label"),
         ["dimension", "label"],
@@ -90,12 +90,12 @@ def running_months(reports: DataFrame) -> DataFrame:
 
 def monthly_layoffs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Reports and layoffs per month, in order. Months without a report are not filled in."""
-    return monthly_totals(LAYOFF_ARCHIVE.read(spark, input_dir)).orderBy("month")
+    return monthly_totals(read_reports(spark, input_dir)).orderBy("month")
 
 
 def monthly_running_layoffs(spark: SparkSession, input_dir: str) -> DataFrame:
     """Layoffs per month, with the cumulative total since the first month."""
-    return running_months(LAYOFF_ARCHIVE.read(spark, input_dir)).orderBy("month")
+    return running_months(read_reports(spark, input_dir)).orderBy("month")
 
 
 def industry_running_total(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def industry_running_total(spark: SparkSession, input_dir: str) -> DataFrame:
     Reports of one date share a total, and undated reports come before all others.
     """
     columns = ["company", "industry", "date", "total_laid_off"]
-    reports = LAYOFF_ARCHIVE.read(spark, input_dir).select(*columns)
+    reports = read_reports(spark, input_dir).select(*columns)
     days = summarize(reports, ["industry", "date"], sums={"day_total": "total_laid_off"})
     so_far = F.sum("day_total").over(Window.partitionBy("industry_key").orderBy("date"))
     totals = days.select("industry_key", "date", so_far.alias("industry_running_total"))
@@ -123,18 +123,18 @@ def _industry_shares(archive: DataFrame) -> DataFrame:
 
 def industry_share_all(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each report's percentage of its industry's layoffs; unknown industries form one group."""
-    return _industry_shares(LAYOFF_ARCHIVE.read(spark, input_dir))
+    return _industry_shares(read_reports(spark, input_dir))
 
 
 def industry_share_known(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each report's percentage of its industry's layoffs, where industry and count are known."""
-    archive = LAYOFF_ARCHIVE.read(spark, input_dir)
+    archive = read_reports(spark, input_dir)
     return _industry_shares(archive.filter(all_known("industry", "total_laid_off")))
 
 
 def company_year_rank(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rank all companies by their total layoffs within each year, without gaps after ties."""
-    reports = LAYOFF_ARCHIVE.read(spark, input_dir).withColumn("year", F.year("date"))
+    reports = read_reports(spark, input_dir).withColumn("year", F.year("date"))
     totals = summarize(reports, ["company", "year"], sums={"sum_layoff": "total_laid_off"})
     stored = materialize(totals.select("company", "year", "sum_layoff"))
     return with_dense_rank(stored, ["year"], "sum_layoff", "year_rank")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.plans.layoffs import exploration
 from crewledger.plans.layoffs.cleaning import LABEL_RULES, Cleaning, LabelRules
 from crewledger.sources.figures import figures_table
-from crewledger.sources.tables import LAYOFF_ARCHIVE
+from crewledger.sources.tables import reporting_table
 from crewledger.sources.workspace import Workspace
 
 PUBLISHED_REPORTS = (
@@ -28,11 +28,13 @@ def publish_layoff_reports(
 ) -> DataFrame:
     """Store the nine standing reports over the archive, and list them with their row counts.
 
-    Each checks the archive's schema and goes to ``reports/<name>``. A restart on the same archive
-    writes only the missing ones.
+    Each goes to ``reports/<name>``. A restart on the same archive writes only the missing ones.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    label = workspace.label("publish", LAYOFF_ARCHIVE)
+    table = reporting_table(spark, input_dir)
+    # A wrong schema should stop the job before any report is written.
+    workspace.source(table)
+    label = workspace.label("publish", table)
 
     def publish(report) -> dict:
         folder = workspace.stored(f"reports/{report.__name__}")

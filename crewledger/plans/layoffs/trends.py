@@ -14,7 +14,7 @@ from crewledger.operators.intervals import group_into_runs
 from crewledger.operators.joins import lookup
 from crewledger.operators.ranking import rank_table
 from crewledger.sources.scratch import materialize
-from crewledger.sources.tables import LAYOFF_ARCHIVE
+from crewledger.sources.tables import read_reports
 
 # 2**14 registers give a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -22,7 +22,7 @@ _SKETCH_BITS = 14
 
 def _reports_with(spark: SparkSession, input_dir: str, columns: Sequence[str]) -> DataFrame:
     """These columns of the archived reports that have a value in all of them."""
-    return LAYOFF_ARCHIVE.read(spark, input_dir).select(*columns).filter(all_known(*columns))
+    return read_reports(spark, input_dir).select(*columns).filter(all_known(*columns))
 
 
 def _industry_months(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -157,7 +157,7 @@ def repeated_announcements(spark: SparkSession, input_dir: str, *, max_days: int
 
 def company_layoff_waves(spark: SparkSession, input_dir: str, *, max_days: int = 90) -> DataFrame:
     """The companies that laid people off in several waves, which a long quiet spell separates."""
-    archive = LAYOFF_ARCHIVE.read(spark, input_dir).filter(all_known("company", "date"))
+    archive = read_reports(spark, input_dir).filter(all_known("company", "date"))
     reports, keys = with_match_digest(archive, ["company"])
     totals = [F.min("company").alias("company"), F.sum("total_laid_off").alias("total_laid_off")]
     day = F.unix_date("date")

@@ -1,121 +1,28 @@
 """The tables that the jobs read, each with its declared schema."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.sources import files
-from crewledger.sources.stored import StoredTable
-
-# Stored types that are accepted for a declared one. A timestamp without a zone is read as UTC.
-_READABLE_AS = {
-    "int": {"tinyint", "smallint"},
-    "bigint": {"tinyint", "smallint", "int"},
-    "timestamp": {"timestamp_ntz"},
-}
-
-
-def _ddl(types: Mapping[str, str]) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
-
-
-class SchemaMismatch(ValueError):
-    """A table does not have its declared columns and types."""
-
+from crewledger.sources.inputs import open_input
+from crewledger.sources.schema import Schema
 
-@dataclass(frozen=True)
-class Table:
-    """A table's name and column types.
 
-    In a folder of tables it is either ``<name>.parquet``, a Parquet file or folder, or else
-    ``<name>``, as a job stored it. So one job's output folder can be the next one's input.
-    ``added_types`` are columns that a job adds later. ``append_only`` marks a log, and
-    ``fed_from_outside`` a table to which other systems keep adding rows.
-    """
+class Table(Schema):
+    """A declared table, which can be read from a folder or database. See ``open_input``."""
 
-    name: str
-    types: Mapping[str, str]
-    added_types: Mapping[str, str] = field(default_factory=dict)
-    append_only: bool = False
-    fed_from_outside: bool = False
+    def is_in(self, spark: SparkSession, location: str) -> bool:
+        """Whether the table is there."""
+        return open_input(spark, location).has(self)
 
-    @property
-    def columns(self) -> list[str]:
-        """The declared column names, in order."""
-        return list(self.types)
-
-    def is_in(self, spark: SparkSession, folder: str) -> bool:
-        """Whether ``folder`` holds this table."""
-        return bool(self._paths(spark, folder))
-
-    def locate(self, spark: SparkSession, folder: str) -> list[str]:
-        """The Parquet paths that hold this table in ``folder``."""
-        paths = self._paths(spark, folder)
-        if not paths:
-            raise FileNotFoundError(f"there is no table {self.name} in {folder}")
-        return paths
-
-    def read(self, spark: SparkSession, folder: str) -> DataFrame:
-        """The table in ``folder``, checked against its schema before any row is read."""
-        paths = self.locate(spark, folder)
-        df = self._as_stored(spark, paths)
-        types = self._checked_types(df)
-        if df.dtypes == list(types.items()):
-            return df
-        return spark.read.schema(_ddl(types)).parquet(*paths).select(*types)
+    def read(self, spark: SparkSession, location: str) -> DataFrame:
+        """The table, checked against its schema before any row is read."""
+        return open_input(spark, location).read(self)
 
     def read_stream(
-        self, spark: SparkSession, folder: str, files_per_batch: int | None = None
+        self, spark: SparkSession, location: str, files_per_batch: int | None = None
     ) -> DataFrame:
-        """The files of ``<name>.parquet`` as a stream with the declared schema."""
-        path = self._plain_path(folder)
-        if not files.exists(spark, path):
-            raise FileNotFoundError(f"there is no table {self.name} to stream from in {folder}")
-        try:
-            self._checked_types(self._as_stored(spark, [path]))
-        except AnalysisException as error:
-            # A stream may start before its first file, when there is no schema to check yet.
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-        reader = spark.readStream.schema(_ddl(self.types))
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A stream takes a folder or a pattern, so a single file is named by a pattern.
-        pattern = files.join(folder, f"{{{self.name}.parquet}}")
-        return reader.parquet(path if files.is_folder(spark, path) else pattern).select(*self.types)
-
-    def _as_stored(self, spark: SparkSession, paths: list[str]) -> DataFrame:
-        """The files as they are. Folders such as ``day=7`` only count for declared columns."""
-        df = spark.read.parquet(*paths)
-        undeclared = set(df.columns) - {*self.types, *self.added_types}
-        if undeclared:
-            undeclared -= set(spark.read.parquet(*paths, recursiveFileLookup=True).columns)
-        return df.drop(*undeclared)
-
-    def _checked_types(self, df: DataFrame) -> dict[str, str]:
-        found = dict(df.dtypes)
-        declared = {**self.types, **{c: t for c, t in self.added_types.items() if c in found}}
-        problems = [f"{name} is not declared" for name in found if name not in declared]
-        for name, kind in declared.items():
-            if name not in found:
-                problems.append(f"{name} is missing")
-            elif found[name] != kind and found[name] not in _READABLE_AS.get(kind, ()):
-                problems.append(f"{name} is {found[name]}, not {kind}")
-        if problems:
-            raise SchemaMismatch(f"table {self.name}: {'; '.join(problems)}")
-        return declared
-
-    def _paths(self, spark: SparkSession, folder: str) -> list[str]:
-        plain = self._plain_path(folder)
-        if files.exists(spark, plain):
-            return [plain]
-        stored = StoredTable(spark, files.join(folder, self.name)).paths()
-        return stored if self.append_only else stored[-1:]
-
-    def _plain_path(self, folder: str) -> str:
-        return files.join(folder, f"{self.name}.parquet")
+        """The table as a stream, checked against its schema."""
+        options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+        return open_input(spark, location).read_stream(self, options)
 
 
 LAYOFFS = Table(
@@ -228,9 +135,20 @@ INPUT_TABLES = (
 )
 
 
-def tables_in(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Those of the declared tables that ``folder`` holds, by name. There must be at least one."""
-    present = [table for table in (*INPUT_TABLES, LAYOFFS_CLEAN) if table.is_in(spark, folder)]
+def tables_in(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    """Those of the declared tables that are there, by name. There must be at least one."""
+    present = [table for table in (*INPUT_TABLES, LAYOFFS_CLEAN) if table.is_in(spark, location)]
     if not present:
-        raise FileNotFoundError(f"there are no tables in {folder}")
-    return {table.name: table.read(spark, folder) for table in present}
+        raise FileNotFoundError(f"there are no tables in {location}")
+    return {table.name: table.read(spark, location) for table in present}
+
+
+def reporting_table(spark: SparkSession, location: str) -> Table:
+    """What layoff reports are made from: the archive, or the cleaned table until there is one."""
+    present = (table for table in (LAYOFF_ARCHIVE, LAYOFFS_CLEAN) if table.is_in(spark, location))
+    return next(present, LAYOFF_ARCHIVE)
+
+
+def read_reports(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of the ``reporting_table``."""
+    return reporting_table(spark, location).read(spark, location)

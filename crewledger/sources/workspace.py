@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.columns import row_hash
 from crewledger.sources import files
+from crewledger.sources.inputs import open_input
 from crewledger.sources.scratch import scratch_folder
 from crewledger.sources.stored import StoredTable
 from crewledger.sources.tables import Table
@@ -34,13 +35,13 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, input_dir: str, output_dir: str | None = None):
         self.spark = spark
-        self.input_dir = input_dir
+        self._input = open_input(spark, input_dir)
         self.output_dir = output_dir or scratch_folder(spark)
         self._is_trial = not output_dir
 
     def source(self, table: Table) -> DataFrame:
         """An input table, checked against its schema."""
-        return table.read(self.spark, self.input_dir)
+        return self._input.read(table)
 
     def stored(self, name: str) -> StoredTable:
         """The output table of this name, whether or not anything has been written to it."""
@@ -70,7 +71,7 @@ class Workspace:
         """
         if self._is_trial:
             return work
-        evidence = [self._listing(i) if isinstance(i, Table) else i for i in inputs]
+        evidence = [self._input.evidence(i) if isinstance(i, Table) else i for i in inputs]
         content = repr([settings, *map(_checksum, evidence)])
         return f"{work}-{hashlib.sha256(content.encode()).hexdigest()[:16]}"
 
@@ -81,10 +82,6 @@ class Workspace:
             running = [pool.submit(inherit(step)) for step in steps]
             return [step.result() for step in running]
 
-    def _listing(self, table: Table) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(table.locate(self.spark, self.input_dir)).drop("content")
-
 
 def _checksum(rows: DataFrame) -> tuple:
     hashes = F.sum(row_hash(rows.columns).cast("decimal(20,0)"))

@@ -1,7 +1,9 @@
 """Running queries by name from the command line."""
 
+import re
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -46,6 +48,11 @@ def test_every_query_has_help(capsys):
         assert "--input-dir" in capsys.readouterr().out
 
 
+def test_every_command_is_in_the_documentation():
+    page = (Path(__file__).parents[1] / "docs" / "commands.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == sorted(COMMANDS)
+
+
 def test_a_report_runs_with_its_parameter_and_leaves_no_table(spark, inbox, outbox, capsys):
     deliver(inbox, PARKS_DEPARTMENTS, [(1, "Pools")])
     folder = deliver(inbox, EMPLOYEE_SALARY, [(n, "A", "B", None, n, 1) for n in (10, 11)])

@@ -122,3 +122,8 @@ def test_published_reports_hold_what_the_reports_return(spark, awkward_tables, o
     for make in PUBLISHED_REPORTS:
         published = stored(spark, outbox, f"reports/{make.__name__}").latest()
         assert rows_of(published) == rows_of(make(spark, awkward_tables))
+
+
+def test_cleaned_reports_can_be_explored_before_there_is_an_archive(spark, inbox, outbox):
+    clean_layoffs(spark, deliver(inbox, LAYOFFS, [report(" Acme"), report("ACMÉ")]), outbox)
+    assert rows_of(company_totals(spark, outbox)) == [("ACMÉ", 2)]

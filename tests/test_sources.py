@@ -8,17 +8,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from crewledger.plans.layoffs.cleaning import clean_layoffs
 from crewledger.plans.workforce.staff import young_employees_snapshot
+from crewledger.sources.schema import SchemaMismatch
 from crewledger.sources.scratch import materialize, scratch_folder
 from crewledger.sources.snapshots import drop_snapshot
-from crewledger.sources.tables import (
-    ACTIVE_SESSIONS,
-    EMPLOYEE_DEMOGRAPHICS,
-    SYSTEM_STATUS,
-    SchemaMismatch,
-)
+from crewledger.sources.tables import ACTIVE_SESSIONS, EMPLOYEE_DEMOGRAPHICS, LAYOFFS, SYSTEM_STATUS
 from crewledger.sources.workspace import Workspace
-from tests.support import deliver, frame, rows_of, settings, stored, utc
+from crewledger.streaming.layoffs import stream_monthly_layoffs
+from tests.support import deliver, frame, rows_of, stored, utc
 
 
 def test_every_schema_difference_is_reported(spark, tmp_path):
@@ -39,8 +37,11 @@ def test_narrow_types_and_other_column_orders_are_read_as_declared(spark, tmp_pa
         }
     )
     pq.write_table(table, tmp_path / "active_sessions.parquet")
-    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
-        sessions = ACTIVE_SESSIONS.read(spark, str(tmp_path))
+    tokyo = spark.newSession()
+    tokyo.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    tokyo.read.parquet(str(tmp_path)).createTempView("active_sessions")
+    for location in (str(tmp_path), "catalog:"):
+        sessions = ACTIVE_SESSIONS.read(tokyo, location)
         assert dict(sessions.dtypes) == ACTIVE_SESSIONS.types
         assert rows_of(sessions) == [(1, 2, utc(2026, 1, 2, 3))]
 
@@ -53,8 +54,17 @@ def test_a_table_may_be_laid_out_in_partition_folders(spark, tmp_path):
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
-    with pytest.raises(FileNotFoundError, match="system_status"):
-        SYSTEM_STATUS.read(spark, str(tmp_path))
+    for location in (str(tmp_path), "catalog:default"):
+        with pytest.raises(FileNotFoundError, match="system_status"):
+            SYSTEM_STATUS.read(spark, location)
+
+
+def test_jobs_and_streams_read_from_a_database_in_the_catalog(spark, awkward_tables, tmp_path):
+    spark.sql(f"CREATE DATABASE deliveries LOCATION '{tmp_path / 'database'}'")
+    LAYOFFS.read(spark, awkward_tables).write.saveAsTable("deliveries.layoffs", format="orc")
+    for job in (clean_layoffs, stream_monthly_layoffs):
+        result = job(spark, "catalog:deliveries", str(tmp_path / "out"))
+        assert rows_of(result) == rows_of(job(spark, awkward_tables))
 
 
 def test_a_stored_table_is_read_at_its_newest_version(spark, outbox):

@@ -45,6 +45,7 @@ _ENTRY_POINTS = (
     inspection.unmeasured_layoffs,
     names.approx_heavy_companies,
     names.company_name_clusters,
+    names.respell_companies,
     label_rules.suggest_label_rules,
     cleaning.cleaning_step_counts,
     cleaning.clean_layoffs,
@@ -73,6 +74,7 @@ _ENTRY_POINTS = (
     estimates.predict_missing_industry,
     publishing.clean_and_explore_layoffs,
     publishing.publish_layoff_reports,
+    publishing.ingest_layoff_delivery,
     loading.load_workforce_tables,
     staff.employee_roster,
     staff.payroll_roster,
@@ -142,6 +144,7 @@ _ON_REQUEST = (
     one_off.update_salaries,
     one_off.delete_salaries,
     one_off.add_departments,
+    one_off.create_table,
     browsing.last_change,
     browsing.run_sql,
 )

@@ -13,10 +13,8 @@ from typing import get_args, get_origin
 from pyspark.sql import SparkSession
 
 from crewledger.catalog import COMMANDS, Query, summary
-from crewledger.plans.changes.one_off import ChangeRefused
 from crewledger.plans.layoffs.importing import NULL_TEXT
 from crewledger.session import build_session
-from crewledger.sources.schema import SchemaMismatch
 
 
 def decimal(text: str) -> Decimal:
@@ -105,7 +103,10 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the command line and run it in a session of its own."""
+    """Parse the command line and run it in a session of its own.
+
+    A missing table, a wrong schema, a bad option or a refused change ends it with status 1.
+    """
     parser = build_parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -113,5 +114,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     with build_session(f"crewledger {arguments.query}") as spark:
         try:
             run(spark, arguments)
-        except (ChangeRefused, FileNotFoundError, SchemaMismatch) as error:
+        except (FileNotFoundError, ValueError) as error:
             parser.exit(1, f"crewledger: {error}\n")

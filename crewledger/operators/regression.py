@@ -16,6 +16,10 @@ from crewledger.sources.scratch import materialize
 VOCABULARY_SIZE = 1_000
 MIN_TOKEN_ROWS = 3
 
+# The fit counts as much as this many of a case's own rows. So a case that is seen often is
+# estimated well even where its tokens have no coefficient, or do not simply multiply.
+FIT_WEIGHT = 50
+
 # Just enough shrinkage to make tokens that always occur together solvable.
 _RIDGE = 1e-5
 
@@ -61,7 +65,9 @@ def with_log_linear_estimate(
         standardization=False,
     )
     scored = regression.fit(features.filter("_weight > 0")).transform(features)
-    estimate = F.greatest(F.least(F.exp("_log_estimate"), F.lit(highest)), F.lit(lowest))
+    fit, weight = F.col("_log_estimate"), F.col("_weight")
+    correction = F.zeroifnull((F.col("_log_target") - fit) * weight / (weight + FIT_WEIGHT))
+    estimate = F.greatest(F.least(F.exp(fit + correction), F.lit(highest)), F.lit(lowest))
     estimates = scored.select(*inputs, F.round(estimate, 1).alias(name))
     return lookup(df, estimates, inputs, nulls_match=True)
 

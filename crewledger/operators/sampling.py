@@ -6,6 +6,10 @@ from pyspark.sql import functions as F
 from crewledger.functions.columns import row_hash
 from crewledger.operators.joins import lookup
 
+# Spark applies a limit on a rank in every task before the shuffle, so that a huge stratum does no
+# harm, but only up to this size.
+MAX_SAMPLE_SIZE = 1_000
+
 
 def _wait_for_next(waited: Column, gone: Column) -> Column:
     uniform = (F.shiftrightunsigned(F.xxhash64("_hash", gone), 12) + 0.5) / float(2**52)
@@ -13,7 +17,6 @@ def _wait_for_next(waited: Column, gone: Column) -> Column:
 
 
 def _earliest(tickets: DataFrame, time: Column, size: int) -> DataFrame:
-    # Spark applies this limit in every task before the shuffle, so a huge stratum does no harm.
     place = F.row_number().over(Window.partitionBy("_stratum").orderBy(time, "_hash"))
     return tickets.withColumn("_place", place).filter(F.col("_place") <= size).drop("_place")
 
@@ -26,8 +29,8 @@ def sample_per_stratum(df: DataFrame, stratum: Column, size: int, seed: int) ->
     of their times are made directly: among ``n`` copies still waiting, the gap to the next is
     exponential with rate ``n``. Only hashes are shuffled, and the winners are fetched afterwards.
     """
-    if size < 1:
-        raise ValueError(f"the sample size must be at least 1, not {size}")
+    if not 1 <= size <= MAX_SAMPLE_SIZE:
+        raise ValueError(f"the sample size must lie between 1 and {MAX_SAMPLE_SIZE}, not {size}")
     ticket = ["_stratum", "_hash"]
     rows = df.withColumns({"_stratum": stratum, "_hash": row_hash([F.lit(seed), *df.columns])})
     counted = rows.groupBy(*ticket).agg(F.count("*").alias("_copies"))

@@ -28,14 +28,14 @@ def backfill_from_group(df: DataFrame, key: str, column: str, flag: str = "fille
     """Give each null in ``column`` the smallest value among the rows with the same text ``key``.
 
     Keys match ignoring case and accents, and a null key matches nothing. ``flag`` tells which rows
-    were filled. Donors are reduced to one per key, so no row multiplies, and rows that have a
-    value bypass the join.
+    were filled. Donors are reduced to one per key, so no row multiplies. Rows that have a value
+    look up a null key, which counts as hot, so they are not shuffled.
     """
-    known = df.filter(F.isnotnull(column))
-    offers = known.filter(F.isnotnull(key)).select(key, column).distinct()
-    donors = offers.groupBy(fold(key).alias("_key")).agg(F.min(column).alias("_donated"))
-    missing = df.filter(F.isnull(column)).withColumn("_key", fold(key))
-    filled = lookup(missing, donors, ["_key"]).withColumns(
-        {column: F.col("_donated"), flag: F.isnotnull("_donated")}
+    values = df.filter(F.isnotnull(key)).select(key, column).distinct()
+    groups = values.groupBy(fold(key).alias("_key")).agg(
+        F.when(F.bool_or(F.isnull(column)), F.min(column)).alias("_donated")
     )
-    return known.withColumn(flag, F.lit(False)).unionByName(filled.select(*df.columns, flag))
+    asking = df.withColumn("_key", F.when(F.isnull(column), fold(key)))
+    offered = lookup(asking, groups.filter(F.isnotnull("_donated")), ["_key"])
+    filled = {column: F.coalesce(column, "_donated"), flag: F.isnotnull("_donated")}
+    return offered.withColumns(filled).select(*df.columns, flag)

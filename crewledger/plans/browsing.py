@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crewledger.operators.comparing import changed_rows
 from crewledger.operators.grouping import text_columns
 from crewledger.operators.profiling import describe_columns
-from crewledger.sources.tables import INPUT_TABLES, tables_in
+from crewledger.sources.tables import table_named, tables_in
 from crewledger.sources.workspace import Workspace
 
 
@@ -25,11 +25,10 @@ def last_change(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, table: str
 ) -> DataFrame:
     """The rows that the latest job added to a table (``change`` above 0) or removed from it."""
-    workspace = Workspace(spark, input_dir, output_dir)
-    declared = next((known for known in INPUT_TABLES if known.name == table), None)
+    declared, workspace = table_named(table), Workspace(spark, input_dir, output_dir)
     labels = workspace.stored(table).labels()
-    if declared is None or not labels:
-        raise FileNotFoundError(f"no job has changed a table {table} in {output_dir}")
+    if not labels:
+        raise FileNotFoundError(f"no job has changed {table} in {output_dir}")
     newest = workspace.stored(table).latest()
     before = newest.limit(0) if declared.append_only else workspace.current(declared, labels[-1])
     return changed_rows(before, newest)

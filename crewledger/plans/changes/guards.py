@@ -26,7 +26,7 @@ def guard_update(spark: SparkSession, input_dir: str, output_dir: str | None = N
     def update(salaries: DataFrame) -> DataFrame:
         return apply_updates(salaries, latest_updates(changes)).drop("update_id")
 
-    return workspace.revise(EMPLOYEE_SALARY, workspace.label("update", changes), update).after
+    return workspace.revise(EMPLOYEE_SALARY, workspace.label("update", changes), update)
 
 
 def guard_delete(
@@ -54,4 +54,4 @@ def guard_delete(
         allowed = lookup(targets, refused.select("batch_id").distinct(), ["batch_id"], "anti")
         return lookup(salaries, allowed.select("employee_id").distinct(), ["employee_id"], "anti")
 
-    return workspace.revise(EMPLOYEE_SALARY, label, delete).after
+    return workspace.revise(EMPLOYEE_SALARY, label, delete)

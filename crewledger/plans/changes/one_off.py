@@ -13,7 +13,7 @@ from crewledger.functions.columns import is_true
 from crewledger.plans.changes.rules import passes_update_guard
 from crewledger.plans.workforce.loading import DEPARTMENT_RULES
 from crewledger.policy import PROTECTED_ABOVE
-from crewledger.sources.tables import EMPLOYEE_SALARY, PARKS_DEPARTMENTS
+from crewledger.sources.tables import EMPLOYEE_SALARY, PARKS_DEPARTMENTS, table_named
 from crewledger.sources.workspace import Workspace
 
 UPDATABLE_COLUMNS = ("occupation", "salary", "dept_id")
@@ -48,7 +48,7 @@ def update_salaries(
         updated[column] = F.when(applies, value.cast(kind)).otherwise(F.col(column))
 
     workspace = Workspace(spark, input_dir, output_dir)
-    return workspace.revise(EMPLOYEE_SALARY, label, lambda old: old.withColumns(updated)).after
+    return workspace.revise(EMPLOYEE_SALARY, label, lambda old: old.withColumns(updated))
 
 
 def delete_salaries(
@@ -72,7 +72,7 @@ def delete_salaries(
             )
         return salaries.filter(~is_target)
 
-    return Workspace(spark, input_dir, output_dir).revise(EMPLOYEE_SALARY, label, delete).after
+    return Workspace(spark, input_dir, output_dir).revise(EMPLOYEE_SALARY, label, delete)
 
 
 def annualize_hourly_pay(
@@ -124,4 +124,17 @@ def add_departments(
             raise ChangeRefused(reason)
         return departments.union(added)
 
-    return Workspace(spark, input_dir, output_dir).revise(PARKS_DEPARTMENTS, label, append).after
+    return Workspace(spark, input_dir, output_dir).revise(PARKS_DEPARTMENTS, label, append)
+
+
+def create_table(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, table: str
+) -> DataFrame:
+    """Start a declared table, such as the archive or the audit log, empty unless it exists."""
+    declared, workspace = table_named(table), Workspace(spark, input_dir, output_dir)
+    for location in (workspace.output_dir, input_dir):
+        if declared.is_in(spark, location):
+            return declared.read(spark, location)
+    types = {**declared.types, **declared.added_types}
+    nulls = [F.lit(None).cast(kind).alias(name) for name, kind in types.items()]
+    return workspace.stored(table).write("opening", spark.range(0).select(*nulls))

@@ -144,7 +144,8 @@ def apply_salary_changes(
 
     Outcomes are first appended to ``salary_change_journal``. From there come the next version of
     ``employee_salary``, the new entries of ``employee_log`` and ``rejected_salary_changes``. A
-    change that the journal has is never applied again.
+    change that the journal has is never applied again, and one that misses a run is applied in
+    the next, on top of what that run did.
     """
     workspace = Workspace(spark, input_dir, output_dir)
 

@@ -12,7 +12,7 @@ from crewledger.plans.layoffs import cleaning
 from crewledger.plans.layoffs.cleaning import LABEL_RULES, LabelRules, is_unmeasured
 from crewledger.sources.figures import figures_table
 from crewledger.sources.tables import LAYOFF_ARCHIVE, LAYOFFS
-from crewledger.sources.workspace import Revision, Workspace
+from crewledger.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
@@ -41,13 +41,30 @@ def restated_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     return compared.filter("reports_before > 0 AND reports_after > 0")
 
 
-def _merge_counts(revision: Revision, delivery: DataFrame) -> DataFrame:
-    added = delivery.count()
-    kept = revision.after.count() - added
-    replaced = revision.before.count() - kept
-    counts = {"rows_kept": kept, "rows_replaced": replaced, "rows_added": added}
-    log.info("merged a delivery into the archive: %s", counts)
-    return figures_table(delivery.sparkSession, [counts])
+def merge_into_archive(workspace: Workspace, staged: DataFrame) -> DataFrame:
+    """Store the archive's next version with the staged reports, and record what that changed."""
+    # Backfilling changes no identity, so it is left to the one pass that writes the archive.
+    delivery = staged.filter(~is_unmeasured())
+    label = workspace.label("delivery", delivery)
+
+    def merge(archive: DataFrame) -> DataFrame:
+        kept, added = workspace.together(
+            lambda: without_restated(archive, delivery), lambda: cleaning.finish(staged)
+        )
+        return kept.unionByName(added)
+
+    merged = workspace.revise(LAYOFF_ARCHIVE, label, merge)
+
+    def count_rows() -> DataFrame:
+        added = delivery.count()
+        kept = merged.count() - added
+        replaced = workspace.current(LAYOFF_ARCHIVE, before=label).count() - kept
+        counts = {"rows_kept": kept, "rows_replaced": replaced, "rows_added": added}
+        log.info("merged a delivery into the archive: %s", counts)
+        return figures_table(workspace.spark, [counts])
+
+    workspace.stored("layoff_archive_merges").write_once(label, count_rows)
+    return merged
 
 
 def upsert_layoff_archive(
@@ -66,18 +83,5 @@ def upsert_layoff_archive(
     workspace = Workspace(spark, input_dir, output_dir)
     # A wrong archive schema should stop the job before the costly cleaning.
     workspace.current(LAYOFF_ARCHIVE)
-    staged = cleaning.Cleaning(workspace, label_rules).store_staged()
-    # Backfilling changes no identity, so it is left to the one pass that writes the archive.
-    delivery = staged.filter(~is_unmeasured())
-
-    def merge(archive: DataFrame) -> DataFrame:
-        kept, added = workspace.together(
-            lambda: without_restated(archive, delivery), lambda: cleaning.finish(staged)
-        )
-        return kept.unionByName(added)
-
-    label = workspace.label("delivery", delivery)
-    revision = workspace.revise(LAYOFF_ARCHIVE, label, merge)
-    merges = workspace.stored("layoff_archive_merges")
-    merges.write_once(label, lambda: _merge_counts(revision, delivery))
-    return revision.after
+    staged = cleaning.Cleaning.of_input(workspace, label_rules).store_staged()
+    return merge_into_archive(workspace, staged)

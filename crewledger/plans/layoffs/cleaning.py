@@ -5,6 +5,8 @@ a report that is pruned in the end can still lend its industry to others.
 """
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,18 +63,25 @@ def finish(staged: DataFrame) -> DataFrame:
     return filled.filter(~is_unmeasured()).select(*LAYOFFS.columns)
 
 
+@dataclass(frozen=True)
 class Cleaning:
-    """The stored steps of cleaning a workspace's raw reports. A finished step is not repeated."""
+    """The stored steps of cleaning. One that was finished under ``label`` is not repeated."""
 
-    def __init__(self, workspace: Workspace, label_rules: LabelRules = LABEL_RULES):
-        self._workspace = workspace
-        self._label_rules = label_rules
-        self._raw = workspace.source(LAYOFFS)
-        self.label = workspace.label("clean", LAYOFFS, settings=label_rules)
+    workspace: Workspace
+    label: str
+    raw: DataFrame
+    label_rules: LabelRules
+
+    @classmethod
+    def of_input(cls, workspace: Workspace, label_rules: LabelRules) -> Self:
+        """The cleaning of the workspace's input table ``layoffs``, whose schema is checked now."""
+        raw = workspace.source(LAYOFFS)
+        label = workspace.label("clean", LAYOFFS, settings=label_rules)
+        return cls(workspace, label, raw, label_rules)
 
     def store_staged(self) -> DataFrame:
         """Store ``layoffs_staging``, and from it ``layoffs_unreadable_dates``."""
-        staged = self._store("layoffs_staging", lambda: stage(self._raw, self._label_rules))
+        staged = self._store("layoffs_staging", lambda: stage(self.raw, self.label_rules))
         unreadable = staged.filter(F.isnotnull("date_text")).drop("date")
         self._store("layoffs_unreadable_dates", lambda: unreadable)
         return staged
@@ -82,7 +91,7 @@ class Cleaning:
         return self._store(LAYOFFS_CLEAN.name, lambda: finish(self.store_staged()))
 
     def _store(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return self._workspace.stored(name).refresh(self.label, build)
+        return self.workspace.stored(name).refresh(self.label, build)
 
 
 def clean_layoffs(
@@ -97,7 +106,7 @@ def clean_layoffs(
     Stores ``layoffs_clean``, and ``layoffs_unreadable_dates`` with the text that was lost. The
     only full shuffle ends in ``layoffs_staging``, so a restart does not pay for it again.
     """
-    return Cleaning(Workspace(spark, input_dir, output_dir), label_rules).store_cleaned()
+    return Cleaning.of_input(Workspace(spark, input_dir, output_dir), label_rules).store_cleaned()
 
 
 def cleaning_step_counts(

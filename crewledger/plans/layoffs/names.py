@@ -2,12 +2,13 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import commonest
 from crewledger.operators.joins import lookup
 from crewledger.operators.spelling import with_typo_clusters
+from crewledger.operators.standardizing import blank_to_null
 from crewledger.sources.scratch import materialize
 from crewledger.sources.tables import LAYOFFS
 
@@ -15,10 +16,14 @@ from crewledger.sources.tables import LAYOFFS
 _SKETCH_GROUPS = 256
 
 
+def _name() -> Column:
+    """The company trimmed and in lower case, with its accents; null if that leaves nothing."""
+    return F.lower(blank_to_null(F.trim("company")))
+
+
 def _names(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One trimmed, lower-case ``name`` per report that has one. Accents stay."""
-    names = LAYOFFS.read(spark, input_dir).select(F.lower(F.trim("company")).alias("name"))
-    return names.filter(F.col("name") != "")
+    named = LAYOFFS.read(spark, input_dir).filter(F.trim("company") != "")
+    return named.select(_name().alias("name"))
 
 
 def approx_heavy_companies(
@@ -60,3 +65,12 @@ def company_name_clusters(spark: SparkSession, input_dir: str) -> DataFrame:
         F.coalesce("standard_name", "name").alias("standard_name"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
+
+
+def respell_companies(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Give every raw report the ``standard_name`` of its company, to total across typing errors."""
+    clusters = company_name_clusters(spark, input_dir)
+    misspelt = clusters.filter("name != standard_name").select("name", "standard_name")
+    reports = LAYOFFS.read(spark, input_dir).withColumn("name", _name())
+    respelt = lookup(reports, misspelt, ["name"])
+    return respelt.withColumn("standard_name", F.coalesce("standard_name", "name")).drop("name")

@@ -1,13 +1,16 @@
 """Jobs that store layoff reports for others to read."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.plans.layoffs import exploration
+from crewledger.plans.layoffs.archive import merge_into_archive
 from crewledger.plans.layoffs.cleaning import LABEL_RULES, Cleaning, LabelRules
+from crewledger.plans.layoffs.importing import import_layoff_files
 from crewledger.sources.figures import figures_table
-from crewledger.sources.tables import reporting_table
+from crewledger.sources.tables import LAYOFF_ARCHIVE, LAYOFF_LINES, LAYOFFS, reporting_table
 from crewledger.sources.workspace import Workspace
 
 PUBLISHED_REPORTS = (
@@ -23,6 +26,16 @@ PUBLISHED_REPORTS = (
 )
 
 
+def _publish(workspace: Workspace, archive_dir: str, label: str) -> DataFrame:
+    def store(report: Callable[[SparkSession, str], DataFrame]) -> dict:
+        folder = workspace.stored(f"reports/{report.__name__}")
+        stored = folder.refresh(label, lambda: report(workspace.spark, archive_dir))
+        return {"report": report.__name__, "row_count": stored.count()}
+
+    published = workspace.together(*[partial(store, report) for report in PUBLISHED_REPORTS])
+    return figures_table(workspace.spark, published)
+
+
 def publish_layoff_reports(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -34,15 +47,7 @@ def publish_layoff_reports(
     table = reporting_table(spark, input_dir)
     # A wrong schema should stop the job before any report is written.
     workspace.source(table)
-    label = workspace.label("publish", table)
-
-    def publish(report) -> dict:
-        folder = workspace.stored(f"reports/{report.__name__}")
-        stored = folder.refresh(label, lambda: report(spark, input_dir))
-        return {"report": report.__name__, "row_count": stored.count()}
-
-    published = workspace.together(*[partial(publish, report) for report in PUBLISHED_REPORTS])
-    return figures_table(spark, published)
+    return _publish(workspace, input_dir, workspace.label("publish", table))
 
 
 def clean_and_explore_layoffs(
@@ -58,7 +63,29 @@ def clean_and_explore_layoffs(
     restart reuses if it was finished.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    cleaning = Cleaning(workspace, label_rules)
+    cleaning = Cleaning.of_input(workspace, label_rules)
     months = exploration.running_months(cleaning.store_cleaned())
     report = workspace.stored("reports/cleaned_monthly_layoffs")
     return report.refresh(cleaning.label, lambda: months).orderBy("month")
+
+
+def ingest_layoff_delivery(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    label_rules: LabelRules = LABEL_RULES,
+) -> DataFrame:
+    """Take delivered lines all the way: import, clean, merge into the archive, and publish.
+
+    This is the job to schedule for each delivery. A restart goes on after the last finished step.
+    """
+    workspace = Workspace(spark, input_dir, output_dir)
+    # A missing or wrong archive should stop the job before anything is written.
+    workspace.current(LAYOFF_ARCHIVE)
+    import_layoff_files(spark, input_dir, workspace.output_dir)
+    label = workspace.label("clean", LAYOFF_LINES, settings=label_rules)
+    cleaning = Cleaning(workspace, label, workspace.current(LAYOFFS), label_rules)
+    merge_into_archive(workspace, cleaning.store_staged())
+    archive_version = workspace.stored(LAYOFF_ARCHIVE.name).labels()[-1]
+    return _publish(workspace, workspace.output_dir, archive_version)

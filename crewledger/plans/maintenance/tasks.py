@@ -13,7 +13,7 @@ from crewledger import policy
 from crewledger.functions.dates import as_utc
 from crewledger.plans.maintenance.raises import raised
 from crewledger.sources.tables import ACTIVE_SESSIONS, EMPLOYEE_SALARY, SYSTEM_STATUS, Table
-from crewledger.sources.workspace import Revision, Workspace
+from crewledger.sources.workspace import Workspace
 
 
 @dataclass(frozen=True)
@@ -27,12 +27,15 @@ class Task:
     affects: Column
     is_due: bool = True
 
-    def run(self, workspace: Workspace) -> Revision:
-        """Store the changed table, if the task is due and has not been done."""
-        if self.is_due:
-            return workspace.revise(self.table, self.label, self.change)
-        unchanged = workspace.current(self.table, before=self.label)
-        return Revision(unchanged, unchanged)
+    def table_before(self, workspace: Workspace) -> DataFrame:
+        """The table as the task finds it, or found it."""
+        return workspace.current(self.table, before=self.label)
+
+    def run(self, workspace: Workspace) -> DataFrame:
+        """The table after the task. It is stored if the task is due and has not been done."""
+        if not self.is_due:
+            return self.table_before(workspace)
+        return workspace.revise(self.table, self.label, self.change)
 
 
 def _stamp(time: datetime) -> str:
@@ -92,7 +95,7 @@ def periodic_raise(
     Stores the next version of ``employee_salary``. A retry for the same year changes nothing,
     while the next year's raise builds on this one.
     """
-    return raise_task(department, factor, year).run(Workspace(spark, input_dir, output_dir)).after
+    return raise_task(department, factor, year).run(Workspace(spark, input_dir, output_dir))
 
 
 def retention_purge(
@@ -104,7 +107,7 @@ def retention_purge(
     retention_days: int = policy.SESSION_RETENTION_DAYS,
 ) -> DataFrame:
     """Store the next version of ``active_sessions``, without the rows that are past retention."""
-    return purge_task(as_of, retention_days).run(Workspace(spark, input_dir, output_dir)).after
+    return purge_task(as_of, retention_days).run(Workspace(spark, input_dir, output_dir))
 
 
 def period_lock(
@@ -125,7 +128,7 @@ def period_lock(
     """
     workspace = Workspace(spark, input_dir, output_dir)
     runs = [
-        lock_task(due, time).run(workspace).after.select(F.lit(as_utc(time)).alias("as_of"), "*")
+        lock_task(due, time).run(workspace).select(F.lit(as_utc(time)).alias("as_of"), "*")
         for time in as_of
     ]
     return reduce(DataFrame.union, runs)
@@ -133,7 +136,7 @@ def period_lock(
 
 def _run_and_record(workspace: Workspace, task: Task) -> DataFrame:
     def counts() -> DataFrame:
-        before, after = task.run(workspace)
+        before, after = task.table_before(workspace), task.run(workspace)
         return before.agg(
             F.lit(task.name).alias("task"),
             F.count("*").alias("rows_before"),

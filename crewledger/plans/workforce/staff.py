@@ -106,12 +106,12 @@ def short_titles(spark: SparkSession, input_dir: str, *, length: int = 10) -> Da
     return EMPLOYEE_SALARY.read(spark, input_dir).select("occupation", title.alias("short_title"))
 
 
-def first_name_letters(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Locate the first 'e' in each first name, and mask every 'a' of its lower-case form."""
+def first_name_letters(spark: SparkSession, input_dir: str, *, masked: str = "a") -> DataFrame:
+    """Locate the first 'e' in each first name, and mask one letter of its lower-case form."""
     return EMPLOYEE_DEMOGRAPHICS.read(spark, input_dir).select(
         "first_name",
         letter_position("first_name", "e").alias("e_position"),
-        F.replace(F.lower("first_name"), F.lit("a"), F.lit("*")).alias("masked_name"),
+        F.replace(F.lower("first_name"), F.lit(masked), F.lit("*")).alias("masked_name"),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.text import words
+from crewledger.functions.text import fold, words
 from crewledger.operators.regression import with_log_linear_estimate
 from crewledger.plans.evaluation import score_beside_baseline, store_with_score
 from crewledger.plans.workforce.staff import with_person
@@ -53,14 +53,14 @@ def expected_salary(
         rows = materialize(with_person(posts, ages, "left").withColumn("role", role))
         decades = F.when(F.col("age").between(*WORKING_AGES), (F.col("age") - 40) / 10)
         expected = with_log_linear_estimate(
-            rows,
+            rows.withColumn("title", fold("occupation")),
             "expected",
             target=training_salary,
-            inputs=["occupation", "dept_id", "age"],
+            inputs=["title", "dept_id", "age"],
             numbers={"decades": decades, "decades_squared": decades * decades},
-            tokens=F.array_append(words("occupation"), F.concat(F.lit("department "), "dept_id")),
+            tokens=F.array_append(words("title"), F.concat(F.lit("department "), "dept_id")),
         )
-        return expected.drop("age")
+        return expected.drop("age", "title")
 
     def score(expected: DataFrame) -> DataFrame:
         median = expected.agg(F.percentile_approx(training_salary, 0.5)).scalar()

@@ -16,7 +16,8 @@ CATALOG_PREFIX = "catalog:"
 class Folder:
     """Tables as ``<name>.parquet``, a Parquet file or folder, or as ``<name>`` stored by a job.
 
-    So one job's output folder can be the next one's input.
+    So one job's output folder can be the next one's input. Where both are there, the stored
+    table is the newer one, unless the plain one is fed from outside.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -74,9 +75,9 @@ class Folder:
 
     def _paths(self, table: Schema) -> list[str]:
         plain = self._plain_path(table)
-        if files.exists(self._spark, plain):
-            return [plain]
         stored = StoredTable(self._spark, files.join(self._path, table.name)).paths()
+        if (table.fed_from_outside or not stored) and files.exists(self._spark, plain):
+            return [plain]
         return stored if table.append_only else stored[-1:]
 
     def _plain_path(self, table: Schema) -> str:

@@ -5,6 +5,7 @@ its ``_SUCCESS`` marker there. The label names the piece of work, such as ``rais
 is how a restarted job knows what is already done. A table has one writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.sources import files
 
+log = logging.getLogger(__name__)
+
 _FOLDER_NAME = re.compile(r"(?P<number>[0-9]+)-(?P<label>[A-Za-z0-9_.-]+)")
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -55,15 +58,11 @@ class StoredTable:
 
     def write_once(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Store ``build()`` unless this label was ever finished, and return the stored rows."""
-        stored = self.find(label)
-        return self.write(label, build()) if stored is None else stored
+        return self._reuse_or_write(next(self._finished(label), None), label, build)
 
     def refresh(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Store ``build()`` unless the newest version has this label, and return that version."""
-        newest = next(self._finished(), None)
-        if newest is not None and newest.label == label:
-            return self._read(newest)
-        return self.write(label, build())
+        return self._reuse_or_write(next(self._finished(), None), label, build)
 
     def write(self, label: str, df: DataFrame) -> DataFrame:
         """Store ``df`` as the newest write, and return the stored rows."""
@@ -73,8 +72,17 @@ class StoredTable:
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
         path = files.join(self.path, name)
         df.write.option(_WRITE_MARKER, "true").parquet(path)
+        log.info("stored %s", path)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def _reuse_or_write(
+        self, candidate: _Write | None, label: str, build: Callable[[], DataFrame]
+    ) -> DataFrame:
+        if candidate is None or candidate.label != label:
+            return self.write(label, build())
+        log.info("reusing %s", candidate.path)
+        return self._read(candidate)
+
     def _read(self, write: _Write | None) -> DataFrame | None:
         return None if write is None else self.spark.read.parquet(write.path)
 

@@ -135,6 +135,14 @@ INPUT_TABLES = (
 )
 
 
+def table_named(name: str) -> Table:
+    """The input table that is declared under this name."""
+    tables = {table.name: table for table in INPUT_TABLES}
+    if name not in tables:
+        raise ValueError(f"{name} is not one of the tables {', '.join(tables)}")
+    return tables[name]
+
+
 def tables_in(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     """Those of the declared tables that are there, by name. There must be at least one."""
     present = [table for table in (*INPUT_TABLES, LAYOFFS_CLEAN) if table.is_in(spark, location)]

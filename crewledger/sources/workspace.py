@@ -3,7 +3,7 @@
 import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple, TypeVar
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +19,6 @@ from crewledger.sources.tables import Table
 Result = TypeVar("Result")
 
 
-class Revision(NamedTuple):
-    """A table before and after one change."""
-
-    before: DataFrame
-    after: DataFrame
-
-
 class Workspace:
     """Reads tables from ``input_dir``, which is never changed, and stores them in ``output_dir``.
 
@@ -57,10 +50,9 @@ class Workspace:
 
     def revise(
         self, table: Table, label: str, change: Callable[[DataFrame], DataFrame]
-    ) -> Revision:
+    ) -> DataFrame:
         """Store ``change`` of the current table as its next version, at most once per label."""
-        before = self.current(table, before=label)
-        return Revision(before, self.stored(table.name).write_once(label, lambda: change(before)))
+        return self.stored(table.name).write_once(label, lambda: change(self.current(table)))
 
     def label(self, work: str, *inputs: Table | DataFrame, settings: object = None) -> str:
         """A label that stays the same as long as the inputs and the settings do.

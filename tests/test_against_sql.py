@@ -55,5 +55,8 @@ def test_empty_tables(empty_results, empty_tables, name):
         assert_matches_sql(empty_results, name, empty_tables)
     elif name == "describe_tables":
         assert set(empty_results[name].result()["row_count"].to_pylist()) == {0}
+    elif name == "ingest_layoff_delivery":
+        listed = run_sql(empty_tables, plain_sql(QUERIES["publish_layoff_reports"]))
+        assert_same_table(empty_results[name].result(), listed)
     else:
         assert empty_results[name].result().num_rows == 0

@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from crewledger.operators.components import connected_components
-from crewledger.plans.layoffs.names import company_name_clusters
+from crewledger.plans.layoffs.names import company_name_clusters, respell_companies
 from crewledger.sources.tables import LAYOFFS
 from tests.support import deliver, frame, in_order, rows_of
 
@@ -42,6 +42,14 @@ def test_sample_reports(spark, small_sample):
     assert_clusters_match(spark, small_sample)
 
 
+def test_every_report_gets_the_standard_name_of_its_cluster(spark, awkward_tables):
+    reports = rows_of(LAYOFFS.read(spark, awkward_tables))
+    clusters = clusters_by_brute_force([report[0] for report in reports])
+    standard = {name: standard_name for name, _, standard_name, _ in clusters}
+    expected = [(*report, standard.get((report[0] or "").strip(" ").lower())) for report in reports]
+    assert rows_of(respell_companies(spark, awkward_tables)) == in_order(expected)
+
+
 def test_short_names_over_a_tiny_alphabet(any_size, inbox):
     rng = random.Random(3)
     names = ["".join(rng.choices("abé🚀", k=rng.randint(4, 7))) for _ in range(250)]

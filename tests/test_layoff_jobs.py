@@ -4,11 +4,16 @@ from datetime import date
 
 import pytest
 
+from crewledger.plans.changes.one_off import create_table
 from crewledger.plans.layoffs.archive import upsert_layoff_archive
 from crewledger.plans.layoffs.cleaning import clean_layoffs
 from crewledger.plans.layoffs.exploration import company_totals
 from crewledger.plans.layoffs.importing import HEADER, collect_layoff_lines, import_layoff_files
-from crewledger.plans.layoffs.publishing import PUBLISHED_REPORTS, publish_layoff_reports
+from crewledger.plans.layoffs.publishing import (
+    PUBLISHED_REPORTS,
+    ingest_layoff_delivery,
+    publish_layoff_reports,
+)
 from crewledger.sources.tables import LAYOFF_ARCHIVE, LAYOFF_LINES, LAYOFFS
 from tests.support import deliver, rows_of, settings, stored
 
@@ -127,3 +132,17 @@ def test_published_reports_hold_what_the_reports_return(spark, awkward_tables, o
 def test_cleaned_reports_can_be_explored_before_there_is_an_archive(spark, inbox, outbox):
     clean_layoffs(spark, deliver(inbox, LAYOFFS, [report(" Acme"), report("ACMÉ")]), outbox)
     assert rows_of(company_totals(spark, outbox)) == [("ACMÉ", 2)]
+
+
+def test_two_deliveries_go_from_lines_into_a_new_archive_and_its_reports(spark, tmp_path, outbox):
+    # Made-up lines; the last one is cut short on purpose.
+    deliveries = [
+        ["Acme,Vorpol,,5,,2/7/2021,,,", "ACME,Vorpol,,5,,2/7/2021,,,", "Bolt,,,7,,TBD,,,"],
+        [HEADER, "Acmé ,Vorpol,,50,,02/07/2021,,,", "Bolt,,,9"],
+    ]
+    for number, lines in enumerate(deliveries):
+        folder = deliver_lines(tmp_path / str(number), lines)
+        create_table(spark, folder, outbox, table="layoff_archive")
+        ingest_layoff_delivery(spark, folder, outbox)
+    totals = stored(spark, outbox, "reports/company_totals").latest()
+    assert rows_of(totals) == [("Acmé", 50), ("Bolt", 7)]

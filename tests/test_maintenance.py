@@ -3,6 +3,7 @@
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 from crewledger.plans.maintenance.raises import compound_raises, raised
 from crewledger.plans.maintenance.tasks import (
@@ -40,6 +41,21 @@ def test_a_year_is_raised_once_and_years_build_on_each_other(spark, inbox, outbo
     assert rows_of(outlook["final_salary", "protected_after"]) == [(13, None), (109_975, 2)]
 
 
+def test_reports_see_a_raise_that_was_stored_beside_the_input(spark, inbox):
+    folder = deliver_salaries(inbox, 1_000)
+    periodic_raise(spark, folder, folder)
+    assert salaries_in(EMPLOYEE_SALARY.read(spark, folder)) == [1_050]
+
+
+def test_a_retry_does_not_need_the_files_of_earlier_versions(spark, inbox, outbox):
+    folder = deliver_salaries(inbox, 1_000)
+    for year in (2027, 2028):
+        periodic_raise(spark, folder, outbox, year=year)
+    for file in Path(stored(spark, outbox, "employee_salary").paths()[0]).glob("*.parquet"):
+        file.unlink()
+    assert salaries_in(periodic_raise(spark, folder, outbox, year=2028)) == [1_103]
+
+
 def test_the_year_end_run_does_not_repeat_a_raise_given_on_its_own(spark, inbox, outbox):
     deliver(inbox, ACTIVE_SESSIONS, [(1, None, utc(2026, 12, 2))])
     deliver(inbox, SYSTEM_STATUS, [("fees", None)])

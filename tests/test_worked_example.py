@@ -74,7 +74,6 @@ def folder(inbox):
     people = [(n, "No.", str(n), age, gender, None) for n, age, gender, *_ in STAFF if age]
     deliver(inbox, tables.EMPLOYEE_DEMOGRAPHICS, people)
     deliver(inbox, tables.EMPLOYEE_SALARY, [(n, "No.", str(n), *post) for n, _, _, *post in STAFF])
-    deliver(inbox, tables.EMPLOYEE_LOG, [])
     return deliver(inbox, tables.PARKS_DEPARTMENTS, enumerate(DEPARTMENTS, start=1))
 
 
@@ -90,6 +89,7 @@ def test_a_year_of_changes(spark, folder, inbox, outbox):
     deliver(inbox, tables.SALARY_CHANGES, [hire, wipe_out])
 
     COMMANDS["load_workforce_tables"](spark, folder, outbox)
+    COMMANDS["create_table"](spark, folder, outbox, table="employee_log")
     COMMANDS["apply_salary_changes"](spark, folder, outbox)
     with pytest.raises(ChangeRefused):
         COMMANDS["delete_salaries"](spark, folder, outbox, label="t1", where="employee_id = 13")

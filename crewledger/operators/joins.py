@@ -6,16 +6,15 @@ sides, and the table's other columns follow those of the rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructType
 
 from crewledger.operators.skew import hot_key_filter
 from crewledger.sources.scratch import materialize_with_size
 
-# The session setting for the largest summary to broadcast, in bytes of decoded rows.
+# The session setting for the largest summary to broadcast, in bytes of uncompressed values.
 BROADCAST_BYTES_SETTING = "spark.crewledger.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
 class KeyedTable:
@@ -64,9 +63,10 @@ class Lookup(KeyedTable):
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], *, nulls_match: bool = False):
-        stored, file_bytes = materialize_with_size(table)
+        stored, size = materialize_with_size(table)
         super().__init__(stored, keys, nulls_match=nulls_match)
-        self._is_small = _fits_broadcast(stored, file_bytes)
+        limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        self._is_small = size <= int(limit)
 
     def onto(
         self, rows: DataFrame, how: str = "left", *, size_by: DataFrame | None = None
@@ -91,18 +91,3 @@ def lookup(
 ) -> DataFrame:
     """Join the summary ``table``, which has one row per key, onto ``rows``. See ``Lookup``."""
     return Lookup(table, keys, nulls_match=nulls_match).onto(rows, how)
-
-
-def _fits_broadcast(table: DataFrame, file_bytes: int) -> bool:
-    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if file_bytes > limit:
-        return False
-    # Small files can still hold a long text a million times over, so the rows are measured too.
-    size = F.sum(_decoded_bytes(F.struct(*table.columns), table.schema))
-    return table.coalesce(1).agg(F.zeroifnull(size)).first()[0] <= limit
-
-
-def _decoded_bytes(value: Column, kind: DataType) -> Column:
-    if isinstance(kind, StructType):
-        return sum((_decoded_bytes(value[f.name], f.dataType) for f in kind), F.lit(16))
-    return F.zeroifnull(F.octet_length(value)) + 16 if isinstance(kind, StringType) else F.lit(8)

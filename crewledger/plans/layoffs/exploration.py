@@ -44,7 +44,8 @@ def company_totals(spark: SparkSession, input_dir: str) -> DataFrame:
     """Total layoffs per company, largest first."""
     archive = read_reports(spark, input_dir)
     totals = summarize(archive, ["company"], sums={"sum_of_layoffs": "total_laid_off"})
-    return totals.select("company", "sum_of_layoffs").orderBy(F.desc("sum_of_layoffs"))
+    # Without the second sort key, all companies with the same total would go to one task.
+    return totals.select("company", "sum_of_layoffs").orderBy(F.desc("sum_of_layoffs"), "company")
 
 
 def yearly_totals(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Setting up the workforce tables under their declared rules."""
 
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,11 +39,13 @@ _TABLES = (
 
 def _load(workspace: Workspace, table: Table, rows: DataFrame, rules: Constraints) -> dict:
     label = workspace.label("load", table)
-    checked = check(rows, rules)
-    sound = checked.filter(F.isnull(REASON)).drop(REASON)
-    broken = checked.filter(F.isnotnull(REASON))
-    rejected = workspace.stored(f"rejected_{table.name}").refresh(label, lambda: broken)
-    loaded = workspace.stored(table.name).refresh(label, lambda: sound)
+    checked = cache(lambda: check(rows, rules))
+    rejected = workspace.stored(f"rejected_{table.name}").refresh(
+        label, lambda: checked().filter(F.isnotnull(REASON))
+    )
+    loaded = workspace.stored(table.name).refresh(
+        label, lambda: checked().filter(F.isnull(REASON)).drop(REASON)
+    )
     return {
         "table_name": table.name,
         "rows_read": rows.count(),

@@ -87,7 +87,7 @@ def director_pay(spark: SparkSession, input_dir: str, *, pattern: str = "%direct
     """Mean salary of each occupation that matches a ``LIKE`` pattern, highest first."""
     posts = EMPLOYEE_SALARY.read(spark, input_dir).filter(like_folded("occupation", pattern))
     means = summarize(posts, ["occupation"], means={"avg_salary": "salary"})
-    return means.select("occupation", "avg_salary").orderBy(F.desc("avg_salary"))
+    return means.select("occupation", "avg_salary").orderBy(F.desc("avg_salary"), "occupation")
 
 
 def top_paid_leaders(

@@ -82,9 +82,8 @@ def names_by_initial(
     """Employees whose first name starts with one of the initials, oldest first."""
     matches = [fold("first_name").startswith(fold(F.lit(initial))) for initial in initials]
     people = EMPLOYEE_DEMOGRAPHICS.read(spark, input_dir).filter(reduce(or_, matches, F.lit(False)))
-    return people.select("first_name", "last_name", "age").orderBy(
-        F.desc("age"), "last_name", "first_name"
-    )
+    # Without the second sort key, everyone of the same age would go to one task.
+    return people.orderBy(F.desc("age"), "employee_id").select("first_name", "last_name", "age")
 
 
 def old_and_young_staff(

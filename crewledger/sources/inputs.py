@@ -37,7 +37,7 @@ class Folder:
             return df
         return self._spark.read.schema(_ddl(types)).parquet(*paths).select(*types)
 
-    def read_stream(self, table: Schema, options: Mapping[str, int]) -> DataFrame:
+    def read_stream(self, table: Schema, options: Mapping[str, str]) -> DataFrame:
         """The files of ``<name>.parquet`` as a stream with the declared schema."""
         path = self._plain_path(table)
         if not files.exists(self._spark, path):
@@ -99,7 +99,7 @@ class Database:
         """The table with its declared columns and types."""
         return _as_declared(self._spark.table(self._located(table)), table)
 
-    def read_stream(self, table: Schema, options: Mapping[str, int]) -> DataFrame:
+    def read_stream(self, table: Schema, options: Mapping[str, str]) -> DataFrame:
         """The table as a stream, if its format can be read as one."""
         stream = self._spark.readStream.options(**options).table(self._located(table))
         return _as_declared(stream, table)

@@ -1,6 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,13 @@ from crewledger.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A small compressed file can hold a long text a million times over. Written like this, it cannot.
+_PLAIN_VALUES = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.writer.version": "v1",
+}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -25,18 +33,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return files.make_temporary_folder(spark, _shared_folder(spark))
 
 
-def materialize_with_size(df: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of bytes that the rows take as Parquet."""
-    spark = df.sparkSession
-    path = files.join(scratch_folder(spark), "rows")
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path), files.size_in_bytes(spark, path)
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and read it back from scratch space.
 
     This cuts the lineage, fixes values that a retried task could compute differently, and lets
     several consumers each read only the columns they need.
     """
-    return materialize_with_size(df)[0]
+    return _write_and_read(df, {})[0]
+
+
+def materialize_with_size(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the number of bytes that the values take uncompressed."""
+    rows, path = _write_and_read(df, _PLAIN_VALUES)
+    return rows, files.size_in_bytes(df.sparkSession, path)
+
+
+def _write_and_read(df: DataFrame, options: Mapping[str, str]) -> tuple[DataFrame, str]:
+    spark = df.sparkSession
+    path = files.join(scratch_folder(spark), "rows")
+    df.write.options(**options).parquet(path)
+    return spark.read.schema(df.schema).parquet(path), path

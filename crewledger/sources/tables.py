@@ -21,7 +21,10 @@ class Table(Schema):
         self, spark: SparkSession, location: str, files_per_batch: int | None = None
     ) -> DataFrame:
         """The table as a stream, checked against its schema."""
-        options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+        # By default Spark skips a file that was written a week before the newest one it has seen.
+        options = {"maxFileAge": "36500d"}
+        if files_per_batch is not None:
+            options["maxFilesPerTrigger"] = str(files_per_batch)
         return open_input(spark, location).read_stream(self, options)
 
 

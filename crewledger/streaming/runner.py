@@ -29,11 +29,13 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row, in the batch that first delivers it. Needs the update output mode.
 
     ``dropDuplicates`` would send every copy of a row to one task. An aggregate combines copies
-    before the shuffle, and a row is new if all its sightings carry one batch's timestamp.
+    before the shuffle, and a row is new if it was first seen at this batch's time. Spark keeps
+    that time in the checkpoint, so a retried batch finds the same rows new.
     """
-    sightings = stream.withColumn("_seen", F.current_timestamp()).groupBy(*stream.columns)
-    flagged = sightings.agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
-    return flagged.filter("_is_new").drop("_is_new")
+    batch_time = F.current_timestamp()
+    sightings = stream.withColumn("_seen", batch_time).groupBy(*stream.columns)
+    rows = sightings.agg(F.min("_seen").alias("_first_seen"))
+    return rows.filter(F.col("_first_seen") == batch_time).drop("_first_seen")
 
 
 def append_batches(

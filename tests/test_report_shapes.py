@@ -1,13 +1,20 @@
 """What comparing bags of rows cannot see: the order of results and the shape of plans."""
 
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from crewledger.catalog import QUERIES
 from crewledger.plans.workforce import reconciliation
-from crewledger.sources.tables import EMPLOYEE_DEMOGRAPHICS, EMPLOYEE_SALARY, LAYOFFS
-from tests.support import deliver, rows_of
+from crewledger.sources.tables import (
+    EMPLOYEE_DEMOGRAPHICS,
+    EMPLOYEE_SALARY,
+    LAYOFF_ARCHIVE,
+    LAYOFFS,
+)
+from tests.support import AS_IF_HUGE, deliver, rows_of, settings
 
 
 def plan_of(df, capsys) -> str:
@@ -34,6 +41,17 @@ def test_sorted_with_nulls_last(spark, small_sample, name, column, descending):
     assert values == known + [None] * (len(values) - len(known))
 
 
+@pytest.mark.parametrize("name", ["company_totals", "director_pay", "names_by_initial"])
+def test_rows_that_tie_in_a_sort_are_spread_over_tasks(spark, inbox, name):
+    ids = range(300)
+    deliver(inbox, LAYOFF_ARCHIVE, [{"company": f"Firm {n}"} for n in ids])
+    deliver(inbox, EMPLOYEE_SALARY, [{"occupation": f"Director {n}", "salary": 1} for n in ids])
+    deliver(inbox, EMPLOYEE_DEMOGRAPHICS, [(n, "Ada", "Orv", 40, None, None) for n in ids])
+    with settings(spark, AS_IF_HUGE):
+        tasks = QUERIES[name](spark, str(inbox)).select(F.spark_partition_id()).collect()
+    assert max(Counter(tasks).values()) < len(ids) / 2
+
+
 def test_text_is_sorted_ignoring_case_and_accents(spark, inbox):
     labels = [None, "", "apple", "Éclair", "Fig", "Fig ", "zest"]
     deliver(inbox, LAYOFFS, [{"industry": label, "country": "x"} for label in labels[::-1]])

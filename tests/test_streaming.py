@@ -1,5 +1,6 @@
 """Streams give the batch result, however the rows are split, delayed, repeated or interrupted."""
 
+import os
 import random
 import shutil
 from datetime import timedelta
@@ -90,3 +91,12 @@ def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_table
     QUERIES["stream_audit_inserts"](spark, awkward_tables, outbox)
     assert list(Path(outbox, "checkpoints").rglob("*.changelog"))
     assert spark.conf.getAll == before
+
+
+def test_a_file_counts_however_long_ago_it_was_written(spark, inbox, outbox):
+    stream = QUERIES["stream_derive_emails"]
+    stream(spark, deliver(inbox, EMPLOYEE_INTAKE, [{"intake_id": 1}]), outbox)
+    deliver(inbox, EMPLOYEE_INTAKE, [{"intake_id": 2}])
+    long_ago = utc(2001, 1, 1).timestamp()
+    os.utime(max((inbox / "employee_intake.parquet").iterdir()), (long_ago, long_ago))
+    assert rows_of(stream(spark, str(inbox), outbox).select("intake_id")) == [(1,), (2,)]

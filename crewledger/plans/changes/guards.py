@@ -1,4 +1,8 @@
-"""Updates that cannot wipe out a salary, and deletes that cannot remove the best paid."""
+"""Updates that cannot wipe out a salary, and deletes that cannot remove the best paid.
+
+These jobs take the feed as one delivery, and apply it once. If the feed keeps growing, use
+``apply_salary_changes``, which remembers each change that it has applied.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

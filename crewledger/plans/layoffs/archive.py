@@ -78,7 +78,8 @@ def upsert_layoff_archive(
 
     Stores the next version of ``layoff_archive``, and the kept, replaced and added counts in
     ``layoff_archive_merges``. A delivery is known by its content and merged only once, since
-    reports without a full identity would otherwise be added again.
+    reports without a full identity would otherwise be added again. For the same reason the raw
+    table should hold only the new delivery.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     # A wrong archive schema should stop the job before the costly cleaning.

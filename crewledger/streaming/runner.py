@@ -72,6 +72,10 @@ def _run(
     build: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Write each batch under its id. ``build`` must compute the batch exactly once."""
+    checkpoint = files.join(workspace.output_dir, "checkpoints", name)
+    # Batches would be numbered from 0 again, and be taken for the ones that are already stored.
+    if not files.exists(workspace.spark, checkpoint) and table.labels():
+        raise FileNotFoundError(f"{table.path} cannot be continued without {checkpoint}")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
@@ -84,7 +88,7 @@ def _run(
     with default_settings(workspace.spark, _STATE_ON_DISK):
         query = (
             stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", files.join(workspace.output_dir, "checkpoints", name))
+            .option("checkpointLocation", checkpoint)
             .foreachBatch(write_batch)
             .trigger(availableNow=True)
             .start()

@@ -1,14 +1,16 @@
 """Column expressions at their edges."""
 
 import unicodedata
+from contextlib import suppress
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
-from crewledger.functions import dates, numbers, text
+from crewledger.functions import dates, delimited, numbers, text
 from crewledger.sources.tables import LAYOFFS
 from tests.support import evaluate, frame, settings, utc
 
@@ -85,6 +87,41 @@ def test_month_day_year_takes_only_real_days_in_exactly_that_form(spark):
     assert_gives(spark, dates.parse_month_day_year, expected)
 
 
+def test_month_day_year_knows_the_calendar(spark):
+    def day_or_none(year, month, day):
+        with suppress(ValueError):
+            return date(year, month, day)
+
+    days = product([1582, 1900, 2000, 2023, 2024, 9999], range(14), range(33))
+    expected = {f"{m}/{d}/{y}": day_or_none(y, m, d) for y, m, d in days}
+    assert_gives(spark, dates.parse_month_day_year, expected)
+
+
+def read_letter_by_letter(line: str) -> list[str] | None:
+    """The fields of a comma-separated line, or None if it is badly quoted."""
+    fields, state = [""], "start"
+    for letter in line:
+        if letter == "," and state != "quoted":
+            fields, state = [*fields, ""], "start"
+        elif letter == '"' and state in ("start", "quoted"):
+            state = "quoted" if state == "start" else "closed"
+        elif (letter == '"') != (state == "closed"):
+            return None
+        else:
+            fields[-1] += letter
+            state = "quoted" if state in ("quoted", "closed") else "plain"
+    return None if state == "quoted" else fields
+
+
+def test_every_short_line_splits_as_when_read_letter_by_letter(spark):
+    def fields(line):
+        unquoted = F.transform(delimited.split_fields(line), delimited.unquote)
+        return F.when(delimited.is_well_quoted(line), unquoted)
+
+    lines = ["".join(line) for length in range(8) for line in product('🚀\n",', repeat=length)]
+    assert_gives(spark, fields, {line: read_letter_by_letter(line) for line in lines})
+
+
 def test_iso_date_takes_only_real_days_in_exactly_that_form(spark):
     unreadable = ["1900-02-29", "2000-2-29", " 2000-02-29", "2000-02-29T", "0000-01-01", "2000", ""]
     expected = {"2000-02-29": date(2000, 2, 29), **dict.fromkeys(unreadable)}

@@ -8,7 +8,7 @@ import pytest
 
 from crewledger.catalog import QUERIES
 from crewledger.sources.stored import StoredTable
-from tests.support import rows_of
+from tests.support import rows_of, run_selected
 
 JOBS = [
     name
@@ -21,21 +21,21 @@ class Stopped(Exception):
     pass
 
 
-def stop_during_each_first_write(monkeypatch) -> Counter:
-    """Make each table's first write end with its files in place but no success marker."""
-    attempts = Counter()
+def stop_during_each_first_write(monkeypatch, attempts_by_folder: dict[Path, Counter]) -> None:
+    """In these folders, end each table's first write with its files but no success marker."""
     write = StoredTable.write
 
     def unreliable_write(table, label, df):
         rows = write(table, label, df)
-        attempts[table.path, label] += 1
-        if attempts[table.path, label] == 1:
-            Path(table.paths()[-1], "_SUCCESS").unlink()
-            raise Stopped
+        for folder in attempts_by_folder.keys() & Path(table.path).parents:
+            attempts = attempts_by_folder[folder]
+            attempts[table.path, label] += 1
+            if attempts[table.path, label] == 1:
+                Path(table.paths()[-1], "_SUCCESS").unlink()
+                raise Stopped
         return rows
 
     monkeypatch.setattr(StoredTable, "write", unreliable_write)
-    return attempts
 
 
 def stored_tables(spark, folder: Path) -> dict:
@@ -48,17 +48,14 @@ def stored_tables(spark, folder: Path) -> dict:
     }
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_a_job_stopped_in_every_write(spark, awkward_tables, tmp_path, monkeypatch, name):
-    job, calm, stormy = QUERIES[name], tmp_path / "calm", tmp_path / "stormy"
-    inputs = {path: path.stat().st_mtime_ns for path in Path(awkward_tables).rglob("*")}
-    expected = rows_of(job(spark, awkward_tables, str(calm)))
+def assert_survives_stops(spark, job, input_dir, calm: Path, stormy: Path, attempts: Counter):
+    inputs = {path: path.stat().st_mtime_ns for path in Path(input_dir).rglob("*")}
+    expected = rows_of(job(spark, input_dir, str(calm)))
 
-    attempts = stop_during_each_first_write(monkeypatch)
     result = None
     while result is None:
         try:
-            result = job(spark, awkward_tables, str(stormy))
+            result = job(spark, input_dir, str(stormy))
         except Stopped:
             assert max(attempts.values()) <= 3
 
@@ -73,6 +70,25 @@ def test_a_job_stopped_in_every_write(spark, awkward_tables, tmp_path, monkeypat
             assert after_stops[write] == rows
 
     finished = attempts.copy()
-    assert rows_of(job(spark, awkward_tables, str(stormy))) == expected
+    assert rows_of(job(spark, input_dir, str(stormy))) == expected
     assert attempts == finished
-    assert inputs == {path: path.stat().st_mtime_ns for path in Path(awkward_tables).rglob("*")}
+    assert inputs == {path: path.stat().st_mtime_ns for path in Path(input_dir).rglob("*")}
+
+
+@pytest.fixture(scope="module")
+def stopped_jobs(request, spark, awkward_tables, tmp_path_factory):
+    calm, stormy = tmp_path_factory.mktemp("calm"), tmp_path_factory.mktemp("stormy")
+    attempts = {stormy / name: Counter() for name in JOBS}
+
+    def run(name):
+        folders = calm / name, stormy / name
+        assert_survives_stops(spark, QUERIES[name], awkward_tables, *folders, attempts[folders[1]])
+
+    with pytest.MonkeyPatch.context() as monkeypatch:
+        stop_during_each_first_write(monkeypatch, attempts)
+        return run_selected(request, run)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_job_stopped_in_every_write(stopped_jobs, name):
+    stopped_jobs[name].result()

@@ -14,7 +14,7 @@ from crewledger.catalog import QUERIES, plain_sql
 from crewledger.sources.stored import StoredTable
 from crewledger.sources.tables import ACTIVE_SESSIONS, EMPLOYEE_INTAKE, LAYOFFS, SALARY_CHANGES
 from crewledger.streaming.sessions import stream_session_expiry
-from tests.support import assert_same_table, deliver, rows_of, run_sql, utc
+from tests.support import assert_same_table, deliver, rows_of, run_sql, stored, utc
 
 STREAMED_TABLES = {
     "stream_clean_layoffs": LAYOFFS,
@@ -100,3 +100,9 @@ def test_a_file_counts_however_long_ago_it_was_written(spark, inbox, outbox):
     long_ago = utc(2001, 1, 1).timestamp()
     os.utime(max((inbox / "employee_intake.parquet").iterdir()), (long_ago, long_ago))
     assert rows_of(stream(spark, str(inbox), outbox).select("intake_id")) == [(1,), (2,)]
+
+
+def test_a_table_without_its_checkpoint_is_not_continued(spark, awkward_tables, outbox):
+    stored(spark, outbox, "insert_log").write("batch-0", spark.range(1))
+    with pytest.raises(FileNotFoundError, match="checkpoints"):
+        QUERIES["stream_audit_inserts"](spark, awkward_tables, outbox)

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import all_known
+from crewledger.functions.columns import all_known, row_hash
 from crewledger.functions.text import fold
 from crewledger.operators.joins import lookup
 from crewledger.policy import YEAR_END_RUN
@@ -25,9 +25,10 @@ RECORDS_PER_BLOCK = 500
 def workforce_reconciliation(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find where the staff, salary, department and audit tables disagree, per employee and issue.
 
-    The tables are stacked and aggregated once, so no join can pile up on one employee.
+    The tables are stacked and aggregated once, so no join can pile up on one employee. Names are
+    only compared within an employee, for which a hash is enough.
     """
-    name = F.struct(fold("first_name").alias("first"), fold("last_name").alias("last"))
+    name = row_hash([fold("first_name"), fold("last_name")])
     departments = PARKS_DEPARTMENTS.read(spark, input_dir).select(
         F.col("department_id").alias("dept_id"), F.lit(True).alias("is_listed")
     )

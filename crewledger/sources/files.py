@@ -1,4 +1,4 @@
-"""Folder listings on whichever file system Spark is configured for."""
+"""Files and folders on whichever file system Spark is configured for."""
 
 from uuid import uuid4
 
@@ -15,6 +15,12 @@ def join(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def qualify(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -41,6 +47,16 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Make a uniquely named folder in ``parent``. It alone goes away when the application ends."""
     path = join(parent, f"crewledger-{uuid4().hex}")

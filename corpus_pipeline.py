@@ -26,14 +26,14 @@ from crewledger.sources.workspace import Workspace
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Strip each source's boilerplate lines, and drop null, short, repetitive and depleted texts."""
+    """Strip each source's frequent lines; drop null, short, repetitive and depleted texts."""
     judged = apply_quality_rules(docs.select(F.struct("*").alias("row"), "source", "text"))
     rows = judged.filter("kept").select(F.col("row").withField("text", F.col("text")).alias("row"))
     return _recount(rows.select("row.*"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of repeated rows, copies and near copies."""
+    """Keep one row, with the smallest id, of each group of exact and near copies."""
     return drop_near_duplicates(docs)
 
 

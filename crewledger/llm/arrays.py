@@ -89,7 +89,7 @@ def pack(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
-def unpack(values: pa.Array, dtype: np.typing.DTypeLike = np.uint8) -> tuple[np.ndarray, np.ndarray]:
+def unpack(values: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.ndarray]:
     """Arrow strings or binary values as a ragged array of ``dtype``. Nulls are empty."""
     values = values.cast(pa.large_binary()).fill_null(b"")
     if not len(values):

@@ -153,7 +153,8 @@ class Codec:
         encoded = single_ids.take(pc.index_in(words, value_set=self._contents))
         is_open = encoded.is_null().to_numpy(False)
         is_long = pc.binary_length(words).to_numpy() > _WINDOW_BYTES
-        for chosen, merge in (is_open & ~is_long, self._merge), (is_open & is_long, self._merge_long):
+        for has_size, merge in (~is_long, self._merge), (is_long, self._merge_long):
+            chosen = is_open & has_size
             if chosen.any():
                 encoded = pc.replace_with_mask(encoded, chosen, merge(words.filter(chosen)))
         return encoded

@@ -56,7 +56,7 @@ def remove_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) -
 
 
 def _windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """Each different window once: its ``pattern``, its ``length`` and the ``items`` that have it."""
+    """Each different window: its ``pattern``, its ``length`` and the ``items`` that have it."""
 
     def spell_windows(column: pa.Array) -> Sequence[pa.Array | np.ndarray]:
         words = Words(column)

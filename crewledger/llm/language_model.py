@@ -71,7 +71,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     tree = docs.sparkSession.sparkContext.broadcast(model.tree)
     schema = "n_tokens long, log_counts double, gain double, rare array<long>"
-    scored = map_texts(docs.select("doc_id", "text"), lambda texts: _score(texts, tree.value), schema)
+    texts = docs.select("doc_id", "text")
+    scored = map_texts(texts, lambda column: _score(column, tree.value), schema)
     rows = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     rare = rows.select("row", F.explode("rare").alias("key"))

@@ -27,7 +27,7 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
-# HTML elements that start a new block, that have no end tag, and whose text is never shown as prose.
+# HTML elements that start a new block, that have no end tag, and whose text is never prose.
 BLOCK_TAGS = frozenset(
     """
     address article aside blockquote body caption center dd details dialog div dl dt fieldset
@@ -97,7 +97,8 @@ class BlockRules:
     def classify(self, block: Block) -> Label:
         """Judge a block by itself. In a marked article, only links can condemn it outright."""
         marked = block.region > Region.PAGE
-        if block.link_density > (self.max_link_density_in_article if marked else self.max_link_density):
+        link_limit = self.max_link_density_in_article if marked else self.max_link_density
+        if block.link_density > link_limit:
             return Label.BAD
         if len(block.text) < self.short_length:
             return Label.NEAR_GOOD if marked else Label.SHORT
@@ -139,7 +140,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
 
 
 def _home_of_article(blocks: list[Block]) -> Region:
-    """The narrowest marked region with a tenth of the text, so that a mere teaser does not count."""
+    """The narrowest marked region with a tenth of the text, so that a teaser does not count."""
 
     def size(region: Region) -> int:
         return sum(len(block.text) for block in blocks if block.region >= region)
@@ -149,7 +150,7 @@ def _home_of_article(blocks: list[Block]) -> Region:
 
 
 def _inherit(labels: list[Label], edge: Label) -> list[bool]:
-    """The second pass. A near-good block needs a good neighbour; a short one support on both sides."""
+    """The second pass. A near-good block needs one good side; a short one also no bad side."""
     before = _neighbours(labels, edge)
     after = _neighbours(labels[::-1], edge)[::-1]
     return [
@@ -161,7 +162,7 @@ def _inherit(labels: list[Label], edge: Label) -> list[bool]:
 
 
 def _neighbours(labels: list[Label], edge: Label) -> list[Label]:
-    """The nearest decided label before each block; a near-good block in between softens a bad one."""
+    """The nearest decided label before each block. A near-good block shields from a bad one."""
     found, nearest = [], edge
     for label in labels:
         found.append(nearest)
@@ -236,7 +237,8 @@ class _BlockReader(HTMLParser):
 
 def _region_of(tag: str, attributes: dict[str, str | None], around: Region) -> Region:
     style = (attributes.get("style") or "").replace(" ", "")
-    if around is Region.HIDDEN or tag in HIDDEN_TAGS or "hidden" in attributes or "display:none" in style:
+    invisible = "hidden" in attributes or "display:none" in style
+    if around is Region.HIDDEN or tag in HIDDEN_TAGS or invisible:
         return Region.HIDDEN
     if tag == "main" or attributes.get("role") == "main":
         return max(around, Region.MAIN)
@@ -250,5 +252,6 @@ def _region_of(tag: str, attributes: dict[str, str | None], around: Region) -> R
 def _names_in(attributes: dict[str, str | None]) -> set[str]:
     """The first and last word of each role, class and id, as in ``ad-slot`` or ``site_footer``."""
     labels = " ".join(attributes.get(key) or "" for key in ("role", "class", "id")).lower().split()
-    parts = [re.findall("[a-z]+", label) for label in labels if not label.startswith(_LAYOUT_PREFIXES)]
+    own = [label for label in labels if not label.startswith(_LAYOUT_PREFIXES)]
+    parts = [re.findall("[a-z]+", label) for label in own]
     return {name for words in parts for name in words[:1] + words[-1:]}

@@ -126,7 +126,7 @@ class _Graph:
         return found.withColumn("component", F.coalesce("component", "node"))
 
     def _link_to_pivots(self, members: DataFrame) -> DataFrame:
-        """Compare each bucket's nearest member with the others, and return who is left to settle."""
+        """Compare each bucket's nearest member with the others, and return who is left."""
         nearest = F.min(F.struct("distance", "node", "component")).alias("other")
         paired = lookup(members, members.groupBy("bucket").agg(nearest), ["bucket"])
         in_reach = self._likeness.in_reach(F.col("distance"), F.col("other.distance"))
@@ -143,7 +143,8 @@ class _Graph:
             entries = pa.record_batch({"shingle": hashes.view(np.int64), "weight": weights})
             return [lists(entries.to_struct_array(), owners_of(offsets), len(column))]
 
-        texts = lookup(self._texts, members.select("node", "component").distinct(), ["node"], "inner")
+        nodes = members.select("node", "component").distinct()
+        texts = lookup(self._texts, nodes, ["node"], "inner")
         schema = "shingles array<struct<shingle: long, weight: double>>"
         listed = map_texts(texts, list_shingles, schema)
         shingles = materialize(listed.select("node", "component", F.inline("shingles")))
@@ -163,7 +164,8 @@ class _Graph:
         outsiders = members.filter(F.col("component") != F.col("largest"))
         visitors = outsiders.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         in_reach = self._likeness.in_reach(F.col("distance"), F.col("other.distance"))
-        met_once = (F.col("other.component") == F.col("largest")) | (F.col("node") < F.col("other.node"))
+        with_insider = F.col("other.component") == F.col("largest")
+        met_once = with_insider | (F.col("node") < F.col("other.node"))
         self._link(visitors.join(residents, ["bucket", "tile"]).filter(in_reach & met_once))
 
     def _link(self, paired: DataFrame) -> None:

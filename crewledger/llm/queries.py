@@ -37,7 +37,8 @@ def quality_scores(spark: SparkSession, input_dir: str, threshold: float = 0.7)
     labels = read_table(spark, input_dir, "labels").filter(~held_out)
     model = fit_quality_model(docs, labels.select("doc_id", F.col("quality").alias("label")))
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def token_file_index(
@@ -85,7 +86,7 @@ def secret_spans(spark: SparkSession, input_dir: str) -> DataFrame:
         return F.filter("findings", lambda finding: finding.kind.isin(*wanted))
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        spans = F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end))
         return F.array_join(spans, ",")
 
     return found.select(

@@ -70,7 +70,8 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     spans = materialize(hashed.select("row", "order", F.inline("spans")))
 
     new_in_text = spans.filter(~F.col("again"))
-    extent = new_in_text.groupBy("hash").agg(F.min("order").alias("first"), F.max("order").alias("last"))
+    first, last = F.min("order").alias("first"), F.max("order").alias("last")
+    extent = new_in_text.groupBy("hash").agg(first, last)
     firsts = materialize(extent.filter(F.col("first") < F.col("last")).drop("last"))
     shared = KeyedTable(firsts, ["hash"]).onto(new_in_text, "inner")
     later = shared.filter(F.col("order") > F.col("first")).drop("first")

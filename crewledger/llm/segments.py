@@ -19,6 +19,7 @@ from crewledger.llm.arrays import pack, unpack
 SEGMENT_SLICE_SIZE = 4 * 1024 * 1024
 
 _CACHE_BYTES = 40 * 1024 * 1024
+_CACHE_SCHEMA = pa.schema({"segment": pa.large_binary(), "answer": pa.large_binary()})
 _SEGMENTS_PER_CALL = 30_000
 
 _IS_ASCII_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
@@ -46,7 +47,7 @@ class SegmentCache:
     def __init__(self, convert: Callable[[pa.Array], pa.Array], max_bytes: int = _CACHE_BYTES):
         self._convert = convert
         self._max_bytes = max_bytes
-        self._known = pa.schema(dict.fromkeys(["segment", "answer"], pa.large_binary())).empty_table()
+        self._known = _CACHE_SCHEMA.empty_table()
 
     def apply(self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> pa.Array:
         """For each group of a ragged array, the joined answers for its pieces between ``cuts``."""

@@ -65,7 +65,7 @@ def _contexts(tokens: Tokens, runs: np.ndarray) -> np.ndarray:
 
 
 def _extend(tokens: Tokens, runs: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A longer run can be frequent only where it is without its last token, and without its first."""
+    """A run can be frequent only if it is so without its last token, and without its first."""
     contexts = _contexts(tokens, runs)
     positions = np.flatnonzero((contexts >= 0) & (runs >= 0))
     return positions, contexts[positions] << _NUMBER_BITS | words[positions]
@@ -91,7 +91,9 @@ class SuffixTree:
     is over ``min_divergence`` nats per listed successor, or if it is a suffix of a retained one.
     """
 
-    def __init__(self, runs: FrequentRuns, root: np.ndarray, smoothing: float, min_divergence: float):
+    def __init__(
+        self, runs: FrequentRuns, root: np.ndarray, smoothing: float, min_divergence: float
+    ):
         self.runs = runs
         self.states: list[States] = []
         suffix_links: list[np.ndarray] = []
@@ -105,7 +107,8 @@ class SuffixTree:
             suffix_links.append(suffixes)
 
             totals, inherited = shorter.to_numpy(), probabilities[suffixes]
-            probabilities = (level.to_numpy() + smoothing * inherited) / (totals[contexts] + smoothing)
+            smoothed = level.to_numpy() + smoothing * inherited
+            probabilities = smoothed / (totals[contexts] + smoothing)
             divergence, backoff = _compare(contexts, probabilities, inherited, len(totals))
             needed = min_divergence * np.bincount(contexts, minlength=len(totals))
             gain = np.log10(probabilities / root[words])

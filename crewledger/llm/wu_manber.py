@@ -95,7 +95,7 @@ class Matcher:
         return words.hash(firsts, self._block).view(np.int64) & (len(self._shifts) - 1)
 
     def _bucket_keys(self, words: Words, firsts: np.ndarray) -> np.ndarray:
-        """The last block's hash picks the bucket; within it, patterns are in order of prefix hash."""
+        """The last block's hash picks the bucket, which is ordered by the prefix's hash."""
         lead = self.length - self._block
         suffixes, prefixes = words.hash(firsts + lead, self._block), words.hash(firsts, lead)
         return suffixes & _HIGH_HALF | prefixes & ~_HIGH_HALF

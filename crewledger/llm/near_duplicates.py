@@ -4,10 +4,10 @@ Each different text is a node, so exact copies cost nothing. No link between two
 bucket is missed, yet a bucket's pairs are not listed, because it is settled in three steps:
 
 1. Every member is compared with one pivot. That joins most groups of copies into one component.
-2. In buckets that still span several components, each member's *distance* is measured: the odds
-   of its weight that no other component has against the rest. Two texts are at most
-   ``1 / (1 + both distances)`` alike. So a member that is too far from the bucket's nearest one
-   leaves, as do texts that only share a passage, and the others are compared with that one.
+2. The members of buckets that still span several components are bucketed anew, by their rarest
+   shingles. If a shingle is the rarest that two texts share, they share no more than their *tails*:
+   that shingle and the commoner ones. Whoever's tail is too light to reach the threshold leaves,
+   as do texts that only share a passage, and the others are compared with the heaviest.
 3. Whoever is then outside the bucket's largest component is compared with all members in reach.
 """
 
@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.llm.arrays import lists, owners_of
@@ -33,6 +33,10 @@ DEFAULT_LOCAL_LINKS = 1_000_000
 _MEMBERS_PER_TILE = 500
 _ROUNDING = 1e-9
 
+# A tail has a weight, made up of one unit for each of its shingles and a surplus from repeats.
+# This one stands for a text of which nothing is known yet.
+_ANY_TAIL = {"weight": 1.0, "shingles": 2**31, "unit": 0.0, "surplus": 1.0}
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -46,9 +50,18 @@ class Likeness:
     bands: int = 32
     rows: int = 6
 
-    def in_reach(self, distance: Column, other_distance: Column) -> Column:
-        """Whether two texts with these distances can be linked at all."""
-        return distance + other_distance <= 1 / self.threshold - 1 + _ROUNDING
+    def in_reach(self, tail: Column, other_tail: Column) -> Column:
+        """Whether two texts that share no more than these tails can be linked at all.
+
+        If they share the weights a and b, they are at most 1 / (1/a + 1/b - 1) alike. The answer
+        never turns false when a field of either tail grows.
+        """
+
+        def shareable(own: Column, other: Column) -> Column:
+            return F.least(own.weight, own.surplus + own.unit * other.shingles)
+
+        spread = 1 / shareable(tail, other_tail) + 1 / shareable(other_tail, tail) - 1
+        return spread <= 1 / self.threshold + _ROUNDING
 
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
@@ -100,7 +113,7 @@ def _rows_with_components(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     wanted = lookup(nodes.drop("doc_id"), members.select("node").distinct(), ["node"], "semi")
     graph = _Graph(materialize(wanted.dropDuplicates(["node"])), likeness)
-    graph.settle(members.withColumns({"component": F.col("node"), "distance": F.lit(0.0)}))
+    graph.settle(members.withColumns({"component": F.col("node"), "tail": _any_tail()}))
     return graph.with_components(rows.drop("buckets"))
 
 
@@ -116,7 +129,7 @@ class _Graph:
         """Join the components of all linked members of each bucket, by the three steps."""
         members = self._link_to_pivots(members)
         if not members.isEmpty():
-            members = self._link_to_pivots(self._with_distances(members))
+            members = self._link_to_pivots(self._by_rare_shingles(members))
         if not members.isEmpty():
             self._link_outsiders(members)
 
@@ -126,16 +139,20 @@ class _Graph:
         return found.withColumn("component", F.coalesce("component", "node"))
 
     def _link_to_pivots(self, members: DataFrame) -> DataFrame:
-        """Compare each bucket's nearest member with the others, and return who is left."""
-        nearest = F.min(F.struct("distance", "node", "component")).alias("other")
-        paired = lookup(members, members.groupBy("bucket").agg(nearest), ["bucket"])
-        in_reach = self._likeness.in_reach(F.col("distance"), F.col("other.distance"))
-        rest = paired.filter(in_reach & (F.col("node") != F.col("other.node")))
+        """Compare each bucket's heaviest member with the others, and return who is left."""
+        pivots = members.groupBy("bucket").agg(
+            F.max(F.struct("tail", "node", "component")).alias("other"),
+            F.struct(*[F.max(F.col("tail")[name]).alias(name) for name in _ANY_TAIL]).alias("best"),
+        )
+        in_reach = self._likeness.in_reach(F.col("tail"), F.col("best"))
+        is_pivot = F.col("node") == F.col("other.node")
+        rest = lookup(members, pivots, ["bucket"]).filter(in_reach & ~is_pivot).drop("best")
         self._link(rest)
         relabelled = self.with_components(rest.drop("other"))
         return materialize(_in_mixed_groups(relabelled, "bucket", "component"))
 
-    def _with_distances(self, members: DataFrame) -> DataFrame:
+    def _by_rare_shingles(self, members: DataFrame) -> DataFrame:
+        """Shingles that the very same texts have form one bucket, named by those texts."""
         width = self._likeness.shingle_words
 
         def list_shingles(column: pa.Array) -> Sequence[pa.Array]:
@@ -148,9 +165,25 @@ class _Graph:
         schema = "shingles array<struct<shingle: long, weight: double>>"
         listed = map_texts(texts, list_shingles, schema)
         shingles = materialize(listed.select("node", "component", F.inline("shingles")))
-        shared = _in_mixed_groups(shingles, "shingle", "component")
-        distances = shared.groupBy("node").agg((1 / F.sum("weight") - 1).alias("distance"))
-        return lookup(members.drop("distance"), distances, ["node"], "inner")
+        holders = shingles.groupBy("shingle").agg(
+            F.count("*").alias("texts"),
+            F.bit_xor("node").alias("bucket"),
+            _is_mixed("component").alias("mixed"),
+        )
+        shared = lookup(shingles, holders.filter("mixed").drop("mixed"), ["shingle"], "inner")
+        parts = shared.groupBy("node", "component", "texts", "bucket").agg(
+            F.sum("weight").alias("weight"),
+            F.count("*").alias("shingles"),
+            F.min("weight").alias("unit"),
+        )
+
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("texts"), "bucket")
+        weight, count = (F.sum(name).over(commonest_first) for name in ("weight", "shingles"))
+        unit = F.min("unit").over(commonest_first)
+        fields = zip([weight, count, unit, weight - count * unit], _ANY_TAIL)
+        tail = F.struct(*[value.alias(name) for value, name in fields])
+        placed = parts.select("bucket", "node", "component", tail.alias("tail"))
+        return materialize(placed.filter(self._likeness.in_reach(F.col("tail"), _any_tail())))
 
     def _link_outsiders(self, members: DataFrame) -> None:
         """A large bucket is dealt into tiles, and only its outsiders visit every tile."""
@@ -159,17 +192,16 @@ class _Graph:
         tiles = F.ceil(F.sum("count") / _MEMBERS_PER_TILE).alias("tiles")
         members = lookup(members, sizes.groupBy("bucket").agg(largest, tiles), ["bucket"])
 
-        other = F.struct("distance", "node", "component").alias("other")
+        other = F.struct("tail", "node", "component").alias("other")
         residents = members.select("bucket", F.pmod("node", "tiles").alias("tile"), other)
         outsiders = members.filter(F.col("component") != F.col("largest"))
         visitors = outsiders.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-        in_reach = self._likeness.in_reach(F.col("distance"), F.col("other.distance"))
         with_insider = F.col("other.component") == F.col("largest")
         met_once = with_insider | (F.col("node") < F.col("other.node"))
-        self._link(visitors.join(residents, ["bucket", "tile"]).filter(in_reach & met_once))
+        self._link(visitors.join(residents, ["bucket", "tile"]).filter(met_once))
 
     def _link(self, paired: DataFrame) -> None:
-        """Compare members with their ``other``, unless they are joined already."""
+        """Compare members with their ``other``, if that is in reach and not joined already."""
         width = self._likeness.shingle_words
 
         def compare(texts: pa.Array, other_texts: pa.Array) -> Sequence[np.ndarray]:
@@ -178,7 +210,8 @@ class _Graph:
             pairs = zip(*distinct.indices.to_numpy().reshape(2, -1))
             return [np.array([similarity(*map(shingles.of_text, pair)) for pair in pairs])]
 
-        apart = paired.filter(F.col("component") != F.col("other.component"))
+        in_reach = self._likeness.in_reach(F.col("tail"), F.col("other.tail"))
+        apart = paired.filter(in_reach & (F.col("component") != F.col("other.component")))
         pairs = materialize(apart.select("node", F.col("other.node").alias("other")).distinct())
         half = KeyedTable(self._texts, ["node"]).onto(pairs, "inner")
         other_texts = KeyedTable(self._texts.toDF("other", "other_text"), ["other"])
@@ -192,9 +225,18 @@ class _Graph:
         self._components = Lookup(_components(materialize(links)), ["node"])
 
 
+def _any_tail() -> Column:
+    return F.struct(*[F.lit(value).alias(name) for name, value in _ANY_TAIL.items()])
+
+
+def _is_mixed(value: str) -> Column:
+    """Aggregate: whether the group has more than one value."""
+    return F.min(value) < F.max(value)
+
+
 def _in_mixed_groups(rows: DataFrame, key: str, value: str) -> DataFrame:
     """The rows of those keys that occur with more than one value."""
-    groups = rows.groupBy(key).agg((F.min(value) < F.max(value)).alias("mixed"))
+    groups = rows.groupBy(key).agg(_is_mixed(value).alias("mixed"))
     return lookup(rows, groups.filter("mixed").select(key), [key], "semi")
 
 

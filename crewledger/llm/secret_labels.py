@@ -19,8 +19,8 @@ _FINDING_TYPE = pa.struct(
     {"before": pa.string(), "value": pa.string(), "after": pa.string(), "label": pa.int32()}
 )
 
-# Numbers, and short words that may end in one, joined by marks: addresses, dates, versions, paths.
-_PLAIN_PART = re.compile(r"\d+|(?:[A-Z]?[a-z]+|[A-Z]+)\d{0,4}")
+# Addresses, dates, versions, paths and names consist of numbers and of words that may end in one.
+_PLAIN_PART = re.compile(r"\d+|(?:[A-Z]?[a-z]+(?:[A-Z][a-z]{2,})*|[A-Z]+)\d{0,4}")
 
 # For made-up examples: alphabets and prefixes of keys, the words that introduce keys and other
 # values, and ordinary words.
@@ -95,6 +95,7 @@ def _make_up_harmless(dice: random.Random) -> str:
             dice.choice("_-./").join([*words, number]),
             "_".join([*words, number]).upper(),
             "".join(words[:2]) + number,
+            "".join(dice.choices(string.ascii_lowercase, k=7)) + dice.choice("._-") + number,
             digits(4, 2, 2),
             digits(dice.randint(8, 18)),
             digits(*dice.choices((1, 2, 3), k=4), joint="."),

@@ -1,28 +1,24 @@
 """Estimating a positive quantity whose causes multiply, such as a salary or a head count."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from crewledger.operators.joins import lookup
-from crewledger.session import shuffle_partitions
 from crewledger.sources.scratch import materialize
 
-# The model has a coefficient for this many of the commonest tokens, if each was seen often enough.
-# That keeps it small enough to be solved from one pass.
-VOCABULARY_SIZE = 1_000
-MIN_TOKEN_ROWS = 3
+PASSES = 2
+
+# Every token counts as having this many more rows with no effect, which reins in rare ones.
+TOKEN_PRIOR_ROWS = 3
 
 # The fit counts as much as this many of a case's own rows. So a case that is seen often is
-# estimated well even where its tokens have no coefficient, or do not simply multiply.
+# estimated well even where its causes do not simply multiply.
 FIT_WEIGHT = 50
 
-# Just enough shrinkage to make tokens that always occur together solvable.
-_RIDGE = 1e-5
-
 
 def with_log_linear_estimate(
     df: DataFrame,
@@ -30,45 +26,41 @@ def with_log_linear_estimate(
     *,
     target: Column,
     inputs: Sequence[str],
-    numbers: Mapping[str, Column],
-    tokens: Column,
+    numbers: Sequence[Column],
+    factors: Sequence[Column],
 ) -> DataFrame:
     """Learn ``target`` on the rows where it is not null, and add an estimate to every row.
 
-    The logarithm of the target is fitted by least squares on features made from the columns
-    ``inputs``: ``numbers``, whose being null is a feature too, and the array ``tokens``, in which
-    unseen ones count for nothing. Rows with the same inputs are fitted and scored as one weighted
-    case, which gives the same model. Estimates stay within the range of the targets, and are null
-    if there is none.
+    The logarithm of the target is backfitted on features made from the columns ``inputs``: a line
+    in the ``numbers``, whose being null is a feature too, and an effect for every token of the
+    ``factors``. A factor is one token or an array of them, and unseen tokens count for nothing.
+    Effects stay in tables and are joined on, so there may be any number of tokens.
+
+    Rows with the same inputs are fitted and scored as one weighted case. Estimates stay within the
+    range of the targets, and are null if there is none.
     """
+    tokens = {f"_factor_{place}": factor for place, factor in enumerate(factors)}
     cases = df.groupBy(*inputs).agg(
         F.count(target).alias("_weight"),
         _on_grid(F.avg(F.log(target))).alias("_log_target"),
         F.min(target).alias("_lowest"),
         F.max(target).alias("_highest"),
     )
-    # Cases are small but slow to fit, so they are spread by a fixed count and not by their size.
-    spread = cases.repartition(shuffle_partitions(df.sparkSession), *inputs)
-    cases = materialize(spread.withColumn("_tokens", tokens))
+    cases = materialize(cases.withColumns({**tokens, "_fit": F.lit(0.0)}))
     lowest, highest = cases.agg(F.min("_lowest"), F.max("_highest")).first()
     if lowest == highest:
         return df.withColumn(name, F.lit(lowest).cast("double"))
 
-    features = _with_features(cases, numbers)
-    regression = LinearRegression(
-        featuresCol="_features",
-        labelCol="_log_target",
-        weightCol="_weight",
-        predictionCol="_log_estimate",
-        solver="normal",
-        regParam=_RIDGE,
-        standardization=False,
-    )
-    scored = regression.fit(features.filter("_weight > 0")).transform(features)
-    fit, weight = F.col("_log_estimate"), F.col("_weight")
-    correction = F.zeroifnull((F.col("_log_target") - fit) * weight / (weight + FIT_WEIGHT))
-    estimate = F.greatest(F.least(F.exp(fit + correction), F.lit(highest)), F.lit(lowest))
-    estimates = scored.select(*inputs, F.round(estimate, 1).alias(name))
+    for _ in range(PASSES):
+        cases = cases.withColumn("_fit", F.col("_fit") + _fit_line(cases, numbers))
+        for factor in tokens:
+            beside = lookup(cases, _fit_effects(cases, factor), [factor])
+            fit = F.col("_fit") + F.zeroifnull("_effect")
+            cases = materialize(beside.withColumn("_fit", fit).drop("_effect"))
+
+    correction = F.zeroifnull(_unexplained() / (F.col("_weight") + FIT_WEIGHT))
+    estimate = F.greatest(F.least(F.exp(F.col("_fit") + correction), F.lit(highest)), F.lit(lowest))
+    estimates = cases.select(*inputs, F.round(estimate, 1).alias(name))
     return lookup(df, estimates, inputs, nulls_match=True)
 
 
@@ -77,20 +69,32 @@ def _on_grid(value: Column) -> Column:
     return F.rint(value * 256.0) / 256
 
 
-def _vocabulary(cases: DataFrame) -> list[str]:
-    seen = cases.select(F.explode("_tokens").alias("token"), "_weight").dropna()
-    counts = seen.groupBy("token").agg(F.sum("_weight").alias("rows"))
-    common = counts.filter(F.col("rows") >= MIN_TOKEN_ROWS).orderBy(F.desc("rows"), "token")
-    return [row.token for row in common.limit(VOCABULARY_SIZE).collect()]
-
-
-def _with_features(cases: DataFrame, numbers: Mapping[str, Column]) -> DataFrame:
-    values = {}
-    for name, value in numbers.items():
-        values[f"_{name}"] = F.coalesce(_on_grid(value), F.lit(0.0))
-        values[f"_{name}_is_null"] = value.isNull().cast("double")
-    featured, columns = cases.withColumns(values), list(values)
-    if vocabulary := _vocabulary(cases):
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, "_tokens", "_seen", binary=True)
-        featured, columns = counter.transform(featured), [*columns, "_seen"]
-    return VectorAssembler(inputCols=columns, outputCol="_features").transform(featured)
+def _unexplained() -> Column:
+    """What the fit so far misses, summed over a case's rows."""
+    return (F.col("_log_target") - F.col("_fit")) * F.col("_weight")
+
+
+def _fit_line(cases: DataFrame, numbers: Sequence[Column]) -> Column:
+    """The least-squares line through what is unexplained, from its normal equations."""
+    terms = [F.lit(1.0)]
+    for number in numbers:
+        terms += [F.zeroifnull(_on_grid(number)), number.isNull().cast("double")]
+    names = [f"_term_{place}" for place in range(len(terms))]
+    partners = [*[F.col(name) * F.col("_weight") for name in names], _unexplained()]
+    sums = [F.sum(F.col(name) * partner) for name in names for partner in partners]
+    totals = cases.withColumns(dict(zip(names, terms))).agg(*sums).first()
+    equations = np.reshape(totals, (len(terms), -1))
+    slopes = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-12)[0]
+    return _on_grid(sum(term * slope for term, slope in zip(terms, slopes.tolist())))
+
+
+def _fit_effects(cases: DataFrame, factor: str) -> DataFrame:
+    """The ``_effect`` of each value of a factor. That of an array is the mean over its tokens."""
+    effect = _on_grid(F.sum("_missed") / (F.sum("_weight") + TOKEN_PRIOR_ROWS)).alias("_effect")
+    missed = cases.select(factor, "_weight", _unexplained().alias("_missed"))
+    if not isinstance(cases.schema[factor].dataType, ArrayType):
+        return missed.groupBy(factor).agg(effect)
+    arrays = missed.groupBy(factor).agg(*[F.sum(c).alias(c) for c in ("_weight", "_missed")])
+    uses = arrays.withColumn("_token", F.explode(factor))
+    beside = lookup(uses, uses.groupBy("_token").agg(effect), ["_token"])
+    return beside.groupBy(factor).agg(_on_grid(F.avg("_effect")).alias("_effect"))

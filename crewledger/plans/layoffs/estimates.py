@@ -49,9 +49,9 @@ def estimate_missing_counts(
             "estimate",
             target=training_count,
             inputs=["stage", "funds_step", "percentage_laid_off"],
-            numbers={"funds": step, "fraction": F.when(fraction <= 1, F.log(fraction))},
+            numbers=[step, F.when(fraction <= 1, F.log(fraction))],
             # The stage says far more about a company's size when its funds are unknown.
-            tokens=F.array(F.concat_ws("/", fold("stage"), F.when(step.isNull(), "no funds"))),
+            factors=[F.concat_ws("/", fold("stage"), F.when(step.isNull(), "no funds"))],
         )
         listed = estimated.select(*archive.columns, role.alias("role"), "estimate")
         return listed.filter(F.isnotnull("role"))

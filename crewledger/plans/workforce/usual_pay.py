@@ -57,8 +57,8 @@ def expected_salary(
             "expected",
             target=training_salary,
             inputs=["title", "dept_id", "age"],
-            numbers={"decades": decades, "decades_squared": decades * decades},
-            tokens=F.array_append(words("title"), F.concat(F.lit("department "), "dept_id")),
+            numbers=[decades, decades * decades],
+            factors=[words("title"), F.col("title"), F.col("dept_id")],
         )
         return expected.drop("age", "title")
 

@@ -193,3 +193,16 @@ def test_estimates_from_next_to_no_training(spark, inbox, counts, estimate):
     estimates = estimate_missing_counts(spark, folder)
     assert rows_of(estimates["role", "estimate"]) == [("missing", estimate)]
     assert rows_of(predict_missing_industry(spark, folder)) == [("Acme", None, "unlabelled", None)]
+
+
+def test_every_one_of_many_departments_gets_its_own_pay(spark, inbox, outbox):
+    dice = random.Random(1)
+    pay = [dice.randint(20_000, 120_000) for _ in range(3_000)]
+    posts = [
+        (n, "A", "B", "Clerk", pay[n // 10] + dice.randint(-2_000, 2_000), n // 10)
+        for n in range(30_000)
+    ]
+    deliver(inbox, EMPLOYEE_DEMOGRAPHICS, [])
+    expected_salary(spark, deliver(inbox, EMPLOYEE_SALARY, posts), outbox)
+    score = score_of(spark, outbox, "expected_salaries")
+    assert score.model < score.baseline / 5

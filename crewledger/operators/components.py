@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import Lookup, lookup
-from crewledger.sources.scratch import materialize
+from crewledger.sources.scratch import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while not merges or not edges.isEmpty():
         leaders = Lookup(_choose_leaders(edges, seed=len(merges)), ["node"])
         merges.append(leaders.table)
-        edges = materialize(_contract(edges, leaders))
+        finished, edges = edges, materialize(_contract(edges, leaders))
+        release(finished)
 
     components = merges.pop()
     for earlier in reversed(merges):

@@ -1,27 +1,32 @@
 """Joining a table with one row per key onto rows, however unevenly those are spread over keys.
 
 The joins are ``left``, ``inner``, ``semi`` or ``anti``. Keys have the same names and types on both
-sides, and the table's other columns follow those of the rows.
+sides, or the join is refused, and the table's other columns follow those of the rows.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from crewledger.operators.skew import hot_key_filter
+from crewledger.session import shuffle_partitions
 from crewledger.sources.scratch import materialize_with_size
 
 # The session setting for the largest summary to broadcast, in bytes of uncompressed values.
 BROADCAST_BYTES_SETTING = "spark.crewledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 
+_FIXED_WIDTH = BooleanType | DateType | NumericType | TimestampType
+
 
 class KeyedTable:
     """A stored table with one row per key.
 
     Spark knows its size and picks the join. Only the entries of hot keys are treated apart: those
-    are few, so they are broadcast, and the hot rows stay spread out where they are.
+    are few, so they are broadcast, and the hot rows stay spread out where they are. Entries that
+    measure too large even so are copied to as many salted keys as there are shuffle partitions.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], *, nulls_match: bool = False):
@@ -37,17 +42,40 @@ class KeyedTable:
         Which keys are hot is sampled from ``size_by``, a cheaper table with the same keys, or else
         from ``rows``.
         """
-        is_hot = hot_key_filter(rows if size_by is None else size_by, self._keys)
+        for key in self._keys:
+            kinds = {side.schema[key].dataType.simpleString() for side in (rows, self.table)}
+            if len(kinds) > 1:
+                raise TypeError(f"the key {key} has the types {' and '.join(sorted(kinds))}")
+        return self._onto(rows, how, rows if size_by is None else size_by)
+
+    def _onto(self, rows: DataFrame, how: str, size_by: DataFrame) -> DataFrame:
+        is_hot = None if self._is_broadcast_anyway() else hot_key_filter(size_by, self._keys)
         if is_hot is None:
             return self._join(rows, self._whole_table(), how)
-        hot = self._join(rows.filter(is_hot), F.broadcast(self.table.filter(is_hot)), how)
+        hot = self._join_hot(rows.filter(is_hot), self.table.filter(is_hot), how)
         return self._join(rows.filter(~is_hot), self._whole_table(), how).unionByName(hot)
 
+    def _is_broadcast_anyway(self) -> bool:
+        """Whether Spark takes the table for small, in which case no row moves and no key is hot."""
+        size = self.table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        return int(str(size)) <= self.table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+    def _join_hot(self, rows: DataFrame, entries: DataFrame, how: str) -> DataFrame:
+        is_small = all(isinstance(field.dataType, _FIXED_WIDTH) for field in entries.schema)
+        if not is_small:
+            entries, is_small = _measure(entries)
+        if is_small:
+            return self._join(rows, F.broadcast(entries), how)
+        salts = shuffle_partitions(rows.sparkSession)
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        copies = entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        return self._join(salted, copies.hint("merge"), how, "_salt").drop("_salt")
+
     def _whole_table(self) -> DataFrame:
         return self.table
 
-    def _join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        aliases = {key: f"_lookup_{key}" for key in self._keys}
+    def _join(self, rows: DataFrame, table: DataFrame, how: str, *salt: str) -> DataFrame:
+        aliases = {key: f"_lookup_{key}" for key in [*self._keys, *salt]}
         matches = [
             F.col(key).eqNullSafe(F.col(alias)) if self._nulls_match else F.col(key) == F.col(alias)
             for key, alias in aliases.items()
@@ -63,24 +91,29 @@ class Lookup(KeyedTable):
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str], *, nulls_match: bool = False):
-        stored, size = materialize_with_size(table)
+        stored, self._is_small = _measure(table)
         super().__init__(stored, keys, nulls_match=nulls_match)
-        limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        self._is_small = size <= int(limit)
 
-    def onto(
-        self, rows: DataFrame, how: str = "left", *, size_by: DataFrame | None = None
-    ) -> DataFrame:
-        """Join the summary onto ``rows``; see ``KeyedTable.onto`` for a large one."""
+    def _onto(self, rows: DataFrame, how: str, size_by: DataFrame) -> DataFrame:
         if self._is_small:
             return self._join(rows, F.broadcast(self.table), how)
-        return super().onto(rows, how, size_by=size_by)
+        return super()._onto(rows, how, size_by)
+
+    def _is_broadcast_anyway(self) -> bool:
+        return False
 
     def _whole_table(self) -> DataFrame:
         # Without the hint, Spark would go by the size of the files and might broadcast after all.
         return self.table.hint("merge")
 
 
+def _measure(table: DataFrame) -> tuple[DataFrame, bool]:
+    """The table computed once, and whether it may be broadcast."""
+    stored, size = materialize_with_size(table)
+    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+    return stored, size <= int(limit)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -20,7 +20,8 @@ _COPIES_PER_CHUNK = 50_000
 def rank_table(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct whole-number ``value``, ranked largest first, null last.
 
-    Gives ``rank``, ``dense_rank`` and ``running_total``, the sum of all values at least as large.
+    Gives ``rank``, ``dense_rank``, ``running_total``, the sum of all values at least as large, and
+    ``ties``, the number of rows with the value.
     """
     levels = df.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     descending = F.bitwise_not(F.col(value).cast("long"))
@@ -39,6 +40,7 @@ def rank_table(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         (F.col("_rank") + 1).alias("rank"),
         (F.col("_dense") + 1).alias("dense_rank"),
         (F.col("_sum") + F.col("_weight")).alias("running_total"),
+        F.col("_rows").alias("ties"),
     )
 
 
@@ -55,13 +57,16 @@ def with_consecutive_ids(df: DataFrame, order: str, name: str) -> DataFrame:
     return counted.withColumn(name, F.col(name) + 1).drop(SLICE)
 
 
-def with_row_number(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def with_row_number(
+    df: DataFrame, keys: Sequence[str], name: str, ranks: DataFrame | None = None
+) -> DataFrame:
     """Number the rows of each group from 1, in the bytewise order of the columns.
 
     No order can cut a run of identical rows. So in a hot group the identical rows are counted,
-    given a range of numbers, and written out again.
+    given a range of numbers, and written out again. Hot groups are sampled, or are taken from the
+    ``rank_table`` of the keys if ``ranks`` is given.
     """
-    is_hot = hot_key_filter(df, keys)
+    is_hot = hot_key_filter(df, keys) if ranks is None else hot_key_filter(ranks, keys, "ties")
     order = [column for column in df.columns if column not in keys] or list(keys)
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("long")
     if is_hot is None:

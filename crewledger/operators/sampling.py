@@ -5,42 +5,62 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.columns import row_hash
 from crewledger.operators.joins import lookup
+from crewledger.sources.scratch import materialize
 
-# Spark applies a limit on a rank in every task before the shuffle, so that a huge stratum does no
-# harm, but only up to this size.
-MAX_SAMPLE_SIZE = 1_000
+# A stratum has over 2**8 ranges of hashes per draw, so only that share of it is shuffled.
+_SPARE_RANGE_BITS = 8
 
 
-def _wait_for_next(waited: Column, gone: Column) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64("_hash", gone), 12) + 0.5) / float(2**52)
-    return waited - F.log(uniform) / (F.col("_copies") - gone)
+def sample_per_stratum(df: DataFrame, stratum: Column, size: int, seed: int) -> DataFrame:
+    """Draw ``size`` rows from each stratum without replacement, or all if there are fewer.
 
+    Think of a stratum as sorted by a hash of the values. A first scan counts the rows in each range
+    of hashes, positions are drawn from the counts alone, and a second scan takes only the ranges in
+    which one falls. So every row, and every copy of one, is equally likely.
+    """
+    if size < 1:
+        raise ValueError(f"the sample size must be at least 1, not {size}")
+    hashed = df.withColumns({"_stratum": stratum, "_hash": row_hash([F.lit(seed), *df.columns])})
+    range_bits = size.bit_length() + _SPARE_RANGE_BITS
+    rows = hashed.withColumn("_range", F.shiftright("_hash", 64 - range_bits))
+    place = ["_stratum", "_range"]
+    ranges = materialize(rows.groupBy(*place).count())
+    drawn = _locate(_draw_positions(ranges, size, seed), ranges)
 
-def _earliest(tickets: DataFrame, time: Column, size: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("_stratum").orderBy(time, "_hash"))
-    return tickets.withColumn("_place", place).filter(F.col("_place") <= size).drop("_place")
+    candidates = lookup(rows, drawn, place, "inner", nulls_match=True)
+    distinct = candidates.groupBy(*candidates.columns).agg(F.count("*").alias("_copies"))
+    in_order = Window.partitionBy(*place).orderBy("_hash", *df.columns)
+    numbered = distinct.withColumn("_end", F.sum("_copies").over(in_order))
+    start, end = F.col("_end") - F.col("_copies"), F.col("_end")
+    own_draws = F.filter("_offsets", lambda offset: (start <= offset) & (offset < end))
+    return numbered.withColumn("_draw", F.explode(own_draws)).select(*df.columns)
 
 
-def sample_per_stratum(df: DataFrame, stratum: Column, size: int, seed: int) -> DataFrame:
-    """Draw ``size`` rows from each stratum without replacement, or all if there are fewer.
+def _draw_positions(ranges: DataFrame, size: int, seed: int) -> DataFrame:
+    """Different random positions in each stratum, chosen among all or among plenty of tries."""
+    tries = 4 * size + 64
+    total, attempt = F.col("total"), F.col("attempt")
+    strata = ranges.groupBy("_stratum").agg(F.sum("count").alias("total"))
+    attempts = F.explode(F.sequence(F.lit(0), F.least(total, F.lit(tries)) - 1))
+    anywhere = F.pmod(F.xxhash64(F.lit(seed), "_stratum", attempt), total)
+    position = F.when(total <= tries, attempt).otherwise(anywhere).alias("position")
+    tried = strata.withColumn("attempt", attempts).select("_stratum", position).distinct()
+    lot = F.xxhash64("position", F.lit(seed), "_stratum")
+    rank = F.row_number().over(Window.partitionBy("_stratum").orderBy(lot))
+    return tried.withColumn("rank", rank).filter(F.col("rank") <= size).drop("rank")
 
-    Each row gets a random waiting time from a hash of its values, and the earliest rows win.
-    Identical rows are separate candidates but hash alike, so they are counted, and the first few
-    of their times are made directly: among ``n`` copies still waiting, the gap to the next is
-    exponential with rate ``n``. Only hashes are shuffled, and the winners are fetched afterwards.
-    """
-    if not 1 <= size <= MAX_SAMPLE_SIZE:
-        raise ValueError(f"the sample size must lie between 1 and {MAX_SAMPLE_SIZE}, not {size}")
-    ticket = ["_stratum", "_hash"]
-    rows = df.withColumns({"_stratum": stratum, "_hash": row_hash([F.lit(seed), *df.columns])})
-    counted = rows.groupBy(*ticket).agg(F.count("*").alias("_copies"))
-    # A row can only win if its first copy does.
-    hopeful = _earliest(counted, _wait_for_next(F.lit(0.0), F.lit(0).cast("long")), size)
-    first_copies = F.sequence(F.lit(0), F.least("_copies", F.lit(size)) - 1)
-    candidates = hopeful.withColumn("_copy", F.explode(first_copies))
-    time = F.aggregate(F.sequence(F.lit(0), "_copy"), F.lit(0.0), _wait_for_next)
-    draws = _earliest(candidates, time, size).groupBy(*ticket).agg(F.count("*").alias("_draws"))
-
-    drawn = lookup(rows, draws, ticket, "inner", nulls_match=True).groupBy(*ticket, "_draws")
-    once = drawn.agg(F.min(F.struct(*df.columns)).alias("_row"))
-    return once.select(F.inline(F.array_repeat("_row", F.col("_draws").cast("int"))))
+
+def _locate(positions: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The ranges that hold positions, each with their ``_offsets`` from its start."""
+    start = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_range")) - F.col("count")
+    starts = ranges.select("_stratum", "_range", start.alias("start"), start.alias("position"))
+    mixed = starts.unionByName(positions, allowMissingColumns=True)
+    so_far = Window.partitionBy("_stratum").orderBy("position")
+    placed = mixed.select(
+        "_stratum",
+        F.isnull("start").alias("is_draw"),
+        F.max("_range").over(so_far).alias("_range"),
+        (F.col("position") - F.max("start").over(so_far)).alias("offset"),
+    )
+    draws = placed.filter("is_draw").groupBy("_stratum", "_range")
+    return draws.agg(F.collect_list("offset").alias("_offsets"))

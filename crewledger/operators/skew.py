@@ -16,20 +16,22 @@ DEFAULT_MIN_HOT_ROWS = 20_000
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 
 
-def hot_key_filter(df: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_filter(df: DataFrame, keys: Sequence[str], counted: str | None = None) -> Column | None:
     """A condition that holds for the rows of hot keys, or ``None`` if no key is hot.
 
     A key is hot if a sample shows it to fill at least half of an average shuffle partition. At
     most twice as many keys as there are partitions can do that, which bounds what is collected.
     The answer only chooses between two exact methods, so a sampling error costs time at worst.
+    No sample is needed if ``df`` is a summary whose column ``counted`` has the numbers of rows.
     """
     spark = df.sparkSession
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
+    fraction = 1.0 if counted else min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / min_rows)
     max_hot_keys = 2 * shuffle_partitions(spark)
 
     # The roll-up adds the size of the whole sample, as the row without a hash.
-    counts = df.sample(fraction, seed=0).select(row_hash(keys).alias("hash")).rollup("hash").count()
+    hashes = df.sample(fraction, seed=0).withColumn("hash", row_hash(keys)).rollup("hash")
+    counts = hashes.agg(F.sum(counted or F.lit(1)).alias("count"))
     large = counts.filter(F.col("count") >= min_rows * fraction)
     sizes = dict(large.orderBy(F.desc("count")).limit(max_hot_keys + 1).collect())
     sampled = sizes.pop(None, 0)

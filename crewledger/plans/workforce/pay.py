@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from crewledger.functions.numbers import exact_mean, mean_floor
 from crewledger.functions.text import fold, full_name, like_folded
 from crewledger.operators.grouping import summarize
-from crewledger.operators.joins import Lookup, lookup
+from crewledger.operators.joins import KeyedTable, Lookup, lookup
 from crewledger.operators.ranking import rank_table, with_dense_rank, with_row_number
 from crewledger.plans.workforce.staff import posts_with_people
 from crewledger.sources.scratch import materialize
-from crewledger.sources.tables import EMPLOYEE_SALARY
+from crewledger.sources.tables import EMPLOYEE_DEMOGRAPHICS, EMPLOYEE_SALARY
 
 # The middle pay tier, both ends included.
 MID_LEVEL_FROM = 50_000
@@ -68,7 +68,7 @@ def salary_ranks(spark: SparkSession, input_dir: str) -> DataFrame:
     salaries = _named_salaries(spark, input_dir)
     levels = rank_table(salaries, [], "salary").drop("running_total")
     ranks = Lookup(levels, ["salary"], nulls_match=True)
-    placed = with_row_number(salaries, ["salary"], "place")
+    placed = with_row_number(salaries, ["salary"], "place", ranks.table)
     return ranks.onto(placed, size_by=salaries).select(
         *salaries.columns,
         (F.col("rank") + F.col("place") - 1).alias("row_num"),
@@ -127,8 +127,12 @@ def above_mean_dept_rank(spark: SparkSession, input_dir: str) -> DataFrame:
 
     The mean is that of the whole payroll, while the ranks count only the rows that are listed.
     """
-    is_above_mean = _is_above_mean_of(EMPLOYEE_SALARY.read(spark, input_dir))
-    earners = posts_with_people(spark, input_dir).filter(is_above_mean & F.isnotnull("dept_id"))
+    posts = EMPLOYEE_SALARY.read(spark, input_dir).select("employee_id", "dept_id", "salary")
+    in_departments = posts.filter(F.isnotnull("dept_id"))
+    people = KeyedTable(EMPLOYEE_DEMOGRAPHICS.read(spark, input_dir), ["employee_id"])
+    earners = people.onto(
+        in_departments.filter(_is_above_mean_of(posts)), "inner", size_by=in_departments
+    )
     is_senior = F.col("age") >= SENIOR_FROM_AGE
     labelled = earners.select(
         full_name().alias("employee_name"),

@@ -41,10 +41,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of all files at or below ``path``."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
     file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -64,3 +68,9 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself has written in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)

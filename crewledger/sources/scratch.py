@@ -1,20 +1,20 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
-from collections.abc import Mapping
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from crewledger.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# A small compressed file can hold a long text a million times over. Written like this, it cannot.
-_PLAIN_VALUES = {
-    "compression": "none",
-    "parquet.enable.dictionary": "false",
-    "parquet.writer.version": "v1",
-}
+# What a row, and each value in it, takes in Spark's row format apart from its content.
+_SLOT_BYTES = 8
+
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -39,17 +39,37 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage, fixes values that a retried task could compute differently, and lets
     several consumers each read only the columns they need.
     """
-    return _write_and_read(df, {})[0]
+    spark = df.sparkSession
+    path = files.join(scratch_folder(spark), "rows")
+    df.write.parquet(path)
+    rows = spark.read.schema(df.schema).parquet(path)
+    _FOLDERS[rows] = path
+    return rows
 
 
-def materialize_with_size(df: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize``, and the number of bytes that the values take uncompressed."""
-    rows, path = _write_and_read(df, _PLAIN_VALUES)
-    return rows, files.size_in_bytes(df.sparkSession, path)
+def release(rows: DataFrame) -> None:
+    """Free the space of a result of ``materialize`` that nothing will read again."""
+    files.remove_own_folder(rows.sparkSession, _FOLDERS.pop(rows))
 
 
-def _write_and_read(df: DataFrame, options: Mapping[str, str]) -> tuple[DataFrame, str]:
-    spark = df.sparkSession
-    path = files.join(scratch_folder(spark), "rows")
-    df.write.options(**options).parquet(path)
-    return spark.read.schema(df.schema).parquet(path), path
+def materialize_with_size(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize``, and the bytes that the rows take in memory, summed in the same pass.
+
+    The files would not tell: a small one can hold a long text a million times over.
+    """
+    size = Observation()
+    row_bytes = sum((_bytes_of(F.col(f.name), f.dataType) for f in df.schema), F.lit(_SLOT_BYTES))
+    rows = materialize(df.observe(size, F.sum(row_bytes).alias("bytes")))
+    return rows, size.get.get("bytes") or 0
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_SLOT_BYTES).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(value, slot, lambda size, one: size + _bytes_of(one, kind.elementType))
+        return F.coalesce(items, slot)
+    return slot

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crewledger.operators import ranking
 from crewledger.operators.constraints import Constraints, check, list_violations
 from crewledger.operators.duplicates import deduplicate, number_copies
-from crewledger.operators.joins import KeyedTable, lookup
+from crewledger.operators.joins import BROADCAST_BYTES_SETTING, KeyedTable, lookup
 from crewledger.operators.sampling import sample_per_stratum
 from crewledger.operators.skew import hot_key_filter
 from crewledger.operators.windows import Latest, Total, look_back
@@ -75,7 +75,8 @@ def test_rank_table_equals_plain_windows(spark, keys):
     by_value = Window.partitionBy(*keys).orderBy(F.desc("value"))
     total = F.when(F.isnotnull("value"), F.sum("value").over(by_value))
     ranks = [F.rank().over(by_value), F.dense_rank().over(by_value)]
-    ranked = rows.select(*keys, "value", *ranks, total)
+    ties = F.count("*").over(Window.partitionBy(*keys, "value"))
+    ranked = rows.select(*keys, "value", *ranks, total, ties)
     assert rows_of(ranking.rank_table(rows, keys, "value")) == rows_of(ranked.distinct())
 
 
@@ -154,3 +155,26 @@ def test_each_copy_of_a_row_is_as_likely_to_be_drawn_as_any_other_row(spark):
     assert draws == pytest.approx({0: 3600, 1: 600, 2: 600, 3: 600, 4: 600}, abs=100)
     both_copies = sum(count == 2 for count in Counter(drawn).values())
     assert both_copies == pytest.approx(3000 * (6 / 10) * (5 / 9), abs=100)
+
+
+def test_a_large_sample_is_spread_evenly(spark):
+    rows = spark.range(200_000).withColumn("stratum", F.col("id") < 3_000)
+    drawn = rows_of(sample_per_stratum(rows, F.col("stratum"), 5_000, seed=0))
+    assert len(set(drawn)) == len(drawn) == 3_000 + 5_000
+    assert sum(number > 101_500 for number, _ in drawn) == pytest.approx(2_500, abs=150)
+
+
+def test_keys_of_different_types_are_refused_at_any_size(any_size):
+    with pytest.raises(TypeError, match="bigint and int"):
+        lookup(skewed_rows(any_size), any_size.range(5).toDF("key"), ["key"])
+
+
+def test_wide_entries_of_hot_keys_are_salted_instead_of_broadcast(spark, capsys):
+    rows = spark.range(20_000, numPartitions=8).select((F.col("id") * 0).alias("key"))
+    table = frame(spark, [(0, "x" * 500)], key="bigint", note="string")
+    for limit, is_broadcast in [("1000", True), ("100", False)]:
+        with settings(spark, {**AS_IF_HUGE, BROADCAST_BYTES_SETTING: limit}):
+            joined = KeyedTable(table, ["key"]).onto(rows, "inner")
+            joined.explain()
+            assert ("Broadcast" in capsys.readouterr().out) == is_broadcast
+            assert joined.count() == 20_000 and largest_share(joined) < 1

@@ -7,10 +7,11 @@ from importlib import resources
 from pyspark.sql import DataFrame
 
 from crewledger.plans import browsing
-from crewledger.plans.changes import audit, guards, onboarding, one_off, replay
+from crewledger.plans.changes import applying, audit, guards, history, onboarding, one_off, replay
 from crewledger.plans.layoffs import (
     archive,
     cleaning,
+    corrections,
     estimates,
     exploration,
     importing,
@@ -20,8 +21,17 @@ from crewledger.plans.layoffs import (
     publishing,
     trends,
 )
-from crewledger.plans.maintenance import raises, tasks
-from crewledger.plans.workforce import departments, loading, pay, reconciliation, staff, usual_pay
+from crewledger.plans.maintenance import raises, retention, tasks
+from crewledger.plans.workforce import (
+    departments,
+    loading,
+    merging,
+    pay,
+    reconciliation,
+    staff,
+    usual_pay,
+    year,
+)
 from crewledger.streaming import layoffs, sessions, workforce
 
 Query = Callable[..., DataFrame]
@@ -51,6 +61,7 @@ _ENTRY_POINTS = (
     cleaning.clean_layoffs,
     archive.restated_reports,
     archive.upsert_layoff_archive,
+    corrections.correct_layoff_archive,
     exploration.layoff_overview,
     exploration.full_shutdowns,
     exploration.company_totals,
@@ -74,6 +85,7 @@ _ENTRY_POINTS = (
     estimates.predict_missing_industry,
     publishing.clean_and_explore_layoffs,
     publishing.publish_layoff_reports,
+    publishing.explore_cleaned_layoffs,
     publishing.ingest_layoff_delivery,
     loading.load_workforce_tables,
     staff.employee_roster,
@@ -110,6 +122,7 @@ _ENTRY_POINTS = (
     reconciliation.stale_ages,
     reconciliation.duplicate_person_groups,
     reconciliation.duplicate_person_pairs,
+    merging.merge_duplicate_people,
     onboarding.check_constraints,
     onboarding.shared_email_addresses,
     onboarding.onboard_employees,
@@ -118,15 +131,18 @@ _ENTRY_POINTS = (
     guards.guard_delete,
     replay.salary_change_outcomes,
     replay.salary_change_impact,
-    replay.apply_salary_changes,
+    applying.apply_salary_changes,
+    history.salary_history,
     one_off.annualize_hourly_pay,
     one_off.remove_unpaid_posts,
     raises.raise_budget_impact,
     raises.compound_raises,
     tasks.periodic_raise,
     tasks.retention_purge,
+    retention.daily_session_retention,
     tasks.period_lock,
     tasks.year_end_maintenance,
+    year.run_workforce_year,
     layoffs.stream_clean_layoffs,
     layoffs.stream_monthly_layoffs,
     workforce.stream_audit_inserts,
@@ -136,6 +152,7 @@ _ENTRY_POINTS = (
     workforce.stream_dept_hiring,
     sessions.stream_session_expiry,
     browsing.describe_tables,
+    browsing.adhoc_layoff_sql,
 )
 
 # These need more than a folder of tables: delivered files, a change to make or a question.
@@ -146,6 +163,7 @@ _ON_REQUEST = (
     one_off.add_departments,
     one_off.create_table,
     browsing.last_change,
+    browsing.superseded_folders,
     browsing.run_sql,
 )
 

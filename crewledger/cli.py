@@ -58,6 +58,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         defaults = parameter.default if container is Sequence else [parameter.default]
         shown = " ".join(map(str, defaults)).replace("%", "%%")
         option.update(required=False, default=parameter.default, help=f"default: {shown}")
+    if parameter.name == "as_of":
+        option.update(default=None, help=f"needed with --output-dir; trial {option['help']}")
     command.add_argument(f"--{parameter.name.replace('_', '-')}", **option)
 
 
@@ -94,6 +96,10 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     options = dict(vars(arguments))
     query, path, rows = COMMANDS[options.pop("query")], options.pop("save"), options.pop("show")
     file_format = options.pop("format")
+    if "as_of" in options and options["as_of"] is None:
+        if options.get("output_dir"):
+            raise ValueError("a run that stores its tables needs --as-of")
+        del options["as_of"]
     result = query(spark, **options)
     if path:
         result.write.save(path, file_format, **_FORMATS[file_format])

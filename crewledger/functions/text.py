@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.columns import ColumnOrName, as_column
 
+COLLATION = "UNICODE_CI_AI"
+
 # The Unicode blocks that are folded beyond case.
 _FOLDED_BLOCKS = (
     range(0x00A0, 0x0700),  # Latin, accents, Greek, Cyrillic, Armenian, Hebrew, Arabic
@@ -49,10 +51,14 @@ def _base_letters() -> dict[str, str]:
     return {c: base for c, base in bases.items() if base != c and len(base) <= 1}
 
 
-def _translate(text: Column, table: dict[str, str]) -> Column:
+def _translation(table: dict[str, str]) -> tuple[str, str]:
     # ``translate`` deletes the characters that come after the end of the replacement string.
     characters = sorted(table, key=lambda character: not table[character])
-    return F.translate(text, "".join(characters), "".join(table[c] for c in characters))
+    return "".join(characters), "".join(table[c] for c in characters)
+
+
+def _translate(text: Column, table: dict[str, str]) -> Column:
+    return F.translate(text, *_translation(table))
 
 
 def fold(text: ColumnOrName) -> Column:
@@ -66,14 +72,23 @@ def fold(text: ColumnOrName) -> Column:
     return F.when(is_ascii, upper).otherwise(unaccented)
 
 
+def fold_sql(text: str) -> str:
+    """``fold`` of an SQL expression, as SQL."""
+    sides = [f"CAST(X'{side.encode().hex()}' AS STRING)" for side in _translation(_base_letters())]
+    unaccented = f"translate(upper({text}), {', '.join(sides)})"
+    for ligature, letters in _LIGATURES.items():
+        unaccented = f"replace({unaccented}, '{ligature}', '{letters}')"
+    return f"if(octet_length({text}) = length({text}), upper({text}), {unaccented})"
+
+
 def like_folded(text: ColumnOrName, pattern: str) -> Column:
     """SQL ``LIKE``, ignoring case and accents in both the text and the pattern."""
     return F.like(fold(text), fold(F.lit(pattern)))
 
 
 def alphabetical(text: ColumnOrName) -> Column:
-    """A sort key in Unicode's alphabetical order. Costly, so meant for aggregated results."""
-    return F.collate(as_column(text), "UNICODE_CI_AI")
+    """Text that compares as Unicode's collation has it, in any script. Costly to sort or group."""
+    return F.collate(as_column(text), COLLATION)
 
 
 def letter_position(text: ColumnOrName, letter: str) -> Column:

@@ -5,12 +5,29 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions.sql_text import with_collation, with_patterns, without_collation
+from crewledger.functions.text import COLLATION
 from crewledger.operators.comparing import changed_rows
-from crewledger.operators.grouping import text_columns
 from crewledger.operators.profiling import describe_columns
-from crewledger.sources.tables import table_named, tables_in
+from crewledger.sources import files
+from crewledger.sources.stored import StoredTable
+from crewledger.sources.tables import INPUT_TABLES, LAYOFFS_CLEAN, table_named, tables_in
 from crewledger.sources.workspace import Workspace
 
+WATCHED_REPORTS = """
+WITH watched AS (
+    SELECT * FROM layoffs
+    WHERE country LIKE '%united%states%'
+      AND (industry LIKE '%crypto%' OR company LIKE '%cafe' OR company = 'quelmarith works')
+), companies AS (
+    SELECT company, count(*) AS company_reports FROM watched GROUP BY company
+)
+SELECT watched.*, company_reports
+FROM watched JOIN companies ON watched.company <=> companies.company
+"""
+
+_OTHER_VERSIONED_TABLES = ("current_salaries", "retained_sessions", "session_spells")
+
 
 def describe_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     """Check the folder's tables against their schemas, and list each column with its nulls."""
@@ -34,20 +51,36 @@ def last_change(
     return changed_rows(before, newest)
 
 
-def create_views(spark: SparkSession, input_dir: str, collation: str = "UTF8_LCASE") -> None:
-    """Offer each table in the folder to Spark SQL as a temporary view with collated text."""
-    for name, table in tables_in(spark, input_dir).items():
-        text = {column: F.collate(column, collation) for column in text_columns(table)}
-        table.withColumns(text).createOrReplaceTempView(name)
+def superseded_folders(spark: SparkSession, input_dir: str, *, table: str) -> DataFrame:
+    """List the folders of a stored table's earlier versions that no reader needs any more.
+
+    Their Parquet files may be removed; nothing is removed here. Logs and journals are refused.
+    """
+    versioned = [t.name for t in (*INPUT_TABLES, LAYOFFS_CLEAN) if not t.append_only]
+    if table not in (*versioned, *_OTHER_VERSIONED_TABLES) and not table.startswith("reports/"):
+        raise ValueError(f"{table} is not a table whose newest version replaces the others")
+    folders = StoredTable(spark, files.join(input_dir, table)).superseded()
+    present = [[folder] for folder in folders if files.exists(spark, folder)]
+    return spark.createDataFrame(present, "folder string")
 
 
 def run_sql(
-    spark: SparkSession, input_dir: str, *, statement: str, collation: str = "UTF8_LCASE"
+    spark: SparkSession, input_dir: str, *, statement: str, collation: str = COLLATION
 ) -> DataFrame:
     """Answer a one-off question in Spark SQL, over views of the folder's tables.
 
-    Text compares ignoring case. The collation ``UNICODE_CI_AI`` ignores accents as well, as the
-    reports do, but Spark does not allow ``LIKE`` on it; use ``contains`` or ``startswith`` there.
+    Equality, grouping and ``column LIKE 'pattern'`` ignore case and accents, as the reports do. For
+    a pattern on any other expression, write ``is_like(expression, pattern)``.
     """
-    create_views(spark, input_dir, collation)
-    return spark.sql(statement)
+    for name, table in tables_in(spark, input_dir, named_in=statement).items():
+        with_collation(table, collation).createOrReplaceTempView(name)
+    if collation == COLLATION:
+        statement = with_patterns(spark, statement)
+    return without_collation(spark.sql(statement))
+
+
+def adhoc_layoff_sql(
+    spark: SparkSession, input_dir: str, *, statement: str = WATCHED_REPORTS
+) -> DataFrame:
+    """Ask about the layoff tables in SQL; by default for the reports on the watch list."""
+    return run_sql(spark, input_dir, statement=statement)

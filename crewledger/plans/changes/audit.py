@@ -9,23 +9,29 @@ from crewledger.functions.dates import as_utc
 from crewledger.operators.ranking import with_consecutive_ids
 from crewledger.plans.changes.rules import is_insert
 from crewledger.policy import INSERT_ACTION, YEAR_END_RUN
+from crewledger.sources.stored import OPENING, StoredTable
 from crewledger.sources.tables import EMPLOYEE_LOG, SALARY_CHANGES
 from crewledger.sources.workspace import Workspace
 
 
+def open_log(workspace: Workspace) -> StoredTable:
+    """The stored log, which starts as a copy of the input log with room for a ``change_id``."""
+    log = workspace.stored(EMPLOYEE_LOG.name)
+    if log.version() is None:
+        entries = workspace.source(EMPLOYEE_LOG)
+        if "change_id" not in entries.columns:
+            entries = entries.withColumn("change_id", F.lit(None).cast("long"))
+        log.write(OPENING, entries)
+    return log
+
+
 def log_inserts(workspace: Workspace, inserts: DataFrame, label: str, as_of: datetime) -> DataFrame:
     """Append an entry for each insert that the stored log does not have yet; return the whole log.
 
-    The stored log starts as a copy of the input log. New entries keep their ``change_id``, which
-    is how an insert that is delivered again, in this feed or a later one, is recognised.
+    New entries keep their ``change_id``, which is how an insert that is delivered again, in this
+    feed or a later one, is recognised.
     """
-    log = workspace.stored(EMPLOYEE_LOG.name)
-
-    def opening_entries() -> DataFrame:
-        entries = workspace.source(EMPLOYEE_LOG)
-        if "change_id" in entries.columns:
-            return entries
-        return entries.withColumn("change_id", F.lit(None).cast("long"))
+    log = open_log(workspace)
 
     def new_entries() -> DataFrame:
         entries = log.all_parts()
@@ -41,7 +47,6 @@ def log_inserts(workspace: Workspace, inserts: DataFrame, label: str, as_of: dat
             "change_id",
         )
 
-    log.write_once("opening", opening_entries)
     log.write_once(label, new_entries)
     return log.all_parts().select(*EMPLOYEE_LOG.columns)
 

@@ -1,19 +1,17 @@
 """Updates that cannot wipe out a salary, and deletes that cannot remove the best paid.
 
-These jobs take the feed as one delivery, and apply it once. If the feed keeps growing, use
-``apply_salary_changes``, which remembers each change that it has applied.
+Each job journals the changes that it has dealt with, so one that is delivered again does nothing,
+whatever has happened to the table since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewledger.operators.joins import lookup
-from crewledger.plans.changes.rules import (
-    apply_updates,
-    is_delete,
-    latest_updates,
-    protected_employees,
-)
+from crewledger.plans.changes import rules
+from crewledger.plans.changes.journal import process_feed
 from crewledger.policy import PROTECTED_ABOVE
+from crewledger.sources.scratch import materialize
 from crewledger.sources.tables import EMPLOYEE_SALARY, SALARY_CHANGES
 from crewledger.sources.workspace import Workspace
 
@@ -21,16 +19,38 @@ from crewledger.sources.workspace import Workspace
 def guard_update(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed's updates into the salary table, ignoring new salaries of zero or less.
 
-    Such an update still changes the occupation and department. Stores the next version of
-    ``employee_salary``; the previous one stays readable throughout.
+    Such an update still changes the occupation and department, and one that arrives late never
+    overrides a newer one. Stores ``update_journal`` and the next version of ``employee_salary``.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    changes = workspace.source(SALARY_CHANGES)
+    feed = workspace.source(SALARY_CHANGES).filter(rules.is_update())
 
-    def update(salaries: DataFrame) -> DataFrame:
-        return apply_updates(salaries, latest_updates(changes)).drop("update_id")
+    def carry_out(label: str, updates: DataFrame) -> None:
+        def update(salaries: DataFrame) -> DataFrame:
+            earlier = workspace.stored("update_journal").all_parts(before=label)
+            return rules.apply_updates(salaries, _not_outdated(updates, earlier)).drop("update_id")
 
-    return workspace.revise(EMPLOYEE_SALARY, workspace.label("update", changes), update)
+        workspace.revise(EMPLOYEE_SALARY, label, update)
+
+    updates = feed.select("change_id", "op", "employee_id", "occupation", "salary", "dept_id")
+    process_feed(workspace, "update_journal", updates, "change_id", DataFrame.distinct, carry_out)
+    return workspace.current(EMPLOYEE_SALARY)
+
+
+def _not_outdated(updates: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """``latest_updates``, each part null where an earlier run has applied one with a larger id."""
+    latest = rules.latest_updates(updates)
+    if earlier is None:
+        return latest
+    named = lookup(earlier, updates.select("employee_id").distinct(), ["employee_id"], "semi")
+    applied = rules.latest_updates(named).select("employee_id", F.struct("*").alias("applied"))
+    parts = {
+        part: F.when(F.col(part).change_id < F.col("applied")[part].change_id, None).otherwise(
+            F.col(part)
+        )
+        for part in ("last_update", "last_pay")
+    }
+    return latest.join(applied, "employee_id", "left").withColumns(parts).drop("applied")
 
 
 def guard_delete(
@@ -42,20 +62,32 @@ def guard_delete(
 ) -> DataFrame:
     """Apply the feed's deletes batch by batch, refusing a whole batch that names anyone protected.
 
-    First stores ``refused_delete_batches``, each with the protected employees that it named, and
-    then the next version of ``employee_salary``.
+    A batch stays refused when more of it arrives later. Decisions go to ``delete_journal``, then
+    the protected employees to ``refused_delete_batches``, and then ``employee_salary`` is stored.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    targets = workspace.source(SALARY_CHANGES).filter(is_delete()).select("batch_id", "employee_id")
-    label = workspace.label("delete", targets, settings=protected_above)
-
-    def delete(salaries: DataFrame) -> DataFrame:
-        protected = protected_employees(salaries, protected_above)
-        # The table may have changed since a stopped run, so that run's refusals are not reused.
-        refused = workspace.stored("refused_delete_batches").write(
-            label, lookup(targets, protected, ["employee_id"], "inner").distinct()
-        )
-        allowed = lookup(targets, refused.select("batch_id").distinct(), ["batch_id"], "anti")
-        return lookup(salaries, allowed.select("employee_id").distinct(), ["employee_id"], "anti")
 
-    return workspace.revise(EMPLOYEE_SALARY, label, delete)
+    def decide(deletes: DataFrame) -> DataFrame:
+        protected = rules.protected_employees(workspace.current(EMPLOYEE_SALARY), protected_above)
+        checked = materialize(lookup(deletes, protected, ["employee_id"]).distinct())
+        earlier = workspace.stored("delete_journal").all_parts()
+        known = checked if earlier is None else checked.unionByName(earlier.drop("refused"))
+        refused = known.filter(F.isnotnull("protected_rows")).select("batch_id").distinct()
+        return lookup(checked, refused.withColumn("refused", F.lit(True)), ["batch_id"])
+
+    def carry_out(label: str, decisions: DataFrame) -> None:
+        def delete(salaries: DataFrame) -> DataFrame:
+            # Somebody may have become protected since a stopped run made its decisions.
+            protected = rules.protected_employees(salaries, protected_above)
+            allowed = decisions.filter(F.isnull("refused")).select("employee_id").distinct()
+            targets = allowed.join(protected, "employee_id", "anti")
+            return lookup(salaries, targets, ["employee_id"], "anti")
+
+        named = decisions.filter(F.isnotnull("protected_rows")).drop("change_id", "refused")
+        workspace.stored("refused_delete_batches").write_once(label, named.distinct)
+        workspace.revise(EMPLOYEE_SALARY, label, delete)
+
+    feed = workspace.source(SALARY_CHANGES).filter(rules.is_delete())
+    deletes = feed.select("change_id", "batch_id", "employee_id")
+    process_feed(workspace, "delete_journal", deletes, "change_id", decide, carry_out)
+    return workspace.current(EMPLOYEE_SALARY)

@@ -9,6 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from crewledger.operators.joins import KeyedTable
+from crewledger.sources.scratch import materialize
 from crewledger.sources.workspace import Workspace
 
 
@@ -24,15 +26,15 @@ def process_feed(
 
     ``decide`` gets rows that may repeat and gives one row per ``key``. ``carry_out`` gets a label
     and the decisions, and must skip what it has already stored under that label: it is first
-    called for the previous run, which may have been stopped half way.
+    called for the previous run, which may have been stopped half way. A later run that finds
+    nothing new stores nothing.
     """
     journal = workspace.stored(journal_name)
-    for previous in journal.labels()[-1:]:
-        carry_out(previous, journal.find(previous))
-
-    def new_decisions() -> DataFrame:
-        decided = journal.all_parts()
-        return decide(feed if decided is None else feed.join(decided.select(key), key, "anti"))
-
-    label = workspace.label(journal_name, feed.select(key))
-    carry_out(label, journal.write_once(label, new_decisions))
+    labels = journal.labels()
+    if labels:
+        carry_out(labels[-1], journal.find(labels[-1]))
+        feed = materialize(KeyedTable(journal.all_parts().select(key), [key]).onto(feed, "anti"))
+        if feed.isEmpty():
+            return
+    label = f"{journal_name}-{len(labels) + 1}"
+    carry_out(label, journal.write(label, decide(feed)))

@@ -17,6 +17,8 @@ from crewledger.policy import MAIL_DOMAIN
 from crewledger.sources.tables import EMPLOYEE_DEMOGRAPHICS, EMPLOYEE_INTAKE
 from crewledger.sources.workspace import Workspace
 
+INTAKE_JOURNAL = "intake_journal"
+
 SUBMISSION_RULES = replace(
     DEMOGRAPHICS_RULES,
     max_lengths={**DEMOGRAPHICS_RULES.max_lengths, "email_address": 100},
@@ -109,5 +111,5 @@ def onboard_employees(
         )
 
     feed = workspace.source(EMPLOYEE_INTAKE)
-    process_feed(workspace, "intake_journal", feed, "intake_id", decide, carry_out)
+    process_feed(workspace, INTAKE_JOURNAL, feed, "intake_id", decide, carry_out)
     return workspace.current(EMPLOYEE_DEMOGRAPHICS)

@@ -12,10 +12,7 @@ depends on which. Yet the state can be read off the earlier changes with windows
 That tells which deletes went through. The rows that a change meets are those inserted since.
 """
 
-from datetime import datetime
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import is_true
@@ -23,17 +20,14 @@ from crewledger.operators.comparing import compare_totals
 from crewledger.operators.joins import lookup
 from crewledger.operators.windows import Latest, Total, look_back
 from crewledger.plans.changes import rules
-from crewledger.plans.changes.audit import log_inserts
-from crewledger.plans.changes.journal import process_feed
-from crewledger.policy import PROTECTED_ABOVE, YEAR_END_RUN
+from crewledger.policy import PROTECTED_ABOVE
 from crewledger.sources.scratch import materialize
 from crewledger.sources.tables import EMPLOYEE_SALARY, SALARY_CHANGES
-from crewledger.sources.workspace import Workspace
 
 
 def with_outcomes(changes: DataFrame, salaries: DataFrame, protected_above: int) -> DataFrame:
     """Each distinct change with its ``outcome`` and the number of salary rows it met."""
-    is_valid = rules.is_insert() | rules.is_update() | rules.is_delete()
+    is_valid = rules.is_valid()
     valid = changes.filter(is_valid)
 
     # An employee's stored rows act as one insert, whose null change id sorts before all others.
@@ -102,16 +96,6 @@ def apply_outcomes(salaries: DataFrame, outcomes: DataFrame) -> DataFrame:
     return updated.filter(survives).select(*salaries.columns)
 
 
-def _reason_not_applied() -> Column:
-    return (
-        F.when(F.col("outcome") == "refused", "salary:protected")
-        .when(~is_true(F.col("op").isin("insert", "update", "delete")), "op:unknown")
-        .when(F.isnull("employee_id"), "employee_id:required")
-        .when(F.isnull("first_name"), "first_name:required")
-        .otherwise("last_name:required")
-    )
-
-
 def salary_change_outcomes(
     spark: SparkSession, input_dir: str, *, protected_above: int = PROTECTED_ABOVE
 ) -> DataFrame:
@@ -130,40 +114,3 @@ def salary_change_impact(
     outcomes = with_outcomes(SALARY_CHANGES.read(spark, input_dir), salaries, protected_above)
     tables = {"before": salaries, "after": apply_outcomes(salaries, materialize(outcomes))}
     return compare_totals(tables, ["dept_id"], count="posts", sums={"payroll": "salary"})
-
-
-def apply_salary_changes(
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None = None,
-    *,
-    as_of: datetime = YEAR_END_RUN,
-    protected_above: int = PROTECTED_ABOVE,
-) -> DataFrame:
-    """Merge the feed into the salary table under the audit, update-guard and delete-guard rules.
-
-    Outcomes are first appended to ``salary_change_journal``. From there come the next version of
-    ``employee_salary``, the new entries of ``employee_log`` and ``rejected_salary_changes``. A
-    change that the journal has is never applied again, and one that misses a run is applied in
-    the next, on top of what that run did.
-    """
-    workspace = Workspace(spark, input_dir, output_dir)
-
-    def decide(changes: DataFrame) -> DataFrame:
-        return with_outcomes(changes, workspace.current(EMPLOYEE_SALARY), protected_above)
-
-    def carry_out(label: str, outcomes: DataFrame) -> None:
-        merge = partial(apply_outcomes, outcomes=outcomes)
-        inserted = outcomes.filter("outcome = 'inserted'")
-        not_applied = outcomes.filter("outcome IN ('rejected', 'refused')")
-        explained = not_applied.withColumn("reason", _reason_not_applied())
-        quarantine = workspace.stored("rejected_salary_changes")
-        workspace.together(
-            lambda: workspace.revise(EMPLOYEE_SALARY, label, merge),
-            lambda: log_inserts(workspace, inserted, label, as_of),
-            lambda: quarantine.write_once(label, lambda: explained),
-        )
-
-    feed = workspace.source(SALARY_CHANGES)
-    process_feed(workspace, "salary_change_journal", feed, "change_id", decide, carry_out)
-    return workspace.current(EMPLOYEE_SALARY)

@@ -26,6 +26,11 @@ def is_delete() -> Column:
     return _is_op("delete")
 
 
+def is_valid() -> Column:
+    """Whether a change is any of the three; all others are rejected."""
+    return is_insert() | is_update() | is_delete()
+
+
 def passes_update_guard(salary: ColumnOrName = "salary") -> Column:
     """Whether a new salary may replace the old one. Null may; zero and less may not."""
     return ~is_true(as_column(salary) <= 0)

@@ -1,13 +1,16 @@
 """Merging a new delivery of reports into the archive, and previewing what that would replace."""
 
 import logging
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewledger.functions.columns import all_known
 from crewledger.operators.comparing import compare_totals
 from crewledger.operators.grouping import with_match_digest
 from crewledger.operators.joins import lookup
+from crewledger.plans.changes.journal import process_feed
 from crewledger.plans.layoffs import cleaning
 from crewledger.plans.layoffs.cleaning import LABEL_RULES, LabelRules, is_unmeasured
 from crewledger.sources.figures import figures_table
@@ -41,11 +44,27 @@ def restated_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     return compared.filter("reports_before > 0 AND reports_after > 0")
 
 
-def merge_into_archive(workspace: Workspace, staged: DataFrame) -> DataFrame:
-    """Store the archive's next version with the staged reports, and record what that changed."""
+def merge_into_archive(workspace: Workspace, raw: DataFrame, label_rules: LabelRules) -> DataFrame:
+    """Clean and merge those raw reports that no earlier delivery had, and return the archive."""
+    # A missing or wrong archive should stop the job before the costly cleaning.
+    workspace.current(LAYOFF_ARCHIVE)
+    keyed, halves = with_match_digest(raw, LAYOFFS.columns)
+    feed = keyed.withColumn("report_id", F.struct(*halves)).drop(*halves)
+    stage = partial(cleaning.stage, label_rules=label_rules, alike_in=["report_id"])
+    merge = partial(_merge, workspace)
+    process_feed(workspace, "delivery_journal", feed, "report_id", stage, merge)
+    return workspace.current(LAYOFF_ARCHIVE)
+
+
+def _merge(workspace: Workspace, label: str, staged: DataFrame) -> None:
     # Backfilling changes no identity, so it is left to the one pass that writes the archive.
     delivery = staged.filter(~is_unmeasured())
-    label = workspace.label("delivery", delivery)
+
+    @cache
+    def restated_months() -> set[int]:
+        identified = delivery.filter(all_known(*REPORT_IDENTITY))
+        months = identified.selectExpr(LAYOFF_ARCHIVE.partition_by).distinct()
+        return {month for (month,) in months.collect()}
 
     def merge(archive: DataFrame) -> DataFrame:
         kept, added = workspace.together(
@@ -53,7 +72,11 @@ def merge_into_archive(workspace: Workspace, staged: DataFrame) -> DataFrame:
         )
         return kept.unionByName(added)
 
-    merged = workspace.revise(LAYOFF_ARCHIVE, label, merge)
+    unreadable = cleaning.unreadable_dates(staged).drop("report_id")
+    workspace.stored("layoffs_unreadable_dates").write_once(label, lambda: unreadable)
+    merged = workspace.revise(
+        LAYOFF_ARCHIVE, label, merge, touches=lambda month: month in restated_months()
+    )
 
     def count_rows() -> DataFrame:
         added = delivery.count()
@@ -64,7 +87,6 @@ def merge_into_archive(workspace: Workspace, staged: DataFrame) -> DataFrame:
         return figures_table(workspace.spark, [counts])
 
     workspace.stored("layoff_archive_merges").write_once(label, count_rows)
-    return merged
 
 
 def upsert_layoff_archive(
@@ -76,13 +98,10 @@ def upsert_layoff_archive(
 ) -> DataFrame:
     """Clean the raw reports and merge them into the archive, replacing the reports they restate.
 
-    Stores the next version of ``layoff_archive``, and the kept, replaced and added counts in
-    ``layoff_archive_merges``. A delivery is known by its content and merged only once, since
-    reports without a full identity would otherwise be added again. For the same reason the raw
-    table should hold only the new delivery.
+    A report is known by its raw values and merged only once, however often it is delivered and
+    whatever the label rules: new ones are first appended to ``delivery_journal``. Only the months
+    that they fall in are rewritten in ``layoff_archive``, and the kept, replaced and added counts
+    go to ``layoff_archive_merges``.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    # A wrong archive schema should stop the job before the costly cleaning.
-    workspace.current(LAYOFF_ARCHIVE)
-    staged = cleaning.Cleaning.of_input(workspace, label_rules).store_staged()
-    return merge_into_archive(workspace, staged)
+    return merge_into_archive(workspace, workspace.source(LAYOFFS), label_rules)

@@ -4,7 +4,7 @@ The order shows in the result. Reports that only become equal by being standardi
 a report that is pruned in the end can still lend its industry to others.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -50,13 +50,20 @@ def standardize(raw: DataFrame, label_rules: LabelRules = LABEL_RULES) -> DataFr
     )
 
 
-def stage(raw: DataFrame, label_rules: LabelRules = LABEL_RULES) -> DataFrame:
+def stage(
+    raw: DataFrame, label_rules: LabelRules = LABEL_RULES, alike_in: Sequence[str] = LAYOFFS.columns
+) -> DataFrame:
     """Deduplicated, standardised reports. ``date_text`` keeps a date that could not be read."""
-    distinct = deduplicate(raw, LAYOFFS.columns).drop("copies")
+    distinct = deduplicate(raw, alike_in).drop("copies")
     standard = standardize(distinct.withColumn("date_text", F.col("date")), label_rules)
     return standard.withColumn("date_text", F.when(F.isnull("date"), F.col("date_text")))
 
 
+def unreadable_dates(staged: DataFrame) -> DataFrame:
+    """The staged reports whose date was lost, with its text."""
+    return staged.filter(F.isnotnull("date_text")).drop("date")
+
+
 def finish(staged: DataFrame) -> DataFrame:
     """Backfill the industries of staged reports, then drop the reports that measure nothing."""
     filled = backfill_from_group(staged, "company", "industry")
@@ -82,8 +89,7 @@ class Cleaning:
     def store_staged(self) -> DataFrame:
         """Store ``layoffs_staging``, and from it ``layoffs_unreadable_dates``."""
         staged = self._store("layoffs_staging", lambda: stage(self.raw, self.label_rules))
-        unreadable = staged.filter(F.isnotnull("date_text")).drop("date")
-        self._store("layoffs_unreadable_dates", lambda: unreadable)
+        self._store("layoffs_unreadable_dates", lambda: unreadable_dates(staged))
         return staged
 
     def store_cleaned(self) -> DataFrame:

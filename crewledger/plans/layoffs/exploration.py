@@ -3,6 +3,8 @@
 Companies and industries match ignoring case and accents, and a group is shown by its bytewise
 smallest spelling. Where a report puts a group's figure on every row, the figure is aggregated
 first and joined back, so that a large industry is never sorted in one task.
+
+Every report takes a ``table``, by which it can be made from ``layoffs_clean`` instead.
 """
 
 from collections.abc import Sequence
@@ -21,12 +23,12 @@ from crewledger.sources.scratch import materialize
 from crewledger.sources.tables import read_reports
 
 
-def layoff_overview(spark: SparkSession, input_dir: str) -> DataFrame:
+def layoff_overview(spark: SparkSession, input_dir: str, *, table: str | None = None) -> DataFrame:
     """Headline figures: largest layoff, largest percentage, date range and grand total.
 
     The percentage is stored as text and compared as text, so '9' is greater than '10'.
     """
-    return read_reports(spark, input_dir).agg(
+    return read_reports(spark, input_dir, table).agg(
         F.max("total_laid_off").alias("max_total_laid_off"),
         F.max("percentage_laid_off").alias("max_percentage"),
         F.min("date").alias("first_date"),
@@ -35,22 +37,22 @@ def layoff_overview(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def full_shutdowns(spark: SparkSession, input_dir: str) -> DataFrame:
+def full_shutdowns(spark: SparkSession, input_dir: str, *, table: str | None = None) -> DataFrame:
     """List the reports in which a company laid off its whole staff."""
-    return read_reports(spark, input_dir).filter(reads_as_one("percentage_laid_off"))
+    return read_reports(spark, input_dir, table).filter(reads_as_one("percentage_laid_off"))
 
 
-def company_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+def company_totals(spark: SparkSession, input_dir: str, *, table: str | None = None) -> DataFrame:
     """Total layoffs per company, largest first."""
-    archive = read_reports(spark, input_dir)
+    archive = read_reports(spark, input_dir, table)
     totals = summarize(archive, ["company"], sums={"sum_of_layoffs": "total_laid_off"})
     # Without the second sort key, all companies with the same total would go to one task.
     return totals.select("company", "sum_of_layoffs").orderBy(F.desc("sum_of_layoffs"), "company")
 
 
-def yearly_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+def yearly_totals(spark: SparkSession, input_dir: str, *, table: str | None = None) -> DataFrame:
     """Total layoffs per calendar year, worst year first. Undated reports have a null year."""
-    years = read_reports(spark, input_dir).groupBy(F.year("date").alias("year"))
+    years = read_reports(spark, input_dir, table).groupBy(F.year("date").alias("year"))
     totals = years.agg(F.sum("total_laid_off").alias("sum_of_layoffs"))
     return totals.orderBy(F.desc("sum_of_layoffs"))
 
@@ -60,9 +62,10 @@ def layoff_breakdown(
     input_dir: str,
     *,
     dimensions: Sequence[str] = ("industry", "country", "stage"),
+    table: str | None = None,
 ) -> DataFrame:
     """Reports, total layoffs and the largest layoff per industry, country and funding stage."""
-    archive = read_reports(spark, input_dir)
+    archive = read_reports(spark, input_dir, table)
     return summarize(
         archive.unpivot("total_laid_off", list(dimensions), "dimension", "label"),
         ["dimension", "label"],
@@ -89,23 +92,27 @@ def running_months(reports: DataFrame) -> DataFrame:
     return with_running_total(monthly_totals(reports)).drop("reports")
 
 
-def monthly_layoffs(spark: SparkSession, input_dir: str) -> DataFrame:
+def monthly_layoffs(spark: SparkSession, input_dir: str, *, table: str | None = None) -> DataFrame:
     """Reports and layoffs per month, in order. Months without a report are not filled in."""
-    return monthly_totals(read_reports(spark, input_dir)).orderBy("month")
+    return monthly_totals(read_reports(spark, input_dir, table)).orderBy("month")
 
 
-def monthly_running_layoffs(spark: SparkSession, input_dir: str) -> DataFrame:
+def monthly_running_layoffs(
+    spark: SparkSession, input_dir: str, *, table: str | None = None
+) -> DataFrame:
     """Layoffs per month, with the cumulative total since the first month."""
-    return running_months(read_reports(spark, input_dir)).orderBy("month")
+    return running_months(read_reports(spark, input_dir, table)).orderBy("month")
 
 
-def industry_running_total(spark: SparkSession, input_dir: str) -> DataFrame:
+def industry_running_total(
+    spark: SparkSession, input_dir: str, *, table: str | None = None
+) -> DataFrame:
     """Show each report beside its industry's cumulative layoffs up to that date.
 
     Reports of one date share a total, and undated reports come before all others.
     """
     columns = ["company", "industry", "date", "total_laid_off"]
-    reports = read_reports(spark, input_dir).select(*columns)
+    reports = read_reports(spark, input_dir, table).select(*columns)
     days = summarize(reports, ["industry", "date"], sums={"day_total": "total_laid_off"})
     so_far = F.sum("day_total").over(Window.partitionBy("industry_key").orderBy("date"))
     totals = days.select("industry_key", "date", so_far.alias("industry_running_total"))
@@ -122,20 +129,26 @@ def _industry_shares(archive: DataFrame) -> DataFrame:
     return beside.drop("industry_key").withColumn("percentage", share)
 
 
-def industry_share_all(spark: SparkSession, input_dir: str) -> DataFrame:
+def industry_share_all(
+    spark: SparkSession, input_dir: str, *, table: str | None = None
+) -> DataFrame:
     """Each report's percentage of its industry's layoffs; unknown industries form one group."""
-    return _industry_shares(read_reports(spark, input_dir))
+    return _industry_shares(read_reports(spark, input_dir, table))
 
 
-def industry_share_known(spark: SparkSession, input_dir: str) -> DataFrame:
+def industry_share_known(
+    spark: SparkSession, input_dir: str, *, table: str | None = None
+) -> DataFrame:
     """Each report's percentage of its industry's layoffs, where industry and count are known."""
-    archive = read_reports(spark, input_dir)
+    archive = read_reports(spark, input_dir, table)
     return _industry_shares(archive.filter(all_known("industry", "total_laid_off")))
 
 
-def company_year_rank(spark: SparkSession, input_dir: str) -> DataFrame:
+def company_year_rank(
+    spark: SparkSession, input_dir: str, *, table: str | None = None
+) -> DataFrame:
     """Rank all companies by their total layoffs within each year, without gaps after ties."""
-    reports = read_reports(spark, input_dir).withColumn("year", F.year("date"))
+    reports = read_reports(spark, input_dir, table).withColumn("year", F.year("date"))
     totals = summarize(reports, ["company", "year"], sums={"sum_layoff": "total_laid_off"})
     stored = materialize(totals.select("company", "year", "sum_layoff"))
     return with_dense_rank(stored, ["year"], "sum_layoff", "year_rank")

@@ -82,7 +82,7 @@ def company_lookup(
     spark: SparkSession, input_dir: str, *, name: str = "quelmarith works"
 ) -> DataFrame:
     """Fetch the raw reports of one company, however its name was cased or accented."""
-    return LAYOFFS.read(spark, input_dir).filter(fold("company") == fold(F.lit(name)))
+    return LAYOFFS.read(spark, input_dir).filter(alphabetical("company") == name)
 
 
 def unmeasured_layoffs(spark: SparkSession, input_dir: str) -> DataFrame:

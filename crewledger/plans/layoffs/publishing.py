@@ -1,53 +1,80 @@
 """Jobs that store layoff reports for others to read."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewledger.plans.layoffs import exploration
 from crewledger.plans.layoffs.archive import merge_into_archive
 from crewledger.plans.layoffs.cleaning import LABEL_RULES, Cleaning, LabelRules
 from crewledger.plans.layoffs.importing import import_layoff_files
-from crewledger.sources.figures import figures_table
-from crewledger.sources.tables import LAYOFF_ARCHIVE, LAYOFF_LINES, LAYOFFS, reporting_table
+from crewledger.sources.tables import LAYOFF_ARCHIVE, LAYOFFS, LAYOFFS_CLEAN, Table, reporting_table
 from crewledger.sources.workspace import Workspace
 
-PUBLISHED_REPORTS = (
-    exploration.layoff_overview,
-    exploration.full_shutdowns,
-    exploration.company_totals,
-    exploration.yearly_totals,
-    exploration.monthly_running_layoffs,
-    exploration.industry_running_total,
-    exploration.industry_share_all,
-    exploration.industry_share_known,
-    exploration.company_year_rank,
-)
-
-
-def _publish(workspace: Workspace, archive_dir: str, label: str) -> DataFrame:
-    def store(report: Callable[[SparkSession, str], DataFrame]) -> dict:
+# Each standing report, with the column whose sum is its control total.
+PUBLISHED_REPORTS = {
+    exploration.layoff_overview: "grand_total",
+    exploration.full_shutdowns: "total_laid_off",
+    exploration.company_totals: "sum_of_layoffs",
+    exploration.yearly_totals: "sum_of_layoffs",
+    exploration.monthly_running_layoffs: "rol_total",
+    exploration.industry_running_total: "industry_running_total",
+    exploration.industry_share_all: "sum_layoff",
+    exploration.industry_share_known: "sum_layoff",
+    exploration.company_year_rank: "year_rank",
+}
+
+
+def _publish(workspace: Workspace, location: str, table: Table, label: str) -> DataFrame:
+    """Store the reports over a table, and list each with its rows and its control total."""
+
+    def store(report: Callable[..., DataFrame], controlled: str) -> DataFrame:
         folder = workspace.stored(f"reports/{report.__name__}")
-        stored = folder.refresh(label, lambda: report(workspace.spark, archive_dir))
-        return {"report": report.__name__, "row_count": stored.count()}
+        stored = folder.refresh(label, lambda: report(workspace.spark, location, table=table.name))
+        return stored.agg(
+            F.lit(report.__name__).alias("report"),
+            F.count("*").alias("row_count"),
+            F.sum(F.col(controlled).cast("decimal(38,0)")).alias("control_total"),
+        )
 
-    published = workspace.together(*[partial(store, report) for report in PUBLISHED_REPORTS])
-    return figures_table(workspace.spark, published)
+    published = workspace.together(*[partial(store, *item) for item in PUBLISHED_REPORTS.items()])
+    return reduce(DataFrame.union, published)
 
 
 def publish_layoff_reports(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, table: str | None = None
 ) -> DataFrame:
     """Store the nine standing reports over the archive, and list them with their row counts.
 
     Each goes to ``reports/<name>``. A restart on the same archive writes only the missing ones.
+    With ``table`` they are made from ``layoffs_clean`` instead.
     """
     workspace = Workspace(spark, input_dir, output_dir)
-    table = reporting_table(spark, input_dir)
+    reported = reporting_table(spark, input_dir, table)
     # A wrong schema should stop the job before any report is written.
-    workspace.source(table)
-    return _publish(workspace, input_dir, workspace.label("publish", table))
+    workspace.source(reported)
+    label = workspace.label("publish", reported)
+    return _publish(workspace, input_dir, reported, label).drop("control_total")
+
+
+def explore_cleaned_layoffs(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    label_rules: LabelRules = LABEL_RULES,
+) -> DataFrame:
+    """Clean the raw reports, and publish the nine reports from that table, archive or not.
+
+    Lists each report with its rows and a ``control_total`` by which readers can check their copy.
+    Those of the overview, the company totals and the yearly totals agree.
+    """
+    workspace = Workspace(spark, input_dir, output_dir)
+    cleaning = Cleaning.of_input(workspace, label_rules)
+    cleaning.store_cleaned()
+    return _publish(workspace, workspace.output_dir, LAYOFFS_CLEAN, cleaning.label)
 
 
 def clean_and_explore_layoffs(
@@ -78,14 +105,14 @@ def ingest_layoff_delivery(
 ) -> DataFrame:
     """Take delivered lines all the way: import, clean, merge into the archive, and publish.
 
-    This is the job to schedule for each delivery. A restart goes on after the last finished step.
+    This is the job to schedule for each delivery. A restart goes on after the last finished step,
+    and lines that were merged before may stay in the input.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     # A missing or wrong archive should stop the job before anything is written.
     workspace.current(LAYOFF_ARCHIVE)
     import_layoff_files(spark, input_dir, workspace.output_dir)
-    label = workspace.label("clean", LAYOFF_LINES, settings=label_rules)
-    cleaning = Cleaning(workspace, label, workspace.current(LAYOFFS), label_rules)
-    merge_into_archive(workspace, cleaning.store_staged())
+    merge_into_archive(workspace, workspace.current(LAYOFFS), label_rules)
     archive_version = workspace.stored(LAYOFF_ARCHIVE.name).labels()[-1]
-    return _publish(workspace, workspace.output_dir, archive_version)
+    listed = _publish(workspace, workspace.output_dir, LAYOFF_ARCHIVE, archive_version)
+    return listed.drop("control_total")

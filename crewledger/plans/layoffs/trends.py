@@ -20,20 +20,23 @@ from crewledger.sources.tables import read_reports
 _SKETCH_BITS = 14
 
 
-def _reports_with(spark: SparkSession, input_dir: str, columns: Sequence[str]) -> DataFrame:
+def _reports_with(reports: DataFrame, columns: Sequence[str]) -> DataFrame:
     """These columns of the archived reports that have a value in all of them."""
-    return read_reports(spark, input_dir).select(*columns).filter(all_known(*columns))
+    return reports.select(*columns).filter(all_known(*columns))
 
 
-def _industry_months(spark: SparkSession, input_dir: str) -> DataFrame:
-    reports = _reports_with(spark, input_dir, ["industry", "date", "total_laid_off"])
+def _industry_months(reports: DataFrame) -> DataFrame:
+    reports = _reports_with(reports, ["industry", "date", "total_laid_off"])
     numbered = reports.withColumn("month", month_number("date"))
     return summarize(numbered, ["industry", "month"], sums={"tot_off": "total_laid_off"})
 
 
-def industry_year_leaders(spark: SparkSession, input_dir: str, *, ranks: int = 3) -> DataFrame:
+def industry_year_leaders(
+    spark: SparkSession, input_dir: str, *, ranks: int = 3, table: str | None = None
+) -> DataFrame:
     """The companies with the largest totals in each industry and year, ties and shares included."""
-    reports = _reports_with(spark, input_dir, ["company", "industry", "date", "total_laid_off"])
+    archive = read_reports(spark, input_dir, table)
+    reports = _reports_with(archive, ["company", "industry", "date", "total_laid_off"])
     yearly = reports.withColumn("year", F.year("date"))
     keys = ["industry", "year", "company"]
     totals = summarize(yearly, keys, sums={"sum_layoff": "total_laid_off"})
@@ -57,9 +60,11 @@ def industry_year_leaders(spark: SparkSession, input_dir: str, *, ranks: int = 3
     )
 
 
-def company_concentration(spark: SparkSession, input_dir: str) -> DataFrame:
+def company_concentration(
+    spark: SparkSession, input_dir: str, *, table: str | None = None
+) -> DataFrame:
     """How concentrated layoffs are: each company's rank and the cumulative share down to it."""
-    reports = _reports_with(spark, input_dir, ["company", "total_laid_off"])
+    reports = _reports_with(read_reports(spark, input_dir, table), ["company", "total_laid_off"])
     totals = summarize(reports, ["company"], sums={"sum_of_layoffs": "total_laid_off"})
     companies = materialize(totals.drop("company_key"))
     overall = companies.agg(F.sum("sum_of_layoffs")).scalar()
@@ -73,12 +78,14 @@ def company_concentration(spark: SparkSession, input_dir: str) -> DataFrame:
     return lookup(companies, shares, ["sum_of_layoffs"])
 
 
-def industry_rolling_months(spark: SparkSession, input_dir: str) -> DataFrame:
+def industry_rolling_months(
+    spark: SparkSession, input_dir: str, *, table: str | None = None
+) -> DataFrame:
     """Monthly layoffs per industry, with the last three calendar months and the year to date."""
     industry = Window.partitionBy("industry_key")
     three_months = industry.orderBy("month").rangeBetween(-2, 0)
     year = Window.partitionBy("industry_key", F.floor(F.col("month") / 12)).orderBy("month")
-    totals = _industry_months(spark, input_dir).select(
+    totals = _industry_months(read_reports(spark, input_dir, table)).select(
         F.min("industry").over(industry).alias("industry"),
         "month",
         "tot_off",
@@ -88,9 +95,12 @@ def industry_rolling_months(spark: SparkSession, input_dir: str) -> DataFrame:
     return totals.withColumn("month", month_label("month"))
 
 
-def industry_year_change(spark: SparkSession, input_dir: str) -> DataFrame:
+def industry_year_change(
+    spark: SparkSession, input_dir: str, *, table: str | None = None
+) -> DataFrame:
     """Each industry's yearly layoffs beside those of the calendar year before, if it had any."""
-    reports = _reports_with(spark, input_dir, ["industry", "date", "total_laid_off"])
+    archive = read_reports(spark, input_dir, table)
+    reports = _reports_with(archive, ["industry", "date", "total_laid_off"])
     yearly = reports.withColumn("year", F.year("date"))
     years = summarize(yearly, ["industry", "year"], sums={"sum_layoff": "total_laid_off"})
     industry = Window.partitionBy("industry_key")
@@ -105,13 +115,15 @@ def industry_year_change(spark: SparkSession, input_dir: str) -> DataFrame:
     return compared.withColumn("change_percentage", total_percentage(change, "year_before"))
 
 
-def industry_layoff_trend(spark: SparkSession, input_dir: str) -> DataFrame:
+def industry_layoff_trend(
+    spark: SparkSession, input_dir: str, *, table: str | None = None
+) -> DataFrame:
     """Fit a least-squares line to each industry's monthly layoffs and project the next month.
 
     All industries share the archive's span of months. A month without layoffs is a 0, which adds
     nothing to the two sums that the line follows from, so it needs no row.
     """
-    monthly = materialize(_industry_months(spark, input_dir))
+    monthly = materialize(_industry_months(read_reports(spark, input_dir, table)))
     first = F.min("month")
     span = monthly.agg(F.struct(first.alias("first"), (F.max("month") - first + 1).alias("months")))
     numbered = monthly.withColumn("span", span.scalar()).select("*", "span.*")
@@ -135,10 +147,12 @@ def industry_layoff_trend(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def repeated_announcements(spark: SparkSession, input_dir: str, *, max_days: int = 7) -> DataFrame:
+def repeated_announcements(
+    spark: SparkSession, input_dir: str, *, max_days: int = 7, table: str | None = None
+) -> DataFrame:
     """Find layoffs that were reported again within days, and how much they inflate the totals."""
     identity = ["company", "location", "total_laid_off"]
-    reports = _reports_with(spark, input_dir, [*identity, "date"])
+    reports = _reports_with(read_reports(spark, input_dir, table), [*identity, "date"])
     keyed, keys = with_match_digest(reports, identity)
     shown = [F.min(name).alias(name) for name in identity]
     days = keyed.groupBy(*keys, "date").agg(*shown, F.count("*").alias("reports"))
@@ -155,9 +169,11 @@ def repeated_announcements(spark: SparkSession, input_dir: str, *, max_days: int
     )
 
 
-def company_layoff_waves(spark: SparkSession, input_dir: str, *, max_days: int = 90) -> DataFrame:
+def company_layoff_waves(
+    spark: SparkSession, input_dir: str, *, max_days: int = 90, table: str | None = None
+) -> DataFrame:
     """The companies that laid people off in several waves, which a long quiet spell separates."""
-    archive = read_reports(spark, input_dir).filter(all_known("company", "date"))
+    archive = read_reports(spark, input_dir, table).filter(all_known("company", "date"))
     reports, keys = with_match_digest(archive, ["company"])
     totals = [F.min("company").alias("company"), F.sum("total_laid_off").alias("total_laid_off")]
     day = F.unix_date("date")
@@ -174,12 +190,14 @@ def company_layoff_waves(spark: SparkSession, input_dir: str, *, max_days: int =
     return companies.filter("waves > 1").drop(*keys)
 
 
-def approx_distinct_companies(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_distinct_companies(
+    spark: SparkSession, input_dir: str, *, table: str | None = None
+) -> DataFrame:
     """Estimate how many companies reported in each industry, per year and (year null) overall.
 
     The yearly HyperLogLog sketches are merged for the overall rows, so the table is read once.
     """
-    reports = _reports_with(spark, input_dir, ["company", "industry", "date"])
+    reports = _reports_with(read_reports(spark, input_dir, table), ["company", "industry", "date"])
     sketches = reports.groupBy("industry", F.year("date").alias("year")).agg(
         F.count("*").alias("reports"),
         F.hll_sketch_agg(F.xxhash64(fold("company")), _SKETCH_BITS).alias("sketch"),

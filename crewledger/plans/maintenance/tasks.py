@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crewledger import policy
 from crewledger.functions.dates import as_utc
 from crewledger.plans.maintenance.raises import raised
+from crewledger.sources.stored import Touches
 from crewledger.sources.tables import ACTIVE_SESSIONS, EMPLOYEE_SALARY, SYSTEM_STATUS, Table
 from crewledger.sources.workspace import Workspace
 
@@ -26,6 +27,7 @@ class Task:
     change: Callable[[DataFrame], DataFrame]
     affects: Column
     is_due: bool = True
+    touches: Touches = staticmethod(lambda _: True)
 
     def table_before(self, workspace: Workspace) -> DataFrame:
         """The table as the task finds it, or found it."""
@@ -35,7 +37,7 @@ class Task:
         """The table after the task. It is stored if the task is due and has not been done."""
         if not self.is_due:
             return self.table_before(workspace)
-        return workspace.revise(self.table, self.label, self.change)
+        return workspace.revise(self.table, self.label, self.change, self.touches)
 
 
 def _stamp(time: datetime) -> str:
@@ -55,19 +57,28 @@ def raise_task(department: int, factor: Decimal, year: int) -> Task:
     )
 
 
-def purge_task(as_of: datetime, retention_days: int) -> Task:
+def purge_task(label: str, as_of: datetime, retention_days: int) -> Task:
     """Remove the session rows that are older than the retention. Rows without a time stay."""
     cutoff = as_utc(as_of) - timedelta(days=retention_days)
     time = F.col("last_activity")
     return Task(
         name="purge",
-        label=f"purge-{_stamp(cutoff)}",
+        label=label,
         table=ACTIVE_SESSIONS,
         change=lambda sessions: sessions.filter(time.isNull() | (time >= cutoff)),
         affects=time < cutoff,
+        touches=lambda day: day is not None and timedelta(day).total_seconds() < cutoff.timestamp(),
     )
 
 
+def _purge_of_input(workspace: Workspace, as_of: datetime, retention_days: int) -> Task:
+    """The purge under a label that changes when files arrive, so that a retry takes them in."""
+    label = workspace.as_delivered().label(
+        f"purge-{_stamp(as_of)}", ACTIVE_SESSIONS, settings=retention_days
+    )
+    return purge_task(label, as_of, retention_days)
+
+
 def lock_task(due: datetime, as_of: datetime) -> Task:
     """Lock the fiscal year on every system, from the due time on."""
     is_due = as_utc(as_of) >= as_utc(due)
@@ -106,8 +117,13 @@ def retention_purge(
     as_of: datetime = policy.YEAR_END_RUN,
     retention_days: int = policy.SESSION_RETENTION_DAYS,
 ) -> DataFrame:
-    """Store the next version of ``active_sessions``, without the rows that are past retention."""
-    return purge_task(as_of, retention_days).run(Workspace(spark, input_dir, output_dir))
+    """Store the next version of ``active_sessions``, without the rows that are past retention.
+
+    The table is stored by day. A run adds the files that have arrived, rewrites the day of the
+    cut-off, and leaves the older days out; ``superseded_folders`` lists those for removal.
+    """
+    workspace = Workspace(spark, input_dir, output_dir)
+    return _purge_of_input(workspace, as_of, retention_days).run(workspace)
 
 
 def period_lock(
@@ -164,7 +180,7 @@ def year_end_maintenance(
     workspace = Workspace(spark, input_dir, output_dir)
     tasks = (
         raise_task(policy.RAISE_DEPARTMENT, policy.RAISE_FACTOR, as_utc(as_of).year),
-        purge_task(as_of, policy.SESSION_RETENTION_DAYS),
+        _purge_of_input(workspace, as_of, policy.SESSION_RETENTION_DAYS),
         lock_task(lock_due, as_of),
     )
     records = workspace.together(*[partial(_run_and_record, workspace, task) for task in tasks])

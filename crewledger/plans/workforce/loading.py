@@ -60,10 +60,18 @@ def load_workforce_tables(
     """Store the staff, salary and department tables, keeping only the rows that obey their rules.
 
     Other rows go whole to ``rejected_<table>`` with the rules they break. All three schemas are
-    checked before anything is written, and a rerun replaces the tables.
+    checked before anything is written, and a rerun replaces the tables with the delivered ones.
     """
-    workspace = Workspace(spark, input_dir, output_dir)
+    workspace = Workspace(spark, input_dir, output_dir).as_delivered()
     loads = [
         partial(_load, workspace, table, workspace.source(table), rules) for table, rules in _TABLES
     ]
     return figures_table(spark, workspace.together(*loads))
+
+
+def load_once(workspace: Workspace) -> None:
+    """Load those of the three tables that are not stored yet, and leave the others as they are."""
+    workspace = workspace.as_delivered()
+    for table, rules in _TABLES:
+        if workspace.stored(table.name).version() is None:
+            _load(workspace, table, workspace.source(table), rules)

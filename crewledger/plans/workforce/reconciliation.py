@@ -76,7 +76,11 @@ def stale_ages(
 
 def duplicate_person_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the employee ids that share a name and birth date, each with the group's smallest id."""
-    people = EMPLOYEE_DEMOGRAPHICS.read(spark, input_dir)
+    return same_people(EMPLOYEE_DEMOGRAPHICS.read(spark, input_dir))
+
+
+def same_people(people: DataFrame) -> DataFrame:
+    """The ids of people with several ``records``, each with its ``first_employee_id``."""
     records = people.filter(all_known("first_name", "last_name", "birth_date")).select(
         "employee_id",
         "birth_date",

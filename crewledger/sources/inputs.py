@@ -1,6 +1,7 @@
 """Where input tables come from: a folder of Parquet tables, or a database in Spark's catalog."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -8,34 +9,64 @@ from pyspark.sql import functions as F
 
 from crewledger.sources import files
 from crewledger.sources.schema import Schema
-from crewledger.sources.stored import StoredTable
+from crewledger.sources.stored import StoredTable, Version
 
 CATALOG_PREFIX = "catalog:"
 
 
+class Arrivals(NamedTuple):
+    """The ``rows`` that a stored version lacks, and all input ``files`` with sizes and times."""
+
+    rows: DataFrame
+    files: Mapping[str, str]
+
+
 class Folder:
     """Tables as ``<name>.parquet``, a Parquet file or folder, or as ``<name>`` stored by a job.
 
-    So one job's output folder can be the next one's input. Where both are there, the stored
-    table is the newer one, unless the plain one is fed from outside.
+    So one job's output folder can be the next one's input. Where both are there, the stored table
+    is the newer one. A table that is fed from outside also has the files that arrived since.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, prefer_delivered: bool = False):
         self._spark = spark
         self._path = path
+        self._prefer_delivered = prefer_delivered
+
+    def as_delivered(self) -> "Folder":
+        """This folder with ``<name>.parquet`` in place of what jobs have made of it."""
+        return Folder(self._spark, self._path, prefer_delivered=True)
 
     def has(self, table: Schema) -> bool:
         """Whether the table is there."""
-        return bool(self._paths(table))
+        return self._is_delivered(table) or self._version(table) is not None
 
     def read(self, table: Schema) -> DataFrame:
         """The table with its declared columns and types."""
-        paths = self._located(table)
-        df = self._as_stored(table, paths)
-        types = table.check(df)
-        if df.dtypes == list(types.items()):
-            return df
-        return self._spark.read.schema(_ddl(types)).parquet(*paths).select(*types)
+        version = self._version(table)
+        if version is None:
+            return self._read_delivered(table)
+        stored = version.table.all_parts() if table.append_only else version.read()
+        rows = _as_declared(stored, table)
+        if table.fed_from_outside and self._is_delivered(table):
+            return rows.union(self.arrivals(table, version).rows)
+        return rows
+
+    def arrivals(self, table: Schema, since: Version | None) -> Arrivals:
+        """What has come since a version took in its files. Only the new files are read.
+
+        If one of its files was changed or removed, the rows themselves are compared instead.
+        """
+        if not self._is_delivered(table):
+            return Arrivals(_not_in(self.read(table), since), {})
+        stamp = F.concat_ws("@", "length", F.unix_millis("modificationTime"))
+        present = dict(self._list([self._plain_path(table)]).select("path", stamp).collect())
+        if since is None and self._version(table) is not None:
+            return Arrivals(self.read(table), present)
+        taken = since.taken if since else {}
+        if since is None or (taken and taken.items() <= present.items()):
+            return Arrivals(self._read_delivered(table, sorted(present.keys() - taken)), present)
+        return Arrivals(_not_in(self._read_delivered(table), since), present)
 
     def read_stream(self, table: Schema, options: Mapping[str, str]) -> DataFrame:
         """The files of ``<name>.parquet`` as a stream with the declared schema."""
@@ -56,8 +87,27 @@ class Folder:
 
     def evidence(self, table: Schema) -> DataFrame:
         """Rows that change whenever the table does: its files' names, sizes and times."""
+        version = self._version(table)
+        if version is None:
+            return self._list([self._located(table)])
+        stored = [files.join(version.table.path, folder) for folder in version.folders()]
+        is_fed = table.fed_from_outside and self._is_delivered(table)
+        return self._list(stored + [self._plain_path(table)] * is_fed)
+
+    def _list(self, paths: list[str]) -> DataFrame:
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return reader.load(self._located(table)).drop("content")
+        return reader.load(paths).drop("content")
+
+    def _read_delivered(self, table: Schema, only: list[str] | None = None) -> DataFrame:
+        path = self._located(table)
+        df = self._as_stored(table, [path])
+        types = table.check(df)
+        if only is None and df.dtypes == list(types.items()):
+            return df
+        reader = self._spark.read.schema(_ddl(types))
+        if only and files.is_folder(self._spark, path):
+            reader = reader.option("basePath", path)
+        return reader.parquet(*([path] if only is None else only)).select(*types)
 
     def _as_stored(self, table: Schema, paths: list[str]) -> DataFrame:
         """The files as they are. Folders such as ``day=7`` only count for declared columns."""
@@ -67,18 +117,18 @@ class Folder:
             undeclared -= set(self._spark.read.parquet(*paths, recursiveFileLookup=True).columns)
         return df.drop(*undeclared)
 
-    def _located(self, table: Schema) -> list[str]:
-        paths = self._paths(table)
-        if not paths:
+    def _located(self, table: Schema) -> str:
+        if not self._is_delivered(table):
             raise FileNotFoundError(f"there is no table {table.name} in {self._path}")
-        return paths
+        return self._plain_path(table)
 
-    def _paths(self, table: Schema) -> list[str]:
-        plain = self._plain_path(table)
-        stored = StoredTable(self._spark, files.join(self._path, table.name)).paths()
-        if (table.fed_from_outside or not stored) and files.exists(self._spark, plain):
-            return [plain]
-        return stored if table.append_only else stored[-1:]
+    def _version(self, table: Schema) -> Version | None:
+        if self._prefer_delivered and self._is_delivered(table):
+            return None
+        return StoredTable(self._spark, files.join(self._path, table.name)).version()
+
+    def _is_delivered(self, table: Schema) -> bool:
+        return files.exists(self._spark, self._plain_path(table))
 
     def _plain_path(self, table: Schema) -> str:
         return files.join(self._path, f"{table.name}.parquet")
@@ -91,6 +141,10 @@ class Database:
         self._spark = spark
         self._prefix = f"{name}." if name else ""
 
+    def as_delivered(self) -> "Database":
+        """This database, as no job stores anything in it."""
+        return self
+
     def has(self, table: Schema) -> bool:
         """Whether the table is there."""
         return self._spark.catalog.tableExists(self._prefix + table.name)
@@ -99,6 +153,10 @@ class Database:
         """The table with its declared columns and types."""
         return _as_declared(self._spark.table(self._located(table)), table)
 
+    def arrivals(self, table: Schema, since: Version | None) -> Arrivals:
+        """The rows that a stored version lacks."""
+        return Arrivals(_not_in(self.read(table), since), {})
+
     def read_stream(self, table: Schema, options: Mapping[str, str]) -> DataFrame:
         """The table as a stream, if its format can be read as one."""
         stream = self._spark.readStream.options(**options).table(self._located(table))
@@ -122,12 +180,18 @@ def open_input(spark: SparkSession, location: str) -> Folder | Database:
     return Folder(spark, location)
 
 
+def _not_in(rows: DataFrame, version: Version | None) -> DataFrame:
+    return rows if version is None else rows.exceptAll(version.read())
+
+
 def _ddl(types: Mapping[str, str]) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in types.items())
 
 
 def _as_declared(df: DataFrame, table: Schema) -> DataFrame:
     types = table.check(df)
+    if df.dtypes == list(types.items()):
+        return df
     zoneless = [name for name, kind in df.dtypes if kind == "timestamp_ntz"]
     in_utc = df.withColumns({name: F.concat(name, F.lit("Z")) for name in zoneless})
     return in_utc.select(*[F.col(name).cast(kind) for name, kind in types.items()])

@@ -22,7 +22,8 @@ class Schema:
     """A table's name and column types.
 
     ``added_types`` are columns that a job adds later. ``append_only`` marks a log, and
-    ``fed_from_outside`` a table to which other systems keep adding rows.
+    ``fed_from_outside`` a table to which other systems keep adding rows. Jobs store a table
+    that has a ``partition_by``, an SQL expression for a whole number, in those partitions.
     """
 
     name: str
@@ -30,6 +31,7 @@ class Schema:
     added_types: Mapping[str, str] = field(default_factory=dict)
     append_only: bool = False
     fed_from_outside: bool = False
+    partition_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -3,27 +3,91 @@
 Each write goes to a new folder, ``<table>/<number>-<label>``, and counts only once Spark has put
 its ``_SUCCESS`` marker there. The label names the piece of work, such as ``raise-1-2027``, which
 is how a restarted job knows what is already done. A table has one writer at a time.
+
+A partitioned write holds only the partitions that changed, as ``part=<number>`` folders, and names
+the earlier folders that still belong to the table in ``_layout.json``.
 """
 
+import json
 import logging
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from crewledger.sources import files
 
 log = logging.getLogger(__name__)
 
+# A part of a log whose label starts like this holds everything up to then.
+OPENING = "opening"
+
+Touches = Callable[[int | None], bool]
+
 _FOLDER_NAME = re.compile(r"(?P<number>[0-9]+)-(?P<label>[A-Za-z0-9_.-]+)")
 _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_LAYOUT_FILE = "_layout.json"
+_PART = "part"
+
+
+class Layout(NamedTuple):
+    """How to partition a write, the earlier folders that it keeps, and the input files it has."""
 
+    partition: Column
+    kept: Sequence[str]
+    taken: Mapping[str, str]
 
-class _Write(NamedTuple):
+
+@dataclass(frozen=True)
+class Version:
+    """One write to a stored table."""
+
+    table: "StoredTable"
+    name: str
     number: int
     label: str
-    path: str
+
+    @property
+    def path(self) -> str:
+        """The folder that was written."""
+        return files.join(self.table.path, self.name)
+
+    @property
+    def taken(self) -> Mapping[str, str]:
+        """The input files whose rows this version has taken in, each with its size and time."""
+        return self._layout.get("taken", {})
+
+    def folders(self) -> list[str]:
+        """All folders with rows of this version, relative to the table."""
+        if not self._layout:
+            return [self.name]
+        names = files.list_names(self.table.spark, self.path)
+        own = [f"{self.name}/{name}" for name in names if name.startswith(f"{_PART}=")]
+        return [*self._layout["kept"], *own]
+
+    def read(self) -> DataFrame:
+        """All rows of this version."""
+        return self.split(lambda _: True)[0]
+
+    def split(self, touches: Touches) -> tuple[DataFrame, list[str]]:
+        """The rows of the touched partitions, or all if there are none, and the other folders."""
+        reader = self.table.spark.read
+        if not self._layout:
+            return reader.parquet(self.path), []
+        touched, others = [], []
+        for folder in self.folders():
+            number = re.search("=(-?[0-9]+)$", folder)
+            (touched if touches(number and int(number[1])) else others).append(folder)
+        paths = [files.join(self.table.path, folder) for folder in touched]
+        return reader.schema(self._layout["schema"]).parquet(*paths), others
+
+    @cached_property
+    def _layout(self) -> dict:
+        spark, path = self.table.spark, files.join(self.path, _LAYOUT_FILE)
+        return json.loads(files.read_bytes(spark, path)) if files.exists(spark, path) else {}
 
 
 class StoredTable:
@@ -33,70 +97,93 @@ class StoredTable:
         self.spark = spark
         self.path = path
 
+    def versions(self) -> list[Version]:
+        """The finished writes, oldest first."""
+        return list(self._finished())[::-1]
+
     def labels(self) -> list[str]:
         """The labels of the finished writes, oldest first."""
-        return [write.label for write in self._finished()][::-1]
+        return [write.label for write in self.versions()]
 
     def paths(self) -> list[str]:
         """The folders of the finished writes, oldest first."""
-        return [write.path for write in self._finished()][::-1]
+        return [write.path for write in self.versions()]
+
+    def version(self, before: str | None = None) -> Version | None:
+        """The newest finished version, or the one that the write labelled ``before`` replaced."""
+        return next(self._earlier(before), None)
 
     def find(self, label: str) -> DataFrame | None:
         """The finished write with this label, if there is one."""
-        return self._read(next(self._finished(label), None))
+        write = next(self._finished(label), None)
+        return write and write.read()
 
     def latest(self, before: str | None = None) -> DataFrame | None:
-        """The newest finished version, or the one that the write labelled ``before`` replaced."""
-        successor = next(self._finished(before), None) if before else None
-        earlier = (w for w in self._finished() if successor is None or w.number < successor.number)
-        return self._read(next(earlier, None))
-
-    def all_parts(self) -> DataFrame | None:
-        """The rows of all finished writes together, for a table that is only appended to."""
-        paths = self.paths()
+        """The rows of ``version``."""
+        write = self.version(before)
+        return write and write.read()
+
+    def all_parts(self, before: str | None = None) -> DataFrame | None:
+        """The rows of a table that is only appended to, or those from ahead of one label."""
+        paths = []
+        for write in self._earlier(before):
+            paths.insert(0, write.path)
+            if write.label.startswith(OPENING):
+                break
         return self.spark.read.parquet(*paths) if paths else None
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions that the newest one does not use."""
+        versions = self.versions()
+        written = {folder for version in versions for folder in version.folders()}
+        in_use = {folder for version in versions[-1:] for folder in version.folders()}
+        return [files.join(self.path, folder) for folder in sorted(written - in_use)]
+
     def write_once(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Store ``build()`` unless this label was ever finished, and return the stored rows."""
         return self._reuse_or_write(next(self._finished(label), None), label, build)
 
     def refresh(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
         """Store ``build()`` unless the newest version has this label, and return that version."""
-        return self._reuse_or_write(next(self._finished(), None), label, build)
+        return self._reuse_or_write(self.version(), label, build)
 
-    def write(self, label: str, df: DataFrame) -> DataFrame:
-        """Store ``df`` as the newest write, and return the stored rows."""
+    def write(self, label: str, df: DataFrame, layout: Layout | None = None) -> DataFrame:
+        """Store ``df`` as the newest write, and return the rows of that version."""
         number = max((write.number for write in self._started()), default=0) + 1
-        name = f"{number:06d}-{label}"
-        if not _FOLDER_NAME.fullmatch(name):
+        write = Version(self, f"{number:06d}-{label}", number, label)
+        if not _FOLDER_NAME.fullmatch(write.name):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
-        path = files.join(self.path, name)
-        df.write.option(_WRITE_MARKER, "true").parquet(path)
-        log.info("stored %s", path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        if layout is None:
+            writer = df.write
+        else:
+            noted = {"schema": df.schema.toDDL(), "kept": layout.kept, "taken": layout.taken}
+            layout_path = files.join(write.path, _LAYOUT_FILE)
+            files.write_bytes(self.spark, layout_path, json.dumps(noted).encode())
+            parts = df.withColumn(_PART, layout.partition).hint("rebalance", _PART)
+            writer = parts.write.partitionBy(_PART).mode("append")
+        writer.option(_WRITE_MARKER, "true").parquet(write.path)
+        log.info("stored %s", write.path)
+        return write.read() if layout else self.spark.read.schema(df.schema).parquet(write.path)
 
     def _reuse_or_write(
-        self, candidate: _Write | None, label: str, build: Callable[[], DataFrame]
+        self, candidate: Version | None, label: str, build: Callable[[], DataFrame]
     ) -> DataFrame:
         if candidate is None or candidate.label != label:
             return self.write(label, build())
         log.info("reusing %s", candidate.path)
-        return self._read(candidate)
-
-    def _read(self, write: _Write | None) -> DataFrame | None:
-        return None if write is None else self.spark.read.parquet(write.path)
+        return candidate.read()
 
-    def _started(self) -> list[_Write]:
+    def _started(self) -> list[Version]:
         matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.path))
-        return [
-            _Write(int(match["number"]), match["label"], files.join(self.path, match[0]))
-            for match in matches
-            if match
-        ]
+        return [Version(self, m[0], int(m["number"]), m["label"]) for m in matches if m]
 
-    def _finished(self, label: str | None = None) -> Iterator[_Write]:
+    def _finished(self, label: str | None = None) -> Iterator[Version]:
         """The finished writes, newest first. Markers are looked up only as far as needed."""
-        for write in sorted(self._started(), reverse=True):
+        for write in sorted(self._started(), key=lambda write: -write.number):
             marker = files.join(write.path, "_SUCCESS")
             if label in (None, write.label) and files.exists(self.spark, marker):
                 yield write
+
+    def _earlier(self, before: str | None) -> Iterator[Version]:
+        successor = next(self._finished(before), None) if before else None
+        return (w for w in self._finished() if successor is None or w.number < successor.number)

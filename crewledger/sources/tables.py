@@ -1,5 +1,7 @@
 """The tables that the jobs read, each with its declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.sources.inputs import open_input
@@ -45,7 +47,9 @@ LAYOFFS = Table(
 
 LAYOFFS_CLEAN = Table("layoffs_clean", {**LAYOFFS.types, "date": "date"})
 
-LAYOFF_ARCHIVE = Table("layoff_archive", LAYOFFS_CLEAN.types)
+LAYOFF_ARCHIVE = Table(
+    "layoff_archive", LAYOFFS_CLEAN.types, partition_by="year(date) * 100 + month(date)"
+)
 
 LAYOFF_LINES = Table(
     "layoff_lines",
@@ -119,6 +123,7 @@ ACTIVE_SESSIONS = Table(
     "active_sessions",
     {"session_id": "bigint", "employee_id": "bigint", "last_activity": "timestamp"},
     fed_from_outside=True,
+    partition_by="floor(unix_seconds(last_activity) / 86400)",
 )
 
 SYSTEM_STATUS = Table("system_status", {"system_name": "string", "fiscal_year_locked": "int"})
@@ -138,28 +143,33 @@ INPUT_TABLES = (
 )
 
 
-def table_named(name: str) -> Table:
-    """The input table that is declared under this name."""
-    tables = {table.name: table for table in INPUT_TABLES}
+def table_named(name: str, among: Sequence[Table] = INPUT_TABLES) -> Table:
+    """The table that is declared under this name."""
+    tables = {table.name: table for table in among}
     if name not in tables:
         raise ValueError(f"{name} is not one of the tables {', '.join(tables)}")
     return tables[name]
 
 
-def tables_in(spark: SparkSession, location: str) -> dict[str, DataFrame]:
-    """Those of the declared tables that are there, by name. There must be at least one."""
+def tables_in(
+    spark: SparkSession, location: str, named_in: str | None = None
+) -> dict[str, DataFrame]:
+    """The declared tables that are there, by name, or those of them that a text mentions."""
     present = [table for table in (*INPUT_TABLES, LAYOFFS_CLEAN) if table.is_in(spark, location)]
     if not present:
         raise FileNotFoundError(f"there are no tables in {location}")
-    return {table.name: table.read(spark, location) for table in present}
+    wanted = [table for table in present if named_in is None or table.name in named_in.lower()]
+    return {table.name: table.read(spark, location) for table in wanted}
 
 
-def reporting_table(spark: SparkSession, location: str) -> Table:
-    """What layoff reports are made from: the archive, or the cleaned table until there is one."""
-    present = (table for table in (LAYOFF_ARCHIVE, LAYOFFS_CLEAN) if table.is_in(spark, location))
-    return next(present, LAYOFF_ARCHIVE)
+def reporting_table(spark: SparkSession, location: str, name: str | None = None) -> Table:
+    """What layoff reports are made from. By default the archive, or else the cleaned table."""
+    tables = (LAYOFF_ARCHIVE, LAYOFFS_CLEAN)
+    if name:
+        return table_named(name, among=tables)
+    return next((table for table in tables if table.is_in(spark, location)), LAYOFF_ARCHIVE)
 
 
-def read_reports(spark: SparkSession, location: str) -> DataFrame:
+def read_reports(spark: SparkSession, location: str, name: str | None = None) -> DataFrame:
     """The rows of the ``reporting_table``."""
-    return reporting_table(spark, location).read(spark, location)
+    return reporting_table(spark, location, name).read(spark, location)

@@ -3,7 +3,8 @@
 import hashlib
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from copy import copy
+from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from crewledger.functions.columns import row_hash
 from crewledger.sources import files
 from crewledger.sources.inputs import open_input
 from crewledger.sources.scratch import scratch_folder
-from crewledger.sources.stored import StoredTable
+from crewledger.sources.stored import Layout, StoredTable, Touches
 from crewledger.sources.tables import Table
 
 Result = TypeVar("Result")
@@ -30,7 +31,14 @@ class Workspace:
         self.spark = spark
         self._input = open_input(spark, input_dir)
         self.output_dir = output_dir or scratch_folder(spark)
-        self._is_trial = not output_dir
+        self.is_trial = not output_dir
+        self._shares_folder = str(input_dir).rstrip("/") == str(output_dir).rstrip("/")
+
+    def as_delivered(self) -> Self:
+        """This workspace, reading each input as it came even if jobs have stored it since."""
+        workspace = copy(self)
+        workspace._input = self._input.as_delivered()
+        return workspace
 
     def source(self, table: Table) -> DataFrame:
         """An input table, checked against its schema."""
@@ -43,16 +51,40 @@ class Workspace:
     def current(self, table: Table, before: str | None = None) -> DataFrame:
         """The newest stored version of a table, or the input while no job has changed it.
 
-        Of a table that is fed from outside, only the input has the rows that arrived since.
+        With ``before``, it is the table as the write of that label found it. A table that is fed
+        from outside also has the rows that arrived since the version was stored.
         """
-        version = None if table.fed_from_outside else self.stored(table.name).latest(before)
-        return self.source(table) if version is None else version
+        version = self.stored(table.name).version(before)
+        if version is None:
+            return (self.as_delivered() if self._shares_folder else self).source(table)
+        if table.fed_from_outside:
+            return version.read().union(self._input.arrivals(table, version).rows)
+        return version.read()
 
     def revise(
-        self, table: Table, label: str, change: Callable[[DataFrame], DataFrame]
+        self,
+        table: Table,
+        label: str,
+        change: Callable[[DataFrame], DataFrame],
+        touches: Touches = lambda _: True,
     ) -> DataFrame:
-        """Store ``change`` of the current table as its next version, at most once per label."""
-        return self.stored(table.name).write_once(label, lambda: change(self.current(table)))
+        """Store ``change`` of the current table as its next version, at most once per label.
+
+        Once a table is stored in partitions, ``change`` gets only those that it ``touches``, and
+        any rows that have arrived. The other partitions stay where they are.
+        """
+        stored = self.stored(table.name)
+        if not table.partition_by or label in stored.labels():
+            return stored.write_once(label, lambda: change(self.current(table)))
+
+        version = stored.version()
+        rows, kept = version.split(touches) if version else (None, [])
+        taken = {}
+        if table.fed_from_outside:
+            arrived, taken = self._input.arrivals(table, version)
+            rows = arrived if rows is None else rows.union(arrived)
+        changed = change(self.source(table) if rows is None else rows)
+        return stored.write(label, changed, Layout(F.expr(table.partition_by), kept, taken))
 
     def label(self, work: str, *inputs: Table | DataFrame, settings: object = None) -> str:
         """A label that stays the same as long as the inputs and the settings do.
@@ -61,7 +93,7 @@ class Workspace:
         that is harmless to redo. A DataFrame is known by its rows wherever they are stored, which
         takes a scan. A trial run has no earlier work to recognise, and skips both.
         """
-        if self._is_trial:
+        if self.is_trial:
             return work
         evidence = [self._input.evidence(i) if isinstance(i, Table) else i for i in inputs]
         content = repr([settings, *map(_checksum, evidence)])

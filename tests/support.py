@@ -98,6 +98,15 @@ def stored(spark: SparkSession, folder: str, name: str) -> StoredTable:
     return StoredTable(spark, f"{folder}/{name}")
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """Every Parquet file below ``folder``."""
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
+def rows_in(files: Iterable[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def run_sql(folder: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in ``folder``."""
     with duckdb.connect() as connection:
@@ -125,12 +134,23 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     return in_order(zip(*[column.to_pylist() for column in table.columns]))
 
 
+def assert_columns_hold(table: pa.Table, columns: str, expected: Sequence) -> None:
+    """The named columns, or all for ``*``, hold these rows. For one column, give plain values."""
+    chosen = table if columns == "*" else table.select(columns.split())
+    rows = zip(expected) if chosen.num_columns == 1 else expected
+    _assert_same_rows(rows_of(chosen), in_order(rows))
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and bag of rows. Doubles may differ in their last digits."""
     assert actual.schema.names == expected.schema.names
     assert _types(actual) == _types(expected)
-    assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(rows_of(actual), rows_of(expected)):
+    _assert_same_rows(rows_of(actual), rows_of(expected))
+
+
+def _assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+    assert list(map(len, actual)) == list(map(len, expected))
+    for got, wanted in zip(actual, expected):
         assert got == wanted or all(map(_is_close, got, wanted)), f"{got} != {wanted}"
 
 

@@ -52,6 +52,10 @@ def test_the_last_change_is_shown_against_the_version_before_it(spark, inbox, ou
         ("UTF8_LCASE", "system_name LIKE 'f%s'", ["FEES", "Fées", "fines"]),
         ("UTF8_LCASE", "system_name = 'fees'", ["FEES"]),
         ("UNICODE_CI_AI", "system_name = 'fees'", ["FEES", "Fées"]),
+        ("UNICODE_CI_AI", "system_name LIKE 'fè_s'", ["FEES", "Fées"]),
+        ("UNICODE_CI_AI", "system_status.system_name not like '%ÉE%'", ["fines"]),
+        ("UNICODE_CI_AI", "is_like(trim(system_name), 'fees')", ["FEES", "Fées", "fees "]),
+        ("UNICODE_CI_AI", """length("a LIKE 'b'") = 10 AND system_name = 'fines'""", ["fines"]),
     ],
 )
 def test_sql_compares_text_under_the_collation(spark, inbox, collation, condition, names):

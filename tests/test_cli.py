@@ -70,3 +70,11 @@ def test_reports_saved_as_csv_can_be_imported_again(spark, awkward_tables, inbox
     COMMANDS["import_layoff_files"](spark, outbox, outbox)
     saved = rows_of(QUERIES["unmeasured_layoffs"](spark, awkward_tables))
     assert rows_of(LAYOFFS.read(spark, outbox)) == saved
+
+
+def test_a_stored_purge_needs_its_time(spark, awkward_tables, outbox):
+    purge = ["retention_purge", "--input-dir", awkward_tables, "--show", "0"]
+    run(spark, parse(*purge))
+    with pytest.raises(ValueError, match="--as-of"):
+        run(spark, parse(*purge, "--output-dir", outbox))
+    assert not Path(outbox).exists()

@@ -1,21 +1,25 @@
 """Importing, cleaning and merging layoff reports, on cases worked out by hand."""
 
+import unicodedata
 from datetime import date
 
 import pytest
+from pyspark.errors import PySparkException
 
 from crewledger.plans.changes.one_off import create_table
 from crewledger.plans.layoffs.archive import upsert_layoff_archive
 from crewledger.plans.layoffs.cleaning import clean_layoffs
+from crewledger.plans.layoffs.corrections import correct_layoff_archive
 from crewledger.plans.layoffs.exploration import company_totals
 from crewledger.plans.layoffs.importing import HEADER, collect_layoff_lines, import_layoff_files
+from crewledger.plans.layoffs.inspection import company_lookup
 from crewledger.plans.layoffs.publishing import (
     PUBLISHED_REPORTS,
     ingest_layoff_delivery,
     publish_layoff_reports,
 )
 from crewledger.sources.tables import LAYOFF_ARCHIVE, LAYOFF_LINES, LAYOFFS
-from tests.support import deliver, rows_of, settings, stored
+from tests.support import data_files, deliver, rows_in, rows_of, settings, stored
 
 
 def report(company, **values):
@@ -146,3 +150,63 @@ def test_two_deliveries_go_from_lines_into_a_new_archive_and_its_reports(spark,
         ingest_layoff_delivery(spark, folder, outbox)
     totals = stored(spark, outbox, "reports/company_totals").latest()
     assert rows_of(totals) == [("Acmé", 50), ("Bolt", 7)]
+
+
+def test_reports_can_be_pointed_at_the_cleaned_table_beside_an_archive(spark, inbox):
+    deliver(inbox, LAYOFF_ARCHIVE, [report("Old")])
+    folder = deliver(inbox, LAYOFFS, [report("New")])
+    clean_layoffs(spark, folder, folder)
+    assert rows_of(company_totals(spark, folder)) == [("Old", 1)]
+    assert rows_of(company_totals(spark, folder, table="layoffs_clean")) == [("New", 1)]
+
+
+def test_new_label_rules_do_not_merge_an_undated_report_again(spark, inbox, outbox):
+    deliver(inbox, LAYOFF_ARCHIVE, [])
+    folder = deliver(inbox, LAYOFFS, [report("Acme", country="usa")])
+    upsert_layoff_archive(spark, folder, outbox)
+    rules = {"country": {"usa": "United States"}}
+    assert upsert_layoff_archive(spark, folder, outbox, label_rules=rules).count() == 1
+
+
+def test_a_small_delivery_or_correction_rewrites_only_its_month(spark, inbox, outbox):
+    months = [date(2021, month, 1) for month in range(1, 13)]
+    deliver(inbox, LAYOFF_ARCHIVE, [report(name, date=day) for day in months for name in "AB"])
+    upsert_layoff_archive(spark, deliver(inbox, LAYOFFS, []), outbox)
+    folder = f"{outbox}/layoff_archive"
+
+    before = data_files(folder)
+    deliver(inbox, LAYOFFS, [report("a", date="3/1/2021", total_laid_off=100)])
+    upsert_layoff_archive(spark, str(inbox), outbox)
+    withdrawal = [{"delete": "company = 'b' AND month(date) = 7"}]
+    correct_layoff_archive(spark, str(inbox), outbox, statements=withdrawal)
+
+    assert before < data_files(folder) and rows_in(data_files(folder) - before) == 2 + 1
+    assert rows_of(company_totals(spark, outbox)) == [("A", 111), ("B", 11)]
+
+
+def test_corrections_see_each_other_and_are_counted(spark, inbox, outbox):
+    folder = deliver(inbox, LAYOFFS, [report("Acmé"), report("ACME"), report("Bolt"), report(None)])
+    statements = [
+        {"where": "company = 'acme'", "set": {"company": "'ACME'"}},
+        {"where": "company NOT LIKE 'á%'", "set": {"total_laid_off": "total_laid_off + 1"}},
+        {"delete": "total_laid_off = 2"},
+        {"delete": "total_laid_off > 1"},
+    ]
+    for _ in range(2):
+        left = correct_layoff_archive(spark, folder, outbox, table="layoffs", statements=statements)
+    assert rows_of(left.select("company")) == [(None,), ("ACME",), ("ACME",)]
+    counts = stored(spark, outbox, "layoff_corrections").all_parts()
+    assert rows_of(counts) == [(1, 1), (2, 1), (3, 1), (4, 0)]
+
+    failing = [statements[2], {"where": "true", "set": {"total_laid_off": "company"}}]
+    with pytest.raises(PySparkException):
+        correct_layoff_archive(spark, folder, outbox, table="layoffs", statements=failing)
+    assert rows_of(LAYOFFS.read(spark, outbox)) == rows_of(left)
+
+
+@pytest.mark.parametrize("name, other", [("한국", "한강"), ("\u095bरा", "\u095bरी"), ("Край", "Краи")])
+def test_a_company_is_found_composed_or_not_in_any_script(spark, inbox, name, other):
+    spellings = [name, unicodedata.normalize("NFD", name)]
+    folder = deliver(inbox, LAYOFFS, map(report, [*spellings, other]))
+    found = company_lookup(spark, folder, name=name)
+    assert {row.company for row in found.collect()} == set(spellings)

@@ -5,7 +5,9 @@ from decimal import Decimal
 from functools import partial
 from pathlib import Path
 
+from crewledger.plans.browsing import superseded_folders
 from crewledger.plans.maintenance.raises import compound_raises, raised
+from crewledger.plans.maintenance.retention import daily_session_retention
 from crewledger.plans.maintenance.tasks import (
     period_lock,
     periodic_raise,
@@ -13,7 +15,7 @@ from crewledger.plans.maintenance.tasks import (
     year_end_maintenance,
 )
 from crewledger.sources.tables import ACTIVE_SESSIONS, EMPLOYEE_SALARY, SYSTEM_STATUS
-from tests.support import deliver, evaluate, rows_of, stored, utc
+from tests.support import data_files, deliver, evaluate, rows_in, rows_of, stored, utc
 
 
 def deliver_salaries(inbox, *salaries):
@@ -94,3 +96,42 @@ def test_the_lock_writes_nothing_until_it_is_due(spark, inbox, outbox):
     period_lock(spark, folder, outbox, due=due, as_of=[due, utc(2031, 1, 1)])
     assert rows_of(SYSTEM_STATUS.read(spark, outbox)) == [("fees", 1), ("pay", 1)]
     assert len(stored(spark, outbox, "system_status").labels()) == 1
+
+
+def test_readers_see_no_purged_row_and_a_retry_keeps_a_fresh_one(spark, inbox):
+    def sessions_in(table):
+        return [session for (session,) in rows_of(table.select("session_id"))]
+
+    days = [(day, None, utc(2026, 3, day, 12)) for day in range(1, 6)]
+    folder = deliver(inbox, ACTIVE_SESSIONS, days)
+    retention_purge(spark, folder, folder, as_of=utc(2026, 4, 1))
+    before = data_files(inbox / "active_sessions")
+    deliver(inbox, ACTIVE_SESSIONS, [days[-1]])
+    assert sessions_in(ACTIVE_SESSIONS.read(spark, folder)) == [2, 3, 4, 5, 5]
+
+    for as_of, expected in (utc(2026, 4, 1), [2, 3, 4, 5, 5]), (utc(2026, 4, 2), [3, 4, 5, 5]):
+        assert sessions_in(retention_purge(spark, folder, folder, as_of=as_of)) == expected
+        assert sessions_in(ACTIVE_SESSIONS.read(spark, folder)) == expected
+    assert rows_in(data_files(inbox / "active_sessions") - before) == 1
+    [(unused,)] = rows_of(superseded_folders(spark, folder, table="active_sessions"))
+    assert sessions_in(spark.read.parquet(unused)) == [2]
+
+
+def test_a_source_that_is_rewritten_with_more_rows_doubles_none(spark, inbox, outbox):
+    retention_purge(spark, deliver(inbox, ACTIVE_SESSIONS, [(1, None, None)]), outbox)
+    data_files(inbox).pop().unlink()
+    folder = deliver(inbox, ACTIVE_SESSIONS, [(1, None, None), (2, None, None)])
+    assert rows_of(retention_purge(spark, folder, outbox).select("session_id")) == [(1,), (2,)]
+
+
+def test_daily_runs_count_their_rows_and_free_the_purged_days(spark, inbox, outbox):
+    times = [None, utc(2026, 3, 1), utc(2026, 3, 8, 6), utc(2026, 3, 10, 1), utc(2026, 4, 1)]
+    folder = deliver(inbox, ACTIVE_SESSIONS, [(1, None, time) for time in times])
+    days = [utc(2026, 3, day) for day in (10, 11, 13)]
+    runs = daily_session_retention(spark, folder, outbox, as_of=days, retention_days=2)
+    assert rows_of(runs) == [
+        (days[0], 3, 1, 2, times[2]),
+        (days[1], 1, 1, 2, times[3]),
+        (days[2], 1, 1, 2, times[4]),
+    ]
+    assert rows_in(data_files(f"{outbox}/retained_sessions")) == 2

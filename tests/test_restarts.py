@@ -25,8 +25,8 @@ def stop_during_each_first_write(monkeypatch, attempts_by_folder: dict[Path, Cou
     """In these folders, end each table's first write with its files but no success marker."""
     write = StoredTable.write
 
-    def unreliable_write(table, label, df):
-        rows = write(table, label, df)
+    def unreliable_write(table, label, *content):
+        rows = write(table, label, *content)
         for folder in attempts_by_folder.keys() & Path(table.path).parents:
             attempts = attempts_by_folder[folder]
             attempts[table.path, label] += 1
@@ -38,13 +38,18 @@ def stop_during_each_first_write(monkeypatch, attempts_by_folder: dict[Path, Cou
     monkeypatch.setattr(StoredTable, "write", unreliable_write)
 
 
+def readable_labels(table: StoredTable) -> list[str]:
+    """All labels, but for the one table whose earlier versions lose their purged days."""
+    return table.labels()[-1:] if table.path.endswith("retained_sessions") else table.labels()
+
+
 def stored_tables(spark, folder: Path) -> dict:
     """The rows of every finished write below ``folder``, by table and label."""
     tables = {marker.parent.parent for marker in folder.rglob("_SUCCESS")}
     return {
         (str(path.relative_to(folder)), label): rows_of(StoredTable(spark, str(path)).find(label))
         for path in tables
-        for label in StoredTable(spark, str(path)).labels()
+        for label in readable_labels(StoredTable(spark, str(path)))
     }
 
 

@@ -1,11 +1,14 @@
 """The change rules: set-based replay against a loop, and feeds that go on over several runs."""
 
+import random
 from itertools import product
 
+from crewledger.plans.changes.applying import apply_salary_changes
 from crewledger.plans.changes.audit import audit_inserts
-from crewledger.plans.changes.guards import guard_delete
+from crewledger.plans.changes.guards import guard_delete, guard_update
 from crewledger.plans.changes.onboarding import onboard_employees
-from crewledger.plans.changes.replay import apply_salary_changes, salary_change_outcomes
+from crewledger.plans.changes.replay import salary_change_outcomes
+from crewledger.plans.maintenance.tasks import periodic_raise
 from crewledger.sources.tables import (
     EMPLOYEE_DEMOGRAPHICS,
     EMPLOYEE_INTAKE,
@@ -145,3 +148,55 @@ def test_onboarding_over_two_runs_keeps_addresses_and_adds_nobody_twice(spark, i
         (2, "birth_date:bad_date"),
         (4, "employee_id:duplicate_key"),
     ]
+
+
+def test_a_shuffled_feed_split_over_three_runs_gives_the_table_of_the_loop(spark, inbox, outbox):
+    dice = random.Random(3)
+    posts = [post(dice.randrange(300), dice.choice([LOW, HIGH, None])) for _ in range(300)]
+    kinds = enumerate(dice.choices(KINDS, k=1500))
+    changes = [change(n, op, dice.randrange(300), pay) for n, (op, pay) in kinds]
+    dice.shuffle(changes)
+    deliver(inbox, EMPLOYEE_SALARY, posts)
+    deliver(inbox, EMPLOYEE_LOG, [])
+    for part in range(3):
+        folder = deliver(inbox, SALARY_CHANGES, changes[part::3] + changes[:30:3])
+        salaries = apply_salary_changes(spark, folder, outbox)
+
+    assert rows_of(salaries) == replay_in_a_loop(posts, changes)[1]
+    inserts = sorted((request["change_id"],) for request in changes if request["op"] == "insert")
+    assert rows_of(EMPLOYEE_LOG.read(spark, outbox).select("change_id")) == inserts
+
+
+def test_a_late_change_keeps_a_raise_or_is_set_aside(spark, inbox, outbox):
+    deliver(inbox, EMPLOYEE_SALARY, [post(1, 100), post(2, 100)])
+    deliver(inbox, EMPLOYEE_LOG, [])
+    timely = [change(20, "update", 1, 300, dept_id=1), change(21, "update", 2, 0, dept_id=1)]
+    folder = deliver(inbox, SALARY_CHANGES, timely)
+    apply_salary_changes(spark, folder, outbox)
+    periodic_raise(spark, folder, outbox)
+
+    deliver(inbox, SALARY_CHANGES, [change(10, "update", 1, 200), change(11, "update", 2, 200)])
+    salaries = apply_salary_changes(spark, folder, outbox)
+    assert rows_of(salaries["employee_id", "salary"]) == [(1, 315), (2, 105)]
+    rejected = stored(spark, outbox, "rejected_salary_changes").all_parts()
+    assert rows_of(rejected["change_id", "reason"]) == [(11, "change_id:too_late")]
+
+
+def test_a_repeated_or_late_update_undoes_no_later_work(spark, inbox, outbox):
+    deliver(inbox, EMPLOYEE_SALARY, [post(1, 500), post(2, 500)])
+    timely = [change(20, "update", 1, 1000, dept_id=1), change(21, "update", 2, -1)]
+    folder = deliver(inbox, SALARY_CHANGES, timely)
+    guard_update(spark, folder, outbox)
+    periodic_raise(spark, folder, outbox)
+
+    late = [change(10, "update", 1, 7), change(11, "update", 2, 8)]
+    deliver(inbox, SALARY_CHANGES, timely + late)
+    salaries = guard_update(spark, folder, outbox)
+    assert rows_of(salaries["employee_id", "salary", "dept_id"]) == [(1, 1050, 1), (2, 8, 21)]
+
+
+def test_a_refused_batch_stays_refused_when_more_of_it_arrives(spark, inbox, outbox):
+    deliver(inbox, EMPLOYEE_SALARY, [post(1, HIGH), post(2, LOW), post(3, LOW)])
+    guard_delete(spark, deliver(inbox, SALARY_CHANGES, [change(1, "delete", 1)]), outbox)
+    deliver(inbox, SALARY_CHANGES, [change(2, "delete", 2, batch_id=1), change(3, "delete", 3)])
+    assert rows_of(guard_delete(spark, str(inbox), outbox).select("employee_id")) == [(1,), (2,)]

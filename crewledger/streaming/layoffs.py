@@ -7,7 +7,7 @@ from crewledger.plans.layoffs.cleaning import LABEL_RULES, LabelRules, is_unmeas
 from crewledger.plans.layoffs.exploration import monthly_totals, with_running_total
 from crewledger.sources.tables import LAYOFFS
 from crewledger.sources.workspace import Workspace
-from crewledger.streaming.runner import append_batches, first_arrivals, merge_batches
+from crewledger.streaming.runner import append_first_arrivals, replace_with_totals
 
 
 def stream_clean_layoffs(
@@ -24,8 +24,12 @@ def stream_clean_layoffs(
     make an appended row depend on the order of arrival.
     """
     raw = LAYOFFS.read_stream(spark, input_dir, files_per_batch)
-    cleaned = standardize(first_arrivals(raw.filter(~is_unmeasured())), label_rules)
-    return append_batches(Workspace(spark, input_dir, output_dir), "live_layoffs", cleaned)
+    return append_first_arrivals(
+        Workspace(spark, input_dir, output_dir),
+        "live_layoffs",
+        raw.filter(~is_unmeasured()),
+        lambda reports: standardize(reports, label_rules),
+    )
 
 
 def stream_monthly_layoffs(
@@ -41,10 +45,9 @@ def stream_monthly_layoffs(
     every running total after it.
     """
     raw = LAYOFFS.read_stream(spark, input_dir, files_per_batch)
-    return merge_batches(
+    return replace_with_totals(
         Workspace(spark, input_dir, output_dir),
         "live_monthly_layoffs",
         monthly_totals(raw.withColumn("date", parse_month_day_year("date"))),
-        lambda _, months: with_running_total(months),
-        output_mode="complete",
+        with_running_total,
     )

@@ -8,14 +8,18 @@ has a watermark.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from crewledger.functions.columns import digest
+from crewledger.operators.joins import lookup
 from crewledger.session import default_settings
 from crewledger.sources import files
+from crewledger.sources.scratch import materialize
 from crewledger.sources.stored import StoredTable
 from crewledger.sources.workspace import Workspace
 
-# A stream remembers every key it has seen, which is more than an executor's heap should hold.
+Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
+
+# An aggregate remembers every key it has seen, which is more than an executor's heap should hold.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -25,53 +29,90 @@ _STATE_ON_DISK = {
 }
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the batch that first delivers it. Needs the update output mode.
+def _first_arrivals(seen: StoredTable, label: str, batch: DataFrame) -> DataFrame:
+    """The distinct rows of a batch that no earlier batch had, by the digests stored in ``seen``.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregate combines copies
-    before the shuffle, and a row is new if it was first seen at this batch's time. Spark keeps
-    that time in the checkpoint, so a retried batch finds the same rows new.
+    Copies combine before the shuffle, and no clock is involved, so a retried batch finds the same
+    rows new. The stored digests are only scanned, unless the batch is too large to broadcast.
     """
-    batch_time = F.current_timestamp()
-    sightings = stream.withColumn("_seen", batch_time).groupBy(*stream.columns)
-    rows = sightings.agg(F.min("_seen").alias("_first_seen"))
-    return rows.filter(F.col("_first_seen") == batch_time).drop("_first_seen")
+    halves = digest(batch.columns)
+    rows = batch.distinct().withColumns(halves)
+    earlier = seen.all_parts(before=label)
+    if earlier is not None:
+        rows = materialize(rows)
+        repeats = lookup(earlier, rows.select(*halves), list(halves), "semi")
+        rows = lookup(rows, repeats, list(halves), "anti")
+    seen.write_once(label, lambda: rows.select(*halves))
+    return rows.drop(*halves)
+
+
+def append_first_arrivals(
+    workspace: Workspace, name: str, stream: DataFrame, finish: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Append ``finish`` of each distinct row, once, to the table ``name``, and return the table."""
+    table, seen = workspace.stored(name), workspace.stored(f"{name}_seen")
+    _run(workspace, name, stream, table, lambda *batch: finish(_first_arrivals(seen, *batch)))
+    return table.all_parts()
 
 
-def append_batches(
-    workspace: Workspace,
-    name: str,
-    stream: DataFrame,
-    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+def merge_first_arrivals(
+    workspace: Workspace, name: str, stream: DataFrame, merge: Merge
 ) -> DataFrame:
-    """Append ``finish`` of each batch to the table ``name``, and return the whole table."""
+    """Store ``merge`` of a small table and each batch's new rows as its next version."""
+    table, seen = workspace.stored(name), workspace.stored(f"{name}_seen")
+
+    def build(label: str, batch: DataFrame) -> DataFrame:
+        return merge(table.latest(), _first_arrivals(seen, label, batch))
+
+    _run(workspace, name, stream, table, build)
+    return table.latest()
+
+
+def replace_with_totals(
+    workspace: Workspace, name: str, totals: DataFrame, finish: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Store ``finish`` of a small aggregated stream as a new version after each batch."""
     table = workspace.stored(name)
-    _run(workspace, name, stream, "update", table, finish)
-    return table.all_parts()
+    _run(workspace, name, totals, table, lambda _, batch: finish(batch), "complete")
+    return table.latest()
 
 
-def merge_batches(
+def fold_changes(
     workspace: Workspace,
     name: str,
     stream: DataFrame,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-    output_mode: str = "update",
+    merge: Merge,
+    rewrite_at: float,
+    condense: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataFrame:
-    """Store ``merge`` of the last version, if any, and each batch as the table's next version."""
-    table = workspace.stored(name)
-    _run(workspace, name, stream, output_mode, table, lambda batch: merge(table.latest(), batch))
-    return table.latest()
+    """Keep a large table current while writing little more than what changes, and return it.
+
+    Each batch only appends ``condense`` of itself to ``<name>_changes``. The table is ``merge`` of
+    its last full version and the changes since. A run ends by storing a new full version if those
+    have ``rewrite_at`` times as many rows as the last.
+    """
+    table, changes = workspace.stored(name), workspace.stored(f"{name}_changes")
+    _run(workspace, name, stream, changes, lambda _, batch: condense(batch))
+
+    version, full, labels = table.version(), table.latest(), changes.labels()
+    paths = changes.paths()[labels.index(version.label) + 1 if version else 0 :]
+    if not paths:
+        return full
+    pending = workspace.spark.read.parquet(*paths)
+    if full is None or pending.count() >= rewrite_at * full.count():
+        return table.write(labels[-1], merge(full, pending))
+    return merge(full, pending)
 
 
 def _run(
     workspace: Workspace,
     name: str,
     stream: DataFrame,
-    output_mode: str,
     table: StoredTable,
-    build: Callable[[DataFrame], DataFrame],
+    build: Callable[[str, DataFrame], DataFrame],
+    output_mode: str = "update",
 ) -> None:
-    """Write each batch under its id. ``build`` must compute the batch exactly once."""
+    """Write ``build`` of each label and batch. It must compute an aggregated batch exactly once."""
     checkpoint = files.join(workspace.output_dir, "checkpoints", name)
     # Batches would be numbered from 0 again, and be taken for the ones that are already stored.
     if not files.exists(workspace.spark, checkpoint) and table.labels():
@@ -80,7 +121,7 @@ def _run(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if table.find(label) is None:
-            table.write(label, build(batch))
+            table.write(label, build(label, batch))
         else:
             # Stored just before a stop. Computing it again is what saves the stream's state.
             batch.write.format("noop").mode("append").save()
@@ -97,5 +138,6 @@ def _run(
         query.awaitTermination()
     finally:
         query.stop()
-    if table.latest() is None:
-        table.write("before-first-file", build(workspace.spark.createDataFrame([], stream.schema)))
+    if table.version() is None:
+        label = "before-first-file"
+        table.write(label, build(label, workspace.spark.createDataFrame([], stream.schema)))

@@ -9,10 +9,9 @@ from crewledger.functions.numbers import floor_divide
 from crewledger.operators.intervals import group_into_runs
 from crewledger.operators.joins import Lookup
 from crewledger.policy import SESSION_RETENTION_DAYS
-from crewledger.sources.scratch import materialize
 from crewledger.sources.tables import ACTIVE_SESSIONS
 from crewledger.sources.workspace import Workspace
-from crewledger.streaming.runner import merge_batches
+from crewledger.streaming.runner import fold_changes
 
 
 def _combine(pieces: GroupedData) -> DataFrame:
@@ -23,19 +22,23 @@ def _combine(pieces: GroupedData) -> DataFrame:
     ).select("session_id", "first_activity", "last_activity", "activity_rows")
 
 
-def update_spells(spells: DataFrame | None, activity: DataFrame, idle_days: int) -> DataFrame:
-    """Add new activity to the known spells, and flag as ``expired`` those idle by the latest time.
+def condense_activity(activity: DataFrame, idle_days: int) -> DataFrame:
+    """One piece per session and period of ``idle_days``, inside which no pause can end a spell."""
+    period = floor_divide(F.unix_micros("last_activity"), F.lit(idle_days * MICROS_PER_DAY))
+    moments = activity.withColumns(
+        {"first_activity": F.col("last_activity"), "activity_rows": F.lit(1)}
+    )
+    return _combine(moments.groupBy("session_id", period))
+
 
-    A spell is a session's activity up to a pause of more than ``idle_days``. No such pause fits
-    inside a period of that length, so rows are first combined per session and period, and even the
-    busiest session reaches the window as a handful of rows. Quiet sessions bypass the window.
+def update_spells(spells: DataFrame | None, pieces: DataFrame, idle_days: int) -> DataFrame:
+    """Add pieces to the known spells, and flag as ``expired`` those idle by the latest time.
+
+    A spell is a session's activity up to a pause of more than ``idle_days``. Even the busiest
+    session reaches the window as a handful of pieces per batch, and quiet sessions bypass it.
     """
     limit = idle_days * MICROS_PER_DAY
     start, end = F.unix_micros("first_activity"), F.unix_micros("last_activity")
-    moments = activity.withColumns(
-        {"first_activity": F.col("last_activity"), "activity_rows": F.lit(1)}
-    )
-    pieces = materialize(_combine(moments.groupBy("session_id", floor_divide(end, F.lit(limit)))))
     quiet = pieces.limit(0)
     if spells is not None:
         known = spells.drop("expired")
@@ -53,20 +56,24 @@ def stream_session_expiry(
     output_dir: str | None = None,
     *,
     idle_days: int = SESSION_RETENTION_DAYS,
+    rewrite_at: float = 0.25,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """List each spell of a session once it has been idle for more than the retention limit.
 
     Open and expired spells are kept in ``session_spells``. A late row can lengthen, join or reopen
-    spells that had expired, which a watermarked session window could not take back.
+    spells that had expired, which a watermarked session window could not take back. A batch stores
+    only its own activity; see ``fold_changes``.
     """
     if idle_days < 1:
         raise ValueError(f"idle_days must be at least 1, not {idle_days}")
     rows = ACTIVE_SESSIONS.read_stream(spark, input_dir, files_per_batch)
-    spells = merge_batches(
+    spells = fold_changes(
         Workspace(spark, input_dir, output_dir),
         "session_spells",
         rows.filter(all_known("session_id", "last_activity")).drop("employee_id"),
-        lambda known, activity: update_spells(known, activity, idle_days),
+        lambda known, pieces: update_spells(known, pieces, idle_days),
+        rewrite_at,
+        lambda activity: condense_activity(activity, idle_days),
     )
     return spells.filter("expired").drop("expired")

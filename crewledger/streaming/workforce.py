@@ -17,7 +17,7 @@ from crewledger.sources.tables import (
     SALARY_CHANGES,
 )
 from crewledger.sources.workspace import Workspace
-from crewledger.streaming.runner import append_batches, first_arrivals, merge_batches
+from crewledger.streaming.runner import append_first_arrivals, fold_changes, merge_first_arrivals
 
 
 def stream_audit_inserts(
@@ -30,13 +30,17 @@ def stream_audit_inserts(
     """Append one row to ``insert_log`` for each arriving salary insert, under its change id."""
     changes = SALARY_CHANGES.read_stream(spark, input_dir, files_per_batch)
     inserts = changes.filter(rules.is_insert()).select("change_id", "employee_id", "changed_at")
-    entries = first_arrivals(inserts).select(
-        F.col("change_id").alias("log_id"),
-        "employee_id",
-        F.lit(policy.INSERT_ACTION).alias("action_taken"),
-        F.col("changed_at").alias("log_date"),
-    )
-    return append_batches(Workspace(spark, input_dir, output_dir), "insert_log", entries)
+
+    def entries(new: DataFrame) -> DataFrame:
+        return new.select(
+            F.col("change_id").alias("log_id"),
+            "employee_id",
+            F.lit(policy.INSERT_ACTION).alias("action_taken"),
+            F.col("changed_at").alias("log_date"),
+        )
+
+    workspace = Workspace(spark, input_dir, output_dir)
+    return append_first_arrivals(workspace, "insert_log", inserts, entries)
 
 
 def stream_derive_emails(
@@ -49,9 +53,12 @@ def stream_derive_emails(
 ) -> DataFrame:
     """Give each arriving submission an e-mail address, and append it to ``email_addresses``."""
     intake = EMPLOYEE_INTAKE.read_stream(spark, input_dir, files_per_batch)
-    people = first_arrivals(intake.select("intake_id", "employee_id", "first_name", "last_name"))
-    addressed = people.withColumn("email_address", rules.email_address(mail_domain))
-    return append_batches(Workspace(spark, input_dir, output_dir), "email_addresses", addressed)
+    return append_first_arrivals(
+        Workspace(spark, input_dir, output_dir),
+        "email_addresses",
+        intake.select("intake_id", "employee_id", "first_name", "last_name"),
+        lambda people: people.withColumn("email_address", rules.email_address(mail_domain)),
+    )
 
 
 def stream_blocked_deletes(
@@ -71,12 +78,12 @@ def stream_blocked_deletes(
     salaries = workspace.source(EMPLOYEE_SALARY)
     protected = Lookup(rules.protected_employees(salaries, protected_above), ["employee_id"])
     columns = ["change_id", "batch_id", "changed_at", "employee_id"]
-    deletes = first_arrivals(changes.filter(rules.is_delete()).select(*columns))
+    deletes = changes.filter(rules.is_delete()).select(*columns)
 
     def alerts(batch: DataFrame) -> DataFrame:
-        return protected.onto(materialize(batch), "inner")
+        return protected.onto(batch, "inner")
 
-    return append_batches(workspace, "blocked_deletes", deletes, alerts)
+    return append_first_arrivals(workspace, "blocked_deletes", deletes, alerts)
 
 
 def stream_guarded_updates(
@@ -84,23 +91,27 @@ def stream_guarded_updates(
     input_dir: str,
     output_dir: str | None = None,
     *,
+    rewrite_at: float = 0.25,
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep ``current_salaries`` up to date from arriving updates, under the update guard.
 
     The stream's state is each employee's latest update so far, so a late or repeated update can
-    never undo a newer one. Every batch stores a complete new version of the table.
+    never undo a newer one. A batch stores only the employees that it changed; see ``fold_changes``.
     """
     workspace = Workspace(spark, input_dir, output_dir)
     changes = SALARY_CHANGES.read_stream(spark, input_dir, files_per_batch)
     start = workspace.source(EMPLOYEE_SALARY).withColumn("last_change_id", F.lit(None).cast("long"))
 
     def merge(salaries: DataFrame | None, updates: DataFrame) -> DataFrame:
-        updated = rules.apply_updates(start if salaries is None else salaries, updates)
+        parts = [F.max(part).alias(part) for part in ("last_update", "last_pay")]
+        latest = updates.groupBy("employee_id").agg(*parts)
+        updated = rules.apply_updates(start if salaries is None else salaries, latest)
         last_change = F.coalesce("update_id", "last_change_id")
         return updated.withColumn("last_change_id", last_change).drop("update_id")
 
-    return merge_batches(workspace, "current_salaries", rules.latest_updates(changes), merge)
+    updates = rules.latest_updates(changes)
+    return fold_changes(workspace, "current_salaries", updates, merge, rewrite_at)
 
 
 def stream_dept_hiring(
@@ -120,7 +131,7 @@ def stream_dept_hiring(
     changes = SALARY_CHANGES.read_stream(spark, input_dir, files_per_batch)
     inserts = changes.filter(rules.is_insert()).filter(all_known("changed_at", "dept_id"))
     week = utc_week_start("changed_at").alias("week_start")
-    hires = first_arrivals(inserts.select("change_id", week, "dept_id", "salary"))
+    hires = inserts.select("change_id", week, "dept_id", "salary")
 
     def merge(report: DataFrame | None, batch: DataFrame) -> DataFrame:
         measures = {
@@ -136,4 +147,4 @@ def stream_dept_hiring(
         named = with_department(materialize(weeks), departments)
         return named.select("week_start", "department_id", "department_name", *measures)
 
-    return merge_batches(workspace, "weekly_hiring", hires, merge)
+    return merge_first_arrivals(workspace, "weekly_hiring", hires, merge)

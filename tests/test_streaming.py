@@ -3,6 +3,7 @@
 import os
 import random
 import shutil
+from collections import Counter
 from datetime import timedelta
 from pathlib import Path
 
@@ -14,7 +15,16 @@ from crewledger.catalog import QUERIES, plain_sql
 from crewledger.sources.stored import StoredTable
 from crewledger.sources.tables import ACTIVE_SESSIONS, EMPLOYEE_INTAKE, LAYOFFS, SALARY_CHANGES
 from crewledger.streaming.sessions import stream_session_expiry
-from tests.support import assert_same_table, deliver, rows_of, run_sql, stored, utc
+from tests.support import (
+    assert_same_table,
+    data_files,
+    deliver,
+    rows_in,
+    rows_of,
+    run_sql,
+    stored,
+    utc,
+)
 
 STREAMED_TABLES = {
     "stream_clean_layoffs": LAYOFFS,
@@ -28,19 +38,21 @@ STREAMED_TABLES = {
 }
 
 
-def stop_twice(monkeypatch):
-    """Stop in the second batch's write, and on its retry between the write and the checkpoint."""
-    write, stops = StoredTable.write, ["during", "after"]
+def stop_twice(monkeypatch) -> Counter:
+    """Stop in each write of the second batch, and on its retry between the write and checkpoint."""
+    write, stops = StoredTable.write, Counter()
 
     def unreliable_write(table, label, df):
         rows = write(table, label, df)
-        if len(table.labels()) == 2 and stops:
-            if stops.pop(0) == "during":
+        if label == "batch-1" and stops[table.path] < 2:
+            stops[table.path] += 1
+            if stops[table.path] == 1:
                 Path(table.paths()[-1], "_SUCCESS").unlink()
             raise RuntimeError("stopped for the test")
         return rows
 
     monkeypatch.setattr(StoredTable, "write", unreliable_write)
+    return stops
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
@@ -50,12 +62,16 @@ def test_shuffled_deliveries_with_stops(spark, awkward_tables, inbox, outbox, mo
     rows = pq.read_table(Path(awkward_tables, f"{table.name}.parquet")).to_pylist()
     random.Random(2).shuffle(rows)
 
-    stop_twice(monkeypatch)
+    stops = stop_twice(monkeypatch)
     deliver(inbox, table, rows[0::3])
     folder = deliver(inbox, table, rows[1::3])
-    for _ in range(2):
-        with pytest.raises(StreamingQueryException, match="stopped for the test"):
-            stream(spark, folder, outbox, files_per_batch=1)
+    finished = None
+    while finished is None:
+        try:
+            finished = stream(spark, folder, outbox, files_per_batch=1)
+        except (StreamingQueryException, RuntimeError) as error:
+            assert "stopped for the test" in str(error)
+    assert set(stops.values()) == {2}
     deliver(inbox, table, rows[2::3])
 
     expected = run_sql(awkward_tables, plain_sql(stream))
@@ -88,7 +104,7 @@ def test_late_activity_joins_and_reopens_expired_spells(spark, inbox, outbox):
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward_tables, outbox):
     before = spark.conf.getAll
-    QUERIES["stream_audit_inserts"](spark, awkward_tables, outbox)
+    QUERIES["stream_guarded_updates"](spark, awkward_tables, outbox)
     assert list(Path(outbox, "checkpoints").rglob("*.changelog"))
     assert spark.conf.getAll == before
 
@@ -106,3 +122,30 @@ def test_a_table_without_its_checkpoint_is_not_continued(spark, awkward_tables,
     stored(spark, outbox, "insert_log").write("batch-0", spark.range(1))
     with pytest.raises(FileNotFoundError, match="checkpoints"):
         QUERIES["stream_audit_inserts"](spark, awkward_tables, outbox)
+
+
+@pytest.mark.parametrize(
+    "name, row",
+    [
+        ("stream_guarded_updates", {"change_id": 10**9, "op": "update", "employee_id": 1}),
+        ("stream_session_expiry", {"session_id": 1, "last_activity": utc(2040, 1, 1)}),
+    ],
+)
+def test_one_more_row_writes_one_row(spark, awkward_tables, inbox, outbox, name, row):
+    stream = QUERIES[name]
+    first = rows_of(stream(spark, str(shutil.copytree(awkward_tables, inbox)), outbox))
+    before = data_files(outbox)
+    folder = deliver(inbox, STREAMED_TABLES[name], [row])
+    second = stream(spark, folder, outbox).toArrow()
+    assert rows_in(data_files(outbox) - before) == 1
+    assert rows_of(second) != first
+    assert_same_table(second, run_sql(folder, plain_sql(stream)))
+    assert_same_table(stream(spark, folder, outbox, rewrite_at=0).toArrow(), second)
+
+
+def test_cleaned_reports_are_remembered_by_digest_alone(spark, awkward_tables, outbox):
+    cleaned = QUERIES["stream_clean_layoffs"](spark, awkward_tables, outbox)
+    seen = stored(spark, outbox, "live_layoffs_seen").all_parts()
+    assert [kind for _, kind in seen.dtypes] == ["bigint", "bigint"]
+    assert seen.count() == cleaned.count()
+    assert not list(Path(outbox, "checkpoints").rglob("state"))

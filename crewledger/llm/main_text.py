@@ -50,6 +50,10 @@ FURNITURE_NAMES = frozenset(
     """.split()
 )
 
+# The same for the article itself, and for the part of the page that holds it.
+ARTICLE_NAMES = frozenset("article articlebody entry post story".split())
+MAIN_NAMES = frozenset("content main".split())
+
 _IMPLIED_END_TAGS = frozenset("dd dt li p td th tr".split())
 _LAYOUT_PREFIXES = ("has-", "no-", "with-", "category-", "tag-")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,}")
@@ -80,6 +84,7 @@ class Block(NamedTuple):
     text: str
     link_density: float
     region: Region
+    is_title: bool
 
 
 @dataclass(frozen=True)
@@ -100,13 +105,14 @@ class BlockRules:
         link_limit = self.max_link_density_in_article if marked else self.max_link_density
         if block.link_density > link_limit:
             return Label.BAD
+        trusted = marked or block.is_title
         if len(block.text) < self.short_length:
-            return Label.NEAR_GOOD if marked else Label.SHORT
+            return Label.NEAR_GOOD if trusted else Label.SHORT
         words = [word.strip(string.punctuation) for word in block.text.lower().split(" ")]
         density = sum(map(self.stop_words.__contains__, words)) / len(words)
         if density >= self.high_stop_word_density and len(block.text) >= self.long_length:
             return Label.GOOD
-        return Label.NEAR_GOOD if marked or density >= self.low_stop_word_density else Label.BAD
+        return Label.NEAR_GOOD if trusted or density >= self.low_stop_word_density else Label.BAD
 
 
 def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:
@@ -232,7 +238,7 @@ class _BlockReader(HTMLParser):
         words = "".join(data for data, _ in shown).split()
         linked = "".join(data for data, in_link in shown if in_link).split()
         link_density = sum(map(len, linked)) / sum(map(len, words))
-        self._blocks.append(Block(" ".join(words), link_density, region))
+        self._blocks.append(Block(" ".join(words), link_density, region, self._open_tags["h1"] > 0))
 
 
 def _region_of(tag: str, attributes: dict[str, str | None], around: Region) -> Region:
@@ -246,12 +252,15 @@ def _region_of(tag: str, attributes: dict[str, str | None], around: Region) -> R
     heads_page = around < Region.ARTICLE and (tag == "header" or "header" in names)
     if around is Region.FURNITURE or tag in FURNITURE_TAGS or names & FURNITURE_NAMES or heads_page:
         return Region.FURNITURE
-    return Region.ARTICLE if tag == "article" else around
+    if tag == "article" or (tag in BLOCK_TAGS and names & ARTICLE_NAMES):
+        return Region.ARTICLE
+    return max(around, Region.MAIN) if names and names <= MAIN_NAMES else around
 
 
 def _names_in(attributes: dict[str, str | None]) -> set[str]:
     """The first and last word of each role, class and id, as in ``ad-slot`` or ``site_footer``."""
-    labels = " ".join(attributes.get(key) or "" for key in ("role", "class", "id")).lower().split()
+    keys = ("role", "class", "id", "itemprop")
+    labels = " ".join(attributes.get(key) or "" for key in keys).lower().split()
     own = [label for label in labels if not label.startswith(_LAYOUT_PREFIXES)]
     parts = [re.findall("[a-z]+", label) for label in own]
     return {name for words in parts for name in words[:1] + words[-1:]}

@@ -29,6 +29,7 @@ def paragraphs(*texts: str) -> str:
         (paragraphs(STORY, "Back to top") + LINKS, [STORY]),
         (LINKS + paragraphs("Log in", MIDDLING) + LINKS + paragraphs(STORY), [STORY]),
         (paragraphs(STORY, "Costs", MIDDLING) + LINKS, [STORY, "Costs", MIDDLING]),
+        (f"{LINKS}<h1>Mill saved</h1>{paragraphs('Yes.', STORY)}", ["Mill saved", "Yes.", STORY]),
         (paragraphs(STORY, KEYWORDS, SEQUEL), [STORY, SEQUEL]),
         (paragraphs(f"<a href='/more'>{STORY}</a>", SEQUEL), [SEQUEL]),
     ],
@@ -50,6 +51,11 @@ def test_everything_around_a_marked_article_goes():
     assert main_text(html).split("\n") == ["Mill saved", "Yes.", KEYWORDS, STORY, "The end"]
 
 
+@pytest.mark.parametrize("mark", ['class="entry-content"', 'id="main"', 'itemprop="articleBody"'])
+def test_a_name_can_mark_the_article(mark):
+    assert main_text(f"<p>Log in<div {mark}><p>Yes.<p>{STORY}</div><p>{SEQUEL}") == f"Yes.\n{STORY}"
+
+
 def test_a_teaser_is_not_mistaken_for_the_article():
     assert main_text(f"<article>Next up</article>{LINKS}{paragraphs(STORY)}") == STORY
 

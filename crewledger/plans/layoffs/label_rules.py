@@ -127,10 +127,10 @@ def _choose_rules(by_text: DataFrame, usage: DataFrame, forms: DataFrame) -> Dat
     by_usage = usage.select(*_FORM, "target", F.lit("same_offices").alias("evidence"))
     offices = usage.groupBy(*_FORM).agg(F.sum("agreeing").alias("offices"))
     sizes = forms.drop("label")
+    targets = sizes.toDF("column_name", "target", "target_reports")
     candidates = (
-        by_text.unionByName(by_usage)
+        lookup(by_text.unionByName(by_usage), targets, ["column_name", "target"], "inner")
         .join(sizes, _FORM)
-        .join(sizes.toDF("column_name", "target", "target_reports"), ["column_name", "target"])
         .join(usage, [*_FORM, "target"], "left")
         .join(offices, _FORM, "left")
         .withColumn("agreement", F.zeroifnull("agreeing") / F.col("offices"))

@@ -46,18 +46,18 @@ def daily_session_retention(
     runs_missed = [is_true(F.col("last_activity") > time).cast("int") for time in times[:-1]]
     arrival = sum(runs_missed, F.lit(0))
 
-    counts, written = [], []
+    counts, own_folders = [], set()
     for number, time in enumerate(times):
         label, arrived = f"{series}-{number}", sessions.filter(arrival == number)
         if label not in table.labels():
             _purge(table, purge_task(label, time, retention_days), arrived, is_first=number == 0)
-            written.append(f"{table.version().path}/")
+            own_folders.update(table.version().new_folders())
         counts.append(
             records.write_once(label, lambda: _count(time, arrived, table.find(label), counts[-1:]))
         )
-        for folder in table.superseded():
-            if folder.startswith(tuple(written)):
-                files.remove_own_folder(spark, folder)
+        for folder in own_folders - set(table.version().folders()):
+            files.remove_own_folder(spark, files.join(table.path, folder))
+            own_folders.remove(folder)
     return reduce(DataFrame.union, counts)
 
 

@@ -1,6 +1,9 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SLOT_BYTES = 8
 
 _FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_SHORT_LIVED: ContextVar[list[DataFrame]] = ContextVar("short_lived")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -44,12 +48,26 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     rows = spark.read.schema(df.schema).parquet(path)
     _FOLDERS[rows] = path
+    _SHORT_LIVED.get([]).append(rows)
     return rows
 
 
 def release(rows: DataFrame) -> None:
     """Free the space of a result of ``materialize`` that nothing will read again."""
-    files.remove_own_folder(rows.sparkSession, _FOLDERS.pop(rows))
+    files.remove_own_folder(rows.sparkSession, _FOLDERS[rows])
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """``release`` everything that this thread materializes in the block, when the block ends."""
+    made: list[DataFrame] = []
+    token = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for rows in made:
+            release(rows)
 
 
 def materialize_with_size(df: DataFrame) -> tuple[DataFrame, int]:

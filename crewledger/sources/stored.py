@@ -62,11 +62,14 @@ class Version:
 
     def folders(self) -> list[str]:
         """All folders with rows of this version, relative to the table."""
+        return [*self._layout.get("kept", []), *self.new_folders()]
+
+    def new_folders(self) -> list[str]:
+        """Those of the ``folders`` that this write made."""
         if not self._layout:
             return [self.name]
         names = files.list_names(self.table.spark, self.path)
-        own = [f"{self.name}/{name}" for name in names if name.startswith(f"{_PART}=")]
-        return [*self._layout["kept"], *own]
+        return [f"{self.name}/{name}" for name in names if name.startswith(f"{_PART}=")]
 
     def read(self) -> DataFrame:
         """All rows of this version."""
@@ -135,7 +138,7 @@ class StoredTable:
     def superseded(self) -> list[str]:
         """The folders of earlier versions that the newest one does not use."""
         versions = self.versions()
-        written = {folder for version in versions for folder in version.folders()}
+        written = {folder for version in versions for folder in version.new_folders()}
         in_use = {folder for version in versions[-1:] for folder in version.folders()}
         return [files.join(self.path, folder) for folder in sorted(written - in_use)]
 

@@ -13,7 +13,7 @@ from crewledger.functions.columns import digest
 from crewledger.operators.joins import lookup
 from crewledger.session import default_settings
 from crewledger.sources import files
-from crewledger.sources.scratch import materialize
+from crewledger.sources.scratch import materialize, short_lived_scratch
 from crewledger.sources.stored import StoredTable
 from crewledger.sources.workspace import Workspace
 
@@ -121,7 +121,8 @@ def _run(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
         if table.find(label) is None:
-            table.write(label, build(label, batch))
+            with short_lived_scratch():
+                table.write(label, build(label, batch))
         else:
             # Stored just before a stop. Computing it again is what saves the stream's state.
             batch.write.format("noop").mode("append").save()

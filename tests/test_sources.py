@@ -3,6 +3,7 @@
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ import pytest
 from crewledger.plans.layoffs.cleaning import clean_layoffs
 from crewledger.plans.workforce.staff import young_employees_snapshot
 from crewledger.sources.schema import SchemaMismatch
-from crewledger.sources.scratch import materialize, scratch_folder
+from crewledger.sources.scratch import materialize, scratch_folder, short_lived_scratch
 from crewledger.sources.snapshots import drop_snapshot
 from crewledger.sources.tables import ACTIVE_SESSIONS, EMPLOYEE_DEMOGRAPHICS, LAYOFFS, SYSTEM_STATUS
 from crewledger.sources.workspace import Workspace
@@ -121,6 +122,17 @@ def test_scratch_tables_go_to_the_configured_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in scratch.inputFiles())
 
 
+def test_short_lived_scratch_frees_only_what_was_made_inside(spark):
+    def first_file(rows):
+        return Path(urlparse(rows.inputFiles()[0]).path)
+
+    earlier = first_file(materialize(spark.range(3)))
+    with short_lived_scratch():
+        inside = first_file(materialize(spark.range(3)))
+        assert inside.exists()
+    assert earlier.exists() and not inside.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})

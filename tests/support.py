@@ -122,8 +122,9 @@ def run_sql(folder: str, sql: str) -> pa.Table:
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     """Rows as sorted tuples, nulls first, so that two bags of rows can be compared."""
 
-    def key(row: tuple) -> list:
-        return [(v is not None, round(v, 4) if isinstance(v, float) else v) for v in row]
+    def key(row: Iterable) -> list:
+        values = [key(v.values()) if isinstance(v, dict) else v for v in row]
+        return [(v is not None, round(v, 4) if isinstance(v, float) else v) for v in values]
 
     return sorted(map(tuple, rows), key=key)
 

@@ -16,11 +16,14 @@ from tests.test_restarts import JOBS
 LAST_ROWS = [
     (tables.LAYOFFS, {"company": "Newcomer", "total_laid_off": 3}),
     (tables.LAYOFF_LINES, (10**9, "last.csv", 1, "Newcomer,,,3,,,,,")),
-    (tables.SALARY_CHANGES, (10**9, 10**9, None, "insert", 10**9, "Neu", "Ling", None, 5, 2)),
+    (tables.SALARY_CHANGES, (2**62, 10**9, None, "insert", 10**9, "Neu", "Ling", None, 5, 2)),
     (tables.EMPLOYEE_INTAKE, {"intake_id": 10**9, "employee_id": 10**9}),
     (tables.ACTIVE_SESSIONS, (10**9, 10**9, None)),
 ]
 
+# The year-end run counts what it found and did itself, which is less after an earlier purge.
+OF_ONE_RUN = ("rows_before", "rows_changed")
+
 
 def grow(folder: Path) -> str:
     """Add the last deliveries, and deliver some earlier changes and submissions again."""
@@ -42,8 +45,8 @@ def repeated_jobs(request, spark, awkward_tables, tmp_path_factory):
         written = set(Path(folder).rglob("_SUCCESS"))
         assert rows_of(job(spark, folder, folder)) == first
         assert set(Path(folder).rglob("_SUCCESS")) == written
-        later = rows_of(job(spark, grow(Path(folder)), folder))
-        assert later == rows_of(job(spark, whole))
+        later, at_once = job(spark, grow(Path(folder)), folder), job(spark, whole)
+        assert rows_of(later.drop(*OF_ONE_RUN)) == rows_of(at_once.drop(*OF_ONE_RUN))
 
     return run_selected(request, run)
 

@@ -127,7 +127,7 @@ def test_a_table_without_its_checkpoint_is_not_continued(spark, awkward_tables,
 @pytest.mark.parametrize(
     "name, row",
     [
-        ("stream_guarded_updates", {"change_id": 10**9, "op": "update", "employee_id": 1}),
+        ("stream_guarded_updates", {"change_id": 2**62, "op": "update", "employee_id": 1}),
         ("stream_session_expiry", {"session_id": 1, "last_activity": utc(2040, 1, 1)}),
     ],
 )

@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame
 
 from crewledger.llm.arrays import offsets_of, owners_of, pack, unpack
 from crewledger.llm.frames import map_texts
-from crewledger.llm.segments import SEGMENT_SLICE_SIZE, SegmentCache, word_ends
+from crewledger.llm.segments import (
+    SEGMENT_SLICE_SIZE,
+    SegmentCache,
+    strung_together,
+    valid_text,
+    word_ends,
+)
 
 # The published pattern by which byte-level rank files cut a text into words.
 SPLIT_PATTERN = regex.compile(
@@ -84,7 +90,8 @@ def encode(docs: DataFrame, rank_file: Path) -> DataFrame:
         docs,
         lambda texts: [codec.value.encode(texts)],
         "ids array<int>",
-        slice_size=SEGMENT_SLICE_SIZE,
+        [valid_text()],
+        SEGMENT_SLICE_SIZE,
     )
 
 
@@ -106,7 +113,7 @@ def encode_and_decode(docs: DataFrame, rank_file: Path) -> DataFrame:
         return [ids, codec.value.decode(ids)]
 
     schema = "ids array<int>, decoded binary"
-    return map_texts(docs, round_trip, schema, slice_size=SEGMENT_SLICE_SIZE)
+    return map_texts(docs, round_trip, schema, [valid_text()], SEGMENT_SLICE_SIZE)
 
 
 def _share_codec(docs: DataFrame, rank_file: Path) -> Broadcast:
@@ -123,12 +130,13 @@ class Codec:
         self._ranks = np.fromiter(ranks.values(), np.int32)
         self._byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._opens_word = np.zeros(self._ranks.max() + 1, bool)
-        self._opens_word[self._ranks] = [token[:1].isspace() for token in ranks]
+        self._opens_word[self._ranks] = [t[:1].isascii() and not t[:1].isalnum() for t in ranks]
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text."""
         data, bounds = unpack(texts)
-        ids, offsets = unpack(self._encoded.apply(data, bounds, word_ends(data)), np.int32)
+        cuts = word_ends(data, at_marks=True)
+        ids, offsets = unpack(self._encoded.apply(data, bounds, cuts), np.int32)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
@@ -141,11 +149,12 @@ class Codec:
         return self._decoded.apply(ids, bounds, np.flatnonzero(self._opens_word[ids]))
 
     def _encode_segments(self, segments: pa.Array) -> pa.Array:
-        strings = [text.decode(errors="replace") for text in segments.to_numpy(False)]
-        split = list(map(SPLIT_PATTERN.findall, strings))
-        words = pa.array(chain.from_iterable(split), pa.large_binary()).dictionary_encode()
-        ids, offsets = unpack(self._encode_words(words.dictionary).take(words.indices))
-        return pack(ids, offsets[offsets_of(np.fromiter(map(len, split), np.int64))])
+        split = list(chain.from_iterable(map(SPLIT_PATTERN.findall, strung_together(segments))))
+        words = pa.array(split, pa.large_binary())
+        first_words = np.searchsorted(unpack(words)[1], unpack(segments)[1])
+        distinct = words.dictionary_encode()
+        ids, offsets = unpack(self._encode_words(distinct.dictionary).take(distinct.indices))
+        return pack(ids, offsets[first_words])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """A word that is a token stays whole, as in tiktoken; the others are merged from bytes."""

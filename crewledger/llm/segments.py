@@ -6,12 +6,15 @@ a worker has not met lately are encoded.
 """
 
 import os
+import string
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from crewledger.llm.arrays import pack, unpack
 
@@ -21,11 +24,17 @@ SEGMENT_SLICE_SIZE = 4 * 1024 * 1024
 _CACHE_BYTES = 40 * 1024 * 1024
 _CACHE_SCHEMA = pa.schema({"segment": pa.large_binary(), "answer": pa.large_binary()})
 _SEGMENTS_PER_CALL = 30_000
+_SEGMENTS_PER_TEXT = 100
 
-_IS_ASCII_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
-_WIDE_SPACE_ENDINGS = [
-    int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()
-]
+_OTHER, _SPACE, _LETTER, _MARK = range(4)
+_KIND_OF = {
+    **dict.fromkeys(string.whitespace, _SPACE),
+    **dict.fromkeys(string.ascii_letters + string.digits, _LETTER),
+    **dict.fromkeys(string.punctuation, _MARK),
+}
+_KINDS = bytes(_KIND_OF.get(chr(byte), _OTHER) for byte in range(256))
+_WIDE_SPACES = [chr(code).encode() for code in range(0x80, 0x3001) if chr(code).isspace()]
+_ENDS_WIDE_SPACE = np.isin(np.arange(2**16), [int.from_bytes(space[-2:]) for space in _WIDE_SPACES])
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -33,12 +42,32 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def word_ends(data: np.ndarray) -> np.ndarray:
-    """The positions of ASCII white space that follows a character which is no white space."""
-    is_space = _IS_ASCII_SPACE[data]
-    ends = np.flatnonzero(is_space[1:] & ~is_space[:-1]) + 1
+def word_ends(data: np.ndarray, at_marks: bool = False) -> np.ndarray:
+    """Positions that no token spans: ASCII white space after a character that is no white space.
+
+    Unless there are special tokens, so are ASCII punctuation marks after a letter or digit.
+    """
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+    before, after = kinds[:-1], kinds[1:]
+    is_end = (after == _SPACE) & (before != _SPACE)
+    if at_marks:
+        is_end |= (after == _MARK) & (before == _LETTER)
+    ends = np.flatnonzero(is_end) + 1
     last_two = data[np.maximum(ends - 2, 0)].astype(np.int32) * 256 + data[ends - 1]
-    return ends[~np.isin(last_two, _WIDE_SPACE_ENDINGS, kind="table")]
+    return ends[~_ENDS_WIDE_SPACE[last_two]]
+
+
+def strung_together(segments: pa.Array) -> list[str]:
+    """The segments as far fewer texts that split into the same words, to save on calls."""
+    data, bounds = unpack(segments)
+    apart = ~np.isin(bounds, word_ends(data), kind="table")
+    apart[::_SEGMENTS_PER_TEXT] = True
+    return pack(data, bounds[apart]).cast(pa.large_string()).to_pylist()
+
+
+def valid_text() -> Column:
+    """The column ``text``, with U+FFFD for any bytes that are not UTF-8."""
+    return F.make_valid_utf8("text")
 
 
 class SegmentCache:

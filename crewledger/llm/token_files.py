@@ -29,14 +29,19 @@ from tokenizers import Tokenizer
 
 from crewledger.llm.arrays import offsets_of, pack, slices, unpack
 from crewledger.llm.frames import SLICE_SIZE, in_slices, ship_package, text_fingerprint
-from crewledger.llm.segments import SEGMENT_SLICE_SIZE, SegmentCache, word_ends
+from crewledger.llm.segments import (
+    SEGMENT_SLICE_SIZE,
+    SegmentCache,
+    strung_together,
+    valid_text,
+    word_ends,
+)
 from crewledger.session import shuffle_partitions
 from crewledger.sources import files
 from crewledger.sources.scratch import materialize
 
 _SHARD_SCHEMA = "shard long, name string, dtype string, n_docs long, n_null_ids long, n_tokens long"
 _SHARD_FILES = ("tokens", "offsets", "doc_ids")
-_SEGMENTS_PER_TEXT = 100
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: Path, end_id: int) -> None:
@@ -59,7 +64,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: Path, end_id
     encoder = spark.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text("utf-8")))
 
     order = ["doc_id", text_fingerprint()]
-    texts = docs.select("text", F.col("doc_id").cast("long"))
+    texts = docs.select(valid_text().alias("text"), F.col("doc_id").cast("long"))
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     shards = ordered.mapInArrow(
         lambda batches: _write_shard(batches, uri, encoder.value, end_id), _SHARD_SCHEMA
@@ -108,24 +113,16 @@ class Encoder:
         data, bounds = unpack(texts)
         if self._by_segment:
             return unpack(self._cache.apply(data, bounds, word_ends(data)), np.uint32)
-        return self._encode_whole(pack(data, bounds))
+        return self._encode_whole(texts.fill_null("").to_pylist())
 
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        strings = [text.decode(errors="replace") for text in texts.to_pylist()]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+    def _encode_whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.uint32)
         return ids, offsets_of(np.fromiter(map(len, encodings), np.int64))
 
     def _encode_segments(self, segments: pa.Array) -> pa.Array:
-        """Calls cost more than words, so segments are strung together where they cannot merge."""
-        data, bounds = unpack(segments)
-        apart = ~np.isin(bounds, word_ends(data))
-        apart[::_SEGMENTS_PER_TEXT] = True
-        ids, _ = self._encode_whole(pack(data, bounds[apart]))
-        byte_offsets = offsets_of(self._token_bytes[ids])
-        if byte_offsets[-1] != len(data):
-            return pack(*self._encode_whole(segments))
-        return pack(ids, np.searchsorted(byte_offsets, bounds))
+        ids, _ = self._encode_whole(strung_together(segments))
+        return pack(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), unpack(segments)[1]))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:

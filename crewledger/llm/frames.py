@@ -22,6 +22,10 @@ from crewledger.sources.scratch import scratch_folder
 # The arrays made from this much text fit in the processor's cache.
 SLICE_SIZE = 512 * 1024
 
+# A batch is held several times over, outside the JVM's heap and in Python.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 1024 * 1024
+
 _ARCHIVE_NAME = "crewledger-sources.zip"
 
 
@@ -49,6 +53,18 @@ def in_slices(columns: Sequence[pa.Array], size: int = SLICE_SIZE) -> Iterator[l
         yield [column[start:stop] for column in columns]
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """The limit stays with the session, as results are computed later. One that is set is kept."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and would otherwise keep the peak of the hungriest one."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     docs: DataFrame,
     function: Callable[..., Sequence[np.ndarray | pa.Array]],
@@ -62,13 +78,16 @@ def map_texts(
     ``slice_size`` or the longest text, and not the partition.
     """
     ship_package(docs.sparkSession)
+    _limit_batches(docs.sparkSession)
     result_type = StructType.fromDDL(schema)
     names = result_type.names
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _return_free_memory()
         for batch in batches:
             for columns in in_slices(batch.flatten(), slice_size):
                 yield pa.StructArray.from_arrays(function(*columns), names)
+        _return_free_memory()
 
     # Marked so that Spark does not copy the call into a later filter and run it twice.
     compute = F.arrow_udf(apply, result_type).asNondeterministic()

@@ -16,6 +16,7 @@ from crewledger.llm.suffix_tree import FrequentRuns, SuffixTree, Tokens
 from crewledger.operators.joins import KeyedTable
 from crewledger.sources.scratch import materialize
 
+_KEYS_COUNTED_AT_ONCE = 4_000_000
 _COUNTS_PER_BATCH = 100_000
 
 
@@ -97,16 +98,24 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _count(docs: DataFrame, keys_of: Callable[[Tokens], np.ndarray]) -> DataFrame:
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            found = [keys_of(Tokens.of(texts)) for (texts,) in in_slices(batch.columns)]
-            keys, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield from pa.table({"key": keys, "count": counts}).to_batches(_COUNTS_PER_BATCH)
+        found: list[np.ndarray] = []
+        for batch in batches:
+            found += [keys_of(Tokens.of(texts)) for (texts,) in in_slices(batch.columns)]
+            if sum(map(len, found)) >= _KEYS_COUNTED_AT_ONCE:
+                yield from _tally(found)
+                found = []
+        yield from _tally(found)
 
     ship_package(docs.sparkSession)
     partial = docs.select("text").mapInArrow(count_batches, "key long, count long")
     return partial.groupBy("key").agg(F.sum("count").alias("count"))
 
 
+def _tally(found: list[np.ndarray]) -> list[pa.RecordBatch]:
+    keys, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
+    return pa.table({"key": keys, "count": counts}).to_batches(_COUNTS_PER_BATCH)
+
+
 def _count_longer_runs(docs: DataFrame, runs: FrequentRuns) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(runs)
     return _count(docs, lambda tokens: shared.value.candidates(tokens))

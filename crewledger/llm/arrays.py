@@ -98,3 +98,9 @@ def unpack(values: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.nda
     offsets = np.frombuffer(offset_buffer, np.int64, len(values) + 1, 8 * values.offset)
     items = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return items, (offsets - offsets[0]) // items.itemsize
+
+
+def return_free_memory() -> None:
+    """Hand the memory of freed arrays back to the system."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

@@ -77,7 +77,7 @@ JOIN vocabulary AS tail ON tail.digits = cuts.digits[cut + 1:];
 _WINDOW_STEP, _WINDOW_OVERLAP = 128, 32
 _WINDOW_BYTES = _WINDOW_STEP + _WINDOW_OVERLAP
 
-_DECODER_CACHE_BYTES = 16 * 1024 * 1024
+_DECODER_CACHE_BYTES = 8 * 1024 * 1024
 
 
 def encode(docs: DataFrame, rank_file: Path) -> DataFrame:

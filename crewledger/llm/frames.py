@@ -4,6 +4,7 @@ import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewledger.functions.columns import ColumnOrName, as_column
-from crewledger.llm.arrays import offsets_of, slices
+from crewledger.llm.arrays import offsets_of, return_free_memory, slices
 from crewledger.operators.joins import lookup
 from crewledger.sources import files
 from crewledger.sources.scratch import scratch_folder
@@ -27,22 +28,27 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 4 * 1024 * 1024
 
 _ARCHIVE_NAME = "crewledger-sources.zip"
+_SHIPPING = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per application, so that they can import it."""
     context = spark.sparkContext
-    if any(name.endswith(_ARCHIVE_NAME) for name in context.listFiles):
-        return
+    with _SHIPPING:
+        if not any(name.endswith(_ARCHIVE_NAME) for name in context.listFiles):
+            path = files.join(scratch_folder(spark), _ARCHIVE_NAME)
+            files.write_bytes(spark, path, _zipped_sources())
+            context.addPyFile(files.qualify(spark, path))
+
+
+def _zipped_sources() -> bytes:
     package = Path(__file__).resolve().parents[1]
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in sorted(package.rglob("*.py")):
             name = source.relative_to(package.parent).as_posix()
             archive.writestr(name, source.read_bytes())
-    path = files.join(scratch_folder(spark), _ARCHIVE_NAME)
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(files.qualify(spark, path))
+    return content.getvalue()
 
 
 def in_slices(columns: Sequence[pa.Array], size: int = SLICE_SIZE) -> Iterator[list[pa.Array]]:
@@ -59,12 +65,6 @@ def _limit_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
-def _return_free_memory() -> None:
-    """Workers outlive their tasks, and would otherwise keep the peak of the hungriest one."""
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
-
-
 def map_texts(
     docs: DataFrame,
     function: Callable[..., Sequence[np.ndarray | pa.Array]],
@@ -83,11 +83,12 @@ def map_texts(
     names = result_type.names
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _return_free_memory()
+        # Workers outlive their tasks, and would otherwise keep the peak of the hungriest one.
+        return_free_memory()
         for batch in batches:
             for columns in in_slices(batch.flatten(), slice_size):
                 yield pa.StructArray.from_arrays(function(*columns), names)
-        _return_free_memory()
+        return_free_memory()
 
     # Marked so that Spark does not copy the call into a later filter and run it twice.
     compute = F.arrow_udf(apply, result_type).asNondeterministic()

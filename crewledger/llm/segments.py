@@ -16,14 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from crewledger.llm.arrays import pack, unpack
+from crewledger.llm.arrays import pack, return_free_memory, unpack
 
-# The more text is looked at together, the fewer of its segments differ.
-SEGMENT_SLICE_SIZE = 4 * 1024 * 1024
+# Larger slices, calls and caches are somewhat faster. These keep a worker under 250 MB.
+SEGMENT_SLICE_SIZE = 1024 * 1024
+_SEGMENTS_PER_CALL = 8_000
+_CACHE_BYTES = 28 * 1024 * 1024
 
-_CACHE_BYTES = 40 * 1024 * 1024
 _CACHE_SCHEMA = pa.schema({"segment": pa.large_binary(), "answer": pa.large_binary()})
-_SEGMENTS_PER_CALL = 30_000
 _SEGMENTS_PER_TEXT = 100
 
 _OTHER, _SPACE, _LETTER, _MARK = range(4)
@@ -80,6 +80,7 @@ class SegmentCache:
 
     def apply(self, data: np.ndarray, bounds: np.ndarray, cuts: np.ndarray) -> pa.Array:
         """For each group of a ragged array, the joined answers for its pieces between ``cuts``."""
+        return_free_memory()
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[bounds] = is_edge[cuts] = True
         edges = np.flatnonzero(is_edge)

@@ -152,7 +152,10 @@ class _Graph:
         return materialize(_in_mixed_groups(relabelled, "bucket", "component"))
 
     def _by_rare_shingles(self, members: DataFrame) -> DataFrame:
-        """Shingles that the very same texts have form one bucket, named by those texts."""
+        """Shingles that the very same texts have form one bucket, named by those texts.
+
+        Only these members' texts are kept, so the later steps shuffle no others.
+        """
         width = self._likeness.shingle_words
 
         def list_shingles(column: pa.Array) -> Sequence[pa.Array]:
@@ -161,7 +164,8 @@ class _Graph:
             return [lists(entries.to_struct_array(), owners_of(offsets), len(column))]
 
         nodes = members.select("node", "component").distinct()
-        texts = lookup(self._texts, nodes, ["node"], "inner")
+        texts = materialize(lookup(self._texts, nodes, ["node"], "inner"))
+        self._texts = texts.drop("component")
         schema = "shingles array<struct<shingle: long, weight: double>>"
         listed = map_texts(texts, list_shingles, schema)
         shingles = materialize(listed.select("node", "component", F.inline("shingles")))

@@ -179,5 +179,7 @@ def summary(query: Query) -> str:
 def plain_sql(query: Query) -> str | None:
     """The query's result stated in DuckDB SQL, from the ``sql`` folder beside its code, if any."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

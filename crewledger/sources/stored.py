@@ -18,6 +18,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from crewledger.session import default_settings
 from crewledger.sources import files
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,9 @@ _WRITE_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _LAYOUT_FILE = "_layout.json"
 _PART = "part"
 
+# Making a file takes as long however small it is, so small partitions should not share one task.
+_SPREAD_SMALL_PARTS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 class Layout(NamedTuple):
     """How to partition a write, the earlier folders that it keeps, and the input files it has."""
@@ -157,14 +161,15 @@ class StoredTable:
         if not _FOLDER_NAME.fullmatch(write.name):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-', not {label!r}")
         if layout is None:
-            writer = df.write
+            df.write.option(_WRITE_MARKER, "true").parquet(write.path)
         else:
             noted = {"schema": df.schema.toDDL(), "kept": layout.kept, "taken": layout.taken}
             layout_path = files.join(write.path, _LAYOUT_FILE)
             files.write_bytes(self.spark, layout_path, json.dumps(noted).encode())
             parts = df.withColumn(_PART, layout.partition).hint("rebalance", _PART)
             writer = parts.write.partitionBy(_PART).mode("append")
-        writer.option(_WRITE_MARKER, "true").parquet(write.path)
+            with default_settings(self.spark, _SPREAD_SMALL_PARTS):
+                writer.option(_WRITE_MARKER, "true").parquet(write.path)
         log.info("stored %s", write.path)
         return write.read() if layout else self.spark.read.schema(df.schema).parquet(write.path)
 

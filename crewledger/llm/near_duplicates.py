@@ -26,7 +26,7 @@ from crewledger.operators.components import connected_components
 from crewledger.operators.joins import KeyedTable, Lookup, lookup
 from crewledger.sources.scratch import materialize
 
-# The session setting for the most links whose components one task may work out on its own.
+# The session setting for about how many links, from small files, one task contracts together.
 LOCAL_LINKS_SETTING = "spark.crewledger.localLinks"
 DEFAULT_LOCAL_LINKS = 1_000_000
 
@@ -245,15 +245,28 @@ def _in_mixed_groups(rows: DataFrame, key: str, value: str) -> DataFrame:
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """Each linked node's component. A graph that is counted to be small needs no passes."""
+    """Each linked node's component.
+
+    Every task first contracts the links that it holds, without a shuffle. A pivot's links mostly
+    lie together, so only the few groups that span tasks go through the distributed passes.
+    """
     spark = links.sparkSession
-    if links.count() > int(spark.conf.get(LOCAL_LINKS_SETTING, str(DEFAULT_LOCAL_LINKS))):
-        return connected_components(links)
     ship_package(spark)
-    return links.coalesce(1).mapInArrow(_label_small_graph, "node long, component long")
+    per_task = max(1, int(spark.conf.get(LOCAL_LINKS_SETTING, str(DEFAULT_LOCAL_LINKS))))
+    shares = links.coalesce(links.count() // per_task + 1)
+    local = materialize(shares.mapInArrow(_contract_share, "node long, root long"))
+    roots = local.groupBy("node").agg(F.min("root").alias("first"), F.count("*").alias("tasks"))
+    shared = roots.filter(F.col("tasks") > 1).drop("tasks")
+    if shared.isEmpty():
+        return local.toDF("node", "component")
+
+    bridges = lookup(local, shared, ["node"], "inner").select("root", "first").distinct()
+    merged = connected_components(bridges.toDF("node", "other")).toDF("first", "component")
+    followed = lookup(roots, merged, ["first"])
+    return followed.select("node", F.coalesce("component", "first").alias("component"))
 
 
-def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     links = np.hstack([np.zeros((2, 0), np.int64), *[np.array(batch.columns) for batch in batches]])
     nodes, ends = np.unique(links, return_inverse=True)
     roots = np.arange(len(nodes))
@@ -261,4 +274,4 @@ def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
         while (roots[roots] != roots).any():
             roots = roots[roots]
-    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+    yield pa.record_batch({"node": nodes, "root": nodes[roots]})

@@ -17,7 +17,7 @@ from crewledger.llm.near_duplicates import (
 )
 from crewledger.llm.probminhash import Shingles, signatures, similarity
 from tests.llm.corpus import WORDS, column, documents, identified, words
-from tests.support import AS_IF_HUGE, rows_of, settings
+from tests.support import AS_IF_HUGE, frame, rows_of, settings
 
 
 def count_shingles(text: str) -> Counter:
@@ -91,6 +91,18 @@ def test_no_link_is_lost_or_invented(spark, session):
     assert found["class_size"].to_pylist() == [expected.count(name) for name in expected]
 
 
+@pytest.mark.parametrize("links_per_task", ["40", "1000"])
+def test_chains_and_stars_are_joined_across_tasks(spark, links_per_task):
+    chain, star = [(n, n + 1) for n in range(99)], [(n, 150) for n in range(100, 200)]
+    pairs = [*chain, *star, *star[:5], (200, 201)]
+    links = frame(spark, pairs, node="bigint", other="bigint").repartition(5)
+    with settings(spark, {LOCAL_LINKS_SETTING: links_per_task}):
+        found = rows_of(near_duplicates._components(links))
+    assert sorted(node for node, _ in found) == list(range(202))
+    assert all(component // 100 == node // 100 for node, component in found)
+    assert len({component for _, component in found}) == 3
+
+
 def test_links_that_miss_both_pivots_are_found_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_MEMBERS_PER_TILE", 4)
     ending = words(60, 1)

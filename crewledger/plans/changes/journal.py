@@ -8,6 +8,8 @@ a restart.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from crewledger.operators.joins import KeyedTable
 from crewledger.sources.scratch import materialize
@@ -33,8 +35,20 @@ def process_feed(
     labels = journal.labels()
     if labels:
         carry_out(labels[-1], journal.find(labels[-1]))
-        feed = materialize(KeyedTable(journal.all_parts().select(key), [key]).onto(feed, "anti"))
+        feed = materialize(unseen_rows(feed, journal.all_parts(), key))
         if feed.isEmpty():
             return
     label = f"{journal_name}-{len(labels) + 1}"
     carry_out(label, journal.write(label, decide(feed)))
+
+
+def unseen_rows(feed: DataFrame, journal: DataFrame, key: str) -> DataFrame:
+    """The rows of ``feed`` whose ``key`` is null or not in ``journal``.
+
+    If the keys are numbers, the feed's range of them reaches the journal's scan, which so skips the
+    parts outside it. Digests are spread over all parts, so their range would skip nothing.
+    """
+    seen = journal.select(key)
+    if isinstance(feed.schema[key].dataType, NumericType):
+        seen = seen.filter(F.col(key).between(*feed.agg(F.min(key), F.max(key)).first()))
+    return KeyedTable(seen, [key]).onto(feed, "anti")

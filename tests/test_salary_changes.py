@@ -6,6 +6,7 @@ from itertools import product
 from crewledger.plans.changes.applying import apply_salary_changes
 from crewledger.plans.changes.audit import audit_inserts
 from crewledger.plans.changes.guards import guard_delete, guard_update
+from crewledger.plans.changes.journal import unseen_rows
 from crewledger.plans.changes.onboarding import onboard_employees
 from crewledger.plans.changes.replay import salary_change_outcomes
 from crewledger.plans.maintenance.tasks import periodic_raise
@@ -16,7 +17,7 @@ from crewledger.sources.tables import (
     EMPLOYEE_SALARY,
     SALARY_CHANGES,
 )
-from tests.support import AS_IF_HUGE, deliver, in_order, rows_of, settings, stored, utc
+from tests.support import AS_IF_HUGE, deliver, frame, in_order, rows_of, settings, stored, utc
 
 LOW, HIGH = 100_000, 100_001
 KINDS = [("insert", LOW), ("insert", HIGH), ("update", LOW), ("update", HIGH), ("update", 0)]
@@ -200,3 +201,17 @@ def test_a_refused_batch_stays_refused_when_more_of_it_arrives(spark, inbox, out
     guard_delete(spark, deliver(inbox, SALARY_CHANGES, [change(1, "delete", 1)]), outbox)
     deliver(inbox, SALARY_CHANGES, [change(2, "delete", 2, batch_id=1), change(3, "delete", 3)])
     assert rows_of(guard_delete(spark, str(inbox), outbox).select("employee_id")) == [(1,), (2,)]
+
+
+def test_only_the_feeds_range_of_the_journal_is_read(any_size, outbox):
+    any_size.range(0, 100, 2).toDF("change_id").write.parquet(outbox)
+
+    def unseen(*ids):
+        feed = frame(any_size, [[number] for number in ids], change_id="bigint")
+        return unseen_rows(feed, any_size.read.parquet(outbox), "change_id")
+
+    fresh = unseen(40, 41, 41, None, 44)
+    assert rows_of(fresh) == [(None,), (41,), (41,)]
+    assert "GreaterThanOrEqual(change_id,40)" in fresh._jdf.queryExecution().toString()
+    assert rows_of(unseen(None)) == [(None,)]
+    assert rows_of(unseen()) == []

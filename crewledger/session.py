@@ -16,6 +16,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
+# Spark reads these only when a session starts. They shorten planning, and change no plan.
+START_SETTINGS = {
+    # A job of many steps generates more classes than the hundred that Spark keeps compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader for each session, every stream would compile its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Noting the Python line behind each column expression takes several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _SETTINGS_LOCK = RLock()
 
 
@@ -27,8 +37,9 @@ def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session; ``settings`` and the cluster's own win over the recommended ones."""
-    spark = SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    """Start a session. ``settings`` win over all others, and the cluster's over the recommended."""
+    chosen = {**START_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
     _fill_in(spark, RECOMMENDED_SETTINGS)
     return spark
 

@@ -3,31 +3,35 @@
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.llm.arrays import lists, owners_of
+from crewledger.llm.arrays import lists
 from crewledger.llm.frames import in_slices, map_texts, ship_package
-from crewledger.llm.suffix_tree import FrequentRuns, SuffixTree, Tokens
-from crewledger.operators.joins import KeyedTable
+from crewledger.llm.key_filter import KeyFilter
+from crewledger.llm.suffix_tree import Runs, SuffixTree, run_keys
+from crewledger.operators.joins import BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES, KeyedTable
 from crewledger.sources.scratch import materialize
 
 _KEYS_COUNTED_AT_ONCE = 4_000_000
 _COUNTS_PER_BATCH = 100_000
+_BYTES_PER_WEIGHT = 24
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """The root, which gives a token counted c times ``(c + 1) / denominator``, and the tree.
 
-    The root's ``vocabulary`` (``key``, ``count``) has every token of the corpus and stays a table.
+    The table ``weights`` has the ``key`` and ``count`` of every token of the corpus and every run
+    that the tree uses, with its ``gain``. ``log_count`` is log10(c + 1) for tokens, and else 0.
     """
 
-    vocabulary: DataFrame
+    weights: DataFrame
     train_tokens: int
     denominator: int
     tree: SuffixTree
@@ -37,103 +41,150 @@ def fit_language_model(
     docs: DataFrame,
     *,
     max_context: int = 3,
-    min_probability: float = 1e-6,
     min_count: int = 8,
     smoothing: float = 100.0,
     min_divergence: float = 2.0,
 ) -> LanguageModel:
-    """Count the ``Tokens`` of every ``text`` exactly, and grow a tree one context length a scan.
+    """Count the tokens of every ``text`` exactly, and grow a tree one context length a scan.
 
-    A run of tokens enters the tree if it makes up ``min_probability`` of the corpus and occurs
-    ``min_count`` times. So no level has over ``1 / min_probability`` entries, which bounds what is
-    collected and broadcast. ``SuffixTree`` explains the other two parameters. Repeated rows count
+    A run of tokens enters the tree if it occurs ``min_count`` times, however large the corpus is.
+    All counts stay in tables. ``SuffixTree`` explains the other two parameters. Repeated rows count
     each time, and without any row every token has the probability 1.
     """
-    vocabulary = materialize(_count(docs, lambda tokens: tokens.values))
+    vocabulary = materialize(_count(docs, lambda texts: Runs.of(texts).keys[None], ["key"]))
     total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    floor = max(min_count, min_probability * total)
 
-    levels = [_frequent(vocabulary, floor)]
-    while len(levels) <= max_context and len(levels[-1]):
-        levels.append(_frequent(_count_longer_runs(docs, FrequentRuns(levels)), floor))
+    levels = [vocabulary.filter(F.col("count") >= min_count)]
+    while len(levels) <= max_context and not levels[-1].isEmpty():
+        levels.append(materialize(_longer_runs(docs, levels[-1], len(levels), min_count)))
 
     denominator = total + distinct + 1
-    root = (levels[0].to_numpy() + 1) / denominator
-    tree = SuffixTree(FrequentRuns(levels), root, smoothing, min_divergence)
-    return LanguageModel(vocabulary, total, denominator, tree)
+    tree = SuffixTree(levels, denominator, smoothing, min_divergence)
+    parts = vocabulary.withColumns({"log_count": F.log10(F.col("count") + 1), "gain": F.lit(0.0)})
+    for gains in tree.gains():
+        parts = parts.unionByName(gains.withColumn("log_count", F.lit(0.0)))
+    sums = [F.sum(name).alias(name) for name in ("log_count", "gain")]
+    weights = parts.groupBy("key").agg(F.max("count").alias("count"), *sums)
+    return LanguageModel(materialize(weights), total, denominator, tree)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row: ``doc_id``, ``n_tokens``, ``n_known`` of them, and two log10 probabilities.
 
     ``base_score`` is that of the root alone and ``score`` that of the tree. A null or empty text
-    is just the end token. Frequent words are scored from the broadcast tree where they lie; only
-    the rare ones are shuffled to meet their counts in the vocabulary.
+    is just the end token. The commonest words and runs are broadcast and scored where they lie;
+    the others are shuffled to meet their weights. No score depends on how many are broadcast.
     """
-    tree = docs.sparkSession.sparkContext.broadcast(model.tree)
-    schema = "n_tokens long, log_counts double, gain double, rare array<long>"
+    max_bytes, longest = _broadcast_bytes(docs), len(model.tree.levels)
+    is_common = _is_common(model.weights, max_bytes // _BYTES_PER_WEIGHT)
+    common = model.weights.filter(is_common).drop("count").toArrow().to_pandas().set_index("key")
+    others = model.weights.filter(~is_common).drop("count")
+    shared = docs.sparkSession.sparkContext.broadcast((common, KeyFilter.of(others, max_bytes)))
+
+    schema = "n_tokens long, n_common long, log_counts double, gains double, rare array<long>"
     texts = docs.select("doc_id", "text")
-    scored = map_texts(texts, lambda column: _score(column, tree.value), schema)
+    scored = map_texts(texts, lambda column: _score(column, longest, *shared.value), schema)
     rows = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
     rare = rows.select("row", F.explode("rare").alias("key"))
-    counted = KeyedTable(model.vocabulary, ["key"]).onto(rare, "inner")
-    known = counted.groupBy("row").agg(
-        F.count("*").alias("n_rare_known"),
-        F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"),
+    weighed = KeyedTable(others, ["key"]).onto(rare, "inner")
+    known = weighed.groupBy("row").agg(
+        F.count_if(F.col("log_count") > 0).alias("n_rare_known"),
+        F.sum("log_count").alias("rare_log_counts"),
+        F.sum("gain").alias("rare_gains"),
     )
-    frequent = rows.withColumn("n_frequent", F.col("n_tokens") - F.size("rare")).drop("rare")
-    whole = frequent.join(known, "row", "left").fillna(0, ["n_rare_known", "rare_log_counts"])
+    whole = rows.drop("rare").join(known, "row", "left").fillna(0, known.columns[1:])
 
     log_counts = F.col("log_counts") + F.col("rare_log_counts")
     base_score = log_counts - F.col("n_tokens") * math.log10(model.denominator)
     return whole.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_frequent") + F.col("n_rare_known")).alias("n_known"),
+        (F.col("n_common") + F.col("n_rare_known")).alias("n_known"),
         base_score.alias("base_score"),
-        (base_score + F.col("gain")).alias("score"),
+        (base_score + F.col("gains") + F.col("rare_gains")).alias("score"),
     )
 
 
-def _count(docs: DataFrame, keys_of: Callable[[Tokens], np.ndarray]) -> DataFrame:
+def _broadcast_bytes(docs: DataFrame) -> int:
+    return int(docs.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def _count(
+    docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], names: list[str]
+) -> DataFrame:
+    """How often each combination of keys occurs. ``keys_of`` gives a row for each of ``names``."""
+
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: list[np.ndarray] = []
         for batch in batches:
-            found += [keys_of(Tokens.of(texts)) for (texts,) in in_slices(batch.columns)]
-            if sum(map(len, found)) >= _KEYS_COUNTED_AT_ONCE:
-                yield from _tally(found)
-                found = []
-        yield from _tally(found)
+            for (texts,) in in_slices(batch.columns):
+                found.append(keys_of(texts))
+                if sum(keys.size for keys in found) >= _KEYS_COUNTED_AT_ONCE:
+                    yield from _tally(found, names)
+                    found = []
+        yield from _tally(found, names)
 
     ship_package(docs.sparkSession)
-    partial = docs.select("text").mapInArrow(count_batches, "key long, count long")
-    return partial.groupBy("key").agg(F.sum("count").alias("count"))
-
-
-def _tally(found: list[np.ndarray]) -> list[pa.RecordBatch]:
-    keys, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
-    return pa.table({"key": keys, "count": counts}).to_batches(_COUNTS_PER_BATCH)
-
-
-def _count_longer_runs(docs: DataFrame, runs: FrequentRuns) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(runs)
-    return _count(docs, lambda tokens: shared.value.candidates(tokens))
-
-
-def _frequent(counts: DataFrame, floor: float) -> pd.Series:
-    table = counts.filter(F.col("count") >= floor).toArrow().sort_by("key")
-    return pd.Series(table["count"].to_numpy(), table["key"].to_numpy())
-
-
-def _score(texts: pa.Array, tree: SuffixTree) -> Sequence[np.ndarray | pa.Array]:
-    tokens = Tokens.of(texts)
-    words, gains = tree.gains(tokens)
-    owners, is_rare = owners_of(tokens.offsets), words < 0
-    log_counts = np.log10(tree.runs.levels[0].to_numpy()[words[~is_rare]] + 1)
+    schema = ", ".join(f"{name} long" for name in [*names, "count"])
+    partial = docs.select("text").mapInArrow(count_batches, schema)
+    return partial.groupBy(*names).agg(F.sum("count").alias("count"))
+
+
+def _tally(found: list[np.ndarray], names: list[str]) -> list[pa.RecordBatch]:
+    keys = np.hstack([np.zeros((len(names), 0), np.int64), *found])
+    # One sort brings equal pairs together, nearly always. Spark adds up any that stay apart.
+    keys = keys.take(np.argsort(keys[0] ^ (keys[-1] >> 32 & 0xFFFFFFFF)), axis=1)
+    is_first = np.ones(keys.shape[1], bool)
+    is_first[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+    firsts = np.flatnonzero(is_first)
+    columns = [*keys.take(firsts, axis=1), np.diff(firsts, append=len(is_first))]
+    return pa.table(columns, [*names, "count"]).to_batches(_COUNTS_PER_BATCH)
+
+
+def _longer_runs(docs: DataFrame, level: DataFrame, length: int, min_count: int) -> DataFrame:
+    """The level after ``level``, whose runs have ``length`` tokens."""
+    shared = docs.sparkSession.sparkContext.broadcast(KeyFilter.of(level, _broadcast_bytes(docs)))
+
+    def candidates(texts: pa.Array) -> np.ndarray:
+        """A run can be frequent only if it is so without its last token, and without its first."""
+        runs = Runs.of(texts, length)
+        passed = shared.value.passes(runs.keys)
+        places = np.flatnonzero(runs.continued() & passed[:-1] & passed[1:])
+        return np.stack([runs.keys[places], runs.keys[places + 1]])
+
+    @F.arrow_udf("long")
+    def key_of(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
+        return pa.array(run_keys(contexts.to_numpy(), suffixes.to_numpy()))
+
+    counts = _count(docs, candidates, ["context", "suffix"])
+    return counts.filter(F.col("count") >= min_count).withColumn("key", key_of("context", "suffix"))
+
+
+def _is_common(weights: DataFrame, most: int) -> Column:
+    """Marks up to ``most`` of the rows with the highest counts."""
+    band = F.floor(16 * F.log2("count"))
+    sizes = sorted(weights.groupBy(band).count().collect(), reverse=True)
+    taken = accumulate(size for _, size in sizes)
+    return band > next((row[0] for row, count in zip(sizes, taken) if count > most), -1)
+
+
+def _score(
+    texts: pa.Array, longest: int, common: pd.DataFrame, others: KeyFilter
+) -> Sequence[np.ndarray | pa.Array]:
+    by_length = [Runs.of(texts)]
+    while len(by_length) < longest:
+        by_length.append(by_length[-1].longer())
+    keys, owners = map(np.concatenate, zip(*by_length))
+    places = common.index.get_indexer(keys)
+    found, rare = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
+    rare = rare[others.passes(keys[rare])]
+    rare = rare[np.argsort(owners[rare], kind="stable")]
+    log_counts, gains = (common[name].to_numpy()[places[found]] for name in ("log_count", "gain"))
     return [
-        np.diff(tokens.offsets),
-        np.bincount(owners[~is_rare], log_counts, len(texts)),
-        np.bincount(owners, gains, len(texts)),
-        lists(tokens.values[is_rare], owners[is_rare], len(texts)),
+        np.bincount(by_length[0].owners, minlength=len(texts)),
+        np.bincount(owners[found[log_counts > 0]], minlength=len(texts)),
+        np.bincount(owners[found], log_counts, len(texts)).astype(float),
+        np.bincount(owners[found], gains, len(texts)).astype(float),
+        lists(keys[rare], owners[rare], len(texts)),
     ]

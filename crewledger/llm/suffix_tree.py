@@ -1,7 +1,7 @@
-"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), in arrays.
+"""A probabilistic suffix tree over words (Ron, Singer and Tishby, 1996), in tables.
 
-Level n lists the frequent runs of n + 1 tokens. A run is known by its number in its level, and the
-key of a longer run is the number of all but its last token, followed by that of the last. So each
+Level n lists the frequent runs of n + 1 tokens. The ``key`` of a longer run is a hash of two keys:
+its ``context``, which is all but its last token, and its ``suffix``, all but its first. So each
 run is at once a context and a listed successor of the context that it extends.
 """
 
@@ -9,78 +9,50 @@ from collections.abc import Iterator
 from typing import NamedTuple, Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from crewledger.llm.arrays import mix, owners_of
 from crewledger.llm.texts import Texts
+from crewledger.operators.joins import KeyedTable
+from crewledger.sources.scratch import materialize
 
 END_TOKEN = 0
 
-_NUMBER_BITS = 32
 _TINY = 1e-15
 
 
-class Tokens(NamedTuple):
-    """Each text's words, as 64-bit hashes that ignore ASCII case, and then ``END_TOKEN``."""
+class Runs(NamedTuple):
+    """Every run of one length in some texts, in order, and the text that it lies in."""
 
-    values: np.ndarray
-    offsets: np.ndarray
+    keys: np.ndarray
+    owners: np.ndarray
 
     @classmethod
-    def of(cls, column: pa.Array) -> Self:
-        """The tokens of Arrow strings. A null text is empty."""
+    def of(cls, column: pa.Array, length: int = 1) -> Self:
+        """A text's tokens are its words, as hashes that ignore ASCII case, then ``END_TOKEN``."""
         texts = Texts.of(column).lower()
         starts, ends, offsets = texts.words()
-        values = np.insert(texts.hash(starts, ends).view(np.int64), offsets[1:], END_TOKEN)
-        return cls(values, offsets + np.arange(len(offsets)))
+        tokens = np.insert(texts.hash(starts, ends).view(np.int64), offsets[1:], END_TOKEN)
+        runs = cls(tokens, owners_of(offsets + np.arange(len(offsets))))
+        for _ in range(1, length):
+            runs = runs.longer()
+        return runs
 
+    def continued(self) -> np.ndarray:
+        """Which runs, of all but the last, are followed by another in the same text."""
+        return self.owners[:-1] == self.owners[1:]
 
-class FrequentRuns:
-    """The counts of the frequent runs, as a series by key for each level."""
+    def longer(self) -> Self:
+        """The runs of one more token."""
+        inside = self.continued()
+        return Runs(run_keys(self.keys[:-1], self.keys[1:])[inside], self.owners[1:][inside])
 
-    def __init__(self, levels: list[pd.Series]):
-        self.levels = levels
-
-    def walk(self, tokens: Tokens) -> Iterator[np.ndarray]:
-        """Level by level, the number of the run that ends at each token; -1 if it is rare."""
-        runs = words = self.levels[0].index.get_indexer(tokens.values)
-        yield words
-        for level in self.levels[1:]:
-            positions, keys = _extend(tokens, runs, words)
-            runs = np.full(len(words), -1)
-            runs[positions] = level.index.get_indexer(keys)
-            yield runs
-
-    def candidates(self, tokens: Tokens) -> np.ndarray:
-        """The key of every occurrence of a run that may be frequent on the next level."""
-        walked = list(self.walk(tokens))
-        return _extend(tokens, walked[-1], walked[0])[1]
-
-
-def _contexts(tokens: Tokens, runs: np.ndarray) -> np.ndarray:
-    """The run that ends just before each token, in the same text."""
-    contexts = np.roll(runs, 1)
-    contexts[tokens.offsets[:-1]] = -1
-    return contexts
-
-
-def _extend(tokens: Tokens, runs: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A run can be frequent only if it is so without its last token, and without its first."""
-    contexts = _contexts(tokens, runs)
-    positions = np.flatnonzero((contexts >= 0) & (runs >= 0))
-    return positions, contexts[positions] << _NUMBER_BITS | words[positions]
 
-
-class States(NamedTuple):
-    """The contexts of one length.
-
-    A listed successor has a log10 probability that is ``gain`` above the root's. Any other token
-    has that under the context's suffix, plus the context's ``backoff``.
-    """
-
-    retained: np.ndarray
-    backoff: np.ndarray
-    gain: np.ndarray
+def run_keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """The keys of the runs with these contexts and suffixes."""
+    return mix(mix(contexts) + suffixes.view(np.uint64)).view(np.int64)
 
 
 class SuffixTree:
@@ -89,53 +61,65 @@ class SuffixTree:
     A distribution is its counts, smoothed with ``smoothing`` pseudo-counts drawn from that of the
     suffix. A context is retained if its count times its Kullback-Leibler divergence from the suffix
     is over ``min_divergence`` nats per listed successor, or if it is a suffix of a retained one.
+
+    ``states`` has a table of the retained contexts for each length. A token that is not listed has
+    the log10 probability that the context's suffix gives it, plus the context's ``backoff``.
     """
 
     def __init__(
-        self, runs: FrequentRuns, root: np.ndarray, smoothing: float, min_divergence: float
+        self, levels: list[DataFrame], denominator: int, smoothing: float, min_divergence: float
     ):
-        self.runs = runs
-        self.states: list[States] = []
-        suffix_links: list[np.ndarray] = []
-        probabilities = root
-        for shorter, level in zip(runs.levels, runs.levels[1:]):
-            contexts, words = np.divmod(level.index.to_numpy(), 2**_NUMBER_BITS)
-            suffixes = words
-            if suffix_links:
-                suffix_keys = suffix_links[-1][contexts] << _NUMBER_BITS | words
-                suffixes = shorter.index.get_indexer(suffix_keys)
-            suffix_links.append(suffixes)
-
-            totals, inherited = shorter.to_numpy(), probabilities[suffixes]
-            smoothed = level.to_numpy() + smoothing * inherited
-            probabilities = smoothed / (totals[contexts] + smoothing)
-            divergence, backoff = _compare(contexts, probabilities, inherited, len(totals))
-            needed = min_divergence * np.bincount(contexts, minlength=len(totals))
-            gain = np.log10(probabilities / root[words])
-            self.states.append(States(totals * divergence > needed, np.log10(backoff), gain))
-
-        for length in range(len(self.states) - 1, 0, -1):
-            needed_suffixes = suffix_links[length - 1][self.states[length].retained]
-            self.states[length - 1].retained[needed_suffixes] = True
-
-    def gains(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's number as a word, and what its longest retained context adds to the root."""
-        walked = list(self.runs.walk(tokens))
-        gains = np.zeros(len(tokens.values))
-        for states, shorter, runs in zip(self.states, walked, walked[1:]):
-            contexts = _contexts(tokens, shorter)
-            reached = np.flatnonzero(np.append(states.retained, False)[contexts])
-            gains[reached] += states.backoff[contexts[reached]]
-            listed = reached[runs[reached] >= 0]
-            gains[listed] = states.gain[runs[listed]]
-        return walked[0], gains
-
-
-def _compare(
-    contexts: np.ndarray, own: np.ndarray, inherited: np.ndarray, count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each context's divergence from its suffix, and the factor for its unlisted successors."""
-    own_rest = np.maximum(1 - np.bincount(contexts, own, count), _TINY)
-    backoff = own_rest / np.maximum(1 - np.bincount(contexts, inherited, count), _TINY)
-    listed = np.bincount(contexts, own * np.log(own / inherited), count)
-    return listed + own_rest * np.log(backoff), backoff
+        self.levels = levels
+        self.states: list[DataFrame] = []
+        self._successors: list[DataFrame] = []
+        root = (F.col("count") + 1) / denominator
+        shorter = levels[0].withColumns({"own": root, "suffix": F.lit(None).cast("long")})
+        for level in levels[1:]:
+            shorter = materialize(_smooth(level, shorter, smoothing))
+            self._successors.append(shorter)
+
+        for successors in reversed(self._successors):
+            rows = successors.withColumn("needed", F.lit(False))
+            if self.states:
+                needed = self.states[0].selectExpr("parent AS context", "true AS needed")
+                rows = rows.unionByName(needed, allowMissingColumns=True)
+            self.states.insert(0, materialize(_retain(rows, min_divergence)))
+
+    def gains(self) -> Iterator[DataFrame]:
+        """Tables of ``key``, ``count`` and the ``gain`` that each occurrence of that run brings.
+
+        The suffixes of a retained context are retained too. So what the longest one adds to the
+        root's log10 probability is a sum of steps from suffix to context, and what the tree adds
+        for a text is a sum over its runs, in any order.
+        """
+        step = F.log10(F.col("own") / F.col("inherited")) - F.col("backoff")
+        for states, successors in zip(self.states, self._successors):
+            yield states.select("context", "total", "backoff").toDF("key", "count", "gain")
+            backoffs = KeyedTable(states.select("context", "backoff"), ["context"])
+            yield backoffs.onto(successors, "inner").select("key", "count", step.alias("gain"))
+
+
+def _smooth(level: DataFrame, shorter: DataFrame, smoothing: float) -> DataFrame:
+    """Add each run's ``own`` and ``inherited`` probability, and its context's count and suffix."""
+    contexts = shorter.select("key", "count", "suffix").toDF("context", "total", "parent")
+    suffixes = shorter.select("key", "own").toDF("suffix", "inherited")
+    joined = KeyedTable(contexts, ["context"]).onto(level, "inner")
+    joined = KeyedTable(suffixes, ["suffix"]).onto(joined, "inner", size_by=level)
+    smoothed = F.col("count") + smoothing * F.col("inherited")
+    return joined.withColumn("own", smoothed / (F.col("total") + smoothing))
+
+
+def _retain(successors: DataFrame, min_divergence: float) -> DataFrame:
+    """The contexts that diverge from their suffix, or that a longer one has ``needed``."""
+    own, inherited = F.col("own"), F.col("inherited")
+    own_rest = F.greatest(1 - F.sum(own), F.lit(_TINY))
+    backoff = own_rest / F.greatest(1 - F.sum(inherited), F.lit(_TINY))
+    divergence = F.sum(own * F.log(own / inherited)) + own_rest * F.log(backoff)
+    diverges = F.max("total") * divergence > min_divergence * F.count(own)
+    contexts = successors.groupBy("context").agg(
+        F.max("total").alias("total"),
+        F.max("parent").alias("parent"),
+        F.log10(backoff).alias("backoff"),
+        (diverges | F.max("needed")).alias("retained"),
+    )
+    return contexts.filter("retained").drop("retained")

@@ -8,8 +8,9 @@ from functools import cache
 import pytest
 
 from crewledger.llm.language_model import fit_language_model, score_documents
+from crewledger.operators.joins import BROADCAST_BYTES_SETTING
 from tests.llm.corpus import ODD_TEXTS, WORDS, column, documents, identified
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 SETTINGS = {"max_context": 3, "min_count": 3, "smoothing": 5.0, "min_divergence": 2.0}
 
@@ -81,7 +82,7 @@ def test_against_a_tree_of_dictionaries(any_size):
 
     assert scores == pytest.approx([plain.score(text) for text in texts])
     assert (b"a", b"x", b"y") in plain.retained and (b"p", b"q", b"r") not in plain.retained
-    assert sum(states.retained.sum() for states in model.tree.states) == len(plain.retained) - 1
+    assert sum(states.count() for states in model.tree.states) == len(plain.retained) - 1
 
 
 def test_word_order_matters_to_the_tree_but_not_to_its_root(spark):
@@ -95,11 +96,31 @@ def test_word_order_matters_to_the_tree_but_not_to_its_root(spark):
 
 def test_rare_runs_stay_out_of_the_tree_but_their_words_are_counted(spark):
     docs = documents(spark, [" ".join(WORDS[:500]), "the " * 500])
-    model = fit_language_model(docs, min_probability=0.1, min_count=1)
-    assert [len(level) for level in model.tree.runs.levels] == [1, 1, 1, 1]
+    model = fit_language_model(docs, min_count=101)
+    assert [level.count() for level in model.tree.levels] == [1, 1, 1, 1]
     assert column(score_documents(docs, model), "n_known") == [501, 501]
 
 
+def test_a_passage_seen_eight_times_is_learnt_among_nine_million_tokens(spark):
+    passage = " ".join(WORDS[:30])
+    filler = spark.range(900).selectExpr("id AS doc_id", "repeat('a ', 10000) AS text")
+    model = fit_language_model(filler.union(documents(spark, [passage] * 8)))
+    scored = score_documents(documents(spark, [passage]), model).first()
+    word, end = 9 / model.denominator, 909 / model.denominator
+    probabilities = [word, *[(8 + 100 * root) / 108 for root in [word] * 29 + [end]]]
+    assert model.train_tokens > 9_000_000
+    assert scored.score == pytest.approx(sum(map(math.log10, probabilities)))
+
+
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark):
+    texts = [patterned(seed) for seed in range(50)]
+    plain = PlainTree(texts[:40])
+    with settings(spark, {BROADCAST_BYTES_SETTING: "2400"}):
+        model = fit_language_model(documents(spark, texts[:40]), **SETTINGS)
+        scores = column(score_documents(documents(spark, texts), model), "score")
+    assert scores == pytest.approx([plain.score(text) for text in texts])
+
+
 def test_a_model_of_nothing_scores_every_row(spark):
     docs = identified(spark, [(None, "a b"), (1, None), (1, None)])
     assert rows_of(score_documents(docs, fit_language_model(documents(spark, [])))) == [

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.arrays import (
@@ -36,28 +36,34 @@ _REMOVALS = ("n_lines_removed", "n_words_left")
 
 
 def frequent_lines(
-    docs: DataFrame, host: str = "source", *, max_documents: int = 5, max_share: float = 0.005
+    docs: DataFrame, host: str = "source", *, max_documents: int = 5, max_share: float = 0.0
 ) -> DataFrame:
-    """Each ``host`` with the hashes of the ``lines`` that too many of its documents have.
+    """Each ``document`` with the hashes of its ``lines`` that too many others of its host have.
 
-    That is more than ``max_documents``, and more than ``max_share`` of them. Exact copies count
-    once, so a document does not lose its own lines for having been crawled often. Lines match
-    ignoring ASCII case, white space, punctuation and which digits they hold.
+    That is more than ``max_documents``, however large the host is. A caller who gives ``max_share``
+    spares the lines in up to that share of them. Exact copies count once, so a document does not
+    lose its own lines for having been crawled often. Lines match ignoring ASCII case, white space,
+    punctuation and which digits they hold.
 
-    A list cannot be longer than the host's mean number of lines divided by ``max_share``, however
-    large the host is. Documents without a host form one host.
+    A document is known by a hash of its host and text, and its list is no longer than it has lines.
+    Documents without a host form one host.
     """
-    keyed = docs.select(F.col(host).alias("host"), text_fingerprint().alias("content"), "text")
+    keyed = docs.select(F.col(host).alias("host"), _document_key(host).alias("document"), "text")
     hashed = map_texts(keyed, _distinct_lines, "lines array<long>").drop("text").distinct()
     # Every document also has the line null, whose count is the size of the host.
-    lines = F.explode(F.array_append("lines", F.lit(None).cast("long")))
-    counts = hashed.select("host", lines.alias("line")).groupBy("host", "line").count()
+    line = F.explode(F.array_append("lines", F.lit(None).cast("long")))
+    lines = materialize(hashed).select("host", "document", line.alias("line"))
+    counts = lines.groupBy("host", "line").count()
     repeated = materialize(counts.filter(F.col("count") > max_documents))
 
-    sizes = repeated.filter(F.isnull("line")).select("host", F.col("count").alias("size"))
-    sized = lookup(repeated.filter(F.isnotnull("line")), sizes, ["host"], nulls_match=True)
-    frequent = sized.filter(F.col("count") > max_share * F.col("size"))
-    return frequent.groupBy("host").agg(F.collect_list("line").alias("lines"))
+    frequent = repeated.filter(F.isnotnull("line"))
+    if max_share:
+        sizes = repeated.filter(F.isnull("line")).select("host", F.col("count").alias("size"))
+        sized = lookup(frequent, sizes, ["host"], nulls_match=True)
+        frequent = sized.filter(F.col("count") > max_share * F.col("size"))
+    keys = ["host", "line"]
+    found = lookup(lines.dropna(subset="line"), frequent[keys], keys, "semi", nulls_match=True)
+    return found.groupBy("document").agg(F.collect_list("line").alias("lines"))
 
 
 def apply_quality_rules(
@@ -82,7 +88,7 @@ def apply_quality_rules(
     them in repeats. The others are kept unless removing ``n_lines_removed`` lines depletes them:
     ``n_words_left`` is under ``min_words``, or under ``min_left_percent`` of the words.
     """
-    joined, lines = attach(docs, frequent_lines(docs, host, **line_limits), F.col(host))
+    joined, lines = attach(docs, frequent_lines(docs, host, **line_limits), _document_key(host))
     schema = ", ".join(["text string", *[f"{name} long" for name in _MEASURES + _REMOVALS]])
     measured = map_texts(joined, _measure_and_strip, schema, ["text", lines]).drop(lines)
 
@@ -92,6 +98,10 @@ def apply_quality_rules(
     return measured.withColumns({"base_failed": failed, "kept": ~failed & ~depleted})
 
 
+def _document_key(host: str) -> Column:
+    return F.xxhash64(F.col(host), text_fingerprint())
+
+
 def _normalised_lines(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each line once it is normalised, and whether anything is left of it."""
     data = texts.data.lower().translate(_DIGITS_AS_ZERO, _IGNORED_IN_LINES)
@@ -108,7 +118,7 @@ def _distinct_lines(column: pa.Array) -> Sequence[pa.Array]:
     return [lists(hashes[counted].view(np.int64), owners[counted], len(texts))]
 
 
-def _measure_and_strip(column: pa.Array, host_lines: pa.Array) -> Sequence[pa.Array | np.ndarray]:
+def _measure_and_strip(column: pa.Array, frequent: pa.Array) -> Sequence[pa.Array | np.ndarray]:
     texts = Texts.of(column)
     words, lines = texts.words(), texts.lines()
     line_words = np.searchsorted(words.starts, lines.ends)
@@ -120,8 +130,8 @@ def _measure_and_strip(column: pa.Array, host_lines: pa.Array) -> Sequence[pa.Ar
     continuation_bytes = per_text(texts.codes & 0xC0 == 0x80)
     is_copy = ~first_in_group(texts.hash(lines.starts, lines.ends), lines.owners)
 
-    banned = host_lines.flatten().to_numpy().view(np.uint64)
-    banned_here = banned + mix(pc.list_parent_indices(host_lines).to_numpy())
+    banned = frequent.flatten().to_numpy().view(np.uint64)
+    banned_here = banned + mix(pc.list_parent_indices(frequent).to_numpy())
     removed = _is_in(_normalised_lines(texts)[0] + mix(lines.owners), banned_here)
     return [
         pc.if_else(column.is_valid(), _keep_lines(texts, lines, ~removed), None),

@@ -33,6 +33,13 @@ def test_a_large_host_may_repeat_a_line_more_often(spark):
     assert sum(column(apply_quality_rules(docs, max_share=0.09), "n_lines_removed")) == 10
 
 
+def test_a_line_of_one_section_goes_however_large_the_host_is(any_size):
+    bodies = [line(25, n) + "\nOnly five have this" * (10 <= n < 15) for n in range(1500)]
+    texts = [body + f"\n{FOOTER}" * (n < 6) for n, body in enumerate(bodies)]
+    docs = hosted(any_size, [*[("big", text) for text in texts], ("other", texts[0])])
+    assert column(apply_quality_rules(docs), "text") == [*bodies, texts[0]]
+
+
 def test_exact_copies_do_not_condemn_their_own_lines(spark):
     judged = apply_quality_rules(hosted(spark, [("a", line(30, 1))] * 50))
     assert set(rows_of(judged.select("text", "kept"))) == {(line(30, 1), True)}

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.frames import map_texts
-from crewledger.llm.secret_patterns import CANDIDATES, RULES, in_context
+from crewledger.llm.secret_patterns import CUED, KEY_LIKE, RULES, in_context
 
 FINDING_SCHEMA = "before string, value string, after string, label int"
 
@@ -40,12 +40,28 @@ _WORDS = """
     server set string table test that the through update user value view window with work zone
     """.split()
 
+# What introduces a password that a person chose, and what stands there in place of one.
+_PASSWORD_NAMES = """
+    password Password DB_PASSWORD passwd passphrase pass pwd PWD secret token api_key key auth
+    credential pin
+    """.split()
+_PASSWORD_JOINTS = ("=", "=", ": ", " = ", ' = "', "='", '": "', " is ", " is ", " was ")
+_NO_PASSWORDS = """
+    a an the not no in to too being now only also always never that your this still then used set
+    required optional incorrect invalid valid wrong correct missing empty expired stored changed
+    reset hashed encrypted generated automatically sent saved shared needed important essential
+    simple strong weak hidden unknown available case-sensitive consistency understanding something
+    true false null None nil undefined string str yes enabled disabled
+    [SECRET] [REDACTED] <hidden> *** ******** xxxxxxxx %s {} ?
+    """.split()
+
 
 def starter_findings(docs: DataFrame, *, made_up: int = 6_000) -> DataFrame:
     """Findings whose label is not in doubt, in the form that ``fit_secret_model`` takes.
 
     From ``docs`` come the candidates that a fixed rule confirms, as secrets, and those made only
-    of words and numbers, as harmless. ``made_up`` more show formats that no rule knows.
+    of words and numbers that follow no cue, as harmless. ``made_up`` more show keys and passwords
+    that no rule knows.
     """
     schema = f"findings array<struct<{FINDING_SCHEMA}>>"
     found = map_texts(docs.select("text"), _label_candidates, schema).select(F.inline("findings"))
@@ -58,10 +74,14 @@ def _label_candidates(texts: pa.Array) -> Sequence[pa.Array]:
     for rule in RULES:
         for row, match in rule.matches(texts):
             confirmed[row].add(match.span("value"))
+    cued = defaultdict(set)
+    for row, match in CUED.matches(texts):
+        cued[row].update(range(*match.span("value")))
     findings = [[] for _ in range(len(texts))]
-    for row, match in CANDIDATES.matches(texts):
+    for row, match in KEY_LIKE.matches(texts):
         is_secret = match.span() in confirmed[row]
-        if is_secret or all(map(_PLAIN_PART.fullmatch, re.findall("[A-Za-z0-9]+", match[0]))):
+        is_plain = all(map(_PLAIN_PART.fullmatch, re.findall("[A-Za-z0-9]+", match[0])))
+        if is_secret or (is_plain and match.start() not in cued[row]):
             findings[row].append((*in_context(match), int(is_secret)))
     return [pa.array(findings, pa.list_(_FINDING_TYPE))]
 
@@ -71,9 +91,18 @@ def _make_up(count: int) -> Iterator[tuple[str, str, str, int]]:
     for number in range(count):
         before, after = (" ".join(dice.choices(_WORDS, k=dice.randint(0, 6))) for _ in range(2))
         label = number % 2
-        cue = dice.choice(("", dice.choice(_KEY_CUES if label else _OTHER_CUES)))
-        value = _make_up_key(dice, shortest=8 if cue else 20) if label else _make_up_harmless(dice)
-        closer = '"' if cue.endswith('"') else dice.choice(("", "", ".", ",", "\n"))
+        if number % 20 == 0:
+            # Some passwords are only digits, so it takes the cue to tell them from other numbers.
+            name = "".join(dice.choices(string.ascii_lowercase, k=dice.randint(2, 12)))
+            cue = name + dice.choice((" ", " ", dice.choice(_PASSWORD_JOINTS)))
+            value = "".join(dice.choices(string.digits, k=dice.randint(8, 20)))
+        elif number % 5 < 2:
+            cue = dice.choice(_PASSWORD_NAMES) + dice.choice(_PASSWORD_JOINTS)
+            value = _make_up_password(dice) if label else _make_up_stand_in(dice)
+        else:
+            cue = dice.choice(("", dice.choice(_KEY_CUES if label else _OTHER_CUES)))
+            value = _make_up_key(dice, 8 if cue else 20) if label else _make_up_harmless(dice)
+        closer = cue[-1] if cue.endswith(('"', "'")) else dice.choice(("", "", ".", ",", "\n"))
         yield f"{before} {cue}".lstrip(), value, f"{closer} {after}".rstrip(), label
 
 
@@ -82,6 +111,33 @@ def _make_up_key(dice: random.Random, shortest: int) -> str:
     return dice.choice(_KEY_PREFIXES) + "".join(body)
 
 
+def _make_up_password(dice: random.Random) -> str:
+    def word() -> str:
+        letters = ("bcdfghklmnprrssttvwy", "aeeiou", ("", "", "", "c", "l", "n", "r", "s", "t"))
+        invented = "".join(map(dice.choice, letters * 2))
+        return dice.choice((invented, dice.choice(_WORDS)))
+
+    first = dice.choice((str.lower, str.title))(word())
+    number, symbol = str(dice.randrange(10 ** dice.randint(1, 4))), dice.choice("@#%&*!$?^")
+    printable = string.ascii_letters + string.digits + "@#%&*!$?^" * 2
+    return dice.choice(
+        (
+            "".join(word() for _ in range(dice.randint(3, 5))),
+            dice.choice(("", "-")).join([first, word(), word()]),
+            first + dice.choice((number, number + symbol, symbol + number, symbol + word())),
+            (first + word()).translate(str.maketrans("aoe", "@03")) + symbol + number,
+            "".join(dice.choices(printable, k=dice.randint(6, 20))),
+            dice.choice((first + number, str(dice.randrange(1000, 10 ** dice.randint(4, 9))))),
+        )
+    )
+
+
+def _make_up_stand_in(dice: random.Random) -> str:
+    word, name = dice.choice(_WORDS), dice.choice(_PASSWORD_NAMES)
+    code = (f"<{name}>", f"${{{name.upper()}}}", f"{word}.{name}", f"{word}_{name}()", "[SECRET]")
+    return dice.choice(dice.choice((_NO_PASSWORDS, _NO_PASSWORDS, _WORDS, code)))
+
+
 def _make_up_harmless(dice: random.Random) -> str:
     def digits(*lengths: int, joint: str = "-", alphabet: str = string.digits) -> str:
         return joint.join("".join(dice.choices(alphabet, k=length)) for length in lengths)

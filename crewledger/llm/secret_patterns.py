@@ -41,16 +41,29 @@ RULES = (
     Pattern("hex", "(?P<value>[0-9a-f]{24,})", ".{24}", "[0-9a-f]{24}"),
 )
 
-CANDIDATES = Pattern(
+_CREDENTIAL = (
+    r"(?:pass(?:word|wd|phrase|code)|pwd|secret|token|credentials?|authorization"
+    r"|(?:\b|_|api|access|private|secret)(?:key|pass|auth|pin|pw))"
+)
+_CUE = (
+    rf"""(?i:{_CREDENTIAL}["']?(?:[ \t]*(?::=|=>|[:=])|[ \t]+(?:is|was)[: \t])"""
+    rf"|(?:bearer|--{_CREDENTIAL})[ \t])[ \t]*"
+)
+# All that stands between quotes, or else all up to white space but for the end of a sentence.
+_ANY_VALUE = r"""(?P<quote>["'])?(?P<value>(?(quote)(?:\\.|[^\\\n])*?(?=(?P=quote))|\S*[^\s.,;]))"""
+
+KEY_LIKE = Pattern(
     "model",
     "(?P<value>[A-Za-z0-9][A-Za-z0-9+/_.~!$-]{6,}[A-Za-z0-9]={0,2})",
     _UNLIKE_A_WORD,
     _UNLIKE_A_WORD,
 )
+CUED = Pattern("model", f"(?:{_CUE})+{_ANY_VALUE}", ".", _CUE)
+CANDIDATES = (KEY_LIKE, CUED)
 
 
 def in_context(match: re.Match[str]) -> tuple[str, str, str]:
-    """The text before a match, the match, and the text after it."""
-    start, end = match.span()
-    text = match.string
-    return text[max(start - CONTEXT_CHARS, 0) : start], match[0], text[end : end + CONTEXT_CHARS]
+    """The text before a match's value, the value, and the text after it."""
+    start, end = match.span("value")
+    text, value = match.string, match["value"]
+    return text[max(start - CONTEXT_CHARS, 0) : start], value, text[end : end + CONTEXT_CHARS]

@@ -21,7 +21,7 @@ _PADDING = 256
 _EMBEDDING_SIZE, _FILTERS, _HIDDEN_UNITS = 12, 32, 16
 _CHUNKS_IN_CACHE = 32
 
-_TEXTS_PER_STEP, _CHUNKS_PER_STEP_AND_TEXT = 32, 6
+_TEXTS_PER_STEP = 32
 _LEARNING_RATE, _WEIGHT_DECAY = 0.01, 0.05
 
 
@@ -43,13 +43,11 @@ class Chunks(NamedTuple):
         symbols[np.arange(CHUNK_BYTES) >= (bounds[owners + 1] - starts)[:, None]] = _PADDING
         return cls(symbols, offsets_of(counts))
 
-    def thin(self, texts: np.ndarray, most: int, phase: float = 0.5) -> Self:
-        """Up to ``most`` chunks of each of these texts, spread evenly from start to end."""
+    def take(self, texts: np.ndarray) -> Self:
+        """All chunks of these texts."""
         counts = np.diff(self.offsets)[texts]
-        taken = np.minimum(counts, most)
-        owners, places = expand(taken)
-        chosen = ((places + phase) * counts[owners] // taken[owners]).astype(np.int64)
-        return Chunks(self.symbols[self.offsets[texts][owners] + chosen], offsets_of(taken))
+        owners, places = expand(counts)
+        return Chunks(self.symbols[self.offsets[texts][owners] + places], offsets_of(counts))
 
 
 class ConvNet(NamedTuple):
@@ -87,9 +85,7 @@ class ConvNet(NamedTuple):
 
     def gradients(self, chunks: Chunks, labels: np.ndarray) -> Self:
         """The slope of the mean cross-entropy in each weight."""
-        responses = _convolve(self.embedding @ self.filters, chunks.symbols)
-        pooled = responses.max(axis=0)
-        peaks = (responses == pooled).argmax(axis=0)
+        pooled, peaks = _peaks(self.embedding @ self.filters, chunks.symbols)
         described = np.tanh(pooled @ self.hidden + self.hidden_bias)
         combined = _combine(described, chunks.offsets)
         errors = (sigmoid(combined @ self.output + self.output_bias) - labels) / len(labels)
@@ -103,8 +99,9 @@ class ConvNet(NamedTuple):
         by_pooled = (by_hidden @ self.hidden.T).ravel()
 
         by_table = np.empty((FILTER_WIDTH, _PADDING + 1, _FILTERS))
+        starts = peaks + CHUNK_BYTES * np.arange(len(peaks))[:, None]
         for offset, slopes in enumerate(by_table):
-            seen = np.take_along_axis(chunks.symbols, peaks + offset, axis=1).astype(np.int64)
+            seen = chunks.symbols.take(starts + offset).astype(np.int64)
             cells = (seen * _FILTERS + np.arange(_FILTERS)).ravel()
             slopes.flat = np.bincount(cells, by_pooled, slopes.size)
         return ConvNet(
@@ -127,9 +124,8 @@ def train(chunks: Chunks, labels: np.ndarray, steps: int, seed: int = 0) -> Conv
     squares = [np.zeros_like(weight) for weight in network]
     for step in range(1, steps + 1):
         texts = random.integers(len(labels), size=_TEXTS_PER_STEP)
-        batch = chunks.thin(texts, _CHUNKS_PER_STEP_AND_TEXT, random.random())
         rate = _LEARNING_RATE * min(1.0, 2 * (1 - step / (steps + 1)))
-        slopes = network.gradients(batch, labels[texts])
+        slopes = network.gradients(chunks.take(texts), labels[texts])
         for weight, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)
@@ -152,6 +148,20 @@ def _convolve(table: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return responses
 
 
+def _peaks(table: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """By chunk and filter, the highest response and the first position that has it."""
+    pooled = np.empty((len(symbols), _FILTERS), table.dtype)
+    peaks = np.empty(pooled.shape, np.uint8)
+    # The maximum of a countdown is much faster than argmax along the first axis.
+    countdown = np.arange(_STRIDE, 0, -1, dtype=np.uint8)[:, None, None]
+    for start in range(0, len(symbols), _CHUNKS_IN_CACHE):
+        block = slice(start, start + _CHUNKS_IN_CACHE)
+        responses = _convolve(table, symbols[block])
+        pooled[block] = responses.max(axis=0)
+        peaks[block] = _STRIDE - ((responses == pooled[block]) * countdown).max(axis=0)
+    return pooled, peaks
+
+
 def _combine(described: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     means = np.add.reduceat(described, offsets[:-1]) / np.diff(offsets)[:, None]
     return np.hstack([means, np.maximum.reduceat(described, offsets[:-1])])

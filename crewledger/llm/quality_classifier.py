@@ -1,15 +1,11 @@
 """Scoring documents for quality with a byte-level convolutional network."""
 
-from collections.abc import Sequence
-
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import all_known
-from crewledger.llm.arrays import pack, unpack
-from crewledger.llm.convnet import CHUNK_BYTES, Chunks, ConvNet, sigmoid, train
+from crewledger.llm.convnet import Chunks, ConvNet, sigmoid, train
 from crewledger.llm.frames import map_texts
 
 
@@ -18,31 +14,23 @@ def fit_quality_model(
     labels: DataFrame,
     *,
     max_rows: int = 6_000,
-    chunks_per_row: int = 24,
     steps: int = 1_500,
 ) -> ConvNet:
     """Learn ``labels`` (``doc_id``, ``label`` of 0 or 1) from the texts of ``docs`` alone.
 
-    The sample is bounded: the ``max_rows`` labelled documents whose ids hash lowest, each with up
-    to ``chunks_per_row`` chunks from all over its text, which is 28 MB at most by default. Null
-    ids and labels are ignored, and several labels of one id are averaged. Without any label, the
-    model scores every text 0.5.
+    The sample is the ``max_rows`` labelled documents whose ids hash lowest. Each is collected whole
+    and pooled over all its chunks, as in scoring. Null ids and labels are ignored, and several
+    labels of one id are averaged. Without any label, the model scores every text 0.5.
     """
     known = labels.filter(all_known("doc_id", "label")).groupBy("doc_id")
     labelled = known.agg(F.avg("label").alias("label"))
     present = labelled.join(docs.select("doc_id").distinct(), "doc_id", "semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
 
-    def spread_chunks(texts: pa.Array) -> Sequence[pa.Array]:
-        chunks = Chunks.of(texts).thin(np.arange(len(texts)), chunks_per_row)
-        return [pack(chunks.symbols.ravel(), chunks.offsets * CHUNK_BYTES)]
-
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    chunked = map_texts(examples, spread_chunks, "chunks binary")
-    one_per_id = chunked.groupBy("doc_id", "label").agg(F.min("chunks").alias("chunks"))
+    one_per_id = examples.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     sample = one_per_id.toArrow().sort_by("doc_id")
-    symbols, offsets = unpack(sample["chunks"].combine_chunks(), np.int16)
-    chunks = Chunks(symbols.reshape(-1, CHUNK_BYTES), offsets // CHUNK_BYTES)
+    chunks = Chunks.of(sample["text"].cast(pa.large_binary()).combine_chunks())
     return train(chunks, sample["label"].to_numpy(), steps)
 
 

@@ -66,6 +66,16 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert clean > 0.9 and spoilt < 0.1
 
 
+def test_a_flaw_in_one_chunk_of_a_long_text_is_learnt(spark):
+    clean = [prose(1000, seed) for seed in range(30)]
+    # The corruption is made up for the test.
+    flawed = [f"{text[:10]} ### $$$ ### {text[10:]}" for text in clean]
+    labels = labelled(spark, [(number, int(number < 20)) for number in range(40)])
+    fitted = fit_quality_model(documents(spark, clean[:20] + flawed[:20]), labels, steps=100)
+    scores = column(score_quality(documents(spark, clean[20:] + flawed[20:]), fitted), "score")
+    assert min(scores[:10]) - max(scores[10:]) > 0.5
+
+
 def test_a_score_does_not_depend_on_the_other_rows(spark, model):
     together = column(score_quality(documents(spark, ODD_TEXTS), model), "score")
     alone = [sigmoid(model.logits(Chunks.of(pa.array([t], pa.string()))))[0] for t in ODD_TEXTS]

@@ -5,6 +5,7 @@ are max-pooled, and a hidden layer describes the chunk. The mean and the maximum
 descriptions over all chunks give one logit, so both a pervasive and a local trait can decide.
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -21,7 +22,7 @@ _PADDING = 256
 _EMBEDDING_SIZE, _FILTERS, _HIDDEN_UNITS = 12, 32, 16
 _CHUNKS_IN_CACHE = 32
 
-_TEXTS_PER_STEP = 32
+TEXTS_PER_STEP = 32
 _LEARNING_RATE, _WEIGHT_DECAY = 0.01, 0.05
 
 
@@ -83,12 +84,13 @@ class ConvNet(NamedTuple):
         described = np.tanh(pooled @ self.hidden + self.hidden_bias)
         return _combine(described, chunks.offsets) @ self.output + self.output_bias
 
-    def gradients(self, chunks: Chunks, labels: np.ndarray) -> Self:
-        """The slope of the mean cross-entropy in each weight."""
+    def gradients(self, chunks: Chunks, labels: np.ndarray, shares: np.ndarray | int = 1) -> Self:
+        """The slope in each weight of the mean cross-entropy, each text's times its share."""
         pooled, peaks = _peaks(self.embedding @ self.filters, chunks.symbols)
         described = np.tanh(pooled @ self.hidden + self.hidden_bias)
         combined = _combine(described, chunks.offsets)
         errors = (sigmoid(combined @ self.output + self.output_bias) - labels) / len(labels)
+        errors *= shares
 
         owners = owners_of(chunks.offsets)
         by_mean, by_max = np.split(np.outer(errors, self.output)[owners], 2, axis=1)
@@ -120,12 +122,23 @@ def train(chunks: Chunks, labels: np.ndarray, steps: int, seed: int = 0) -> Conv
     network = ConvNet.untrained(random)
     if not len(labels):
         return network
+    draws = (random.integers(len(labels), size=TEXTS_PER_STEP) for _ in range(steps))
+    batches = ((chunks.take(texts), labels[texts]) for texts in draws)
+    return descend(network, batches, learning_rates(steps))
+
+
+def learning_rates(steps: int) -> np.ndarray:
+    """The rate of each step: level for the first half, and then falling towards 0."""
+    return _LEARNING_RATE * np.minimum(1.0, 2 * (1 - np.arange(1, steps + 1) / (steps + 1)))
+
+
+def descend(start: ConvNet, batches: Iterable[tuple], rates: np.ndarray) -> ConvNet:
+    """The network after one step of Adam for each batch of arguments to ``gradients``."""
+    network = ConvNet(*[weight.copy() for weight in start])
     means = [np.zeros_like(weight) for weight in network]
     squares = [np.zeros_like(weight) for weight in network]
-    for step in range(1, steps + 1):
-        texts = random.integers(len(labels), size=_TEXTS_PER_STEP)
-        rate = _LEARNING_RATE * min(1.0, 2 * (1 - step / (steps + 1)))
-        slopes = network.gradients(chunks.take(texts), labels[texts])
+    for step, (batch, rate) in enumerate(zip(batches, rates.tolist()), 1):
+        slopes = network.gradients(*batch)
         for weight, slope, mean, square in zip(network, slopes, means, squares):
             mean += 0.1 * (slope - mean)
             square += 0.01 * (slope**2 - square)

@@ -3,24 +3,30 @@
 import math
 import string
 from bisect import bisect_right
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import all_known
-from crewledger.llm.convnet import Chunks, ConvNet, sigmoid, train
+from crewledger.llm.convnet import Chunks, ConvNet, sigmoid
 from crewledger.llm.frames import map_texts
 from crewledger.llm.secret_patterns import CANDIDATES, CONTEXT_CHARS, RULES, in_context
+from crewledger.llm.sharded_training import train_in_shards
 from crewledger.sources.scratch import materialize
 
 _SET_HIGH_BIT = bytes(byte | 0x80 for byte in range(256))
 _CALIBRATION_EVERY = 4
-_MAX_EXAMPLE_CHARS = 512
+_SMUDGED_SHARE = 0.1
+_IN_CONTEXT = ("before", "value", "after")
+
+# Held-out findings are summed in bins this wide. One half is an edge of those for probabilities.
+_LOGIT_BIN, _PROBABILITY_BIN = 2**-8, 2**-16
 
 
 class Finding(NamedTuple):
@@ -59,41 +65,54 @@ class SecretModel(NamedTuple):
         return sigmoid(self.slope * self.network.logits(_chunks(candidates)) + self.intercept)
 
 
+class _Histogram(NamedTuple):
+    """By falling score, each bin's lowest score, its label, and its findings' number and weight."""
+
+    lowest: np.ndarray
+    labels: np.ndarray
+    counts: np.ndarray
+    weights: np.ndarray
+
+
 def fit_secret_model(
     findings: DataFrame,
     *,
     min_recall: float = 0.99,
-    max_rows: int = 12_000,
     rows_per_shape: int = 1_000,
     steps: int = 1_200,
 ) -> SecretModel:
     """Learn from ``findings``: a ``value``, the text ``before`` and ``after`` it, and a ``label``.
 
-    The sample is bounded by ``max_rows`` different findings, half for each of the labels 0 and 1,
-    with at most ``rows_per_shape`` whose values have the same kinds of characters. A quarter is
-    held out to calibrate the probabilities and to set the threshold: one half, or lower if needed
-    for a scan of their texts to find ``min_recall`` of the secrets. If too few become candidates
-    for that, it finds ``min_recall`` of those that do, and the model's ``recall`` shows the loss.
+    Every different finding is used, whole, and none is collected. Three quarters train the network.
+    The others are held out to calibrate the probabilities and to set the threshold: one half, or
+    lower if needed for a scan of their texts to find ``min_recall`` of the secrets. If too few
+    become candidates for that, it finds ``min_recall`` of those that do, and the model's ``recall``
+    shows the loss.
 
-    Null contexts are empty, and rows without a value or label are ignored. Unless both labels
-    occur in the held-out part, the model reports nothing.
+    Findings with the same label and the same kinds of characters in their value together weigh no
+    more than ``rows_per_shape`` findings, so that a flood of dates does not drown a rare kind of
+    key. ``min_recall`` holds both by number and by weight.
+
+    Null contexts are empty, and rows without a value or a label of 0 or 1 are ignored. Unless both
+    labels occur in the held-out part, the model reports nothing.
     """
-    rows = _sample(findings, max_rows // 2, rows_per_shape)
-    examples = np.array([row[:3] for row in rows], object).reshape(-1, 3)
-    labels = np.array([row.label for row in rows])
-    held_out = np.arange(len(rows)) % _CALIBRATION_EVERY == 1
-
-    network = train(_chunks(examples[~held_out]), labels[~held_out], steps)
-    examples, labels = examples[held_out], labels[held_out]
-    if set(labels) != {0, 1}:
+    examples = _weigh(findings, rows_per_shape)
+    is_held_out = F.pmod(F.xxhash64(*_IN_CONTEXT), _CALIBRATION_EVERY) == 1
+    training, held_out = examples.filter(~is_held_out), examples.filter(is_held_out)
+    network = train_in_shards(training, lambda rows: _chunks(_candidates(rows)), steps, _smudge)
+
+    logits = _histogram(held_out, lambda found: network.logits(_chunks(found)), _LOGIT_BIN)
+    if set(logits.labels) != {0, 1}:
         return SecretModel(network)
-    model = SecretModel(network, *_calibrate(network.logits(_chunks(examples)), labels))
-    of_secrets = _probabilities_in_text(examples[labels == 1], model)
-    reached = of_secrets[of_secrets >= 0]
-    counted = of_secrets if len(reached) >= min_recall * len(of_secrets) else reached
-    needed = np.sort(counted)[::-1][: math.ceil(min_recall * len(counted))]
-    threshold = float(needed.min(initial=0.5))
-    return model._replace(threshold=threshold, recall=float(np.mean(of_secrets >= threshold)))
+    model = SecretModel(network, *_calibrate(logits.lowest, logits.labels, logits.weights))
+
+    in_text = partial(_probabilities_in_text, model=model)
+    secrets = _histogram(held_out.filter(F.col("label") == 1), in_text, _PROBABILITY_BIN)
+    threshold = min(
+        _threshold(secrets.lowest, sizes, min_recall) for sizes in (secrets.counts, secrets.weights)
+    )
+    recall = np.average(secrets.lowest >= threshold, weights=secrets.counts)
+    return model._replace(threshold=threshold, recall=float(recall))
 
 
 def find_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
@@ -155,7 +174,7 @@ def _add_new(certain: list[Finding], likely: list[Finding]) -> list[Finding]:
     return sorted(certain + new, key=lambda finding: finding.start)
 
 
-def _probabilities_in_text(secrets: np.ndarray, model: SecretModel) -> np.ndarray:
+def _probabilities_in_text(secrets: list[tuple[str, str, str]], model: SecretModel) -> np.ndarray:
     """The best probability of a span that holds each secret but for outer punctuation, or -1."""
     texts = pa.array(["".join(secret) for secret in secrets], pa.string())
     best = []
@@ -188,33 +207,69 @@ def _chunks(candidates: Iterable[tuple[str, str, str]]) -> Chunks:
     return Chunks.of(pa.array(marked, pa.large_binary()))
 
 
-def _sample(findings: DataFrame, rows_per_label: int, rows_per_shape: int) -> list[Row]:
+def _smudge(batch: Chunks, random: np.random.Generator) -> Chunks:
+    """Blank other characters at each step, so that the network learns no value by heart."""
+    is_smudged = random.random(batch.symbols.shape) < _SMUDGED_SHARE
+    return batch._replace(symbols=np.where(is_smudged, batch.symbols & ~0x7F, batch.symbols))
+
+
+def _candidates(rows: pa.StructArray) -> list[tuple[str, str, str]]:
+    return list(zip(*[rows.field(name).to_pylist() for name in _IN_CONTEXT]))
+
+
+def _weigh(findings: DataFrame, rows_per_shape: int) -> DataFrame:
+    """The different findings, with the context that the network sees, and their ``weight``."""
     known = findings.filter(all_known("value", "label")).fillna("", ["before", "after"])
-    examples = known.select(
-        F.right("before", F.lit(CONTEXT_CHARS)).alias("before"),
-        F.left("value", F.lit(_MAX_EXAMPLE_CHARS)).alias("value"),
-        F.left("after", F.lit(CONTEXT_CHARS)).alias("after"),
+    seen = known.select(
+        F.right(F.make_valid_utf8("before"), F.lit(CONTEXT_CHARS)).alias("before"),
+        F.make_valid_utf8("value").alias("value"),
+        F.left(F.make_valid_utf8("after"), F.lit(CONTEXT_CHARS)).alias("after"),
         F.col("label").cast("int"),
     )
     kinds_of_character = ("[a-f]", "[g-z]", "[A-Z]", "[0-9]", "[.]", "[-]", "[_/+]")
     shape = F.xxhash64("label", *[F.col("value").rlike(kind) for kind in kinds_of_character])
-    lot = F.xxhash64(*examples.columns)
-    # Findings compete for the seats of their shape, so even the commonest shape is spread out.
-    seats = examples.groupBy(shape, F.pmod(lot, rows_per_shape).alias("seat"))
-    winners = seats.agg(F.min_by(F.struct(*examples.columns), lot).alias("winner"))
-    seated = materialize(winners.select("winner.*", "seat"))
-    by_label = [seated.filter(F.col("label") == label).orderBy("seat", lot) for label in (0, 1)]
-    return [row for rows in by_label for row in rows.limit(rows_per_label).collect()]
+    different = seen.filter(F.col("label").isin(0, 1)).distinct()
+    examples = materialize(different.withColumn("shape", shape))
+    weight = F.least(rows_per_shape / F.count("*"), F.lit(1.0))
+    weights = materialize(examples.groupBy("shape").agg(weight.alias("weight")))
+    return examples.join(F.broadcast(weights), "shape").drop("shape")
+
+
+def _histogram(
+    examples: DataFrame, score: Callable[[list[tuple[str, str, str]]], np.ndarray], width: float
+) -> _Histogram:
+    """Score the examples where they lie. Scores are bounded, and so is the number of bins."""
+
+    def score_rows(value: pa.Array, before: pa.Array, after: pa.Array) -> Sequence[np.ndarray]:
+        return [score(_candidates(pa.StructArray.from_arrays([before, value, after], _IN_CONTEXT)))]
+
+    scored = map_texts(examples, score_rows, "score double", inputs=["value", "before", "after"])
+    bins = scored.groupBy(F.floor(F.col("score") / width), F.col("label").alias("labels")).agg(
+        F.min("score").alias("lowest"),
+        F.count("*").alias("counts"),
+        F.sum("weight").alias("weights"),
+    )
+    table = bins.toArrow().sort_by([("lowest", "descending"), ("labels", "ascending")])
+    return _Histogram(*[table[name].to_numpy() for name in _Histogram._fields])
+
+
+def _threshold(probabilities: np.ndarray, sizes: np.ndarray, min_recall: float) -> float:
+    """From bins of secrets by falling probability. Those that no scan can find have -1."""
+    is_reached = probabilities >= 0
+    total, reached = sizes.sum(), sizes[is_reached].sum()
+    counted = total if reached >= min_recall * total else reached
+    is_needed = is_reached & (np.cumsum(sizes) - sizes < min_recall * counted)
+    return float(probabilities[is_needed].min(initial=0.5))
 
 
-def _calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+def _calibrate(logits: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """Platt scaling by Newton's method. The soft targets keep it finite if the labels separate."""
-    positives, negatives = labels.sum(), len(labels) - labels.sum()
+    positives, negatives = weights @ labels, weights @ (1 - labels)
     targets = np.where(labels, (positives + 1) / (positives + 2), 1 / (negatives + 2))
     inputs = np.column_stack([logits, np.ones(len(logits))])
     line = np.zeros(2)
     for _ in range(60):
         fitted = sigmoid(inputs @ line)
-        curvature = inputs.T * (fitted * (1 - fitted)) @ inputs + 1e-3 * np.eye(2)
-        line -= 0.5 * np.linalg.solve(curvature, inputs.T @ (fitted - targets))
+        curvature = inputs.T * (weights * fitted * (1 - fitted)) @ inputs + 1e-3 * np.eye(2)
+        line -= 0.5 * np.linalg.solve(curvature, inputs.T @ (weights * (fitted - targets)))
     return float(line[0]), float(line[1])

@@ -100,6 +100,21 @@ def unpack(values: pa.Array, dtype: type = np.uint8) -> tuple[np.ndarray, np.nda
     return items, (offsets - offsets[0]) // items.itemsize
 
 
+def squeeze(rows: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """For each group of rows of 64-bit integers, which of its bytes are not 0, and those bytes."""
+    data = rows.ravel().view(np.uint8)
+    is_kept = data != 0
+    marks, bounds = np.packbits(is_kept), offsets * rows.shape[1]
+    return pack(marks, bounds), pack(data[is_kept], offsets_of(np.bitwise_count(marks))[bounds])
+
+
+def unsqueeze(marks: pa.Array, kept: pa.Array, width: int) -> np.ndarray:
+    """The rows, of ``width`` integers each, of any groups that ``squeeze`` gave."""
+    data = np.unpackbits(unpack(marks)[0])
+    data[np.flatnonzero(data.view(bool))] = unpack(kept)[0]
+    return data.view(np.int64).reshape(-1, width)
+
+
 def return_free_memory() -> None:
     """Hand the memory of freed arrays back to the system."""
     pa.default_memory_pool().release_unused()

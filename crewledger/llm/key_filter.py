@@ -1,18 +1,23 @@
-"""A Bloom filter over hashes, to keep keys that cannot match out of a shuffle."""
+"""What a task can know of a large table of hashes, to keep most keys out of a shuffle."""
 
+from itertools import accumulate
 from typing import NamedTuple, Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.llm.arrays import return_free_memory
+from crewledger.operators.joins import BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES
+
 # A key sets three bits of one 64-bit slot. Its lowest bits say which, and the rest which slot.
 _BIT_SHIFTS, _SLOT_SHIFT = (0, 6, 12), 18
 _KEYS_PER_SLOT = 2
 
 
 class KeyFilter(NamedTuple):
-    """Every key of a table passes. So do some others, and more of them if the filter is small."""
+    """A Bloom filter. Every key of a table passes. So do some others, and more if it is small."""
 
     slots: np.ndarray
 
@@ -34,3 +39,43 @@ class KeyFilter(NamedTuple):
         for shift in _BIT_SHIFTS:
             passed &= bits >> (keys >> shift & 63)
         return passed.astype(bool)
+
+
+class KeySummary(NamedTuple):
+    """A table's ``common`` rows, indexed by key, and a filter for its other keys."""
+
+    common: pd.DataFrame
+    others: KeyFilter
+
+    @classmethod
+    def of(cls, table: DataFrame, chosen: Column) -> Self:
+        """The summary of a table with a ``key`` and a ``count``, whose ``chosen`` rows are few."""
+        others = KeyFilter.of(table.filter(~chosen), _broadcast_bytes(table))
+        return cls(by_key(table.filter(chosen)), others)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each key's place in ``common`` or -1, and whether it may be in the table."""
+        places = self.common.index.get_indexer(keys)
+        passed, missed = places >= 0, np.flatnonzero(places < 0)
+        passed[missed] = self.others.passes(keys[missed])
+        return places, passed
+
+
+def by_key(table: DataFrame) -> pd.DataFrame:
+    """Collect a small table in its order, without its ``count`` and indexed by ``key``."""
+    return_free_memory()
+    rows = table.drop("count").toArrow()
+    values = {name: rows[name].to_numpy() for name in rows.column_names if name != "key"}
+    return pd.DataFrame(values, index=rows["key"].to_numpy(), copy=False)
+
+
+def is_common(table: DataFrame, row_bytes: int) -> Column:
+    """Marks the rows with the highest ``count``, as many as may be broadcast."""
+    band, most = F.floor(16 * F.log2("count")), _broadcast_bytes(table) // row_bytes
+    sizes = sorted(table.groupBy(band).count().collect(), reverse=True)
+    taken = accumulate(size for _, size in sizes)
+    return band > next((row[0] for row, count in zip(sizes, taken) if count > most), -1)
+
+
+def _broadcast_bytes(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))

@@ -1,26 +1,36 @@
 """Learning a probabilistic suffix tree from a corpus, and scoring documents with it."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.arrays import lists
-from crewledger.llm.frames import in_slices, map_texts, ship_package
-from crewledger.llm.key_filter import KeyFilter
-from crewledger.llm.suffix_tree import Runs, SuffixTree, run_keys
-from crewledger.operators.joins import BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES, KeyedTable
+from crewledger.llm.frames import map_texts
+from crewledger.llm.key_filter import KeySummary, by_key, is_common
+from crewledger.llm.run_counts import count_longer_runs, count_tokens
+from crewledger.llm.suffix_tree import Runs, SuffixTree
+from crewledger.operators.joins import KeyedTable
+from crewledger.session import default_settings
 from crewledger.sources.scratch import materialize
 
-_KEYS_COUNTED_AT_ONCE = 4_000_000
-_COUNTS_PER_BATCH = 100_000
-_BYTES_PER_WEIGHT = 24
+# A broadcast token has a key, a gain and a log count. A longer run needs only the first two.
+_BYTES_PER_TOKEN, _BYTES_PER_RUN = 24, 16
+
+# Rarer tokens are most of a vocabulary, and cost more to copy to every worker than to join.
+_MIN_BROADCAST_COUNT = 8
+
+# One pass joins a key for every so many tokens scored, or the fixed number if that is more.
+_TOKENS_PER_JOINED_KEY, _MIN_KEYS_PER_PASS = 8, 10_000_000
+
+# Spark would keep the shuffle files of every stored step until the next garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -51,21 +61,18 @@ def fit_language_model(
     All counts stay in tables. ``SuffixTree`` explains the other two parameters. Repeated rows count
     each time, and without any row every token has the probability 1.
     """
-    vocabulary = materialize(_count(docs, lambda texts: Runs.of(texts).keys[None], ["key"]))
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    with default_settings(docs.sparkSession, _FREE_SHUFFLES):
+        vocabulary = materialize(count_tokens(docs))
+        total, distinct = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
 
-    levels = [vocabulary.filter(F.col("count") >= min_count)]
-    while len(levels) <= max_context and not levels[-1].isEmpty():
-        levels.append(materialize(_longer_runs(docs, levels[-1], len(levels), min_count)))
+        levels = [vocabulary.filter(F.col("count") >= min_count)]
+        while len(levels) <= max_context and not levels[-1].isEmpty():
+            longer = count_longer_runs(docs, levels[-1], len(levels), total, min_count)
+            levels.append(materialize(longer))
 
-    denominator = total + distinct + 1
-    tree = SuffixTree(levels, denominator, smoothing, min_divergence)
-    parts = vocabulary.withColumns({"log_count": F.log10(F.col("count") + 1), "gain": F.lit(0.0)})
-    for gains in tree.gains():
-        parts = parts.unionByName(gains.withColumn("log_count", F.lit(0.0)))
-    sums = [F.sum(name).alias(name) for name in ("log_count", "gain")]
-    weights = parts.groupBy("key").agg(F.max("count").alias("count"), *sums)
-    return LanguageModel(materialize(weights), total, denominator, tree)
+        denominator = total + distinct + 1
+        tree = SuffixTree(levels, denominator, smoothing, min_divergence)
+        return LanguageModel(materialize(_weights(vocabulary, tree)), total, denominator, tree)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -75,24 +82,22 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     is just the end token. The commonest words and runs are broadcast and scored where they lie;
     the others are shuffled to meet their weights. No score depends on how many are broadcast.
     """
-    max_bytes, longest = _broadcast_bytes(docs), len(model.tree.levels)
-    is_common = _is_common(model.weights, max_bytes // _BYTES_PER_WEIGHT)
-    common = model.weights.filter(is_common).drop("count").toArrow().to_pandas().set_index("key")
-    others = model.weights.filter(~is_common).drop("count")
-    shared = docs.sparkSession.sparkContext.broadcast((common, KeyFilter.of(others, max_bytes)))
+    weights, longest = model.weights, len(model.tree.levels)
+    is_token = F.col("log_count") > 0
+    is_frequent = is_token & (F.col("count") >= _MIN_BROADCAST_COUNT)
+    is_common_token = is_frequent & is_common(weights.filter(is_frequent), _BYTES_PER_TOKEN)
+    runs = weights.filter(~is_token).drop("log_count")
+    is_common_run = is_common(runs, _BYTES_PER_RUN)
+    common = by_key(weights.filter(is_common_token)), KeySummary.of(runs, is_common_run)
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+    others = weights.filter(~F.when(is_token, is_common_token).otherwise(is_common_run))
 
     schema = "n_tokens long, n_common long, log_counts double, gains double, rare array<long>"
     texts = docs.select("doc_id", "text")
     scored = map_texts(texts, lambda column: _score(column, longest, *shared.value), schema)
     rows = materialize(scored.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-    rare = rows.select("row", F.explode("rare").alias("key"))
-    weighed = KeyedTable(others, ["key"]).onto(rare, "inner")
-    known = weighed.groupBy("row").agg(
-        F.count_if(F.col("log_count") > 0).alias("n_rare_known"),
-        F.sum("log_count").alias("rare_log_counts"),
-        F.sum("gain").alias("rare_gains"),
-    )
+    known = _sum_rare(rows, others.drop("count"))
     whole = rows.drop("rare").join(known, "row", "left").fillna(0, known.columns[1:])
 
     log_counts = F.col("log_counts") + F.col("rare_log_counts")
@@ -106,85 +111,63 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
-def _broadcast_bytes(docs: DataFrame) -> int:
-    return int(docs.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-
-
-def _count(
-    docs: DataFrame, keys_of: Callable[[pa.Array], np.ndarray], names: list[str]
-) -> DataFrame:
-    """How often each combination of keys occurs. ``keys_of`` gives a row for each of ``names``."""
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[np.ndarray] = []
-        for batch in batches:
-            for (texts,) in in_slices(batch.columns):
-                found.append(keys_of(texts))
-                if sum(keys.size for keys in found) >= _KEYS_COUNTED_AT_ONCE:
-                    yield from _tally(found, names)
-                    found = []
-        yield from _tally(found, names)
-
-    ship_package(docs.sparkSession)
-    schema = ", ".join(f"{name} long" for name in [*names, "count"])
-    partial = docs.select("text").mapInArrow(count_batches, schema)
-    return partial.groupBy(*names).agg(F.sum("count").alias("count"))
-
-
-def _tally(found: list[np.ndarray], names: list[str]) -> list[pa.RecordBatch]:
-    keys = np.hstack([np.zeros((len(names), 0), np.int64), *found])
-    # One sort brings equal pairs together, nearly always. Spark adds up any that stay apart.
-    keys = keys.take(np.argsort(keys[0] ^ (keys[-1] >> 32 & 0xFFFFFFFF)), axis=1)
-    is_first = np.ones(keys.shape[1], bool)
-    is_first[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
-    firsts = np.flatnonzero(is_first)
-    columns = [*keys.take(firsts, axis=1), np.diff(firsts, append=len(is_first))]
-    return pa.table(columns, [*names, "count"]).to_batches(_COUNTS_PER_BATCH)
-
-
-def _longer_runs(docs: DataFrame, level: DataFrame, length: int, min_count: int) -> DataFrame:
-    """The level after ``level``, whose runs have ``length`` tokens."""
-    shared = docs.sparkSession.sparkContext.broadcast(KeyFilter.of(level, _broadcast_bytes(docs)))
+def _weights(vocabulary: DataFrame, tree: SuffixTree) -> DataFrame:
+    parts = vocabulary.withColumns({"log_count": F.log10(F.col("count") + 1), "gain": F.lit(0.0)})
+    for gains in tree.gains():
+        parts = parts.unionByName(gains.withColumn("log_count", F.lit(0.0)))
+    sums = [F.sum(name).alias(name) for name in ("log_count", "gain")]
+    return parts.groupBy("key").agg(F.max("count").alias("count"), *sums)
 
-    def candidates(texts: pa.Array) -> np.ndarray:
-        """A run can be frequent only if it is so without its last token, and without its first."""
-        runs = Runs.of(texts, length)
-        passed = shared.value.passes(runs.keys)
-        places = np.flatnonzero(runs.continued() & passed[:-1] & passed[1:])
-        return np.stack([runs.keys[places], runs.keys[places + 1]])
 
-    @F.arrow_udf("long")
-    def key_of(contexts: pa.Array, suffixes: pa.Array) -> pa.Array:
-        return pa.array(run_keys(contexts.to_numpy(), suffixes.to_numpy()))
+def _sum_rare(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """By ``row``, the summed weights of its ``rare`` keys.
 
-    counts = _count(docs, candidates, ["context", "suffix"])
-    return counts.filter(F.col("count") >= min_count).withColumn("key", key_of("context", "suffix"))
+    The more of a model lies outside the broadcast, the more keys there are. Each pass joins another
+    share of them and frees its shuffle, so that the disk in use stays in proportion to the text.
+    """
+    n_rare, n_tokens = (n or 0 for n in rows.agg(F.sum(F.size("rare")), F.sum("n_tokens")).first())
+    n_passes = n_rare // max(n_tokens // _TOKENS_PER_JOINED_KEY, _MIN_KEYS_PER_PASS) + 1
+    rare = rows.select("row", F.explode("rare").alias("key"))
 
+    def sum_share(number: int) -> DataFrame:
+        in_share = F.pmod("key", n_passes) == number
+        weighed = KeyedTable(weights.filter(in_share), ["key"]).onto(rare.filter(in_share), "inner")
+        return weighed.groupBy("row").agg(
+            F.count_if(F.col("log_count") > 0).alias("n_rare_known"),
+            F.sum("log_count").alias("rare_log_counts"),
+            F.sum("gain").alias("rare_gains"),
+        )
 
-def _is_common(weights: DataFrame, most: int) -> Column:
-    """Marks up to ``most`` of the rows with the highest counts."""
-    band = F.floor(16 * F.log2("count"))
-    sizes = sorted(weights.groupBy(band).count().collect(), reverse=True)
-    taken = accumulate(size for _, size in sizes)
-    return band > next((row[0] for row, count in zip(sizes, taken) if count > most), -1)
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        shares = reduce(DataFrame.union, [materialize(sum_share(n)) for n in range(n_passes)])
+    return shares.groupBy("row").agg(*[F.sum(name).alias(name) for name in shares.columns[1:]])
 
 
 def _score(
-    texts: pa.Array, longest: int, common: pd.DataFrame, others: KeyFilter
+    texts: pa.Array, longest: int, tokens: pd.DataFrame, longer: KeySummary
 ) -> Sequence[np.ndarray | pa.Array]:
-    by_length = [Runs.of(texts)]
-    while len(by_length) < longest:
-        by_length.append(by_length[-1].longer())
-    keys, owners = map(np.concatenate, zip(*by_length))
-    places = common.index.get_indexer(keys)
-    found, rare = np.flatnonzero(places >= 0), np.flatnonzero(places < 0)
-    rare = rare[others.passes(keys[rare])]
-    rare = rare[np.argsort(owners[rare], kind="stable")]
-    log_counts, gains = (common[name].to_numpy()[places[found]] for name in ("log_count", "gain"))
-    return [
-        np.bincount(by_length[0].owners, minlength=len(texts)),
-        np.bincount(owners[found[log_counts > 0]], minlength=len(texts)),
-        np.bincount(owners[found], log_counts, len(texts)).astype(float),
-        np.bincount(owners[found], gains, len(texts)).astype(float),
-        lists(keys[rare], owners[rare], len(texts)),
-    ]
+    def sums(runs: Runs, places: np.ndarray, values: pd.Series) -> np.ndarray:
+        found = np.flatnonzero(places >= 0)
+        weights = values.to_numpy()[places[found]]
+        return np.bincount(runs.owners[found], weights, len(texts)).astype(float)
+
+    runs = Runs.of(texts)
+    places = tokens.index.get_indexer(runs.keys)
+    n_tokens = np.bincount(runs.owners, minlength=len(texts))
+    n_common = np.bincount(runs.owners[places >= 0], minlength=len(texts))
+    log_counts, gains = sums(runs, places, tokens["log_count"]), sums(runs, places, tokens["gain"])
+    rare = [runs.take(places < 0)]
+
+    # A run has a weight only if its suffix has one, so few of the longest are looked up.
+    passed = np.ones(len(places), bool)
+    for _ in range(1, longest):
+        runs, passed = runs.longer(), passed[1:][runs.continued()]
+        numbers = np.flatnonzero(passed)
+        asked = runs.take(numbers)
+        places, passed[numbers] = longer.find(asked.keys)
+        gains += sums(asked, places, longer.common["gain"])
+        rare.append(asked.take(passed[numbers] & (places < 0)))
+
+    waiting = Runs(*map(np.concatenate, zip(*rare)))
+    by_text = waiting.take(np.argsort(waiting.owners, kind="stable"))
+    return [n_tokens, n_common, log_counts, gains, lists(*by_text, len(texts))]

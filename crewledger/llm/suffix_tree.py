@@ -44,6 +44,10 @@ class Runs(NamedTuple):
         """Which runs, of all but the last, are followed by another in the same text."""
         return self.owners[:-1] == self.owners[1:]
 
+    def take(self, chosen: np.ndarray) -> Self:
+        """Some of the runs, by number or by mask."""
+        return Runs(self.keys[chosen], self.owners[chosen])
+
     def longer(self) -> Self:
         """The runs of one more token."""
         inside = self.continued()

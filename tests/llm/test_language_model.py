@@ -4,11 +4,13 @@ import math
 import random
 from collections import Counter
 from functools import cache
+from pathlib import Path
 
 import pytest
 
+from crewledger.llm import language_model
 from crewledger.llm.language_model import fit_language_model, score_documents
-from crewledger.operators.joins import BROADCAST_BYTES_SETTING
+from crewledger.operators.joins import BROADCAST_BYTES_SETTING, KeyedTable
 from tests.llm.corpus import ODD_TEXTS, WORDS, column, documents, identified
 from tests.support import rows_of, settings
 
@@ -121,6 +123,55 @@ def test_scores_do_not_depend_on_how_much_is_broadcast(spark):
     assert scores == pytest.approx([plain.score(text) for text in texts])
 
 
+@pytest.fixture
+def joined_keys(monkeypatch) -> list[int]:
+    """How many keys each join of the scoring is given."""
+    sizes = []
+
+    class Counting(KeyedTable):
+        def onto(self, rows, how):
+            sizes.append(rows.count())
+            return super().onto(rows, how)
+
+    monkeypatch.setattr(language_model, "KeyedTable", Counting)
+    return sizes
+
+
+def test_frequent_words_do_not_crowd_runs_out_of_the_broadcast(spark, joined_keys):
+    docs = documents(spark, [" ".join(WORDS[:49])] * 8 + ["seldom1 seldom2 seldom2"])
+    model = fit_language_model(docs, max_context=1, smoothing=1.0)
+    with settings(spark, {BROADCAST_BYTES_SETTING: "1200"}):
+        assert column(score_documents(docs, model), "n_known") == [50] * 8 + [4]
+    assert joined_keys == [3]
+
+
+def test_many_rare_keys_are_joined_in_passes_and_none_is_lost(spark, joined_keys, monkeypatch):
+    monkeypatch.setattr(language_model, "_MIN_KEYS_PER_PASS", 3_000)
+    texts = [patterned(seed) for seed in range(40)]
+    plain, docs = PlainTree(texts), documents(spark, texts)
+    model = fit_language_model(docs, **SETTINGS)
+    with settings(spark, {BROADCAST_BYTES_SETTING: "0"}):
+        scores = column(score_documents(docs, model), "score")
+    assert scores == pytest.approx([plain.score(text) for text in texts])
+    assert max(joined_keys) < 0.6 * sum(joined_keys)
+
+
+@pytest.mark.parametrize("keep_files, bytes_per_token", [(True, 8), (False, 0.1)])
+def test_learning_shuffles_few_bytes_and_frees_them(spark, keep_files, bytes_per_token):
+    def shuffle_files() -> set[Path]:
+        folders = spark.sparkContext._jsc.env().blockManager().diskBlockManager().localDirs()
+        return {path for folder in folders for path in Path(str(folder)).rglob("shuffle_*.data")}
+
+    dice = random.Random(0)
+    docs = documents(spark, [" ".join(dice.choices(WORDS[:1000], k=2000)) for _ in range(100)])
+    keeping = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"}
+    earlier = shuffle_files()
+    with settings(spark, keeping if keep_files else {}):
+        model = fit_language_model(docs)
+    on_disk = sum(path.stat().st_size for path in shuffle_files() - earlier if path.exists())
+    assert on_disk < bytes_per_token * model.train_tokens
+
+
 def test_a_model_of_nothing_scores_every_row(spark):
     docs = identified(spark, [(None, "a b"), (1, None), (1, None)])
     assert rows_of(score_documents(docs, fit_language_model(documents(spark, [])))) == [
